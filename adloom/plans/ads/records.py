@@ -1,0 +1,50 @@
+"""The records that ad reports rest on: one current row per ad, day and audience."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adloom.functions.actions import first_value, value_of_type
+from adloom.functions.parsing import parse_count, parse_date, parse_money
+from adloom.operators.keyed import latest_per_key
+
+DAILY_KEY = ("ad_id", "report_date", "age", "gender")
+RECORD_VERSION = ("extracted_at", "record_id")
+
+
+def daily_records(records: DataFrame) -> DataFrame:
+    """All versions of the records that describe one ad on one real day, which is added as ``report_date``."""
+    return (
+        records.where(F.col("ad_id").isNotNull() & (F.col("date_start") == F.col("date_stop")))
+        .withColumn("report_date", parse_date(F.col("date_start")))
+        .where(F.col("report_date").isNotNull())
+    )
+
+
+def current_daily_records(records: DataFrame, **measures: Column) -> DataFrame:
+    """The newest version of each daily record, with ``impressions`` and ``spend`` as numbers.
+
+    Further ``measures`` are taken from the nested record first, so that only numbers are shuffled.
+    """
+    figures = {"impressions": parse_count(F.col("impressions")), "spend": parse_money(F.col("spend")), **measures}
+    return latest_per_key(daily_records(records).withColumns(figures), DAILY_KEY, RECORD_VERSION)
+
+
+def action_count(action_type: str) -> Column:
+    """The count of an action type in a nested record; null if it is absent or invalid."""
+    return parse_count(value_of_type(F.col("actions"), action_type))
+
+
+def first_count(list_name: str) -> Column:
+    """The count in the first entry of a nested record's list; null if it is absent or invalid."""
+    return parse_count(first_value(F.col(list_name)))
+
+
+def newest_value(column: str) -> Column:
+    """An aggregate: the column's value in the group's newest record, even if that is null."""
+    return F.max_by(column, F.struct(*RECORD_VERSION)).alias(column)
+
+
+def sums(*columns: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in columns]

@@ -1,0 +1,137 @@
+"""Turning nested ad records into flat tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adloom.functions.actions import first_value, value_of_type
+from adloom.functions.columns import column_named
+from adloom.functions.parsing import parse_count, parse_date
+from adloom.operators.keyed import attach, latest_per_key
+from adloom.schemas import EXTRACT_FIELDS, LIST_FIELDS, ExtractField, Origin
+
+ALWAYS_REPORTED = ("date_start", "date_stop", "age", "gender")
+
+
+def extract_value(field: ExtractField) -> Column:
+    """The text of an extract field, taken from a nested record. What is absent is null, never 0."""
+    if field.origin is Origin.ACTION:
+        return value_of_type(F.col("actions"), field.source)
+    return first_value(F.col(field.source)) if field.origin is Origin.FIRST else F.col(field.source)
+
+
+def flatten_insights(records: DataFrame, keep: Sequence[str] = (), legacy: bool = False) -> DataFrame:
+    """One row per record: the ``keep`` columns and the 39 extract fields, as unvalidated text.
+
+    The ``legacy`` layout is for consumers of older extracts. It has all clicks in place of unique
+    clicks, and a column that is always empty in place of the ten-second views.
+    """
+    columns = {field.name: extract_value(field).alias(field.name) for field in EXTRACT_FIELDS}
+    if legacy:
+        columns["unique_clicks"] = F.col("clicks")
+        always_empty = F.lit(None).cast("string").alias("video_p10_watched_actions_0_value")
+        columns["video_10_sec_watched_actions_0_value"] = always_empty
+    return records.select(*keep, *columns.values())
+
+
+def select_report(
+    records: DataFrame, accounts: Sequence[str], since: date, until: date, fields: Sequence[str]
+) -> DataFrame:
+    """The given ``fields`` of the accounts' records that lie within the dates, both inclusive."""
+    wanted = F.col("account_id").isin(list(accounts)) & _lies_within(F.lit(since), F.lit(until))
+    return records.where(wanted).select(*_reported(fields))
+
+
+def answer_newest_requests(records: DataFrame, requests: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """:func:`select_report` for every account at once, each with the dates of its newest request.
+
+    All restated versions of a record answer the request; exact copies appear once.
+    """
+    newest = latest_per_key(requests, ["account_id"], ["requested_at", "report_run_id"]).select(
+        "account_id", F.col("report_run_id").alias("request_id"), "since_date", "until_date"
+    )
+    return (
+        attach(records, newest, ["account_id"], "inner")
+        .where(_lies_within(F.col("since_date"), F.col("until_date")))
+        .select("record_id", "request_id", *_reported(fields))
+        .distinct()
+    )
+
+
+def _lies_within(since: Column, until: Column) -> Column:
+    return (parse_date(F.col("date_start")) >= since) & (parse_date(F.col("date_stop")) <= until)
+
+
+def _reported(fields: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*ALWAYS_REPORTED, *fields]))
+
+
+def each_record_once(records: DataFrame) -> DataFrame:
+    """Drop the exact copies of records. Copies are merged before the shuffle, however many there are."""
+    return latest_per_key(records, ["record_id"], ["record_id"])
+
+
+def summarize_pivot(wide: DataFrame) -> DataFrame:
+    """For each action column of a pivoted table: its type, the rows that fill it and the sum of its valid counts."""
+    cells = [
+        F.struct(F.lit(field.metadata["action_type"]).alias("action_type"), *_cell_measures(column_named(field.name)))
+        for field in wide.schema
+        if "action_type" in field.metadata
+    ]
+    typed = "array<struct<action_type: string, table_rows: bigint, filled_rows: bigint, total: bigint>>"
+    return wide.agg(F.array(*cells).cast(typed).alias("cells")).select(F.inline("cells"))
+
+
+def _cell_measures(cell: Column) -> list[Column]:
+    return [F.count("*").alias("table_rows"), F.count(cell).alias("filled_rows"), F.sum(parse_count(cell)).alias("total")]
+
+
+def spell_out_maps(rows: DataFrame, keep: Sequence[str], maps: Sequence[str]) -> DataFrame:
+    """One row per entry of the map columns: ``field`` (the column's name), ``action_type`` and ``value``."""
+    return rows.unpivot(list(keep), list(maps), "field", "entries").select(
+        *keep, "field", F.explode("entries").alias("action_type", "value")
+    )
+
+
+def flatten_loss_audit(records: DataFrame) -> DataFrame:
+    """Count list entries by list, action type and what flattening does to them.
+
+    The ``fate`` of an entry is ``kept``, or else it is lost because the extract ignores its whole
+    list (``list_dropped``), has no column for its type (``type_dropped``), takes a later entry of
+    its type (``shadowed``) or takes only the list's first entry (``not_first``).
+    """
+    first_only = [field.source for field in EXTRACT_FIELDS if field.origin is Origin.FIRST]
+    kept_types = [field.source for field in EXTRACT_FIELDS if field.origin is Origin.ACTION]
+
+    types_only = records.select("record_id", *[F.col(name)["action_type"].alias(name) for name in LIST_FIELDS])
+    # Fates depend only on a list's sequence of types, and few sequences cover most lists.
+    sequences = (
+        types_only.distinct()
+        .unpivot([], list(LIST_FIELDS), "list_name", "types")
+        .where(F.array_size("types") > 0)
+        .groupBy("list_name", "types")
+        .agg(F.count("*").alias("lists"))
+    )
+    list_name, types = F.col("list_name"), F.col("types")
+
+    def judged(action_type: Column, position: Column) -> Column:
+        is_last_of_type = F.array_position(F.reverse(types), action_type) == F.array_size(types) - position
+        fate = (
+            F.when(list_name.isin(first_only), F.when(position == 0, "kept").otherwise("not_first"))
+            .when(list_name != "actions", "list_dropped")
+            .when(action_type.isin(kept_types), F.when(is_last_of_type, "kept").otherwise("shadowed"))
+            .otherwise("type_dropped")
+        )
+        return F.struct(action_type.alias("action_type"), fate.alias("fate"))
+
+    entries = sequences.withColumn("fates", F.transform(types, judged)).select(
+        "list_name", "lists", "fates", F.posexplode("fates").alias("position", "entry")
+    )
+    is_first_alike = F.array_position("fates", F.col("entry")) == F.col("position") + 1
+    return entries.groupBy("list_name", "entry.action_type", "entry.fate").agg(
+        F.sum("lists").alias("entries"), F.sum(F.when(is_first_alike, F.col("lists"))).alias("records")
+    )
