@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2^14 registers take 8 KB and give a standard error of 0.8 percent.
+# 2^14 registers take 16 KB and give a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 # With this many counters, a count is off by under 0.2 percent of all values.
 _TRACKED_VALUES = 1536

@@ -1 +1 @@
-"""General transformations from DataFrames to DataFrames that know nothing about ads or load logs."""
+"""Transformations from DataFrames to DataFrames, from which the jobs are put together."""

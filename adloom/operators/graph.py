@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.operators.keyed import attach
 from adloom.workspace import materialize
 
+MAX_LINKS_WALKED_AT_ONCE = 256
+_STEPS_BETWEEN_COMPACTIONS = 12
+
 
 def walk_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
     """The nodes met on the way from each chain's start, each once, with their ``position`` from 0.
@@ -15,8 +19,32 @@ def walk_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` has one (``chain``, ``node``) per chain. A walk ends where there is no next node or
     where it would meet a node again.
 
-    By pointer doubling, a chain of n nodes takes log2(n) steps, and no task ever holds a chain.
+    The links of each chain are counted first. A short chain is gathered into one row and walked
+    there. A long one is never gathered: pointer doubling covers n nodes in log2(n) joins.
     """
+    long_chains = links.groupBy("chain").count().where(F.col("count") > MAX_LINKS_WALKED_AT_ONCE).drop("count")
+    if long_chains.isEmpty():
+        return _walk_within_rows(links, starts)
+    short_parts = [attach(rows, long_chains, ["chain"], "left_anti") for rows in (links, starts)]
+    long_parts = [attach(rows, long_chains, ["chain"], "left_semi") for rows in (links, starts)]
+    return _walk_within_rows(*short_parts).unionByName(_walk_by_doubling(*map(materialize, long_parts)))
+
+
+def _walk_within_rows(links: DataFrame, starts: DataFrame) -> DataFrame:
+    successors = links.groupBy("chain").agg(F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("next"))
+
+    def step(path: Column, _link: Column) -> Column:
+        following = F.try_element_at("next", F.element_at(path, -1))
+        return F.when(~F.array_contains(path, following), F.array_append(path, following)).otherwise(path)
+
+    only_start = F.array("node")
+    path = F.coalesce(F.aggregate(F.map_keys("next"), only_start, step), only_start)
+    walked = starts.join(successors, "chain", "left").select("chain", F.posexplode(path).alias("position", "node"))
+    return walked.select("chain", "node", F.col("position").cast("long"))
+
+
+def _walk_by_doubling(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """``jumps`` leads ``stride`` links ahead, and ``reached`` holds all positions below ``stride``."""
     jumps = links.select("chain", "node", "next").where(F.col("next").isNotNull())
     reached = starts.select("chain", "node", F.lit(0).cast("long").alias("position"))
     stride = 1
@@ -62,9 +90,12 @@ def distances_from(links: DataFrame, origins: DataFrame) -> DataFrame:
     steps = materialize(_proper_links(links).withColumn("hops", F.lit(1)))
     itself = origins.select("source", F.col("source").alias("target"), F.lit(0).alias("hops"))
     known = frontier = materialize(itself.distinct())
+    depth = 0
     while not frontier.isEmpty():
         frontier = materialize(_extend(frontier, steps, known))
-        known = known.unionByName(frontier)
+        known, depth = known.unionByName(frontier), depth + 1
+        if depth % _STEPS_BETWEEN_COMPACTIONS == 0:
+            known = materialize(known)
     return known
 
 

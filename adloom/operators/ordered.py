@@ -67,20 +67,15 @@ def with_preceding(
         .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     ).withColumn(_GROUP, F.struct(F.lit(0), *keys))
 
-    slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     earlier_rows = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, -1)
+    results = [
+        measure.combine(F.col(f"_carried_{name}"), measure.over_window(measure.value).over(earlier_rows)).alias(name)
+        for name, measure in measures.items()
+    ]
     return (
         sliced.join(F.broadcast(_carried_totals(sliced, measures)), [_SLICE, _GROUP], "left")
-        .repartitionById(slice_count, _SLICE)
-        .select(
-            *rows.columns,
-            *[
-                measure.combine(F.col(f"_carried_{name}"), measure.over_window(measure.value).over(earlier_rows)).alias(
-                    name
-                )
-                for name, measure in measures.items()
-            ],
-        )
+        .repartitionById(len(sliced.inputFiles()), _SLICE)
+        .select(*rows.columns, *results)
     )
 
 

@@ -61,12 +61,11 @@ def table_stats(spark: SparkSession, tables: Mapping[str, str], day: date) -> Da
     for name, path in tables.items():
         table = F.lit(name).alias("tablename")
         rows = spark.read.schema("_no_column boolean").parquet(path)
-        measured.append(rows.select(table, F.lit(1).alias("rows")))
+        measured.append(rows.select(table, F.count("*").alias("rows")))
         measured.append(data_files(spark, path).select(table, "length"))
-    every_table = spark.range(1).select(F.explode(F.lit(list(tables))).alias("tablename"))
     size = sum_or_zero("length")
     return (
-        union_extracts(every_table, *measured)
+        union_extracts(*measured)
         .groupBy("tablename", F.lit(day).alias("statsdate"))
         .agg(
             sum_or_zero("rows").alias("tablerowcount"),

@@ -1,18 +1,47 @@
-"""The records that ad reports rest on: one current row per ad, day and audience."""
+"""Nested ad records: flattening them to the extract layout, and finding the current version of each."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.actions import first_value, value_of_type
 from adloom.functions.parsing import parse_count, parse_date, parse_money
 from adloom.operators.keyed import latest_per_key
+from adloom.schemas import EXTRACT_FIELDS, ExtractField, Origin
 
 DAILY_KEY = ("ad_id", "report_date", "age", "gender")
 RECORD_VERSION = ("extracted_at", "record_id")
 
 
+def extract_value(field: ExtractField) -> Column:
+    """The text of an extract field, taken from a nested record. What is absent is null, never 0."""
+    if field.origin is Origin.ACTION:
+        return value_of_type(F.col("actions"), field.source)
+    return first_value(F.col(field.source)) if field.origin is Origin.FIRST else F.col(field.source)
+
+
+def flatten_insights(records: DataFrame, keep: Sequence[str] = (), legacy: bool = False) -> DataFrame:
+    """One row per record: the ``keep`` columns and the 39 extract fields, as unvalidated text.
+
+    The ``legacy`` layout is for consumers of older extracts. It has all clicks in place of unique
+    clicks, and a column that is always empty in place of the ten-second views.
+    """
+    columns = {field.name: extract_value(field).alias(field.name) for field in EXTRACT_FIELDS}
+    if legacy:
+        columns["unique_clicks"] = F.col("clicks")
+        always_empty = F.lit(None).cast("string").alias("video_p10_watched_actions_0_value")
+        columns["video_10_sec_watched_actions_0_value"] = always_empty
+    return records.select(*keep, *columns.values())
+
+
+def each_record_once(records: DataFrame) -> DataFrame:
+    """Drop the exact copies of records. Copies are merged before the shuffle, however many there are."""
+    return latest_per_key(records, ["record_id"], ["record_id"])
+
+
 def daily_records(records: DataFrame) -> DataFrame:
     """All versions of the records that describe one ad on one real day, which is added as ``report_date``."""
     return (

@@ -33,7 +33,7 @@ def check_fields(
 
     Otherwise it lists ``(columnname, rawfieldvalue, errorcode, errorreason)`` for each bad field.
     The codes are ``NOT_NULL``, ``LENGTH`` and ``TYPE``. If the extract has a ``malformed`` flag,
-    such rows get the single code ``MALFORMED``.
+    such rows get the single code ``MALFORMED``. Rejected rows keep all their text as JSON in ``raw_record``.
     """
     typed = extract.withColumns({f"_typed_{field.name}": fact_value(field) for field in fields})
     verdicts = F.array(*[_is_bad(field, F.col(f"_typed_{field.name}")) for field in fields])
@@ -45,7 +45,8 @@ def check_fields(
         whole_line = _error(F.lit("*"), F.lit(None).cast("string"), F.lit("MALFORMED"), F.lit(reason))
         errors = F.when(F.col("malformed"), F.array(whole_line)).otherwise(errors)
     values = [F.col(f"_typed_{field.name}").alias(field.fact_name) for field in fields]
-    return typed.select(*keep, *values, errors.alias("errors"))
+    raw_record = F.when(F.col("errors").isNotNull(), F.to_json(F.struct(*[field.name for field in fields])))
+    return typed.withColumn("errors", errors).select(*keep, *values, "errors", raw_record.alias("raw_record"))
 
 
 def _is_bad(field: ExtractField, value: Column) -> Column:

@@ -11,11 +11,11 @@ from adloom.functions.numbers import ratio
 from adloom.functions.parsing import parse_count
 from adloom.functions.sketches import distinct_sketch, quantiles
 from adloom.functions.times import week_start
-from adloom.plans.ads.records import current_daily_records, daily_records, sums
+from adloom.operators.records import current_daily_records, daily_records, sums
 
 
 def daily_ad_sketches(records: DataFrame) -> DataFrame:
-    """For each day, a sketch of at most 8 KB of the ads that delivered impressions in any version of it."""
+    """For each day, a sketch of at most 16 KB of the ads that delivered impressions in any version of it."""
     active = daily_records(records).where(parse_count(F.col("impressions")) > 0)
     return active.groupBy("report_date").agg(distinct_sketch(F.col("ad_id")).alias("ads"))
 

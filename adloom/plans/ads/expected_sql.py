@@ -142,7 +142,8 @@ FROM days WINDOW recent AS (PARTITION BY account_id ORDER BY report_date ROWS 10
 
 REPORT_COVERAGE_GAPS = """
 WITH account_days AS (
-    SELECT account_id, CAST(unnest(generate_series(DATE '2023-11-01', DATE '2024-03-09', INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT account_id,
+        CAST(unnest(generate_series(DATE '2023-11-01', DATE '2024-03-09', INTERVAL 1 DAY)) AS DATE) AS day
     FROM (SELECT DISTINCT account_id FROM report_requests)),
 uncovered AS (
     SELECT *, day - CAST(row_number() OVER (PARTITION BY account_id ORDER BY day) AS INTEGER) AS stretch

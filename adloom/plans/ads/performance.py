@@ -12,7 +12,7 @@ from adloom.functions.actions import action_types, value_of_type
 from adloom.functions.numbers import ratio, sum_or_zero
 from adloom.functions.parsing import parse_count, parse_money
 from adloom.operators.keyed import top_per_key, with_group_totals
-from adloom.plans.ads.records import action_count, current_daily_records, first_count, newest_value, sums
+from adloom.operators.records import action_count, current_daily_records, first_count, newest_value, sums
 
 WATCHED_PERCENTAGES = (25, 50, 75, 95, 100)
 
@@ -131,7 +131,7 @@ def account_spend_pacing(
         .when(scaled_spend > high_percent * total, "high")
         .otherwise("steady")
     )
+    month_to_date = F.sum("spend").over(month).cast("decimal(28,2)")
+    # The account's window comes first, so that the month's can reuse its shuffle.
     paced = daily.withColumns({"avg_spend": ratio(total, count), "pace": pace})
-    return paced.select(
-        *daily.columns, F.sum("spend").over(month).cast("decimal(28,2)").alias("month_to_date_spend"), "avg_spend", "pace"
-    )
+    return paced.select(*daily.columns, month_to_date.alias("month_to_date_spend"), "avg_spend", "pace")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from adloom.functions.numbers import ratio
 from adloom.functions.parsing import parse_as
 from adloom.operators.keyed import with_group_totals
-from adloom.plans.ads.records import action_count, current_daily_records, sums
-from adloom.plans.extracts.flatten import extract_value
+from adloom.operators.records import action_count, current_daily_records, extract_value, sums
 from adloom.schemas import EXTRACT_FIELDS
 from adloom.workspace import materialize
 
@@ -114,9 +113,8 @@ def audience_breakdown(records: DataFrame) -> DataFrame:
         .agg(*sums(*measures))
     )
     breakdown = F.when(F.grouping("gender") == 1, "age").when(F.grouping("age") == 1, "gender").otherwise("age, gender")
-    groups = cells.groupingSets(
-        [["account_id", "age", "gender"], ["account_id", "age"], ["account_id", "gender"]], "account_id", "age", "gender"
-    ).agg(breakdown.alias("breakdown"), *sums(*measures))
+    sets = [["account_id", "age", "gender"], ["account_id", "age"], ["account_id", "gender"]]
+    groups = cells.groupingSets(sets, *sets[0]).agg(breakdown.alias("breakdown"), *sums(*measures))
     compared = with_group_totals(
         groups,
         ["account_id", "breakdown"],

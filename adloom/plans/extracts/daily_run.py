@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from adloom.errors import VerificationError
 from adloom.functions.numbers import sum_or_zero
+from adloom.operators.records import flatten_insights
 from adloom.operators.validation import accepted, check_fields, rejected
-from adloom.plans.extracts.flatten import flatten_insights
 from adloom.plans.extracts.paging import review_reports
 from adloom.plans.facts.table import FACT_TABLE, add_audit_columns, upsert_facts, versioned
 from adloom.schemas import EXTRACT_COLUMNS
@@ -125,7 +125,7 @@ class DailyRun:
             {name: F.col(name).cast(data_type) for name, data_type in ORIGIN_TYPES.items()}
         )
         with materialized(check_fields(staged, keep=list(ORIGIN_TYPES))) as checked:
-            good, bad = accepted(checked), rejected(checked, [*ORIGIN_TYPES, "errors"])
+            good, bad = accepted(checked), rejected(checked, [*ORIGIN_TYPES, "raw_record"])
             loaded, quarantined = good.count(), bad.count()
             if loaded + quarantined != extracted:
                 raise VerificationError(f"extracted {extracted} records, accepted {loaded} and rejected {quarantined}")

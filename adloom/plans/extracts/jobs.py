@@ -8,11 +8,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.operators import records as nested
 from adloom.operators import reshape
 from adloom.operators.profiling import column_profile
-from adloom.plans.extracts import flatten, paging
+from adloom.plans.extracts import paging, stored_records
 from adloom.plans.extracts.daily_run import DailyRun, DailyRunConfig
-from adloom.schemas import EXTRACT_COLUMNS, EXTRACT_FIELDS, LIST_FIELDS, RECORD_FIELDS, TEXT_FIELDS, Origin
+from adloom.schemas import (
+    EXTRACT_COLUMNS,
+    EXTRACT_FIELDS,
+    FACT_COLUMNS,
+    LIST_FIELDS,
+    RECORD_FIELDS,
+    TEXT_FIELDS,
+    Origin,
+)
 from adloom.sinks import csv_extract as csv_files
 from adloom.sinks.layout import EVEN
 from adloom.sinks.staging import log_transfers, stage_publish
@@ -21,22 +30,22 @@ from adloom.sources import paged_reports, pages
 from adloom.sources.extract_lines import fields_by_header
 from adloom.sources.paged_reports import PagedReports, PageFetcher, RetryPolicy
 from adloom.sources.tables import DEFAULT_AS_OF, read_for_parsing, read_table
-from adloom.workspace import materialize, output_folder
+from adloom.workspace import materialize, output_folder, scratch_folder
 
 # The flattened columns that an extract has no use for: positions in `actions`, and all type labels.
 DROPPED_PREFIXES = ("actions_",)
 DROPPED_PATTERN = "_action_type"
 
 
-def daily_ad_extract(spark: SparkSession, data_dir: str, **config) -> DataFrame:
+def daily_ad_extract(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, **config) -> DataFrame:
     """Flatten every finished, wholly fetched ad report into one stamped CSV extract, and read it back."""
-    return _daily_run(spark, data_dir, DailyRunConfig(**config)).write_extract()
+    return _daily_run(spark, data_dir, DailyRunConfig(as_of=as_of, **config)).write_extract()
 
 
-def daily_run_to_fact(spark: SparkSession, data_dir: str, **config) -> DataFrame:
+def daily_run_to_fact(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, **config) -> DataFrame:
     """Take finished reports through CSV and staging into the fact table, in five restartable steps."""
-    facts = _daily_run(spark, data_dir, DailyRunConfig(**config)).load_facts()
-    return facts.select(*[field.fact_name for field in EXTRACT_FIELDS], F.col("load_id").alias("report_run_id"))
+    facts = _daily_run(spark, data_dir, DailyRunConfig(as_of=as_of, **config)).load_facts()
+    return facts.select(*FACT_COLUMNS, F.col("load_id").alias("report_run_id"))
 
 
 def _daily_run(spark: SparkSession, data_dir: str, config: DailyRunConfig) -> DailyRun:
@@ -56,7 +65,7 @@ def extract_stage_publish(
 ) -> DataFrame:
     """Publish one CSV extract per day of extraction to the staging store, and return the verified manifest."""
     root = output_folder(spark, output_dir, "extract_stage_publish")
-    extracts = flatten.flatten_insights(read_table(spark, data_dir, "insight_records"), keep=["extracted_at"])
+    extracts = nested.flatten_insights(read_table(spark, data_dir, "insight_records"), keep=["extracted_at"])
     day = F.replace(F.to_date("extracted_at").cast("string"), F.lit("-"))
     named = extracts.withColumn("extract_name", F.concat(F.lit(f"{name_prefix}_"), day)).drop("extracted_at")
     manifest = stage_publish(
@@ -80,7 +89,7 @@ def csv_extract(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write all stored records as one stamped CSV extract, and read it back."""
-    extract = flatten.flatten_insights(read_table(spark, data_dir, "insight_records"), legacy=legacy)
+    extract = nested.flatten_insights(read_table(spark, data_dir, "insight_records"), legacy=legacy)
     name = csv_files.extract_name(name_prefix, as_of)
     path = csv_files.csv_extract(extract, output_folder(spark, output_dir, "csv_extract"), name)
     return csv_files.read_extract(spark, path, extract.columns)
@@ -95,7 +104,7 @@ def paged_report_source(spark: SparkSession, data_dir: str, **options) -> DataFr
 def insights_source(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Follow the cursors of every finished report and flatten the records met on the way."""
     records = _paged_reports(spark, data_dir, **options).records()
-    return flatten.flatten_insights(records, keep=["report_run_id", "fetch_id", "position"])
+    return nested.flatten_insights(records, keep=["report_run_id", "fetch_id", "position"])
 
 
 def _paged_reports(
@@ -107,18 +116,29 @@ def _paged_reports(
     until: date | None = None,
     fetcher: PageFetcher | None = None,
     retry: RetryPolicy = RetryPolicy(),
+    output_dir: str | None = None,
 ) -> PagedReports:
-    """Without a fetcher only recorded answers can be followed, so reports that have none are left out."""
+    """Follow the recorded answers. A fetcher continues from there, and its answers are kept for the next run.
+
+    Without a fetcher, reports that have no recorded answer at all are left out.
+    """
     requests = paged_reports.select_requests(read_table(spark, data_dir, "report_requests"), accounts, since, until)
     if fetcher is None:
         recorded = read_table(spark, data_dir, "report_pages").select("report_run_id").distinct()
         requests = requests.join(recorded, "report_run_id", "left_semi")
-    return paged_reports.insights_source(requests, read_for_parsing(spark, data_dir, "report_pages"), fetcher, retry)
+    store = open_store(spark, output_dir, "paged_reports")
+    fetch_log = read_for_parsing(spark, data_dir, "report_pages")
+    if "fetched_pages" in store:
+        fetch_log = fetch_log.unionByName(store.read("fetched_pages"))
+    reports = paged_reports.insights_source(requests, fetch_log, fetcher, retry)
+    if reports.new_fetches is not None:
+        store.append("fetched_pages", reports.new_fetches)
+    return reports
 
 
 def page_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Land all fetches as JSON files, set the unusable ones aside, and list the records of the rest."""
-    landing = output_folder(spark, None, "landed_pages")
+    landing = scratch_folder(spark) / "landed_pages"
     pages.land_fetches(read_table(spark, data_dir, "report_pages"), landing)
     landed = pages.decode_pages(pages.read_landed_fetches(spark, landing), pages.UNREAD_RECORD)
     open_store(spark, output_dir, "page_scan").replace("unusable_fetches", pages.unusable_fetches(landed), EVEN)
@@ -147,12 +167,12 @@ def select_report(
 ) -> DataFrame:
     """Answer each account's newest report request from the records that are already stored."""
     records, requests = read_table(spark, data_dir, "insight_records"), read_table(spark, data_dir, "report_requests")
-    return flatten.answer_newest_requests(records, requests, fields)
+    return stored_records.answer_newest_requests(records, requests, fields)
 
 
 def flatten_insights(spark: SparkSession, data_dir: str, *, legacy: bool = False) -> DataFrame:
     """Flatten every stored record to the 39 extract fields."""
-    return flatten.flatten_insights(read_table(spark, data_dir, "insight_records"), ["record_id"], legacy)
+    return nested.flatten_insights(read_table(spark, data_dir, "insight_records"), ["record_id"], legacy)
 
 
 def flatten_nested(
@@ -206,25 +226,25 @@ def pivot_common_actions(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.01, output_dir: str | None = None
 ) -> DataFrame:
     """Find the common action types, store a table with a column for each, and report how they are filled."""
-    records = materialize(flatten.each_record_once(_records(spark, data_dir, ["actions"])))
+    records = materialize(nested.each_record_once(_records(spark, data_dir, ["actions"])))
     common = reshape.find_action_types(records, min_share=min_share)
     store = open_store(spark, output_dir, "pivot_common_actions")
     store.replace("common_actions", reshape.pivot_actions(records, types=common))
-    return flatten.summarize_pivot(store.read("common_actions"))
+    return stored_records.summarize_pivot(store.read("common_actions"))
 
 
 def actions_to_map(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the records with each action list turned into a map, and list the maps' entries."""
-    records = flatten.each_record_once(read_table(spark, data_dir, "insight_records"))
+    records = nested.each_record_once(read_table(spark, data_dir, "insight_records"))
     store = open_store(spark, output_dir, "actions_to_map")
     store.replace("mapped_records", reshape.actions_to_map(records, LIST_FIELDS))
     maps = [f"{name}_record" for name in LIST_FIELDS]
-    return flatten.spell_out_maps(store.read("mapped_records"), ["record_id"], maps)
+    return stored_records.spell_out_maps(store.read("mapped_records"), ["record_id"], maps)
 
 
 def flatten_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the list entries that the extract keeps, and those that it loses and why."""
-    return flatten.flatten_loss_audit(read_table(spark, data_dir, "insight_records"))
+    return stored_records.flatten_loss_audit(read_table(spark, data_dir, "insight_records"))
 
 
 def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Turning nested ad records into flat tables."""
+"""Answering report requests from stored records, and describing what flattening makes of them."""
 
 from __future__ import annotations
 
@@ -7,37 +7,16 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from adloom.functions.actions import first_value, value_of_type
 from adloom.functions.columns import column_named
 from adloom.functions.parsing import parse_count, parse_date
 from adloom.operators.keyed import attach, latest_per_key
-from adloom.schemas import EXTRACT_FIELDS, LIST_FIELDS, ExtractField, Origin
+from adloom.schemas import EXTRACT_FIELDS, LIST_FIELDS, Origin
 
 ALWAYS_REPORTED = ("date_start", "date_stop", "age", "gender")
 
 
-def extract_value(field: ExtractField) -> Column:
-    """The text of an extract field, taken from a nested record. What is absent is null, never 0."""
-    if field.origin is Origin.ACTION:
-        return value_of_type(F.col("actions"), field.source)
-    return first_value(F.col(field.source)) if field.origin is Origin.FIRST else F.col(field.source)
-
-
-def flatten_insights(records: DataFrame, keep: Sequence[str] = (), legacy: bool = False) -> DataFrame:
-    """One row per record: the ``keep`` columns and the 39 extract fields, as unvalidated text.
-
-    The ``legacy`` layout is for consumers of older extracts. It has all clicks in place of unique
-    clicks, and a column that is always empty in place of the ten-second views.
-    """
-    columns = {field.name: extract_value(field).alias(field.name) for field in EXTRACT_FIELDS}
-    if legacy:
-        columns["unique_clicks"] = F.col("clicks")
-        always_empty = F.lit(None).cast("string").alias("video_p10_watched_actions_0_value")
-        columns["video_10_sec_watched_actions_0_value"] = always_empty
-    return records.select(*keep, *columns.values())
-
-
 def select_report(
     records: DataFrame, accounts: Sequence[str], since: date, until: date, fields: Sequence[str]
 ) -> DataFrame:
@@ -70,24 +49,16 @@ def _reported(fields: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*ALWAYS_REPORTED, *fields]))
 
 
-def each_record_once(records: DataFrame) -> DataFrame:
-    """Drop the exact copies of records. Copies are merged before the shuffle, however many there are."""
-    return latest_per_key(records, ["record_id"], ["record_id"])
-
-
 def summarize_pivot(wide: DataFrame) -> DataFrame:
     """For each action column of a pivoted table: its type, the rows that fill it and the sum of its valid counts."""
-    cells = [
-        F.struct(F.lit(field.metadata["action_type"]).alias("action_type"), *_cell_measures(column_named(field.name)))
-        for field in wide.schema
-        if "action_type" in field.metadata
-    ]
-    typed = "array<struct<action_type: string, table_rows: bigint, filled_rows: bigint, total: bigint>>"
-    return wide.agg(F.array(*cells).cast(typed).alias("cells")).select(F.inline("cells"))
 
+    def measured(field: StructField) -> Column:
+        cell = column_named(field.name)
+        return F.struct(F.lit(field.metadata["action_type"]), F.count("*"), F.count(cell), F.sum(parse_count(cell)))
 
-def _cell_measures(cell: Column) -> list[Column]:
-    return [F.count("*").alias("table_rows"), F.count(cell).alias("filled_rows"), F.sum(parse_count(cell)).alias("total")]
+    cells = [measured(field) for field in wide.schema if "action_type" in field.metadata]
+    named = "array<struct<action_type: string, table_rows: bigint, filled_rows: bigint, total: bigint>>"
+    return wide.agg(F.count("*"), F.array(*cells).cast(named).alias("cells")).select(F.inline("cells"))
 
 
 def spell_out_maps(rows: DataFrame, keep: Sequence[str], maps: Sequence[str]) -> DataFrame:

@@ -22,9 +22,11 @@ records AS MATERIALIZED (
 
 LOADED_FACTS = f"""
 WITH {_STAGED_RECORDS},
-facts AS (SELECT file_id, line_number, file_name, extracted_at, {TYPED} FROM records WHERE well_formed AND {IS_ACCEPTED})
+facts AS (
+    SELECT file_id, line_number, file_name, extracted_at, {TYPED} FROM records WHERE well_formed AND {IS_ACCEPTED})
 SELECT {FACT_COLUMNS}, 'age, gender' AS data_breakdown, 'ads_api' AS source_system,
-    TIMESTAMP '2024-03-11 00:00:00' AS load_dttm, file_name AS extract_filename, file_id AS load_id, false AS is_testdata
+    TIMESTAMP '2024-03-11 00:00:00' AS load_dttm, file_name AS extract_filename, file_id AS load_id,
+    false AS is_testdata
 FROM facts
 QUALIFY row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY extracted_at DESC, file_id DESC, line_number DESC) = 1"""
 

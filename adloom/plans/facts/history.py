@@ -11,7 +11,7 @@ from adloom.functions.numbers import sum_or_zero
 from adloom.functions.parsing import parse_count, parse_money
 from adloom.operators.keyed import latest_per_key
 from adloom.operators.ordered import last_seen, running_count, with_preceding
-from adloom.plans.ads.records import DAILY_KEY, RECORD_VERSION, daily_records
+from adloom.operators.records import DAILY_KEY, RECORD_VERSION, daily_records
 
 AD_ATTRIBUTES = ("ad_name", "adset_id", "adset_name", "campaign_id", "campaign_name")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.times import timestamp_literal
 from adloom.operators import validation
-from adloom.plans.extracts.flatten import flatten_insights
+from adloom.operators.records import flatten_insights
 from adloom.plans.facts import history, loads
 from adloom.plans.facts.table import FACT_TABLE
 from adloom.schemas import AUDIT_COLUMNS, FACT_COLUMNS, FACT_KEY

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from adloom.functions.parsing import parse_count, parse_money
 from adloom.operators.keyed import latest_per_key
 from adloom.operators.merge import replace_by_key, replace_slices, upsert_changes
+from adloom.operators.records import RECORD_VERSION, daily_records, flatten_insights
 from adloom.operators.validation import accepted, check_fields, load_tracker, rejected, to_fact
-from adloom.plans.ads.records import RECORD_VERSION, daily_records
-from adloom.plans.extracts.flatten import flatten_insights
 from adloom.plans.facts.table import FACT_LAYOUT, add_audit_columns, upsert_facts, versioned, with_report_date
 from adloom.schemas import FACT_KEY
 from adloom.sinks.layout import EVEN
@@ -33,7 +32,7 @@ CAMPAIGN_DAY_TABLE = "campaign_days"
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Split and type every record of the staged files. Only rejected lines keep their raw text."""
-    checked = check_fields(fields_by_position(lines), keep=[*LINE_ORIGIN, "extracted_at"])
+    checked = check_fields(fields_by_position(lines), keep=[*LINE_ORIGIN, "extracted_at"]).drop("raw_record")
     return checked.withColumn("raw_line", F.when(F.col("errors").isNotNull(), F.col("raw_line")))
 
 

@@ -46,7 +46,8 @@ FROM mentions GROUP BY filename"""
 
 FEED_DELIVERY_GAPS = """
 WITH slots AS (
-    SELECT DISTINCT process_id, try_strptime(path[4], '%Y%m%d') + to_hours(TRY_CAST(path[5] AS INTEGER) // 2 * 2) AS slot
+    SELECT DISTINCT process_id,
+        try_strptime(path[4], '%Y%m%d') + to_hours(TRY_CAST(path[5] AS INTEGER) // 2 * 2) AS slot
     FROM (SELECT *, string_split(source, '/') AS path FROM file_transfers)
     WHERE transfer_status = 'S' AND regexp_full_match(path[4], '[0-9]{8}') AND path[4] >= '0001'
         AND regexp_full_match(path[5], '[01][0-9]|2[0-3]')),
@@ -74,7 +75,8 @@ LOAD_TRACKER_REPORT = """
 SELECT load_id, process_id, load_dttm AS utc_time_processed, source AS data_source, entity,
     extract_filename AS filename_in_error, ifnull(noofprocessedrecs, 0) AS records_processed,
     ifnull(noofloadedrecs, 0) AS records_loaded, ifnull(nooferrorrecs, 0) AS records_in_error,
-    ifnull(noofuniquekeys, 0) AS number_of_uniques, isbadfile AS bad_file, ifnull(badfilereason, 'N/A') AS bad_file_reason
+    ifnull(noofuniquekeys, 0) AS number_of_uniques, isbadfile AS bad_file,
+    ifnull(badfilereason, 'N/A') AS bad_file_reason
 FROM load_tracker"""
 
 LOAD_RECONCILIATION = f"""

@@ -33,7 +33,9 @@ def load_tracker_report(tracker: DataFrame) -> DataFrame:
     ).orderBy(F.desc("utc_time_processed"))
 
 
-def load_reconciliation(executions: DataFrame, transfers: DataFrame, tracker: DataFrame, errors: DataFrame) -> DataFrame:
+def load_reconciliation(
+    executions: DataFrame, transfers: DataFrame, tracker: DataFrame, errors: DataFrame
+) -> DataFrame:
     """Each load's row counts in the four logs that should agree on them, and the first that does not.
 
     A file counts once per load with its greatest figure, so retries and repeated rows change nothing.

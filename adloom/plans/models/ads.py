@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.numbers import ratio, sum_or_zero
 from adloom.operators.keyed import attach
-from adloom.plans.ads.records import action_count, current_daily_records
+from adloom.operators.records import action_count, current_daily_records
 from adloom.plans.models.regression import fit_regression, traits, word_traits
 from adloom.workspace import materialize
 
@@ -72,7 +72,7 @@ def ad_engagement_clusters(
         .where(F.col("impressions") >= max(min_impressions, 1))
         .select("ad_id", *[ratio(F.col(name), F.col("impressions")).alias(name) for name in RESPONSES])
     )
-    if ads.isEmpty():
+    if len(ads.select(*RESPONSES).distinct().take(2)) < 2:
         return ads.withColumn("cluster", F.lit(0))
 
     vectors = VectorAssembler(inputCols=list(RESPONSES), outputCol="rates").transform(ads)

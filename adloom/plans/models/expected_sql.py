@@ -33,7 +33,8 @@ regulars AS (
     SELECT process_id, avg(actual_rows) AS baseline_rows FROM volumes
     WHERE forecast_date BETWEEN DATE '2024-01-29' AND DATE '2024-03-03' GROUP BY process_id HAVING count(*) >= 28),
 days AS (SELECT *, DATE '2024-03-04' + CAST(unnest(range(7)) AS INTEGER) AS forecast_date FROM regulars)
-SELECT process_id, forecast_date, baseline_rows, actual_rows FROM days LEFT JOIN volumes USING (process_id, forecast_date)"""
+SELECT process_id, forecast_date, baseline_rows, actual_rows
+FROM days LEFT JOIN volumes USING (process_id, forecast_date)"""
 
 TRANSFER_EXAMPLES = """
 SELECT load_id, filename, load_dttm, transfer_status <> 'S' AS failed,

@@ -109,7 +109,9 @@ def daily_peak_concurrency(executions: DataFrame) -> DataFrame:
     )
 
 
-def duration_quantiles(executions: DataFrame, processes: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def duration_quantiles(
+    executions: DataFrame, processes: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Each process's exact longest successful run time, and estimates of its quantiles, in seconds."""
     seconds = seconds_between(F.col("startdttm"), F.col("enddttm"))
     estimates = quantiles(seconds, percents)

@@ -208,6 +208,7 @@ def run_report_stats(
         minutes = whole_quotient(seconds + F.second("first_start") - F.second("last_end"), 60)
     else:
         completed, minutes = ~_is_open(rules), whole_quotient(seconds, 60)
+    duration = F.format_string("%dh %dm %ds", whole_quotient(minutes, 60), minutes % 60, seconds % 60)
     return (
         runs.where(~_is_open(rules) | (F.col("activity_instances_succeeded") > 0))
         .select(
@@ -215,7 +216,7 @@ def run_report_stats(
             _run_label(rules).alias("run_tag"),
             F.when(completed, "Yes").otherwise("No").alias("completed"),
             minutes.alias("run_minutes_duration"),
-            F.format_string("%dh %dm %ds", whole_quotient(minutes, 60), minutes % 60, seconds % 60).alias("run_duration"),
+            duration.alias("run_duration"),
             "activity_duration",
             "activity_instances_succeeded",
             "activity_instances_failed",

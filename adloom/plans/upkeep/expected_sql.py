@@ -34,7 +34,9 @@ FROM ({_CELLS}) GROUP BY ALL"""
 EXACT_COLUMN_CARDINALITY = f"""
 SELECT column_name, {total("filled")} AS filled_rows, count(cell) AS distinct_values,
     max(filled) / nullif(sum(filled), 0) AS top_share
-FROM (SELECT column_name, cell, count(cell) AS filled FROM ({_CELLS}) GROUP BY column_name, cell)
+FROM (
+    SELECT column_name, cell, count(cell) AS filled FROM ({_CELLS}) GROUP BY column_name, cell
+    UNION ALL SELECT unnest({TEXT_FIELDS}), NULL, 0)
 GROUP BY column_name"""
 
 _TABLES = """

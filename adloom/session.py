@@ -15,10 +15,21 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Fusing 39 parsed columns into one method makes it too big for the JIT compiler. Beyond this
+    # size Spark compiles a stage in pieces instead, which runs two to four times as fast here.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
+    # Streams and graph searches run the same plans over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, data is small and listing a folder is cheap.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def build_session(
     app_name: str = "adloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,10 +38,14 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    local = LOCAL_SETTINGS if master and _is_local(master) else {}
+    return builder.config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})}).getOrCreate()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session's tasks run inside its own process."""
-    master = spark.conf.get("spark.master")
+    return _is_local(spark.conf.get("spark.master"))
+
+
+def _is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")

@@ -19,10 +19,11 @@ from adloom.files import Folder, ScratchFolder
 SUPERSEDED = "_superseded"
 
 _SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
-# RFC 4180 quoting. By default Spark escapes with backslashes, trims spaces and guesses line ends.
+# RFC 4180 quoting. By default Spark escapes with backslashes and NULs, trims spaces and guesses line ends.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -71,17 +71,19 @@ class PagedReports:
     Attributes:
         outcomes: The requests with ``pages``, ``records``, ``last_cursor`` and ``outcome``, which is
             ``complete``, ``loop`` (a cursor came back) or ``broken`` (the last cursor has no answer).
-        fetches: The fetch log, including new answers. Store it to resume from it later.
-        taken: The ``fetch_id`` of every answer that lies on a chain.
+        fetches: The fetch log, including ``new_fetches``.
+        taken: The report, cursor and ``fetch_id`` of every answer that lies on a chain.
+        new_fetches: What the fetcher was just asked for, if there was one. Add it to the log to resume later.
     """
 
     outcomes: DataFrame
     fetches: DataFrame
     taken: DataFrame
+    new_fetches: DataFrame | None = None
 
     def records(self) -> DataFrame:
         """The records of all answers taken, in the declared record schema."""
-        pages = decode_pages(self.fetches.join(self.taken, "fetch_id", "left_semi"))
+        pages = decode_pages(self.fetches.join(self.taken, self.taken.columns, "left_semi"))
         return page_records(pages, ["report_run_id", "fetch_id"])
 
 
@@ -130,7 +132,7 @@ def insights_source(
     resumed = fetch_pages(reports.outcomes.where(F.col("outcome") == "broken"), fetcher, retry)
     # Stored at once, so that no later step calls the service a second time.
     resumed = materialize(resumed.withColumn("fetch_id", F.monotonically_increasing_id() + (last_id + 1)))
-    return follow_cursors(requests, fetch_log.unionByName(resumed))
+    return replace(follow_cursors(requests, fetch_log.unionByName(resumed)), new_fetches=resumed)
 
 
 def follow_cursors(requests: DataFrame, fetch_log: DataFrame) -> PagedReports:
@@ -160,7 +162,8 @@ def follow_cursors(requests: DataFrame, fetch_log: DataFrame) -> PagedReports:
         )
         .select("report_run_id", outcome.alias("outcome"), "pages", "records", last["node"].alias("last_cursor"))
     )
-    return PagedReports(requests.join(walks, "report_run_id"), fetch_log, sent.select("fetch_id").dropna())
+    taken = sent.select("chain", "node", "fetch_id").toDF("report_run_id", "after_cursor", "fetch_id").dropna()
+    return PagedReports(requests.join(walks, "report_run_id"), fetch_log, taken)
 
 
 def fetch_pages(reports: DataFrame, fetcher: PageFetcher, retry: RetryPolicy = RetryPolicy()) -> DataFrame:

@@ -17,16 +17,17 @@ from adloom.functions.parsing import parse_count, parse_money
 from adloom.functions.times import week_start
 from adloom.operators.keyed import attach
 from adloom.operators.merge import upsert_newest
+from adloom.operators.records import DAILY_KEY, RECORD_VERSION, daily_records, flatten_insights
 from adloom.operators.validation import accepted, check_fields, rejected
-from adloom.plans.ads.records import DAILY_KEY, RECORD_VERSION, daily_records
-from adloom.plans.extracts.flatten import flatten_insights
 from adloom.plans.facts.table import add_audit_columns, upsert_facts, versioned
+from adloom.schemas import RECORD_KEY
 from adloom.sinks.layout import EVEN
 from adloom.sinks.table_store import TableStore, by_day, distinct_days
 from adloom.sources.pages import decode_pages, unusable_fetches
 
 CAMPAIGN_TOTALS = "campaign_totals"
 REPORT_PROGRESS = "report_progress"
+CAMPAIGN_FIELDS = (*RECORD_KEY, *RECORD_VERSION, "campaign_id", "impressions", "spend")
 
 _FETCH = ["fetch_id", "report_run_id", "page_number", "after_cursor", "http_status", "fetched_at"]
 
@@ -50,9 +51,9 @@ def ingest_facts(store: TableStore, batch: DataFrame, as_of: datetime) -> None:
     records = batch.where("usable")
     facts = versioned(accepted(records), "fetched_at", "fetch_id", "position")
     upsert_facts(store, add_audit_columns(facts, F.col("report_run_id"), F.col("landed_file"), as_of))
-    origin = ["report_run_id", "fetch_id", "fetched_at", "position", "errors"]
-    store.append("rejected_records", rejected(records, origin), EVEN)
-    store.append("unusable_fetches", unusable_fetches(batch.select(*_FETCH, "body", "usable")), EVEN)
+    bad_records = rejected(records, ["report_run_id", "fetch_id", "fetched_at", "position", "raw_record"])
+    store.append_new("rejected_records", bad_records, ["fetch_id", "position"], EVEN)
+    store.append_new("unusable_fetches", unusable_fetches(batch.select(*_FETCH, "body", "usable")), ["fetch_id"], EVEN)
 
 
 def campaign_figures(records: DataFrame) -> DataFrame:

@@ -101,7 +101,9 @@ def transfer_counts(transfers: DataFrame) -> DataFrame:
     )
 
 
-def update_transfer_windows(store: TableStore, batch: DataFrame, length: str = "6 hours", slide: str = "2 hours") -> None:
+def update_transfer_windows(
+    store: TableStore, batch: DataFrame, length: str = "6 hours", slide: str = "2 hours"
+) -> None:
     """Add the transfers not seen in any batch before to each sliding window of their route."""
     unseen = batch.distinct()
     if "seen_transfers" in store:

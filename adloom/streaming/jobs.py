@@ -23,7 +23,7 @@ from adloom.streaming.runner import StreamRun
 def stream_fact_ingest(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, **options) -> DataFrame:
     """Keep the fact table current from landing report pages. The newest fetch of a record wins."""
     stream = StreamRun(spark, "stream_fact_ingest", **options)
-    records = ads.checked_page_records(stream.read(data_dir, "report_pages", arrival="fetched_at"))
+    records = ads.checked_page_records(stream.read(data_dir, "report_pages"))
     facts = stream.run(records, partial(ads.ingest_facts, as_of=as_of)).read(FACT_TABLE)
     return facts.select(*FACT_COLUMNS, F.col("source_id").alias("fetch_id"), F.col("extracted_at").alias("fetched_at"))
 
@@ -31,14 +31,14 @@ def stream_fact_ingest(spark: SparkSession, data_dir: str, *, as_of: datetime =
 def stream_campaign_totals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep daily campaign totals in which a restated record replaces its earlier figures."""
     stream = StreamRun(spark, "stream_campaign_totals", **options)
-    figures = ads.campaign_figures(stream.read(data_dir, "insight_records", arrival="record_id"))
+    figures = ads.campaign_figures(stream.read(data_dir, "insight_records", ads.CAMPAIGN_FIELDS))
     return stream.run(figures, ads.update_campaign_totals).read(ads.CAMPAIGN_TOTALS)
 
 
 def stream_report_progress(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Follow page fetches as they arrive and tell when each report is whole."""
     stream = StreamRun(spark, "stream_report_progress", **options)
-    headers = page_headers(stream.read(data_dir, "report_pages", arrival="fetched_at"))
+    headers = page_headers(stream.read(data_dir, "report_pages"))
     return stream.run(headers, ads.update_report_progress).read(ads.REPORT_PROGRESS).drop("week")
 
 
@@ -47,7 +47,7 @@ def stream_volume_alerts(
 ) -> DataFrame:
     """Keep the list of volume alerts current, withdrawing those that late executions resolve."""
     stream = StreamRun(spark, "stream_volume_alerts", **options)
-    executions = stream.read(data_dir, "etl_executions", arrival="load_id")
+    executions = stream.read(data_dir, "etl_executions")
     update = partial(runs.update_volume_alerts, processes=read_table(spark, data_dir, "etl_processes"), as_of=as_of)
     return stream.run(executions, update).read(runs.VOLUME_ALERTS).drop("week")
 
@@ -55,7 +55,7 @@ def stream_volume_alerts(
 def stream_run_summary(spark: SparkSession, data_dir: str, *, marker: str = RunRules.marker, **options) -> DataFrame:
     """Keep a summary of every run as executions arrive, splitting a run when its marker does."""
     stream = StreamRun(spark, "stream_run_summary", **options)
-    executions = stream.read(data_dir, "etl_executions", arrival="load_id")
+    executions = stream.read(data_dir, "etl_executions")
     processes = read_table(spark, data_dir, "etl_processes")
     update = partial(runs.update_run_summary, processes=processes, rules=RunRules(marker))
     return stream.run(executions, update).read(runs.RUN_SUMMARY)
@@ -65,8 +65,8 @@ def stream_file_control_match(spark: SparkSession, data_dir: str, **options) ->
     """Match arriving transfers with control files logged within a day of them, and list the unmatched too."""
     stream = StreamRun(spark, "stream_file_control_match", **options)
     both = feeds.deliveries_and_declarations(
-        stream.read(data_dir, "file_transfers", arrival="load_dttm"),
-        stream.read(data_dir, "control_files", arrival="load_dttm"),
+        stream.read(data_dir, "file_transfers"),
+        stream.read(data_dir, "control_files"),
     )
     return stream.run(both, feeds.update_file_matches).read(feeds.FILE_MATCHES).drop("day")
 
@@ -76,6 +76,6 @@ def stream_transfer_windows(
 ) -> DataFrame:
     """Keep the throughput and failures of each transfer route over sliding windows."""
     stream = StreamRun(spark, "stream_transfer_windows", **options)
-    counts = feeds.transfer_counts(stream.read(data_dir, "file_transfers", arrival="load_dttm"))
+    counts = feeds.transfer_counts(stream.read(data_dir, "file_transfers"))
     update = partial(feeds.update_transfer_windows, length=length, slide=slide)
     return stream.run(counts, update).read(feeds.TRANSFER_WINDOWS).drop("week")

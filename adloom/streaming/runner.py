@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adloom.files import Folder, ScratchFolder
 from adloom.sinks.table_store import TableStore, empty_table
-from adloom.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from adloom.sources.tables import read_table, table_path
 from adloom.workspace import output_folder, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -24,9 +23,8 @@ class StreamRun:
     Starting it again with the same folder resumes where it stopped.
 
     Args:
-        batches: Into about how many batches the files present at the start are divided.
-        interval: Keep running and look for new files this often, as in ``"1 minute"``. By default
-            the stream ends once it has caught up.
+        batches: In about how many batches the stream catches up with the files present, before it ends.
+        interval: Keep running instead, and take whatever is new this often, as in ``"1 minute"``.
     """
 
     def __init__(
@@ -37,34 +35,32 @@ class StreamRun:
         batches: int = 3,
         interval: str | None = None,
     ):
-        self._spark, self._name, self._batches = spark, name, batches
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._spark, self._name, self._batches, self._interval = spark, name, batches, interval
         self._root = Folder(spark, output_folder(spark, output_dir, name))
         self.store = TableStore(spark, self._root.uri)
 
-    def read(self, data_dir: str, table: str, arrival: str) -> DataFrame:
-        """A warehouse table as a stream.
+    def read(self, data_dir: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """A warehouse table, or some of its columns, as a stream.
 
-        A folder of files is watched where it lies. A table in too few files to make the batches is
-        replayed from a copy that is cut into files by its ``arrival`` column.
+        A folder of files is watched where it lies. A table in a single file cannot grow, and is
+        replayed from a copy that is cut into several.
         """
+        rows = read_table(self._spark, data_dir, table).select(*columns)
         path, replay = table_path(data_dir, table), f"replay/{table}"
-        rows = read_table(self._spark, data_dir, table)
-        is_new = not self._root.exists(f"checkpoints/{self._name}")
-        if is_new and "availableNow" in self._trigger and len(rows.inputFiles()) < self._batches:
-            self._land(rows, replay, arrival)
-        if self._root.exists(replay):
+        if Folder(self._spark, path).is_file():
+            if not self._root.exists(replay):
+                self._cut_into_files(rows, replay)
             path = self._root / replay
-        files = len(self._spark.read.schema(rows.schema).parquet(path).inputFiles())
-        reader = self._spark.readStream.schema(TABLE_SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", max(1, ceil(files / self._batches))).parquet(path)
-
-    def _land(self, rows: DataFrame, name: str, arrival: str) -> None:
-        if self._root.exists(name):
-            return
-        files = self._batches * max(self._spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+        reader = self._spark.readStream.schema(rows.schema)
+        if self._interval is None:
+            files = len(self._spark.read.schema(rows.schema).parquet(path).inputFiles())
+            reader = reader.option("maxFilesPerTrigger", max(1, ceil(files / self._batches)))
+        return reader.parquet(path)
+
+    def _cut_into_files(self, rows: DataFrame, name: str) -> None:
+        files = self._batches * self._spark.sparkContext.defaultParallelism
         with ScratchFolder(self._spark, self._root.uri) as draft:
-            rows.repartitionByRange(files, arrival, F.monotonically_increasing_id()).write.parquet(draft / "files")
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / files)).parquet(draft / "files")
             self._root.move(f"{draft.name}/files", name)
 
     def start(self, changes: DataFrame, apply: Callable[[TableStore, DataFrame], None]) -> StreamingQuery:
@@ -86,10 +82,11 @@ class StreamRun:
                 self.store.set_mark(self._name, number)
             logger.info("%s stored batch %d", self._name, number)
 
+        trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
         return (
             changes.writeStream.foreachBatch(handle)
             .option("checkpointLocation", self._root / f"checkpoints/{self._name}")
-            .trigger(**self._trigger)
+            .trigger(**trigger)
             .start()
         )
 
