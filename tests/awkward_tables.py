@@ -14,8 +14,8 @@ from random import Random
 
 from adloom.schemas import EXTRACT_COLUMNS, LIST_FIELDS, TEXT_FIELDS
 
-NAMES = ["plain", "Plain", "a,b", 'say "hi"', '"', "back\\slash\\", '\\"', " padded ", "two\nlines", "cr\rlf\r\n", "#hash"]
-NAMES += ["é", "é", "～", "🎬" * 50, "﻿mark", "\t", "null", "", None]
+NAMES = ["plain", "Plain", "a,b", 'say "hi"', '"', "back\\slash\\", '\\"', " padded ", "two\nlines", "cr\rlf\r\n"]
+NAMES += ["#hash", "é", "é", "～", "🎬" * 50, "﻿mark", "\t", "null", "", None]
 BAD_NAMES = ["x" * 51]
 COUNTS = ["0", "1", "2", "9", "10", "11", "007", "-3", "500", "1000", "1000", "123456789012", "", None]
 BAD_COUNTS = ["2.0", "n/a", " 1", "1\n", "+1", "1e3", "٣", "-", "1" * 19]
@@ -38,7 +38,8 @@ ANCHORS = [
 ]
 OFFSETS = [timedelta(seconds=s) for s in (0, 0, 0, -1e-6, 1e-6, 0.999, 59, 61, -3600, 7200, -86400, 86400)]
 
-PROCESS_NAMES = ["VacuumFull", "vacuumfull", "etl_fxas_a", "fx_b", "aXfxYb", "c_fv\n", "etl_extract_feed_d", "e_LTD", "é", ""]
+PROCESS_NAMES = ["VacuumFull", "vacuumfull", "etl_fxas_a", "fx_b", "aXfxYb", "c_fv\n"]
+PROCESS_NAMES += ["etl_extract_feed_d", "e_LTD", "é", ""]
 CATEGORIES = ["extract", "stage", "ods", "core", "maintenance", "Core"]
 STATUSES = ["S", "S", "S", "F", "I", "s"]
 TABLES = [*"abcdefghijk", "A", "～", "🎬"]
@@ -59,7 +60,9 @@ class AwkwardTables:
             "report_pages": self._fetches(),
             "extract_lines": [line for number in range(12) for line in self._file(number)],
             "etl_processes": [self._process(number) for number in range(24)],
-            "etl_params": [{"param_id": n, "processname": self._pick(PROCESS_NAMES), **self._param()} for n in range(40)],
+            "etl_params": [
+                {"param_id": number, "processname": self._pick(PROCESS_NAMES), **self._param()} for number in range(40)
+            ],
             "process_releases": [self._release(number) for number in range(12)],
             "etl_executions": [self._execution(number) for number in self._random.sample(range(-5, 900), 600)],
             "file_transfers": self._with_copies([self._transfer() for _ in range(200)]),
@@ -110,7 +113,8 @@ class AwkwardTables:
     def _stored_record(self, number: int) -> dict:
         # Half of the records restate one of a few others without changing it.
         record = AwkwardTables(self._random.randrange(30))._record() if self._chance(0.5) else self._record()
-        return {"record_id": number, "report_run_id": self._random.randrange(45), "extracted_at": self._moment(), **record}
+        report = {"report_run_id": self._random.randrange(45), "extracted_at": self._moment()}
+        return {"record_id": number, **report, **record}
 
     def _request(self, number: int) -> dict:
         since = date(2023, 10, 20) + timedelta(days=10 * self._random.randrange(16))
@@ -133,9 +137,10 @@ class AwkwardTables:
         if self._chance(0.05):
             records.insert(0, self._pick([None, 5, "text", {"actions": "none", "ad_id": "1"}]))
         cursor = self._mostly([following], [sent, "", "c2", "C2", None], 0.3)
-        page = {"data": records, "paging": self._mostly([{"cursors": {"after": cursor}}], [{}, None, 5, {"cursors": []}], 0.1)}
+        paging = self._mostly([{"cursors": {"after": cursor}}], [{}, None, 5, {"cursors": []}], 0.1)
+        page = {"data": records, "paging": paging}
         body = json.dumps(page, ensure_ascii=self._chance(0.5), indent=self._pick([None, 1]))
-        broken = [body[:-1], body[: len(body) // 2], body + "}", body + " x", body + body, f"{body},{body}", f"[{body}]"]
+        broken = [body[:-1], body[: len(body) // 2], body + "}", body + " x", 2 * body, f"{body},{body}", f"[{body}]"]
         broken += ['{"data": {}}', '{"data": null}', "{'data': []}", '{"error": {}}', "<html>", "null", "", None]
         return self._mostly([body, f" {body}\n"], broken, 0.15)
 
@@ -231,10 +236,12 @@ class AwkwardTables:
         }
 
     def _load(self) -> dict:
-        return {"load_id": self._random.randrange(-8, 40), "process_id": self._pick([1, 2, 3, 99]), "load_dttm": self._moment()}
+        ids = {"load_id": self._random.randrange(-8, 40), "process_id": self._pick([1, 2, 3, 99])}
+        return {**ids, "load_dttm": self._moment()}
 
     def _transfer(self) -> dict:
-        day = self._mostly(["20240228", "20240229", "20240310"], ["20230229", "2024031", "2024-03-10", "202403100"], 0.1)
+        bad_days = ["20230229", "2024031", "2024-03-10", "202403100"]
+        day = self._mostly(["20240228", "20240229", "20240310"], bad_days, 0.1)
         hour = self._mostly(["00", "02", "03", "08", "23"], ["24", "7", "-1", " 2", "late", "", "1234567891"], 0.2)
         paths = [f"other/prod/feed/{day}/{hour}/f", f"exports/prod/feed/{day}", "", None]
         return {
@@ -253,9 +260,10 @@ class AwkwardTables:
         }
 
     def _control_file(self) -> dict:
+        name = self._pick(FILES) + self._mostly(["control.txt"], ["controlXtxt", "part_01.txt.gz"], 0.1)
         return {
             **self._load(),
-            "extract_filename": self._pick(FILES) + self._mostly(["control.txt"], ["controlXtxt", "part_01.txt.gz"], 0.1),
+            "extract_filename": name,
             "extract_tbl": self._pick(["t", "T"]),
             "extract_ts": self._pick(ANCHORS[:3]),
             "source_database": "db",
@@ -266,7 +274,11 @@ class AwkwardTables:
         }
 
     def _loaded_file(self) -> dict:
-        file = {"extract_filename": self._pick(FILES[:3]), "source": self._pick(["s", "S"]), "entity": self._pick(["e", ""])}
+        file = {
+            "extract_filename": self._pick(FILES[:3]),
+            "source": self._pick(["s", "S"]),
+            "entity": self._pick(["e", ""]),
+        }
         return {**self._load(), **file}
 
     def _tracked_load(self) -> dict:

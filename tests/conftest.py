@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from adloom.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import AwkwardTables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +38,12 @@ def spark(tmp_path_factory):
 def sample_dir() -> str:
     """The medium-sized sample of the warehouse tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request, spark, sample_dir, tmp_path_factory) -> str:
+    """The warehouse tables three times over: the sample, awkward rows, and no rows."""
+    if request.param == "sample":
+        return sample_dir
+    tables = AwkwardTables(seed=1).all() if request.param == "awkward" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), **tables)

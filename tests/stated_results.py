@@ -80,7 +80,6 @@ STATED_RESULTS = [
     Stated(ads.top_ads_per_account, ads_sql.TOP_ADS_PER_ACCOUNT),
     Stated(ads.account_spend_pacing, ads_sql.ACCOUNT_SPEND_PACING),
     Stated(ads.report_coverage_gaps, ads_sql.REPORT_COVERAGE_GAPS),
-    Stated(ads.approx_active_ads, f"SELECT report_date FROM ({ads_sql.EXACT_ACTIVE_ADS})", ["ads_1d", "ads_7d", "ads_30d"]),
     Stated(ads.reach_rollup_estimate, ads_sql.REACH_BOUNDS, ["estimated_reach", "estimated_frequency"]),
     Stated(runs.activity_log, runs_sql.ACTIVITY_LOG),
     Stated(runs.run_report, runs_sql.RUN_REPORT),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -60,7 +61,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, unstated: Seq
     """The result has the query's columns, types and rows, apart from the ``unstated`` columns."""
     assert set(unstated) <= set(result.columns)
     actual, expected = result.drop(*unstated).toArrow(), run_sql(data_dir, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
 
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     actual_rows, expected_rows = _sorted_rows(actual, inexact), _sorted_rows(expected, inexact)
@@ -105,3 +107,23 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def visible(folder: Path) -> list[str]:
+    """The entries of a folder that a reader would see."""
+    return sorted(entry.name for entry in folder.iterdir() if not entry.name.startswith(("_", ".")))
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped just as it makes the given call to a function or method."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stand_in(*args, **kwargs):
+        if next(calls) == call:
+            raise InterruptedError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, name, stand_in)
+        yield
