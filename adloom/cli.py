@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"adloom {arguments.job}", arguments.master, config.spark)
     result = job(spark, data_dir, **options)
     if config.order_by:
-        result = result.orderBy(*config.order_by)
+        result = result.orderBy(*config.sort_order())
     if destination := arguments.result or config.result:
         result.write.parquet(destination)
     else:

@@ -14,6 +14,9 @@ from datetime import UTC, date, datetime, time
 from pkgutil import resolve_name
 from typing import Any
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from adloom.operators.profiling import Constraint, RowConstraint, UniqueConstraint
 from adloom.sinks.jdbc import Warehouse
 from adloom.sources.paged_reports import RetryPolicy
@@ -26,7 +29,7 @@ class JobConfig:
     Attributes:
         data_dir: The folder of the warehouse tables.
         result: A new folder to write the job's result to as Parquet. Without it, a preview is printed.
-        order_by: Columns to sort the result by.
+        order_by: Columns to sort the result by. A leading minus sorts in descending order.
         spark: Settings for the session.
         options: The job's options as they were written.
     """
@@ -45,6 +48,9 @@ class JobConfig:
             raise ValueError(f"{path} has unknown settings: {', '.join(sorted(unknown))}")
         return cls(**content)
 
+    def sort_order(self) -> list[Column]:
+        return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order_by]
+
 
 def parse_assignment(assignment: str) -> tuple[str, Any]:
     """``name=value`` from the command line. The value is read as TOML, or else taken as text."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.operators.ordered import running_min, with_preceding
-from adloom.workspace import materialize
 
 MAX_BROADCAST_MARKERS = 100_000
 MAX_BROADCAST_MARKERS_PER_DAY = 100
@@ -17,11 +16,12 @@ class Markers:
 
     The markers are counted once. While they are few, rows are matched to them by a broadcast and
     the log is not shuffled at all. Beyond that, a sliced running minimum gives the same answer.
+    ``markers`` is read several times, so pass a stored table.
     """
 
     def __init__(self, markers: DataFrame, time: str, tie: str, value: str):
         self._time, self._tie = time, tie
-        self._points = materialize(markers.select(time, tie, F.col(value).alias("_value")))
+        self._points = markers.select(time, tie, F.col(value).alias("_value"))
         count, busiest_day, self._first_day = (
             self._points.groupBy(F.to_date(time).alias("day"))
             .count()
@@ -42,6 +42,7 @@ class Markers:
     def _by_broadcast(self, rows: DataFrame) -> DataFrame:
         """Each marker owns the span back to the marker before it, listed once for every day it touches."""
         position = F.struct(self._time, self._tie)
+        # One task is enough here: the markers have been counted.
         backwards = Window.orderBy(F.desc(self._time), F.desc(self._tie))
         first_day = F.lit(self._first_day).cast("date")
         spans = self._points.select(

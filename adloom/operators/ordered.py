@@ -67,14 +67,20 @@ def with_preceding(
         .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     ).withColumn(_GROUP, F.struct(F.lit(0), *keys))
 
+    slices = len(sliced.inputFiles())
+    carried = _carried_totals(sliced, measures)
+    if slices == 1:
+        # Nothing crosses a cut, and the optimizer drops the empty join together with its passes.
+        carried = carried.limit(0)
+
     earlier_rows = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, -1)
     results = [
         measure.combine(F.col(f"_carried_{name}"), measure.over_window(measure.value).over(earlier_rows)).alias(name)
         for name, measure in measures.items()
     ]
     return (
-        sliced.join(F.broadcast(_carried_totals(sliced, measures)), [_SLICE, _GROUP], "left")
-        .repartitionById(len(sliced.inputFiles()), _SLICE)
+        sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
+        .repartitionById(slices, _SLICE)
         .select(*rows.columns, *results)
     )
 

@@ -43,7 +43,7 @@ def click_rate_model(records: DataFrame, train_before: date) -> DataFrame:
     )
     training = rows.where("is_training")
     predict = fit_regression(
-        training.withColumns({"label": ratio(clicks, impressions), "weight": impressions}), "binomial"
+        training.withColumns({"label": ratio(clicks, impressions), "weight": impressions.cast("double")}), "binomial"
     )
     rate = F.col("prediction")
     ad_factors = (

@@ -133,13 +133,8 @@ def transfer_failure_model(transfers: DataFrame, train_before: datetime) -> Data
         )
     )
     is_training = F.col("load_dttm") < timestamp_literal(train_before)
-    # Transfers that look alike are pooled, so the fit iterates over a small table however long the log is.
-    pooled = (
-        rows.where(is_training)
-        .groupBy("traits", F.round("size", 1).alias("size"))
-        .agg(F.avg(F.col("failed").cast("double")).alias("label"), F.count("*").alias("weight"))
-    )
-    predict = fit_regression(pooled, "binomial", ["size"], penalty=1e-2)
+    training = rows.where(is_training).withColumns({"label": F.col("failed").cast("double"), "weight": F.lit(1.0)})
+    predict = fit_regression(training, "binomial", ["size"], penalty=1e-2)
     return predict(rows.where(~is_training)).select(
         "load_id", "filename", "load_dttm", "failed", F.col("prediction").alias("failure_probability")
     )

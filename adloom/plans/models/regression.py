@@ -31,10 +31,16 @@ def fit_regression(
 ) -> Callable[[DataFrame], DataFrame]:
     """Fit a ridge-penalized generalized linear model, and return a function that adds its ``prediction``.
 
-    ``examples`` has the columns ``traits``, ``label`` and ``weight``, and the ``numbers``. Each of
-    the few iterations is one pass over them. Without any examples, every prediction is zero.
+    ``examples`` has the columns ``traits``, ``label`` and ``weight``, and the ``numbers``. Examples
+    that agree in their traits, and in their numbers to one decimal, are pooled first, so the few
+    iterations pass over far fewer rows. Without any examples, every prediction is zero.
     """
-    examples = examples.select("traits", *numbers, "label", "weight").persist()
+    mean_label = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
+    examples = (
+        examples.groupBy("traits", *[F.round(name, 1).alias(name) for name in numbers])
+        .agg(mean_label.alias("label"), F.sum("weight").alias("weight"))
+        .persist()
+    )
     try:
         if examples.isEmpty():
             return lambda rows: rows.withColumn("prediction", F.lit(0.0))

@@ -19,6 +19,7 @@ from adloom.functions.numbers import whole_quotient
 from adloom.functions.times import format_to_seconds, seconds_between, timestamp_literal, to_local
 from adloom.operators.keyed import restrict_to
 from adloom.operators.markers import Markers
+from adloom.workspace import materialize
 
 SUCCESS = "S"
 LOAD_STAGES = ("extract", "stage", "ods", "core")
@@ -104,16 +105,21 @@ def closing_executions(executions: DataFrame, processes: DataFrame, rules: RunRu
     """The executions of the marker process that close a run."""
     markers = restrict_to(executions, processes.where(F.col("processname") == rules.marker), "process_id")
     in_range = F.col("startdttm") >= timestamp_literal(rules.since)
-    return markers.where(in_range & (F.col("enddttm") < timestamp_literal(rules.open_tag)))
+    has_ended = F.col("enddttm") < timestamp_literal(rules.open_tag)
+    return markers.where(in_range & has_ended).select("startdttm", "load_id", "enddttm")
 
 
 class RunBoundaries:
-    """The places at which the log is cut into runs, given its closing executions."""
+    """The places at which the log is cut into runs, given a stored table of its closing executions."""
 
     def __init__(self, closing: DataFrame, rules: RunRules):
         self._rules = rules
         self._markers = Markers(closing, time="startdttm", tie="load_id", value="enddttm")
 
+    @classmethod
+    def find(cls, executions: DataFrame, processes: DataFrame, rules: RunRules) -> RunBoundaries:
+        return cls(materialize(closing_executions(executions, processes, rules)), rules)
+
     def tag(self, executions: DataFrame) -> DataFrame:
         """Add ``runendtag`` to rows that have ``startdttm`` and ``load_id``, leaving out those before the cut-off."""
         in_range = executions.where(F.col("startdttm") >= timestamp_literal(self._rules.since))
@@ -146,18 +152,19 @@ def latest_runs(
     """The run report's rows for the open run and the ``count - 1`` runs before it, or for all runs."""
     if rules.legacy:
         executions = legacy_executions(executions, processes, rules)
-    boundaries = RunBoundaries(closing_executions(executions, processes, rules), rules)
+    boundaries = RunBoundaries.find(executions, processes, rules)
     tagged = boundaries.tag(executions) if count is None else boundaries.tag_latest(executions, count)
     return activity_log(tagged, processes, rules.since)
 
 
 def run_report_today(executions: DataFrame, processes: DataFrame, rules: RunRules = RunRules()) -> DataFrame:
-    """The activities of the last closed run and the open run, with area and source, in local time."""
+    """The activities of the last closed run and the open run as they ended, with area, source and local times."""
     seconds = F.col("activity_duration").cast("decimal(18,0)")
     minutes = seconds + F.round(seconds % 60 / 60, 2) if rules.legacy else seconds / 60
     areas = ((F.col("activity_category") == category, label) for category, label in rules.areas.items())
     sources = ((F.col("activity_name").like(pattern), label) for pattern, label in rules.sources.items())
-    return latest_runs(executions, processes, 2, rules).select(
+    activities = latest_runs(executions, processes, 2, rules).orderBy("end_time", "load_id")
+    return activities.select(
         "load_id",
         _run_label(rules).alias("run_tag"),
         first_match(areas, OTHER_AREA).alias("area"),
@@ -241,7 +248,7 @@ def stage_row_flow(executions: DataFrame, processes: DataFrame, rules: RunRules
 
     ``first_loss`` names the first stage that handled fewer rows than the nearest stage before it.
     """
-    boundaries = RunBoundaries(closing_executions(executions, processes, rules), rules)
+    boundaries = RunBoundaries.find(executions, processes, rules)
     loaders = processes.where(F.col("table_name").isNotNull() & F.col("processcategory").isin(*LOAD_STAGES))
     rows = {stage: F.sum(F.when(F.col("processcategory") == stage, F.col("rowsprocessed"))) for stage in LOAD_STAGES}
     losses = [

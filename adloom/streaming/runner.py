@@ -37,17 +37,19 @@ class StreamRun:
     ):
         self._spark, self._name, self._batches, self._interval = spark, name, batches, interval
         self._root = Folder(spark, output_folder(spark, output_dir, name))
+        self._is_one_off = output_dir is None and interval is None
         self.store = TableStore(spark, self._root.uri)
 
     def read(self, data_dir: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """A warehouse table, or some of its columns, as a stream.
 
-        A folder of files is watched where it lies. A table in a single file cannot grow, and is
-        replayed from a copy that is cut into several.
+        A folder of files is watched where it lies. A table that is a single file is replayed from
+        a copy that is cut into several, as is a folder with too few files if the run cannot be resumed.
         """
         rows = read_table(self._spark, data_dir, table).select(*columns)
         path, replay = table_path(data_dir, table), f"replay/{table}"
-        if Folder(self._spark, path).is_file():
+        too_few_files = self._is_one_off and 0 < len(rows.inputFiles()) < self._batches
+        if too_few_files or Folder(self._spark, path).is_file():
             if not self._root.exists(replay):
                 self._cut_into_files(rows, replay)
             path = self._root / replay

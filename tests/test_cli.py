@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -53,8 +54,9 @@ def test_the_daily_extract_runs_from_a_config_file(spark, tmp_path):
 def test_constraints_come_from_the_example_config(sample_dir, tmp_path, capsys):
     config = str(EXAMPLES / "quality_checks.toml")
     cli.main(["run", "quality_checks", "--config", config, "--data-dir", sample_dir, "--set", f"output_dir={tmp_path}"])
-    preview = capsys.readouterr().out
-    assert preview.index("logged_after_start") < preview.index("one_row_per_attempt") < preview.index("size_known")
+    affected = {name: int(rows) for name, rows in re.findall(r"(\w+)\| *(\d+)\|", capsys.readouterr().out)}
+    assert set(affected) == {"size_known", "logged_after_start", "one_row_per_attempt"}
+    assert list(affected.values()) == sorted(affected.values(), reverse=True) != [0, 0, 0]
 
 
 def test_the_other_examples_are_valid(monkeypatch):

@@ -53,3 +53,12 @@ def test_all_rolling_averages_share_one_sort(spark, sample_dir):
 def test_the_load_tracker_report_arrives_newest_first(spark, sample_dir):
     times = [row.utc_time_processed for row in feeds.load_tracker_report(spark, sample_dir).collect()]
     assert times == sorted(times, reverse=True)
+
+
+def test_a_method_limit_that_the_session_chose_is_respected(spark, sample_dir):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    with session_settings(spark, {limit: "65535"}):
+        read_table(spark, sample_dir, "etl_params")
+        assert spark.conf.get(limit) == "65535"
+    read_table(spark, sample_dir, "etl_params")
+    assert int(spark.conf.get(limit)) < 8000
