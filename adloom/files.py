@@ -66,16 +66,23 @@ class Folder:
         self.move(draft, name)
 
 
-class ScratchFolder(Folder):
-    """A new, uniquely named folder, and the only kind that this library ever removes.
+class OwnFolder(Folder):
+    """A new, uniquely named folder, and the only kind that this library ever removes."""
 
-    It goes when its ``with`` block ends, or else when the application does.
-    """
-
-    def __init__(self, spark: SparkSession, parent: str):
-        self.name = f"_scratch-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
         self._store.mkdirs(self._path(""))
+
+    def remove(self) -> None:
+        self._store.delete(self._path(""), True)
+
+
+class ScratchFolder(OwnFolder):
+    """A hidden folder that goes when its ``with`` block ends, or else when the application does."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "_scratch")
         self._store.deleteOnExit(self._path(""))
 
     def __enter__(self) -> ScratchFolder:
@@ -83,7 +90,4 @@ class ScratchFolder(Folder):
 
     def __exit__(self, *_error) -> None:
         self.remove()
-
-    def remove(self) -> None:
-        self._store.delete(self._path(""), True)
         self._store.cancelDeleteOnExit(self._path(""))

@@ -15,13 +15,14 @@ from random import Random
 from adloom.schemas import EXTRACT_COLUMNS, LIST_FIELDS, TEXT_FIELDS
 
 NAMES = ["plain", "Plain", "a,b", 'say "hi"', '"', "back\\slash\\", '\\"', " padded ", "two\nlines", "cr\rlf\r\n"]
-NAMES += ["#hash", "é", "é", "～", "🎬" * 50, "﻿mark", "\t", "null", "", None]
+NAMES += ["#hash", "é", "é", "～", "🎬" * 50, "﻿mark", "\t", "null", 'nul\0"', "", None]
 BAD_NAMES = ["x" * 51]
 COUNTS = ["0", "1", "2", "9", "10", "11", "007", "-3", "500", "1000", "1000", "123456789012", "", None]
 BAD_COUNTS = ["2.0", "n/a", " 1", "1\n", "+1", "1e3", "٣", "-", "1" * 19]
 DECIMALS = ["0", "0.9", "1", "1.10", "0.005", "-0.005", "0.00499999999", "00012.5", "-2", "9999.994", "", None]
 BAD_DECIMALS = ["9999.995", "1.", ".5", "1,5", "NaN", "1e2", "9" * 17]
 DAYS = ["2023-10-31", "2023-11-01", "2023-11-08", "2024-02-25", "2024-02-26", "2024-02-29", "2024-03-10", "2024-03-11"]
+DAYS += ["0001-01-01", "9999-12-31"]
 BAD_DAYS = ["2023-02-29", "2024-3-1", "2024-03-01 ", "20240301", "0000-01-01", "", None]
 ACTION_TYPES = ["like", "Like", "post", "link_click", "post_engagement", "post_reaction", "video_view", "comment"]
 ACTION_TYPES += ["page_engagement", "pixel.buy", "a`b c", "record_id", "", None]

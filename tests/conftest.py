@@ -14,13 +14,14 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A local session. It and its JVM are in zones with daylight saving, so that any dependence on them shows."""
     repository = str(Path(__file__).resolve().parents[1])
     session = build_session(
         "adloom-tests",
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

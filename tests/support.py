@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
+from math import isclose
 from pathlib import Path
 
 import duckdb
@@ -70,7 +71,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, unstated: Seq
     surplus, missing = list(have - want)[:3], list(want - have)[:3]
     assert not surplus and not missing, f"{actual.column_names}\nsurplus: {surplus}\nmissing: {missing}"
     for (exact, numbers), (_, expected_numbers) in zip(actual_rows, expected_rows, strict=True):
-        assert numbers == expected_numbers or numbers == pytest.approx(expected_numbers, rel=1e-9), exact
+        assert all(map(_close, numbers, expected_numbers)), (exact, numbers, expected_numbers)
+
+
+def _close(actual: float | None, expected: float | None) -> bool:
+    return actual is expected if None in (actual, expected) else isclose(actual, expected, rel_tol=1e-9)
 
 
 def _sorted_rows(table: pa.Table, inexact: list[str]) -> list[tuple[tuple, tuple]]:

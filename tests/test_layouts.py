@@ -18,7 +18,7 @@ from adloom.sinks import rewrite
 from adloom.sinks.layout import Layout, layout_write
 from adloom.sinks.table_store import TableStore
 from tests.builders import execution
-from tests.support import AS_IF_LARGE, executed_plan, session_settings, stopping_at, tuples, write_tables
+from tests.support import AS_IF_LARGE, executed_plan, session_settings, stopping_at, tuples, visible, write_tables
 
 BY_KEY = Layout(dist_key="key", sort_keys=["key"])
 
@@ -99,3 +99,11 @@ def test_a_managed_table_is_left_alone(spark, tmp_path):
     spark.range(3).write.saveAsTable(name := f"t_{uuid4().hex}")
     with pytest.raises(ValueError, match="not an external table"):
         rewrite.table_rewrite(spark, name, Layout(), str(tmp_path / "copy"))
+
+
+def test_the_job_removes_old_files_only_if_it_wrote_them(spark, sample_dir, tmp_path, table):
+    jobs.table_rewrite(spark, sample_dir, output_dir=str(tmp_path / "own"))
+    assert [name.split("-")[0] for name in visible(tmp_path / "own")] == ["rewritten"]
+
+    rewritten = jobs.table_rewrite(spark, sample_dir, table=table, dist_key="key", sort_keys=["key"])
+    assert tuples(rewritten) == tuples(spark.read.parquet(str(tmp_path / "original")))
