@@ -11,11 +11,15 @@ def first_value(entries: Column) -> Column:
     return F.get(entries["value"], 0)
 
 
+def last_position(types: Column, action_type: str | Column) -> Column:
+    """The zero-based position at which a type last occurs; past the end if it does not, null for a null type."""
+    # Searching by position avoids a lambda, which Spark would interpret instead of compile.
+    return F.array_size(types) - F.array_position(F.reverse(types), action_type).cast("int")
+
+
 def value_of_type(entries: Column, action_type: str | Column) -> Column:
     """The value of the last entry with exactly this type, or null if there is none."""
-    # Searching by position avoids a lambda, which Spark would interpret instead of compile.
-    from_end = F.array_position(F.reverse(entries["action_type"]), action_type).cast("int")
-    return F.get(entries["value"], F.array_size(entries) - from_end)
+    return F.get(entries, last_position(entries["action_type"], action_type))["value"]
 
 
 def action_types(entries: Column) -> Column:
@@ -25,5 +29,5 @@ def action_types(entries: Column) -> Column:
 
 def action_map(entries: Column) -> Column:
     """The list as a map from type to value. The last entry of a type wins, and a null list stays null."""
-    types = action_types(entries)
-    return F.map_from_arrays(types, F.transform(types, lambda action_type: value_of_type(entries, action_type)))
+    types = entries["action_type"]
+    return F.map_from_entries(F.filter(entries, lambda entry, i: last_position(types, entry["action_type"]) == i))

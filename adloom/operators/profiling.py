@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from adloom.functions.columns import column_named
 from adloom.functions.hashing import content_hash
@@ -17,30 +19,64 @@ from adloom.operators.reshape import union_extracts
 _MEBIBYTE = 1 << 20
 
 
-def column_profile(columns: Sequence[str]) -> Column:
-    """An aggregate: ``(column_name, filled_rows, min_value, max_value)`` for each column, as an array."""
+def control_profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One control record per group: its row count, a profile of each column and a hash that ignores row order."""
 
-    def of(name: str) -> Column:
+    def profile(name: str) -> Column:
         column = column_named(name)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(column).alias("filled_rows"),
+            (F.count("*") - F.count(column)).alias("null_count"),
             F.min(column).cast("string").alias("min_value"),
             F.max(column).cast("string").alias("max_value"),
         )
 
-    return F.array(*map(of, columns))
-
-
-def control_profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One control record per group: its row count, its column profile and a hash that ignores row order."""
     return rows.groupBy(*by).agg(
         F.count("*").alias("total_records"),
-        column_profile(columns).alias("data_profile"),
+        F.array(*map(profile, columns)).alias("data_profile"),
         content_hash([column_named(name) for name in columns]).alias("data_profile_hash"),
     )
 
 
+def leaf_profile(rows: DataFrame, sep: str = "_") -> DataFrame:
+    """For each column that ``flatten_nested`` would give: how many rows fill it, and its least and greatest value.
+
+    Only the list entries that exist are visited, so one very long list does not widen every row.
+    """
+    whole_rows = rows.select(F.struct(*map(column_named, rows.columns)).alias("value"))
+    # An all-null row fills nothing, but makes the plain columns of an empty table appear.
+    blank = rows.sparkSession.range(1).select(F.lit(None).alias("value"))
+    return union_extracts(
+        *[
+            cells.groupBy(*cells.columns)
+            .agg(F.count("value").alias("filled"))
+            .groupBy(F.concat_ws(sep, *cells.columns[:-1]).alias("column_name"))
+            .agg(
+                F.sum("filled").alias("filled_rows"),
+                F.min("value").cast("string").alias("min_value"),
+                F.max("value").cast("string").alias("max_value"),
+            )
+            for cells in _leaf_cells(whole_rows.union(blank))
+        ]
+    )
+
+
+def _leaf_cells(nodes: DataFrame) -> Iterator[DataFrame]:
+    """Open up the last column, ``value``, adding a path column per level. Fields of one type share a table."""
+    *path, _ = nodes.columns
+    step, kind = f"step_{len(path)}", nodes.schema["value"].dataType
+    if isinstance(kind, ArrayType):
+        yield from _leaf_cells(nodes.select(*path, F.posexplode("value").alias(step, "value")))
+    elif isinstance(kind, StructType):
+        fields_by_type = defaultdict(list)
+        for field in kind:
+            fields_by_type[field.dataType] += [F.lit(field.name), F.col("value")[field.name]]
+        for pairs in fields_by_type.values():
+            yield from _leaf_cells(nodes.select(*path, F.stack(F.lit(len(pairs) // 2), *pairs).alias(step, "value")))
+    else:
+        yield nodes
+
+
 def table_fingerprint(rows: DataFrame) -> Row:
     """The row count and content hash of a whole table, for comparing it with a copy."""
     checksum = content_hash([column_named(name) for name in sorted(rows.columns)])

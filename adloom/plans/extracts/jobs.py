@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adloom.operators import records as nested
 from adloom.operators import reshape
-from adloom.operators.profiling import column_profile
+from adloom.operators.profiling import leaf_profile
 from adloom.plans.extracts import paging, stored_records
 from adloom.plans.extracts.daily_run import DailyRun, DailyRunConfig
 from adloom.schemas import (
@@ -184,14 +184,11 @@ def flatten_nested(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the records with one column per leaf, less the unwanted ones, and describe every leaf column."""
-    wide = reshape.flatten_nested(_records(spark, data_dir, RECORD_FIELDS))
-    kept = reshape.drop_matching(wide, drop_prefixes, drop_pattern)
+    records = _records(spark, data_dir, RECORD_FIELDS)
+    kept = reshape.drop_matching(reshape.flatten_nested(records), drop_prefixes, drop_pattern)
     open_store(spark, output_dir, "flatten_nested").replace("flat_records", kept)
-    return (
-        wide.agg(column_profile(wide.drop("record_id").columns).alias("profile"))
-        .select(F.inline("profile"))
-        .withColumn("kept", F.col("column_name").isin(kept.columns))
-        .select("column_name", "kept", "filled_rows", "min_value", "max_value")
+    return leaf_profile(records.drop("record_id")).select(
+        "column_name", F.col("column_name").isin(kept.columns).alias("kept"), "filled_rows", "min_value", "max_value"
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from adloom.functions.actions import last_position
 from adloom.functions.columns import column_named
 from adloom.functions.parsing import parse_count, parse_date
 from adloom.operators.keyed import attach, latest_per_key
@@ -90,7 +91,7 @@ def flatten_loss_audit(records: DataFrame) -> DataFrame:
     list_name, types = F.col("list_name"), F.col("types")
 
     def judged(action_type: Column, position: Column) -> Column:
-        is_last_of_type = F.array_position(F.reverse(types), action_type) == F.array_size(types) - position
+        is_last_of_type = last_position(types, action_type) == position
         fate = (
             F.when(list_name.isin(first_only), F.when(position == 0, "kept").otherwise("not_first"))
             .when(list_name != "actions", "list_dropped")

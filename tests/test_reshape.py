@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from adloom.operators import reshape
+from adloom.operators.profiling import leaf_profile
 from adloom.operators.records import flatten_insights
 from adloom.plans.extracts import jobs
 from adloom.plans.extracts.stored_records import select_report
@@ -57,6 +58,9 @@ def test_flatten_nested_follows_any_depth(spark):
     assert flat.columns == ["a.b", "box_items_0_tags_0", "box_items_0_tags_1", "box_items_1_tags_0"]
     assert tuples(flat) == bag((1, "x", "y", "z"), (2, None, None, None))
     assert reshape.flatten_nested(rows, "/", max_items=1).columns == ["a.b", "box/items/0/tags/0", "never/0"]
+    assert tuples(leaf_profile(rows)) == bag(
+        ("a.b", 2, "1", "2"), *[(name, 1, value, value) for name, value in zip(flat.columns[1:], "xyz", strict=True)]
+    )
 
 
 def test_flatten_nested_refuses_clashing_names(spark):
