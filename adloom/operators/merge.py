@@ -51,15 +51,20 @@ def upsert_newest(target: DataFrame, source: DataFrame, keys: Sequence[str], ver
 
 
 def replace_slices(
-    target: DataFrame, source: DataFrame, slice_keys: Sequence[str], version: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    slice_keys: Sequence[str],
+    row_keys: Sequence[str],
+    delivery: Sequence[str],
+    tie: str,
 ) -> DataFrame:
-    """Keep, of each slice, all the rows that carry its greatest ``version`` and no others.
+    """Keep, of each slice, only the rows of its greatest ``delivery``: one per ``row_keys``, by greatest ``tie``.
 
     Unlike an upsert, this removes rows that a newer delivery of the slice no longer contains.
     """
-    both = target.unionByName(source)
-    newest = both.groupBy(*slice_keys).agg(F.max(F.struct(*version)).alias("_newest"))
-    return attach(both, newest, slice_keys).where(F.struct(*version) == F.col("_newest")).drop("_newest")
+    newest = target.unionByName(source).groupBy(*slice_keys).agg(F.max(F.struct(*delivery)).alias("_newest"))
+    rows = upsert_newest(target, source, [*slice_keys, *row_keys], [*delivery, tie])
+    return attach(rows, newest, slice_keys).where(F.struct(*delivery) == F.col("_newest")).drop("_newest")
 
 
 def upsert_changes(

@@ -54,7 +54,7 @@ def review_reports(requests: DataFrame, fetches: DataFrame) -> ReportReview:
     if wanted.count() <= MAX_BROADCAST_REPORTS:
         headers = page_headers(fetches.join(F.broadcast(wanted), "report_run_id", "left_semi"))
     else:
-        headers = page_headers(fetches).join(wanted, "report_run_id")
+        headers = attach(page_headers(fetches), wanted, ["report_run_id"], "inner")
 
     number, end = F.col("page_number"), F.col("end_page")
     pages = with_group_totals(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.parsing import parse_count, parse_money
-from adloom.operators.keyed import latest_per_key
 from adloom.operators.merge import replace_by_key, replace_slices, upsert_changes
 from adloom.operators.records import RECORD_VERSION, daily_records, flatten_insights
 from adloom.operators.validation import accepted, check_fields, load_tracker, rejected, to_fact
@@ -105,9 +104,5 @@ def replace_campaign_days(store: TableStore, records: DataFrame) -> None:
             parse_count(F.col("reach")).alias("reach"),
         )
     )
-
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        survivors = replace_slices(stored, incoming, campaign_day, report)
-        return latest_per_key(survivors, [*campaign_day, *audience], ["record_id"])
-
+    merge = partial(replace_slices, slice_keys=campaign_day, row_keys=audience, delivery=report, tie="record_id")
     store.merge_days(CAMPAIGN_DAY_TABLE, rows, by_day("report_date", "campaign_id"), merge)

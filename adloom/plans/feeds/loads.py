@@ -17,7 +17,8 @@ from adloom.plans.feeds.deliveries import delivered_rows
 
 def load_tracker_report(tracker: DataFrame) -> DataFrame:
     """Every file load under readable names, newest first. Missing counts show as 0."""
-    return tracker.select(
+    # Ties are broken by input partition, so that many loads of one instant are not sorted in one task.
+    return tracker.orderBy(F.desc("load_dttm"), F.spark_partition_id()).select(
         "load_id",
         "process_id",
         F.col("load_dttm").alias("utc_time_processed"),
@@ -30,7 +31,7 @@ def load_tracker_report(tracker: DataFrame) -> DataFrame:
         F.zeroifnull("noofuniquekeys").alias("number_of_uniques"),
         F.col("isbadfile").alias("bad_file"),
         F.coalesce("badfilereason", F.lit("N/A")).alias("bad_file_reason"),
-    ).orderBy(F.desc("utc_time_processed"))
+    )
 
 
 def load_reconciliation(

@@ -55,12 +55,12 @@ def advance_marks(store: TableStore, executions: DataFrame, as_of: datetime) ->
     """
     registry = store.read(REGISTRY_TABLE)
     now, end, old = timestamp_literal(as_of), F.col("enddttm"), F.col("lastcompletiondttm")
-    successes = executions.where(succeeded() & end.between(F.col("startdttm"), now)).select("process_id", end)
+    successes = executions.where(succeeded() & end.between(F.col("startdttm"), now)).groupBy("process_id", end).count()
     progress = (
         attach(successes, registry.select("process_id", old), ["process_id"], "inner")
         .where(old.isNull() | (end > old))
         .groupBy("process_id")
-        .agg(F.max(end).alias("last_end"), F.count("*").alias("new_successes"))
+        .agg(F.max(end).alias("last_end"), F.sum("count").alias("new_successes"))
     )
     advanced = materialize(registry.join(progress, "process_id", "left"))
     new = F.greatest(old, "last_end")

@@ -256,14 +256,23 @@ def stage_row_flow(executions: DataFrame, processes: DataFrame, rules: RunRules
         for position, stage in enumerate(LOAD_STAGES)
         if position
     ]
-    return (
+    # Summed before the join, so that a very busy process reaches it as one row per run.
+    per_process = (
         boundaries.tag(executions.where(succeeded()))
-        .join(loaders, "process_id")
+        .groupBy("runendtag", "process_id")
+        .agg(
+            F.sum("rowsprocessed").alias("rowsprocessed"),
+            F.min("startdttm").alias("first_start"),
+            F.max(end_or_start()).alias("last_end"),
+        )
+    )
+    return (
+        per_process.join(loaders, "process_id")
         .groupBy("runendtag", "table_name")
         .agg(
             *[total.alias(f"{stage}_rows") for stage, total in rows.items()],
             first_match(losses).alias("first_loss"),
-            F.min("startdttm").alias("first_start"),
-            F.max(end_or_start()).alias("last_end"),
+            F.min("first_start").alias("first_start"),
+            F.max("last_end").alias("last_end"),
         )
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.operators.graph import walk_chains
-from adloom.operators.keyed import top_per_key
+from adloom.operators.keyed import attach, top_per_key
 from adloom.sources.pages import decode_pages, page_headers, page_records
 from adloom.workspace import materialize
 
@@ -137,8 +137,8 @@ def insights_source(
 
 def follow_cursors(requests: DataFrame, fetch_log: DataFrame) -> PagedReports:
     """Follow each report through the log. A cursor's answer is its usable fetch with the lowest id."""
-    wanted = fetch_log.where(F.col("http_status") == 200)
-    usable = page_headers(wanted).where("usable").join(requests, "report_run_id", "left_semi")
+    headers = page_headers(fetch_log.where(F.col("http_status") == 200))
+    usable = attach(headers.where("usable"), requests, ["report_run_id"], "left_semi")
     answers = materialize(
         top_per_key(usable, ["report_run_id", "after_cursor"], [F.asc("fetch_id")], 1).select(
             F.col("report_run_id").alias("chain"),

@@ -60,8 +60,9 @@ def update_file_matches(store: TableStore, batch: DataFrame) -> None:
         "covers_from",
         "covers_until",
     )
+    # Null-safe only so that the join has its own shuffle and a hot file name can be split.
     matches = [
-        F.col("filename") == F.col("declared_file"),
+        F.col("filename").eqNullSafe(F.col("declared_file")),
         F.col("day") == F.col("covered_day"),
         F.col("load_dttm").between(F.col("covers_from"), F.col("covers_until")),
     ]
