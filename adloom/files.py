@@ -31,7 +31,7 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._store.getFileStatus(self._path(name)).isFile()
 
-    def list(self, name: str = "") -> list[str]:
+    def entries(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without those that Spark treats as hidden."""
         if not self.exists(name):
             return []

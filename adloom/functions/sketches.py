@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # 2^14 registers take 16 KB and give a standard error of 0.8 percent.
 _REGISTER_BITS = 14
-# With this many counters, a count is off by under 0.2 percent of all values.
-_TRACKED_VALUES = 1536
+# With this many counters, a value's count is off by less than this share of all values.
+_TRACKED_VALUES, FREQUENCY_ERROR = 1536, 0.002
 _RANK_ACCURACY = 1000
 
 
@@ -20,12 +20,18 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
 
 
-def frequent_values(value: Column, count: int) -> Column:
-    """Up to ``count`` of the most frequent values as ``(item, count)``, from a Misra-Gries sketch.
+def frequency_sketch(value: Column) -> Column:
+    """A Misra-Gries sketch of how often values occur. Null counts as a value."""
+    return F.call_function("approx_top_k_accumulate", value, F.lit(_TRACKED_VALUES))
 
-    Null counts as a value. Values too rare to stand out from the sketch's error are left out.
-    """
-    return F.call_function("approx_top_k", value, F.lit(count), F.lit(max(count, _TRACKED_VALUES)))
+
+def merge_frequency_sketches(sketch: Column) -> Column:
+    return F.call_function("approx_top_k_combine", sketch, F.lit(_TRACKED_VALUES))
+
+
+def most_frequent(sketch: Column) -> Column:
+    """The ``(item, count)`` of every value that stands out from the sketch's error, most frequent first."""
+    return F.call_function("approx_top_k_estimate", sketch, F.lit(_TRACKED_VALUES))
 
 
 def quantiles(value: Column, percents: Sequence[int]) -> Column:

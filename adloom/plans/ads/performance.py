@@ -96,7 +96,7 @@ def action_cost_and_value(records: DataFrame) -> DataFrame:
 
 
 def top_ads_per_account(records: DataFrame, count: int = 5, min_impressions: int = 1000) -> DataFrame:
-    """Each account's ads with the highest engagement rate, among those shown often enough to judge."""
+    """Each account's ads with the highest engagement rate, among those shown often enough to compare."""
     ads = (
         current_daily_records(records, engagements=action_count("post_engagement"))
         .groupBy("account_id", "ad_id")

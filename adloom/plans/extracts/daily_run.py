@@ -2,10 +2,10 @@
 
 Below the output folder it keeps::
 
-    extracts/<name>   the CSV extract
-    staging/<name>    its published copy, unless another staging prefix is configured
+    extracts/<name>   the 39-column CSV extract, if only that is asked for
+    staging/<name>    the extract as published for loading, unless another prefix is configured
     warehouse/        the fact table, the quarantine and the transfer log, shared by all runs
-    runs/<name>/      one run's step log, chosen pages, incomplete reports and flat records
+    runs/<name>/      one run's step log, chosen pages, incomplete reports, flat records and CSV
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from adloom.errors import VerificationError
 from adloom.functions.numbers import sum_or_zero
 from adloom.operators.records import flatten_insights
 from adloom.operators.validation import accepted, check_fields, rejected
-from adloom.plans.extracts.paging import review_reports
+from adloom.plans.extracts.paging import find_whole_reports
 from adloom.plans.facts.table import FACT_TABLE, add_audit_columns, upsert_facts, versioned
 from adloom.schemas import EXTRACT_COLUMNS
 from adloom.sinks.csv_extract import csv_extract, extract_name, read_extract
@@ -71,12 +71,12 @@ class DailyRun:
         self._spark, self._config, self._fetches = requests.sparkSession, config, fetches
         self._requests = select_requests(requests, config.accounts, config.since, config.until)
         root = output_folder(self._spark, config.output_dir, "daily_run")
-        self._extracts = f"{root}/extracts"
         self._staging = (config.staging_prefix or f"{root}/staging").rstrip("/")
         self.name = extract_name(config.name_prefix, config.as_of)
+        self._extracts, self._run_folder = f"{root}/extracts", f"{root}/runs/{self.name}"
         self.warehouse = TableStore(self._spark, f"{root}/warehouse")
-        self.tables = TableStore(self._spark, f"{root}/runs/{self.name}")
-        self.steps = StepLog(self._spark, f"{root}/runs/{self.name}/steps")
+        self.tables = TableStore(self._spark, self._run_folder)
+        self.steps = StepLog(self._spark, f"{self._run_folder}/steps")
 
     def write_extract(self) -> DataFrame:
         """Write the 39-column extract of all whole reports, list the incomplete ones, and read the extract back."""
@@ -94,10 +94,10 @@ class DailyRun:
         return self.warehouse.read(FACT_TABLE)
 
     def _choose_pages(self) -> int:
-        review = review_reports(self._requests, self._fetches)
+        reports = find_whole_reports(self._requests, self._fetches)
         with self.tables.transaction():
-            self.tables.replace("chosen_pages", review.pages)
-            self.tables.replace("incomplete_reports", review.incomplete)
+            self.tables.replace("chosen_pages", reports.pages)
+            self.tables.replace("incomplete_reports", reports.incomplete)
         return self.tables.read("chosen_pages").agg(sum_or_zero("records")).first()[0]
 
     def _records(self) -> DataFrame:
@@ -110,11 +110,11 @@ class DailyRun:
 
     def _write_csv(self) -> int:
         flat = self.tables.read("flat_records")
-        csv_extract(flat.select(*[F.col(name).cast("string") for name in STAGED_COLUMNS]), self._extracts, self.name)
+        csv_extract(flat.select(*[F.col(name).cast("string") for name in STAGED_COLUMNS]), self._run_folder, self.name)
         return flat.count()
 
     def _publish(self) -> int:
-        extract = read_extract(self._spark, f"{self._extracts}/{self.name}", STAGED_COLUMNS)
+        extract = read_extract(self._spark, f"{self._run_folder}/{self.name}", STAGED_COLUMNS)
         manifest = stage_publish(extract, self._staging, self.name, self._config.kms_key)
         log_transfers(self.warehouse, manifest, self._config.as_of)
         return manifest.first().rows_processed

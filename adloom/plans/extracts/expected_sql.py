@@ -176,7 +176,7 @@ QUALIFY position = max(position) OVER (PARTITION BY record_id, list_name, action
 
 FLATTEN_LOSS_AUDIT = f"""
 WITH {_ONCE}, {_list_entries("once")},
-judged AS (
+classified AS (
     SELECT *, CASE
         WHEN list_name IN ('action_values', 'unique_actions', 'cost_per_action_type') THEN 'list_dropped'
         WHEN list_name <> 'actions' THEN if(position = 0, 'kept', 'not_first')
@@ -185,7 +185,7 @@ judged AS (
         ELSE 'kept' END AS fate
     FROM entries)
 SELECT list_name, action_type, fate, count(*) AS entries, count(DISTINCT record_id) AS records
-FROM judged GROUP BY ALL"""
+FROM classified GROUP BY ALL"""
 
 _BY_HEADER = ", ".join(
     f"""nullif(line.fields[list_position(header.fields, '{name}')], '') AS "{name}" """ for name in EXTRACT_FIELDS

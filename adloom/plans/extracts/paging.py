@@ -32,7 +32,7 @@ def latest_pages(headers: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class ReportReview:
+class WholeReports:
     """The fetched reports, parted into whole and incomplete ones.
 
     Attributes:
@@ -44,7 +44,7 @@ class ReportReview:
     incomplete: DataFrame
 
 
-def review_reports(requests: DataFrame, fetches: DataFrame) -> ReportReview:
+def find_whole_reports(requests: DataFrame, fetches: DataFrame) -> WholeReports:
     """Find out which of the requested reports have been fetched whole.
 
     A report ends at its first page that stops, and is whole if every page from 1 to there is
@@ -66,7 +66,7 @@ def review_reports(requests: DataFrame, fetches: DataFrame) -> ReportReview:
 
     whole = attach(pages.where(counts), reports.where(is_whole).select("report_run_id"), ["report_run_id"], "left_semi")
     reason = F.when(end.isNull(), "no page ends the report").otherwise("pages are missing")
-    return ReportReview(
+    return WholeReports(
         whole.select("report_run_id", "fetch_id", "records"), reports.where(~is_whole).withColumn("reason", reason)
     )
 

@@ -90,7 +90,7 @@ def flatten_loss_audit(records: DataFrame) -> DataFrame:
     )
     list_name, types = F.col("list_name"), F.col("types")
 
-    def judged(action_type: Column, position: Column) -> Column:
+    def classified(action_type: Column, position: Column) -> Column:
         is_last_of_type = last_position(types, action_type) == position
         fate = (
             F.when(list_name.isin(first_only), F.when(position == 0, "kept").otherwise("not_first"))
@@ -100,7 +100,7 @@ def flatten_loss_audit(records: DataFrame) -> DataFrame:
         )
         return F.struct(action_type.alias("action_type"), fate.alias("fate"))
 
-    entries = sequences.withColumn("fates", F.transform(types, judged)).select(
+    entries = sequences.withColumn("fates", F.transform(types, classified)).select(
         "list_name", "lists", "fates", F.posexplode("fates").alias("position", "entry")
     )
     is_first_alike = F.array_position("fates", F.col("entry")) == F.col("position") + 1

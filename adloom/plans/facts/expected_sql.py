@@ -44,13 +44,13 @@ SELECT * FROM verdicts WHERE errorcode IS NOT NULL"""
 
 FILE_LOAD_COUNTS = f"""
 WITH {_STAGED_RECORDS},
-judged AS (
+classified AS (
     SELECT file_id, well_formed AND {IS_ACCEPTED} AS good, (ad_id, date_start, date_stop, age, gender) AS key
     FROM records)
 SELECT file_id, count(good) AS noofprocessedrecs, count(*) FILTER (good) AS noofloadedrecs,
     count(*) FILTER (NOT good) AS nooferrorrecs, count(DISTINCT key) FILTER (good) AS noofuniquekeys,
     20 * nooferrorrecs > noofprocessedrecs AS isbadfile
-FROM (SELECT DISTINCT file_id FROM extract_lines) LEFT JOIN judged USING (file_id)
+FROM (SELECT DISTINCT file_id FROM extract_lines) LEFT JOIN classified USING (file_id)
 GROUP BY file_id"""
 
 TO_FACT = f"SELECT record_id, {TYPED} FROM (SELECT record_id, {FLATTENED} FROM insight_records)"
@@ -68,14 +68,14 @@ WITH facts AS (
 winners AS (
     SELECT * FROM facts WHERE ad_id IS NOT NULL AND report_start_dt IS NOT NULL AND report_end_dt IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY load, {FACT_KEY} ORDER BY extracted_at DESC, record_id DESC) = 1),
-judged AS (
+classified AS (
     SELECT *, CASE
         WHEN max(load) OVER same_key = 1 THEN 'kept'
         WHEN min(load) OVER same_key = 2 THEN 'inserted'
         WHEN count(*) OVER (PARTITION BY {FACT_COLUMNS}) = 2 THEN 'unchanged'
         ELSE 'updated' END AS change
     FROM winners WINDOW same_key AS (PARTITION BY {FACT_KEY}))
-SELECT {FACT_COLUMNS}, record_id, change FROM judged WHERE load = if(change IN ('inserted', 'updated'), 2, 1)"""
+SELECT {FACT_COLUMNS}, record_id, change FROM classified WHERE load = if(change IN ('inserted', 'updated'), 2, 1)"""
 
 FACT_DAY_REPLACE = f"""
 WITH {DAILY_RECORDS},

@@ -34,7 +34,7 @@ def control_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the deliveries that each feed missed, judged by its usual rhythm."""
+    """Find the deliveries that each feed missed, going by its usual rhythm."""
     return deliveries.feed_delivery_gaps(read_table(spark, data_dir, "file_transfers"))
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import ratio, sum_or_zero
-from adloom.functions.sketches import frequent_values
+from adloom.functions.sketches import FREQUENCY_ERROR, frequency_sketch, most_frequent
 from adloom.functions.times import reversed_time
 from adloom.operators.keyed import with_group_totals
 from adloom.operators.reshape import union_extracts
@@ -95,17 +93,18 @@ def load_error_summary(errors: DataFrame) -> DataFrame:
 def frequent_rejected_values(errors: DataFrame, min_share: float = 0.02) -> DataFrame:
     """The raw values that make up at least ``min_share`` of a column's rejections, from one sketch per column.
 
-    The sketch never counts too few, so no such value is missed. One up to 0.2 percentage points
-    below the share may be listed too.
+    No such value is missed. One that falls short by less than twice the sketch's error may be listed too.
     """
+    if min_share <= 2 * FREQUENCY_ERROR:
+        raise ValueError(f"the sketch can only be sure of shares above {2 * FREQUENCY_ERROR}")
     value = F.col("rawfieldvalue")
     sketches = (
         errors.where(value.isNotNull())
         .groupBy("columnname")
-        .agg(F.count("*").alias("column_errors"), frequent_values(value, ceil(2 / min_share)).alias("frequent"))
+        .agg(F.count("*").alias("column_errors"), most_frequent(frequency_sketch(value)).alias("frequent"))
     )
     return (
         sketches.select("columnname", "column_errors", F.inline("frequent").alias("rawfieldvalue", "estimated_count"))
-        .where(ratio(F.col("estimated_count"), F.col("column_errors")) >= min_share)
+        .where(ratio(F.col("estimated_count"), F.col("column_errors")) >= min_share - FREQUENCY_ERROR)
         .select("columnname", "rawfieldvalue", "column_errors", "estimated_count")
     )

@@ -71,7 +71,7 @@ def volume_forecast(
 
     On a log scale, a forecast is the process's median for that weekday, moved by how far the last
     two weeks lay from those medians. Medians ignore the empty and doubled days that faults leave.
-    ``baseline_rows``, the plain mean, and ``actual_rows`` are there to judge it by.
+    ``baseline_rows``, the plain mean, and ``actual_rows`` are there for comparison.
     """
     history_start, last_day = first_day - timedelta(days=history_days), first_day + timedelta(days=days - 1)
     started_in_range = F.col("startdttm").between(

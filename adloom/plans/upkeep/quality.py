@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from adloom.functions.numbers import ratio
 from adloom.functions.parsing import parse_count, parse_date, parse_money
-from adloom.functions.sketches import distinct_sketch, frequent_values
+from adloom.functions.sketches import distinct_sketch, frequency_sketch, merge_frequency_sketches, most_frequent
 from adloom.operators.profiling import Constraint, RowConstraint, UniqueConstraint
 from adloom.schemas import LABEL, RECORD_KEY
 
 GENDERS = ("female", "male", "unknown")
 
+_MERGE_FAN_IN = 1000
+
 
 class Relationship(NamedTuple):
     parent_table: str
@@ -56,24 +58,37 @@ def record_constraints() -> list[Constraint]:
 def column_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate each column's distinct values and the share of its most frequent one, in one pass.
 
-    A good distribution key has many values and a small top share. Only sketches are shuffled.
+    A good distribution key has many values and a small top share. Only sketches are shuffled. Every
+    input split yields one per column, so they are merged in two levels rather than by a single task.
     """
 
-    def sketched(name: str) -> Column:
+    def sketches(name: str) -> Column:
         value = F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("filled_rows"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_values"),
-            frequent_values(value.cast("string"), 2).alias("frequent"),
+            distinct_sketch(value).alias("distinct"),
+            frequency_sketch(value.cast("string")).alias("frequencies"),
         )
 
-    filled, distinct = F.col("filled_rows"), F.least("distinct_values", "filled_rows")
+    merged = (
+        rows.withColumn("_merger", F.spark_partition_id() % _MERGE_FAN_IN)
+        .groupBy("_merger")
+        .agg(F.array(*map(sketches, columns)).alias("columns"))
+        .select(F.inline("columns"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("filled_rows").alias("filled_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("distinct"),
+            most_frequent(merge_frequency_sketches(F.col("frequencies"))).alias("frequent"),
+        )
+    )
+    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    filled = F.zeroifnull("filled_rows")
+    distinct = F.least("distinct", filled)
     heaviest = F.get(F.filter("frequent", lambda entry: entry["item"].isNotNull()), 0)["count"]
     # If no value stands out from the sketch's error, none is much heavier than the average one.
     top_share = F.coalesce(ratio(heaviest, filled), ratio(F.lit(1), distinct))
-    return (
-        rows.agg(F.array(*map(sketched, columns)).alias("columns"))
-        .select(F.inline("columns"))
-        .select("column_name", filled, distinct.alias("distinct_values"), top_share.alias("top_share"))
+    return every_column.join(merged, "column_name", "left").select(
+        "column_name", filled.alias("filled_rows"), distinct.alias("distinct_values"), top_share.alias("top_share")
     )

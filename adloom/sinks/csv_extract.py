@@ -34,7 +34,7 @@ _ROWS_PER_FILE = 500_000
 
 def extract_name(prefix: str, as_of: datetime) -> str:
     """The prefix, stamped to the minute."""
-    return f"{prefix}_{as_of:%Y%m%d_%H%M}"
+    return checked_name(f"{prefix}_{as_of:%Y%m%d_%H%M}")
 
 
 def csv_writer(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrameWriter:

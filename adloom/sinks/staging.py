@@ -57,7 +57,7 @@ def stage_publish(
         if wrong := manifest.where(F.col("rows_processed") != F.col("source_rows")).take(3):
             counts = [f"{row[_NAME]} has {row.rows_processed} of {row.source_rows} rows" for row in wrong]
             raise VerificationError(f"nothing was published: {'; '.join(counts)}")
-        for draft in staging.list(drafts):
+        for draft in staging.entries(drafts):
             reveal(staging, f"{drafts}/{draft}", draft.removeprefix(f"{_NAME}="))
 
     return manifest.select(

@@ -56,7 +56,7 @@ class TableStore:
         self._root = Folder(spark, root)
         self._in_transaction = False
         self._commit, self._state = 0, {"tables": {}, "marks": {}}
-        if commits := self._root.list(_COMMITS):
+        if commits := self._root.entries(_COMMITS):
             self._commit = int(commits[-1].removesuffix(".json"))
             self._state = json.loads(self._root.read_text(f"{_COMMITS}/{commits[-1]}"))
 
@@ -139,7 +139,8 @@ class TableStore:
     ) -> None:
         """Rewrite the days that ``incoming`` touches as ``merge(stored rows of those days, incoming)``.
 
-        A caller that knows those ``days`` already can pass them and save a pass over ``incoming``.
+        Rows only meet within a day, so the day must follow from the merge's key. A caller that knows
+        the ``days`` already can pass them and save a pass over ``incoming``.
         """
         if table not in self:
             self.replace(table, merge(incoming.limit(0), incoming), layout)
@@ -154,11 +155,11 @@ class TableStore:
         current = set(self._folders(table))
         live_writes = {folder.split("/")[0] for folder in current}
         unused = []
-        for write in self._root.list(table):
+        for write in self._root.entries(table):
             if write not in live_writes:
                 unused.append(write)
             elif write not in current:
-                days = (f"{write}/{day}" for day in self._root.list(f"{table}/{write}"))
+                days = (f"{write}/{day}" for day in self._root.entries(f"{table}/{write}"))
                 unused += [folder for folder in days if folder not in current]
         return [self._root / f"{table}/{folder}" for folder in unused]
 
@@ -170,7 +171,7 @@ class TableStore:
             self._require_same_columns(table, rows)
         write = f"{_WRITE_ID}={uuid4().hex}"
         layout_write(rows, self._root / f"{table}/{write}", layout)
-        added = [f"{write}/{day}" for day in self._root.list(f"{table}/{write}")] if layout.partition_by else [write]
+        added = [f"{write}/{day}" for day in self._root.entries(f"{table}/{write}")] if layout.partition_by else [write]
         with self.transaction():
             self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": kept + added}
 

@@ -27,7 +27,7 @@ class StepLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._folder = spark, Folder(spark, path)
-        self._entries = [json.loads(self._folder.read_text(name)) for name in self._folder.list()]
+        self._entries = [json.loads(self._folder.read_text(name)) for name in self._folder.entries()]
 
     def run(self, step: str, action: Callable[[], int]) -> int:
         """Do the step unless it has succeeded before, and return the number of rows that it handled.

@@ -88,7 +88,7 @@ def update_campaign_totals(store: TableStore, batch: DataFrame) -> None:
 
 
 def update_report_progress(store: TableStore, headers: DataFrame) -> None:
-    """Fold a batch of page headers into each page's stored state, and judge the affected reports anew.
+    """Fold a batch of page headers into each page's stored state, and sum up the affected reports anew.
 
     A page is represented by its earliest usable fetch. All state of a report is filed under the week
     in which it was first seen, so that finished weeks are not rewritten.

@@ -71,6 +71,9 @@ class StreamRun:
         Spark repeats the last batch after a stop. The batch number is part of the transaction, so
         a batch that was already committed is recognized and skipped.
         """
+        checkpoint = f"checkpoints/{self._name}"
+        if self.store.mark(self._name) is not None and not self._root.exists(checkpoint):
+            raise FileNotFoundError(f"{self._root / checkpoint} is gone: restore it, or rebuild in a new folder")
 
         def handle(batch: DataFrame, number: int) -> None:
             committed = self.store.mark(self._name)
@@ -87,7 +90,7 @@ class StreamRun:
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
         return (
             changes.writeStream.foreachBatch(handle)
-            .option("checkpointLocation", self._root / f"checkpoints/{self._name}")
+            .option("checkpointLocation", self._root / checkpoint)
             .trigger(**trigger)
             .start()
         )

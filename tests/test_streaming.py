@@ -126,6 +126,12 @@ def test_a_declaration_matches_an_earlier_delivery_up_to_exactly_a_day_away(land
     assert tuples(matches, "total_records", "difference") == bag((7, 3), (8, 2))
 
 
+def test_stored_batches_without_their_checkpoint_are_refused(landing):
+    TableStore(landing.spark, landing.output_dir).set_mark("stream_transfer_windows", 4)
+    with pytest.raises(FileNotFoundError, match="restore it"):
+        landing.catch_up(jobs.stream_transfer_windows)
+
+
 def test_a_running_stream_picks_up_new_files(landing):
     stream = runner.StreamRun(landing.spark, "copy", landing.output_dir, interval="100 milliseconds")
     query = stream.start(stream.read(landing.data_dir, "etl_params"), lambda store, batch: store.append("seen", batch))

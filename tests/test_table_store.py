@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -87,6 +88,12 @@ def test_working_tables_lie_in_the_checkpoint_folder_and_are_given_back(spark):
     assert neighbour.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=SimpleNamespace(getCheckpointDir=str))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(cluster)
+
+
 def test_insert_then_update_is_an_upsert_that_also_writes_nulls(spark):
     target = frame(spark, "id int, name string, setting string", [(1, "a", "x"), (2, "a", "y"), (3, "b", "z")])
     source = frame(spark, "name string, setting string", [("a", None), ("c", "new")])
