@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.operators.ordered import running_min, with_preceding
+from adloom.operators.ordered import last_seen, running_min, with_preceding
 
 MAX_BROADCAST_MARKERS = 100_000
 MAX_BROADCAST_MARKERS_PER_DAY = 100
@@ -20,7 +22,7 @@ class Markers:
     """
 
     def __init__(self, markers: DataFrame, time: str, tie: str, value: str):
-        self._time, self._tie = time, tie
+        self._time, self._tie, self._position = time, tie, F.struct(time, tie)
         self._points = markers.select(time, tie, F.col(value).alias("_value"))
         count, busiest_day, self._first_day = (
             self._points.groupBy(F.to_date(time).alias("day"))
@@ -39,26 +41,35 @@ class Markers:
         matched = self._by_broadcast(rows) if self._few else self._by_running_minimum(rows)
         return matched.select(*rows.columns, F.col("_least").alias(name))
 
-    def _by_broadcast(self, rows: DataFrame) -> DataFrame:
-        """Each marker owns the span back to the marker before it, listed once for every day it touches."""
-        position = F.struct(self._time, self._tie)
-        # One task is enough here: the markers have been counted.
-        backwards = Window.orderBy(F.desc(self._time), F.desc(self._tie))
-        first_day = F.lit(self._first_day).cast("date")
-        spans = self._points.select(
-            F.lead(position).over(backwards).alias("_after"),
-            position.alias("_until"),
-            F.min("_value").over(backwards).alias("_least"),
-        )
-        days = F.sequence(
-            F.coalesce(F.to_date(F.col("_after")[self._time]), first_day), F.to_date(F.col("_until")[self._time])
+    @cached_property
+    def _spans(self) -> DataFrame:
+        """Each marker owns the span back to the marker before it, listed once for every day it touches.
+
+        A span is described at the marker that precedes it. So one more row stands before the first marker.
+        """
+        before_all = self._points.sparkSession.range(1).select(F.lit(None).alias("_after"))
+        edges = self._points.select(self._position.alias("_after"), "_value")
+        spans = with_preceding(
+            edges.unionByName(before_all, allowMissingColumns=True),
+            [],
+            [F.desc_nulls_last("_after")],
+            _until=last_seen(F.col("_after")),
+            _least=running_min(F.col("_value")),
         )
+        days = F.sequence(self._day_of(F.col("_after")), F.to_date(F.col("_until")[self._time]))
+        return spans.withColumn("_day", F.explode(days))
+
+    def _day_of(self, position: Column) -> Column:
+        """A position's day. All days before the first marker's count as that one."""
+        return F.greatest(F.to_date(position[self._time]), F.lit(self._first_day))
+
+    def _by_broadcast(self, rows: DataFrame) -> DataFrame:
         within_span = [
-            F.greatest(F.to_date(self._time), first_day) == F.col("_day"),
-            F.col("_after").isNull() | (position > F.col("_after")),
-            position <= F.col("_until"),
+            self._day_of(self._position) == F.col("_day"),
+            F.col("_after").isNull() | (self._position > F.col("_after")),
+            self._position <= F.col("_until"),
         ]
-        return rows.join(F.broadcast(spans.withColumn("_day", F.explode(days))), within_span, "left")
+        return rows.join(F.broadcast(self._spans), within_span, "left")
 
     def _by_running_minimum(self, rows: DataFrame) -> DataFrame:
         merged = rows.withColumn("_is_row", F.lit(True)).unionByName(

@@ -61,11 +61,13 @@ def with_preceding(
 
     ``order`` must not tie within a group. Without ``keys`` the whole table is one group.
     """
+    if not keys:
+        return with_preceding(rows.withColumn("_all", F.lit(0)), ["_all"], order, **measures).drop("_all")
     sliced = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
-    ).withColumn(_GROUP, F.struct(F.lit(0), *keys))
+    ).withColumn(_GROUP, F.struct(*keys))
 
     slices = len(sliced.inputFiles())
     carried = _carried_totals(sliced, measures)

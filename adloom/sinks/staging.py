@@ -12,6 +12,7 @@ from adloom.errors import VerificationError
 from adloom.files import Folder, ScratchFolder
 from adloom.functions.times import timestamp_literal
 from adloom.operators.profiling import data_files
+from adloom.operators.reshape import union_extracts
 from adloom.sinks.csv_extract import checked_name, csv_writer, read_extract, reveal
 from adloom.sinks.table_store import TableStore
 from adloom.workspace import materialize
@@ -84,7 +85,8 @@ def _measure(source: DataFrame, drafts: str, measures: dict[str, Column]) -> Dat
         .groupBy(F.regexp_extract("path", f"/{_NAME}=([^/]+)/[^/]+$", 1).alias(_NAME))
         .agg(F.count("*").alias("file_count"), F.sum("length").alias("size_bytes"))
     )
-    measured = files.join(contents, _NAME, "left").join(expected, _NAME, "full")
+    parts = union_extracts(expected, contents, files)
+    measured = parts.groupBy(_NAME).agg(*[F.max(name).alias(name) for name in parts.columns if name != _NAME])
     return measured.fillna(0, ["rows_processed", "source_rows"])
 
 

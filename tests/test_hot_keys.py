@@ -83,7 +83,7 @@ def test_looking_ahead_to_markers_with_and_without_a_broadcast(spark, as_if_larg
     matched = ahead.least_ahead(frame(spark, "at timestamp_ntz, id long", log), "least")
     expected = [(*row, min((point[2] for point in points if point[:2] >= row), default=None)) for row in log]
     assert tuples(matched) == bag(*expected)
-    assert ("_slice" in executed_plan(matched)) == bool(limit)
+    assert ("_is_row" in executed_plan(matched)) == bool(limit)
 
 
 def test_few_keys_become_a_scan_filter_and_many_a_join(spark, skewed):
