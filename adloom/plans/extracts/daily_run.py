@@ -28,7 +28,7 @@ from adloom.sinks.csv_extract import csv_extract, extract_name, read_extract
 from adloom.sinks.layout import EVEN
 from adloom.sinks.staging import log_transfers, stage_publish
 from adloom.sinks.table_store import TableStore
-from adloom.sources.paged_reports import select_requests
+from adloom.sources.paged_reports import select_requests, stretch_of_log
 from adloom.sources.pages import decode_pages, page_records
 from adloom.sources.tables import DEFAULT_AS_OF
 from adloom.steps import StepLog
@@ -70,6 +70,8 @@ class DailyRun:
     def __init__(self, requests: DataFrame, fetches: DataFrame, config: DailyRunConfig = DailyRunConfig()):
         self._spark, self._config, self._fetches = requests.sparkSession, config, fetches
         self._requests = select_requests(requests, config.accounts, config.since, config.until)
+        if config.accounts or config.since or config.until:
+            self._fetches = stretch_of_log(fetches, self._requests)
         root = output_folder(self._spark, config.output_dir, "daily_run")
         self._staging = (config.staging_prefix or f"{root}/staging").rstrip("/")
         self.name = extract_name(config.name_prefix, config.as_of)

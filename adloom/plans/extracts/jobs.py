@@ -128,6 +128,8 @@ def _paged_reports(
         requests = requests.join(recorded, "report_run_id", "left_semi")
     store = open_store(spark, output_dir, "paged_reports")
     fetch_log = read_for_parsing(spark, data_dir, "report_pages")
+    if accounts or since or until:
+        fetch_log = paged_reports.stretch_of_log(fetch_log, requests)
     if "fetched_pages" in store:
         fetch_log = fetch_log.unionByName(store.read("fetched_pages"))
     reports = paged_reports.insights_source(requests, fetch_log, fetcher, retry)

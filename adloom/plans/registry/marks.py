@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.times import days_before, timestamp_literal
@@ -26,13 +26,19 @@ def incremental_extract(rows: DataFrame, processes: DataFrame, time_column: str,
         "process_id", completed, days_before(completed, F.col("extractoverlap")).alias("window_start")
     )
     return (
-        rows.where(time < timestamp_literal(as_of))
+        rows.where((time >= _earliest(windows, "window_start")) & (time < timestamp_literal(as_of)))
         .join(windows, "process_id")
         .where(F.col("window_start").isNull() | (time >= F.col("window_start")))
         .select(*rows.columns, "window_start", (time < completed).eqNullSafe(True).alias("reread"))
     )
 
 
+def _earliest(processes: DataFrame, mark: str) -> Column:
+    """The least of all marks as a constant, which lets the scan skip older rows. A missing mark skips nothing."""
+    least = processes.agg(F.min(F.coalesce(mark, timestamp_literal(datetime.min)))).first()[0]
+    return timestamp_literal(least or datetime.min)
+
+
 def store_increment(store: TableStore, rows: DataFrame, time_column: str, as_of: datetime) -> DataFrame:
     """Write the increment up to ``as_of`` as a table of its own, move the stored marks there, and return it.
 
@@ -55,7 +61,12 @@ def advance_marks(store: TableStore, executions: DataFrame, as_of: datetime) ->
     """
     registry = store.read(REGISTRY_TABLE)
     now, end, old = timestamp_literal(as_of), F.col("enddttm"), F.col("lastcompletiondttm")
-    successes = executions.where(succeeded() & end.between(F.col("startdttm"), now)).groupBy("process_id", end).count()
+    successes = (
+        executions.where(succeeded() & end.between(F.col("startdttm"), now))
+        .where(end >= _earliest(registry, "lastcompletiondttm"))
+        .groupBy("process_id", end)
+        .count()
+    )
     progress = (
         attach(successes, registry.select("process_id", old), ["process_id"], "inner")
         .where(old.isNull() | (end > old))

@@ -101,6 +101,17 @@ def select_requests(
     return selected
 
 
+def stretch_of_log(fetches: DataFrame, requests: DataFrame) -> DataFrame:
+    """The fetches from the first to the last that belongs to one of ``requests``.
+
+    The bounds are found from the ids alone. As a filter, they let the scan skip the bodies of a
+    long history when only recent reports are wanted.
+    """
+    per_report = fetches.groupBy("report_run_id").agg(F.min("fetch_id").alias("first"), F.max("fetch_id").alias("last"))
+    first, last = per_report.join(requests, "report_run_id", "left_semi").agg(F.min("first"), F.max("last")).first()
+    return fetches.where(F.col("fetch_id").between(first, last))
+
+
 def plan_requests(spark: SparkSession, accounts: Sequence[str], since: date, until: date, days: int = 7) -> DataFrame:
     """One request per account and stretch of ``days``, so that a long range is paged in parallel.
 

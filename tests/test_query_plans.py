@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
+from datetime import date, datetime
 
 from adloom.operators.records import flatten_insights
 from adloom.plans.ads import jobs as ads
 from adloom.plans.extracts import jobs as extracts
 from adloom.plans.facts.loads import check_lines
 from adloom.plans.feeds import jobs as feeds
+from adloom.plans.registry.marks import incremental_extract
 from adloom.plans.runs import jobs as runs
+from adloom.sources.paged_reports import select_requests, stretch_of_log
 from adloom.sources.pages import decode_pages, page_records
 from adloom.sources.tables import read_table
-from tests.support import executed_plan, session_settings
+from tests.builders import process
+from tests.support import executed_plan, frame, session_settings
 
 
 def full_plan(rows) -> str:
@@ -42,6 +46,20 @@ def test_reports_read_only_the_columns_and_days_they_need(spark, sample_dir):
     assert "GreaterThanOrEqual(startdttm,2024-03-0" in full_plan(runs.run_report_today(spark, sample_dir))
 
 
+def test_incremental_reads_let_the_scan_skip_history(spark, sample_dir):
+    registry = frame(spark, "etl_processes", [process(2, "feed", lastcompletiondttm=datetime(2024, 3, 9))])
+    transfers = read_table(spark, sample_dir, "file_transfers")
+    increment = incremental_extract(transfers, registry, "load_dttm", datetime(2024, 3, 11))
+    assert "GreaterThanOrEqual(load_dttm,2024-03-07" in full_plan(increment)
+
+    fetches = read_table(spark, sample_dir, "report_pages")
+    recent = select_requests(read_table(spark, sample_dir, "report_requests"), since=date(2024, 3, 1))
+    stretch = stretch_of_log(fetches, recent)
+    assert "GreaterThanOrEqual(fetch_id," in full_plan(stretch)
+    assert stretch.join(recent, "report_run_id").count() == fetches.join(recent, "report_run_id").count()
+    assert stretch.count() < fetches.count()
+
+
 def test_tagging_runs_does_not_shuffle_the_log(spark, sample_dir):
     assert not re.search("hashpartitioning|rangepartitioning", full_plan(runs.run_report(spark, sample_dir)))
 
