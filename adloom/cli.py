@@ -34,6 +34,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``. Its flags take precedence over the config file."""
     jobs = available_jobs()
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)

@@ -30,6 +30,7 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 
 
 def parse_date(text: Column) -> Column:
+    """A real day written as ``yyyy-MM-dd``."""
     return parse_as(text, DAY)
 
 
@@ -40,10 +41,12 @@ def parse_compact_date(text: Column) -> Column:
 
 
 def parse_count(text: Column) -> Column:
+    """An optional minus and 1 to 18 digits."""
     return parse_as(text, COUNT)
 
 
 def parse_money(text: Column) -> Column:
+    """A plain decimal number, rounded to cents."""
     return parse_as(text, MONEY)
 
 

@@ -26,6 +26,7 @@ def frequency_sketch(value: Column) -> Column:
 
 
 def merge_frequency_sketches(sketch: Column) -> Column:
+    """One sketch of everything that the group's sketches have seen."""
     return F.call_function("approx_top_k_combine", sketch, F.lit(_TRACKED_VALUES))
 
 

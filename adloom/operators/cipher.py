@@ -45,7 +45,7 @@ def decrypt_text(stored: Column, key: Column) -> Column:
 
 def encrypted_bytes(stored: Column) -> Column:
     """The length of the IV and the ciphertext in a stored value."""
-    return F.shiftright(3 * F.length(F.rtrim(stored, F.lit("="))), 2)
+    return F.shiftright(3 * F.length(F.btrim(stored, F.lit("="))), 2)
 
 
 def encrypt_columns(rows: DataFrame, columns: Sequence[str], key: bytes | Column) -> DataFrame:

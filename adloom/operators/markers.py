@@ -34,6 +34,7 @@ class Markers:
 
     @property
     def positions(self) -> DataFrame:
+        """The markers' ``time`` and ``tie`` columns."""
         return self._points.drop("_value")
 
     def least_ahead(self, rows: DataFrame, name: str) -> DataFrame:

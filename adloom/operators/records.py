@@ -76,4 +76,5 @@ def newest_value(column: str) -> Column:
 
 
 def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name."""
     return [F.sum(name).alias(name) for name in columns]

@@ -73,6 +73,7 @@ def _describe_bad_fields(bad: Column, fields: Sequence[ExtractField]) -> Column:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The checked rows that may be loaded."""
     return checked.where(F.col("errors").isNull()).drop("errors")
 
 

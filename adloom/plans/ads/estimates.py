@@ -59,18 +59,23 @@ def reach_rollup_estimate(records: DataFrame) -> DataFrame:
     much the rows overlap.
 
     The estimate always lies between ``reach_low`` (every audience's largest row contains its other
-    rows) and ``reach_high`` (no overlap). Rows count if their reach is from 1 to their impressions.
+    rows) and ``reach_high`` (no overlap). A row whose own reach is missing or impossible still
+    adds its impressions, and may have reached anything from one person to one per impression.
     """
     reach, impressions = F.col("reach"), F.col("impressions")
-    rows = current_daily_records(records, reach=parse_count(reach)).where(reach.between(1, impressions))
+    rows = (
+        current_daily_records(records, reach=parse_count(reach))
+        .where(impressions > 0)
+        .withColumn("reach", F.when(reach.between(1, impressions), reach))
+    )
     campaign_week = ["campaign_id", week_start(F.col("report_date")).alias("week_start")]
     audiences = rows.groupBy(*campaign_week, F.lower("age"), F.lower("gender")).agg(
         F.count("*").alias("records"),
         F.sum(impressions).alias("impressions"),
-        F.max(reach).alias("reach_low"),
-        F.sum(reach).alias("reach_high"),
+        F.max(F.coalesce(reach, F.lit(1))).alias("reach_low"),
+        F.sum(F.coalesce(reach, impressions)).alias("reach_high"),
         F.sum(impressions * _draws_per_person(ratio(impressions, reach))).alias("weighted_draws"),
-        F.sum(F.pow(impressions, 2)).alias("squared_impressions"),
+        F.sum(F.when(reach.isNotNull(), F.pow(impressions, 2))).alias("squared_impressions"),
     )
     # A row with I impressions draws each of N people I / N times. Least squares over the rows gives 1 / N.
     draws = impressions * ratio(F.col("weighted_draws"), F.col("squared_impressions"))

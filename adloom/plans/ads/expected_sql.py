@@ -176,9 +176,10 @@ REACH_BOUNDS = f"""
 WITH {CURRENT_RECORDS},
 audiences AS (
     SELECT campaign_id, CAST(date_trunc('week', report_date) AS DATE) AS week_start, lower(age), lower(gender),
-        count(*) AS records, sum(impressions) AS impressions, max(people) AS largest, sum(people) AS everyone
-    FROM (SELECT *, {as_count("reach")} AS people FROM current_records)
-    WHERE people BETWEEN 1 AND impressions GROUP BY 1, 2, 3, 4)
+        count(*) AS records, sum(impressions) AS impressions, max(if(is_sound, people, 1)) AS largest,
+        sum(if(is_sound, people, impressions)) AS everyone
+    FROM (SELECT *, {as_count("reach")} AS people, people BETWEEN 1 AND impressions AS is_sound FROM current_records)
+    WHERE impressions > 0 GROUP BY 1, 2, 3, 4)
 SELECT campaign_id, week_start, {total("records")} AS records, {total("impressions")} AS impressions,
     {total("largest")} AS reach_low, {total("everyone")} AS reach_high
 FROM audiences GROUP BY campaign_id, week_start"""

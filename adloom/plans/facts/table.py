@@ -52,6 +52,7 @@ def add_audit_columns(
 
 
 def with_report_date(facts: DataFrame) -> DataFrame:
+    """Add the day by which the fact table is split into folders."""
     return facts.withColumn("report_date", F.to_date("report_start_dt"))
 
 

@@ -35,6 +35,7 @@ class FeedScope:
     process_prefix: str = "etl_extract_feed_"
 
     def covers(self) -> Column:
+        """Whether a transfer is in scope."""
         return F.col("source").startswith(self.source_prefix) & ~F.col("processname").contains(self.excluded_mark)
 
 

@@ -59,6 +59,7 @@ class RunRules:
 
 
 def succeeded() -> Column:
+    """Whether an execution succeeded. A lower-case ``s`` does not count."""
     return F.col("status") == SUCCESS
 
 
@@ -118,6 +119,7 @@ class RunBoundaries:
 
     @classmethod
     def find(cls, executions: DataFrame, processes: DataFrame, rules: RunRules) -> RunBoundaries:
+        """The boundaries of a whole log, from one narrow scan of it."""
         return cls(materialize(closing_executions(executions, processes, rules)), rules)
 
     def tag(self, executions: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ _MERGE_FAN_IN = 1000
 
 
 class Relationship(NamedTuple):
+    """Every row of the child table should have a parent with the same ``on`` columns."""
+
     parent_table: str
     child_table: str
     on: Sequence[str]

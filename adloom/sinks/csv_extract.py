@@ -38,6 +38,7 @@ def extract_name(prefix: str, as_of: datetime) -> str:
 
 
 def csv_writer(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrameWriter:
+    """A writer of the extracts' dialect, with any further ``settings`` for the store's connector."""
     options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE, **(settings or {})}
     return rows.write.format("csv").options(**options)
 
@@ -58,6 +59,7 @@ def csv_extract(rows: DataFrame, root: str, name: str) -> str:
 
 
 def checked_name(name: str) -> str:
+    """``name``, provided that it is safe as a folder name on any store."""
     if not _SAFE_NAME.fullmatch(name):
         raise ValueError(f"{name!r} cannot name an extract: use letters, digits, '.', '_' and '-'")
     return name

@@ -116,6 +116,7 @@ class TableStore:
             self.replace(table, rows, layout)
 
     def append(self, table: str, rows: DataFrame, layout: Layout = AS_COMPUTED) -> None:
+        """Add ``rows`` to the table, starting it if need be."""
         self._write(table, rows, layout, kept=self._folders(table))
 
     def append_new(self, table: str, rows: DataFrame, keys: Sequence[str], layout: Layout = AS_COMPUTED) -> None:

@@ -34,6 +34,7 @@ def output_folder(spark: SparkSession, requested: str | None, label: str) -> str
 
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new scratch folder in the shared space."""
     return ScratchFolder(spark, shared_root(spark))
 
 

@@ -132,7 +132,8 @@ def test_reach_is_close_to_that_of_simulated_people(spark):
             for number in range(14):
                 shown_to = random.integers(pool, size=random.integers(500, 5000))
                 reached |= {(gender, person) for person in shown_to}
-                figures = {"impressions": str(len(shown_to)), "reach": str(len(set(shown_to))), "gender": gender}
+                reach = str(len(set(shown_to))) if number else "n/a"
+                figures = {"impressions": str(len(shown_to)), "reach": reach, "gender": gender}
                 day = f"2024-01-0{number % 7 + 1}"
                 records.append(ad_record(f"{pool}-{number}", day, campaign_id=str(pool), **figures))
         true_reach[str(pool)] = len(reached)
