@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from adloom.operators.keyed import attach, latest_per_key
 from adloom.operators.merge import insert_missing, replace_by_key, update_existing
 from adloom.operators.ordered import with_row_number
+from adloom.operators.profiling import table_fingerprint
 from adloom.sinks.table_store import TableStore
-from adloom.workspace import materialized
+from adloom.workspace import materialize
 
 REGISTRY_TABLE = "etl_processes"
 PARAM_TABLE = "etl_params"
@@ -28,6 +30,7 @@ SETTINGS = (
     "table_name",
 )
 PARAM_FIELDS = ("param_name", "context", "param_value")
+_RELEASE = ("processname", "release_id")
 
 # An export numbers a table's processes from the first of these and its parameters from the second.
 PROCESS_SEQ, PARAM_SEQ = 1000, 7000
@@ -65,37 +68,61 @@ def metadata_export(processes: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
-def current_releases(releases: DataFrame) -> DataFrame:
-    """The newest release of each process name."""
-    return latest_per_key(releases, ["processname"], ["released_at", "release_id"])
+@dataclass(frozen=True)
+class Deployment:
+    """What is to be deployed.
 
-
-def released_registry(registry: DataFrame, releases: DataFrame) -> DataFrame:
-    """The registry with the settings of one release per name. Unknown names are added under new ids."""
-    definitions = releases.select("processname", *SETTINGS)
-    updated = update_existing(registry, definitions, ["processname"], SETTINGS)
-    upserted = insert_missing(updated, definitions, ["processname"])
-    is_new = F.col("process_id").isNull()
-    return upserted.where(~is_new).unionByName(
-        _with_new_ids(upserted.where(is_new), "process_id", ["processname"], registry)
-    )
-
-
-def released_params(params: DataFrame, releases: DataFrame) -> DataFrame:
-    """The parameters with those of each released process replaced by the release's whole set.
-
-    New rows note their ``release_id``, so a release that is applied again leaves them as they are.
+    Attributes:
+        processes: One row per ``processname``, with its ``release_id`` and settings.
+        params: The whole new set of parameters of those processes, each with its ``position``.
     """
-    if "release_id" not in params.columns:
-        params = params.withColumn("release_id", F.lit(None).cast("long"))
-    pending = releases.join(params.select("release_id").distinct(), "release_id", "left_anti")
-    entries = (
-        pending.select("processname", "release_id", F.posexplode("params").alias("position", "entry"))
-        .where(F.col("entry").isNotNull())
-        .select("processname", "release_id", "position", "entry.*")
-    )
-    added = _with_new_ids(entries, "param_id", ["release_id", "position"], params).drop("position")
-    return replace_by_key(params, added, ["processname"], scope=pending)
+
+    processes: DataFrame
+    params: DataFrame
+
+    @classmethod
+    def of_releases(cls, releases: DataFrame) -> Deployment:
+        """The newest release of each process name."""
+        newest = materialize(latest_per_key(releases, ["processname"], ["released_at", "release_id"]))
+        entries = newest.select(*_RELEASE, F.posexplode("params").alias("position", "entry"))
+        params = entries.where(F.col("entry").isNotNull()).select(*_RELEASE, "position", "entry.*")
+        return cls(newest.select(*_RELEASE, *SETTINGS), params)
+
+    @classmethod
+    def of_export(cls, export: DataFrame) -> Deployment:
+        """Another environment's export, as one release that is numbered by a checksum of its content.
+
+        Of processes that share a name, the one with the greatest id counts.
+        """
+        rows = materialize(export)
+        release_id = int(table_fingerprint(rows).checksum, 16) % 2**63
+        rows = rows.withColumn("release_id", F.lit(release_id).cast("long"))
+        processes = latest_per_key(rows.where(F.col("kind") == "process"), ["processname"], ["process_id"])
+        params = rows.where(F.col("kind") == "param").join(processes, "process_id", "left_semi")
+        return cls(
+            processes.select(*_RELEASE, *SETTINGS),
+            params.select(*_RELEASE, F.col("seq").alias("position"), *PARAM_FIELDS),
+        )
+
+    def next_registry(self, registry: DataFrame) -> DataFrame:
+        """The registry with the new settings. Unknown names are added under new ids."""
+        updated = update_existing(registry, self.processes, ["processname"], SETTINGS)
+        upserted = insert_missing(updated, self.processes, ["processname"])
+        is_new = F.col("process_id").isNull()
+        added = _with_new_ids(upserted.where(is_new), "process_id", ["processname"], registry)
+        return upserted.where(~is_new).unionByName(added)
+
+    def next_params(self, params: DataFrame) -> DataFrame:
+        """The parameters with those of each deployed process replaced by its new set.
+
+        New rows note their ``release_id``, so a release that is applied again leaves them as they are.
+        """
+        if "release_id" not in params.columns:
+            params = params.withColumn("release_id", F.lit(None).cast("long"))
+        applied = params.select(*_RELEASE).dropna().distinct()
+        pending, entries = (attach(rows, applied, _RELEASE, "left_anti") for rows in (self.processes, self.params))
+        added = _with_new_ids(entries, "param_id", ["processname", "position"], params).drop("position")
+        return replace_by_key(params, added, ["processname"], scope=pending)
 
 
 def _with_new_ids(rows: DataFrame, id_column: str, order: Sequence[str], table: DataFrame) -> DataFrame:
@@ -105,25 +132,24 @@ def _with_new_ids(rows: DataFrame, id_column: str, order: Sequence[str], table:
     return numbered.withColumn(id_column, F.col(id_column) + highest)
 
 
-def replace_params(store: TableStore, releases: DataFrame) -> None:
-    """Replace the stored parameters of all released processes, as one change."""
-    with materialized(current_releases(releases)) as current:
-        store.replace(PARAM_TABLE, released_params(store.read(PARAM_TABLE), current))
+def replace_params(store: TableStore, deployment: Deployment) -> None:
+    """Replace the stored parameters of all deployed processes, as one change."""
+    store.replace(PARAM_TABLE, deployment.next_params(store.read(PARAM_TABLE)))
 
 
-def deploy(store: TableStore, releases: DataFrame) -> DataFrame:
-    """Apply the releases to the stored registry and parameters, both or neither.
+def deploy(store: TableStore, deployment: Deployment) -> DataFrame:
+    """Apply a deployment to the stored registry and parameters, both or neither.
 
     Returns the new registry with each row's ``prior_process_id`` and its ``change``: ``inserted``,
-    ``updated`` or ``kept``. Deploying the same releases again leaves every stored row as it is.
+    ``updated`` or ``kept``. Deploying the same again leaves every stored row as it is.
     """
     before = store.read(REGISTRY_TABLE)
-    with materialized(current_releases(releases)) as current, store.transaction():
-        store.replace(REGISTRY_TABLE, released_registry(before, current))
-        store.replace(PARAM_TABLE, released_params(store.read(PARAM_TABLE), current))
+    with store.transaction():
+        store.replace(REGISTRY_TABLE, deployment.next_registry(before))
+        replace_params(store, deployment)
 
     known = before.select("process_id", F.col("process_id").alias("prior_process_id"))
-    released = releases.select("processname", F.lit(True).alias("released")).distinct()
+    released = deployment.processes.select("processname", F.lit(True).alias("released"))
     change = F.when(F.col("prior_process_id").isNull(), "inserted").when(F.col("released"), "updated").otherwise("kept")
     leading = ["processname", "prior_process_id", "process_id"]
     return attach(store.read(REGISTRY_TABLE).join(known, "process_id", "left"), released, ["processname"]).select(

@@ -44,6 +44,13 @@ SELECT *, 'inserted' AS change,
     (SELECT coalesce(max(process_id), 0) FROM etl_processes) + row_number() OVER (ORDER BY processname) AS process_id
 FROM ({_NEW_PROCESSES})"""
 
+METADATA_PROMOTE = """
+SELECT processname, CAST(NULL AS BIGINT) AS prior_process_id, row_number() OVER (ORDER BY processname) AS process_id,
+    'inserted' AS change, * EXCLUDE (process_id, processname) REPLACE (CAST(NULL AS TIMESTAMP) AS lastcompletiondttm)
+FROM (
+    SELECT * FROM etl_processes WHERE table_name IS NOT NULL
+    QUALIFY process_id = max(process_id) OVER (PARTITION BY processname))"""
+
 PARAM_REPLACE = f"""
 WITH {_RELEASED}
 SELECT processname, param_name, context, param_value, 'kept' AS origin, param_id AS prior_param_id

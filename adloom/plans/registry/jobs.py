@@ -6,6 +6,7 @@ warehouse tables. Later runs continue from that copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from adloom.operators import merge
 from adloom.plans.registry import deployment, lineage, marks
-from adloom.plans.registry.deployment import PARAM_FIELDS, PARAM_TABLE, REGISTRY_TABLE
-from adloom.sinks.table_store import TableStore, open_store
+from adloom.plans.registry.deployment import PARAM_FIELDS, PARAM_TABLE, REGISTRY_TABLE, Deployment
+from adloom.sinks.table_store import TableStore, empty_table, open_store
 from adloom.sources.tables import DEFAULT_AS_OF, read_table
 
 
@@ -26,24 +27,41 @@ def metadata_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def metadata_deploy(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Deploy the released process definitions to registry and parameters, and show what changed."""
     store = _stored_copy(spark, data_dir, output_dir, REGISTRY_TABLE, PARAM_TABLE)
-    return deployment.deploy(store, read_table(spark, data_dir, "process_releases"))
+    return deployment.deploy(store, _released(spark, data_dir))
+
+
+def metadata_promote(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Export the processes of some or all tables and deploy them to another environment's registry.
+
+    That registry is the one in ``output_dir``, and starts empty if there is none.
+    """
+    export = metadata_export(spark, data_dir)
+    if tables is not None:
+        export = export.where(F.col("table_name").isin(list(tables)))
+    target = open_store(spark, output_dir, "registry")
+    with target.transaction():
+        for table in (REGISTRY_TABLE, PARAM_TABLE):
+            target.create(table, empty_table(spark, read_table(spark, data_dir, table).schema))
+        return deployment.deploy(target, Deployment.of_export(export))
 
 
 def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the registry with only the newly released processes added, still without ids."""
-    return merge.insert_missing(_registry(spark, data_dir), _definitions(spark, data_dir), ["processname"])
+    return merge.insert_missing(_registry(spark, data_dir), _released(spark, data_dir).processes, ["processname"])
 
 
 def update_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the registry with only the known processes updated from their releases."""
-    definitions = _definitions(spark, data_dir)
+    definitions = _released(spark, data_dir).processes
     return merge.update_existing(_registry(spark, data_dir), definitions, ["processname"], deployment.SETTINGS)
 
 
 def param_replace(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Replace all parameters of each released process by its new set, and list the stored parameters."""
     store = _stored_copy(spark, data_dir, output_dir, PARAM_TABLE)
-    deployment.replace_params(store, read_table(spark, data_dir, "process_releases"))
+    deployment.replace_params(store, _released(spark, data_dir))
     is_kept = F.col("release_id").isNull()
     return store.read(PARAM_TABLE).select(
         "processname",
@@ -86,8 +104,8 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REGISTRY_TABLE)
 
 
-def _definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deployment.current_releases(read_table(spark, data_dir, "process_releases"))
+def _released(spark: SparkSession, data_dir: str) -> Deployment:
+    return Deployment.of_releases(read_table(spark, data_dir, "process_releases"))
 
 
 def _stored_copy(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> TableStore:

@@ -105,6 +105,7 @@ STATED_RESULTS = [
     Stated(feeds.load_error_summary, feeds_sql.LOAD_ERROR_SUMMARY),
     Stated(registry.metadata_export, registry_sql.METADATA_EXPORT),
     Stated(registry.metadata_deploy, registry_sql.METADATA_DEPLOY),
+    Stated(registry.metadata_promote, registry_sql.METADATA_PROMOTE),
     Stated(registry.insert_missing, registry_sql.INSERT_MISSING),
     Stated(registry.update_existing, registry_sql.UPDATE_EXISTING),
     Stated(registry.param_replace, registry_sql.PARAM_REPLACE),

@@ -43,7 +43,7 @@ def stored(spark, output_dir: str, table: str, *columns: str):
 
 
 def test_a_deployment_changes_both_tables_or_neither_and_only_once(spark, data_dir, output_dir):
-    with stopping_at(deployment, "released_params"):
+    with stopping_at(deployment, "replace_params"):
         jobs.metadata_deploy(spark, data_dir, output_dir=output_dir)
     assert stored(spark, output_dir, REGISTRY_TABLE, "process_id", "workflow") == bag((4, "old"), (9, None))
 
@@ -56,6 +56,19 @@ def test_a_deployment_changes_both_tables_or_neither_and_only_once(spark, data_d
         assert stored(spark, output_dir, PARAM_TABLE, "param_id", "param_value") == bag((2, "2"), (4, "newer"))
 
 
+def test_promoting_a_table_carries_its_processes_and_parameters_over(spark, tmp_path, data_dir, output_dir):
+    jobs.metadata_deploy(spark, data_dir, output_dir=output_dir)
+    for value in ("tuned", "tuned again on the same day"):
+        development = write_tables(
+            tmp_path / value,
+            etl_processes=[process(70, "known", table_name="sales"), process(71, "draft", table_name="unfinished")],
+            etl_params=[(1, "known", "c", None, value), (2, "draft", "c", None, "not yet")],
+        )
+        changes = jobs.metadata_promote(spark, development, tables=["sales"], output_dir=output_dir)
+        assert tuples(changes.where("change != 'kept'"), "process_id", "table_name") == bag((4, "sales"))
+        assert stored(spark, output_dir, PARAM_TABLE, "param_value") == bag(("2",), (value,))
+
+
 def test_replacing_parameters_again_changes_nothing(spark, data_dir, output_dir):
     first = tuples(jobs.param_replace(spark, data_dir, output_dir=output_dir))
     table = stored(spark, output_dir, PARAM_TABLE)
