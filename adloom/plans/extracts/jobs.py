@@ -38,12 +38,18 @@ DROPPED_PATTERN = "_action_type"
 
 
 def daily_ad_extract(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, **config) -> DataFrame:
-    """Flatten every finished, wholly fetched ad report into one stamped CSV extract, and read it back."""
+    """Flatten every finished, wholly fetched ad report into one stamped CSV extract, and read it back.
+
+    The options are those of ``DailyRunConfig``. From a file: ``adloom run daily_ad_extract --config daily.toml``.
+    """
     return _daily_run(spark, data_dir, DailyRunConfig(as_of=as_of, **config)).write_extract()
 
 
 def daily_run_to_fact(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, **config) -> DataFrame:
-    """Take finished reports through CSV and staging into the fact table, in five restartable steps."""
+    """Take finished reports through CSV and staging into the fact table, in five restartable steps.
+
+    The options are those of ``DailyRunConfig``. From a file: ``adloom run daily_run_to_fact --config daily.toml``.
+    """
     facts = _daily_run(spark, data_dir, DailyRunConfig(as_of=as_of, **config)).load_facts()
     return facts.select(*FACT_COLUMNS, F.col("load_id").alias("report_run_id"))
 
