@@ -7,6 +7,9 @@ so that a slip on one side shows up in the tests.
 
 from __future__ import annotations
 
+from functools import partial
+
+# The text fields and lists of an ad record, and the action types that have a column in the extract.
 TEXT_FIELDS = """
     date_start date_stop account_id account_name campaign_id campaign_name adset_id adset_name ad_id ad_name age gender
     impressions reach social_impressions social_reach clicks unique_clicks inline_link_clicks unique_inline_link_clicks
@@ -48,11 +51,14 @@ def last_action(action_type: str) -> str:
 _LAYOUT = [
     ("date_start", "report_start_dt", _as_midnight),
     ("date_stop", "report_end_dt", _as_midnight),
-    *[
-        (f"{owner}_{part}", f"{owner}_{part}", _as_label)
-        for owner in ("ad", "adset", "account", "campaign")
-        for part in ("id", "name")
-    ],
+    ("ad_id", "ad_id", _as_label),
+    ("ad_name", "ad_name", _as_label),
+    ("adset_id", "adset_id", _as_label),
+    ("adset_name", "adset_name", _as_label),
+    ("account_id", "account_id", _as_label),
+    ("account_name", "account_name", _as_label),
+    ("campaign_id", "campaign_id", _as_label),
+    ("campaign_name", "campaign_name", _as_label),
     ("age", "target_age_range", _as_label),
     ("gender", "target_gender", _as_label),
     ("video_avg_time_watched_actions_0_value", "video_avg_time_watched", as_count),
@@ -64,18 +70,24 @@ _LAYOUT = [
     ("post", "post_share_count", as_count),
     ("comment", "comment_count", as_count),
     ("post_reaction", "post_reaction_count", as_count),
-    ("video_avg_percent_watched_actions_0_value", "video_avg_percent_watched", lambda text: as_decimal(text, "6, 2")),
+    ("video_avg_percent_watched_actions_0_value", "video_avg_percent_watched", partial(as_decimal, size="6, 2")),
     ("outbound_clicks_0_value", "outbound_clicks", as_count),
     ("unique_outbound_clicks_0_value", "unique_outbound_clicks", as_count),
     ("unique_clicks", "unique_clicks", as_count),
     ("link_click", "link_clicks", as_count),
     ("unique_inline_link_clicks", "unique_link_clicks", as_count),
-    *[
-        (f"video_{mark}_watched_actions_0_value", f"video_{mark}_watched_count", as_count)
-        for mark in ("p25", "p50", "p75", "p95", "p100", "10_sec", "30_sec")
-    ],
-    ("frequency", "frequency", lambda text: as_decimal(text, "18, 7")),
-    *[(name, name, as_count) for name in ("reach", "social_impressions", "social_reach", "call_to_action_clicks")],
+    ("video_p25_watched_actions_0_value", "video_p25_watched_count", as_count),
+    ("video_p50_watched_actions_0_value", "video_p50_watched_count", as_count),
+    ("video_p75_watched_actions_0_value", "video_p75_watched_count", as_count),
+    ("video_p95_watched_actions_0_value", "video_p95_watched_count", as_count),
+    ("video_p100_watched_actions_0_value", "video_p100_watched_count", as_count),
+    ("video_10_sec_watched_actions_0_value", "video_10_sec_watched_count", as_count),
+    ("video_30_sec_watched_actions_0_value", "video_30_sec_watched_count", as_count),
+    ("frequency", "frequency", partial(as_decimal, size="18, 7")),
+    ("reach", "reach", as_count),
+    ("social_impressions", "social_impressions", as_count),
+    ("social_reach", "social_reach", as_count),
+    ("call_to_action_clicks", "call_to_action_clicks", as_count),
 ]
 EXTRACT_FIELDS = [field for field, _, _ in _LAYOUT]
 FACT_NAMES = [column for _, column, _ in _LAYOUT]
