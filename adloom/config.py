@@ -10,13 +10,13 @@ import os
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime, time
 from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adloom.functions.times import utc_moment
 from adloom.operators.profiling import Constraint, RowConstraint, UniqueConstraint
 from adloom.sinks.jdbc import Warehouse
 from adloom.sources.paged_reports import RetryPolicy
@@ -76,12 +76,6 @@ def _secret(setting: Any) -> str:
     return os.environ[setting["env"]]
 
 
-def _moment(value: date | datetime) -> datetime:
-    if not isinstance(value, datetime):
-        return datetime.combine(value, time.min)
-    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
-
-
 def _warehouse(settings: Mapping[str, Any]) -> Warehouse:
     settings = dict(settings)
     properties = {name: str(value) for name, value in settings.pop("properties", {}).items()}
@@ -95,8 +89,8 @@ def _constraints(rules: Sequence[Mapping[str, Any]]) -> list[Constraint]:
 
 
 _CONVERTERS: dict[str, Callable[[Any], Any]] = {
-    "as_of": _moment,
-    "initial_load_end": _moment,
+    "as_of": utc_moment,
+    "initial_load_end": utc_moment,
     "key": lambda setting: bytes.fromhex(_secret(setting)),
     "warehouse": _warehouse,
     "constraints": _constraints,

@@ -6,17 +6,22 @@ shift times that fall into its daylight-saving gap. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def timestamp_literal(moment: datetime) -> Column:
-    """A constant ``timestamp_ntz``. A moment with a zone is converted to UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+def utc_moment(value: date | datetime) -> datetime:
+    """A time in UTC without a zone. A date stands for its midnight."""
+    if not isinstance(value, datetime):
+        return datetime.combine(value, time.min)
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+
+
+def timestamp_literal(moment: date | datetime) -> Column:
+    """A constant ``timestamp_ntz``."""
+    return F.lit(utc_moment(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _whole_seconds(moment: Column) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from adloom.workspace import materialize
 
-MAX_INLINED_KEYS = 1000
+MAX_INLINED_KEYS = 100
+MAX_BROADCAST_WORDS = 5_000_000
 
 
 def top_per_key(
@@ -48,11 +49,19 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``.
+    """The rows whose integer ``key`` occurs in ``wanted``, found without shuffling them if at all possible.
 
-    A short list of keys becomes a filter that reaches the scan. A long one becomes a semi join.
+    A short list of keys becomes a filter that reaches the scan. A longer one is packed into 64-bit
+    words, which are broadcast if a count shows them to be few enough; for consecutive ids that
+    covers hundreds of millions. Only beyond that does it take a shuffled semi join.
     """
     head = wanted.select(key).take(MAX_INLINED_KEYS + 1)
     if len(head) <= MAX_INLINED_KEYS:
         return rows.where(F.col(key).isin([row[key] for row in head]))
+
+    word, offset = F.shiftright(key, 6), F.col(key).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    if words.count() <= MAX_BROADCAST_WORDS:
+        return rows.join(F.broadcast(words), [word == F.col("_word"), F.bit_get("_bits", offset) == 1], "left_semi")
     return rows.join(wanted.select(key), key, "left_semi").select(*rows.columns)

@@ -46,7 +46,8 @@ class Markers:
     def _spans(self) -> DataFrame:
         """Each marker owns the span back to the marker before it, listed once for every day it touches.
 
-        A span is described at the marker that precedes it. So one more row stands before the first marker.
+        Going backwards, each marker learns the next one and the least value from there on, which
+        describes the span that follows it. One more row, before them all, does that for the first span.
         """
         before_all = self._points.sparkSession.range(1).select(F.lit(None).alias("_after"))
         edges = self._points.select(self._position.alias("_after"), "_value")

@@ -10,6 +10,7 @@ Below the output folder it keeps::
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from adloom.errors import VerificationError
 from adloom.functions.numbers import sum_or_zero
+from adloom.operators.keyed import restrict_to
 from adloom.operators.records import flatten_insights
 from adloom.operators.validation import accepted, check_fields, rejected
 from adloom.plans.extracts.paging import find_whole_reports
@@ -34,6 +36,8 @@ from adloom.sources.tables import DEFAULT_AS_OF
 from adloom.steps import StepLog
 from adloom.workspace import materialized, output_folder
 
+logger = logging.getLogger(__name__)
+
 # Where a record came from. An extract that is bound for the fact table carries these after its 39 fields.
 ORIGIN_TYPES = {"report_run_id": "long", "fetch_id": "long", "fetched_at": "timestamp_ntz", "position": "int"}
 STAGED_COLUMNS = (*EXTRACT_COLUMNS, *ORIGIN_TYPES)
@@ -100,10 +104,12 @@ class DailyRun:
         with self.tables.transaction():
             self.tables.replace("chosen_pages", reports.pages)
             self.tables.replace("incomplete_reports", reports.incomplete)
+        if incomplete := self.tables.read("incomplete_reports").count():
+            logger.warning("%d incomplete reports are left out and listed under %s", incomplete, self._run_folder)
         return self.tables.read("chosen_pages").agg(sum_or_zero("records")).first()[0]
 
     def _records(self) -> DataFrame:
-        chosen = self._fetches.join(self.tables.read("chosen_pages"), "fetch_id", "left_semi")
+        chosen = restrict_to(self._fetches, self.tables.read("chosen_pages"), "fetch_id")
         return page_records(decode_pages(chosen), ["report_run_id", "fetch_id", "fetched_at"])
 
     def _flatten(self) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,10 +74,8 @@ def volume_forecast(
     ``baseline_rows``, the plain mean, and ``actual_rows`` are there for comparison.
     """
     history_start, last_day = first_day - timedelta(days=history_days), first_day + timedelta(days=days - 1)
-    started_in_range = F.col("startdttm").between(
-        timestamp_literal(datetime.combine(history_start, time.min)),
-        timestamp_literal(datetime.combine(last_day, time.max)),
-    )
+    start, period_end = F.col("startdttm"), last_day + timedelta(days=1)
+    started_in_range = (start >= timestamp_literal(history_start)) & (start < timestamp_literal(period_end))
     volumes = (
         executions.where(started_in_range & succeeded() & (F.col("rowsprocessed") >= 0))
         .groupBy("process_id", F.to_date("startdttm").alias("day"))

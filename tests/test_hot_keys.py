@@ -86,10 +86,18 @@ def test_looking_ahead_to_markers_with_and_without_a_broadcast(spark, as_if_larg
     assert ("_is_row" in executed_plan(matched)) == bool(limit)
 
 
-def test_few_keys_become_a_scan_filter_and_many_a_join(spark, skewed):
-    stored = materialize(skewed)
-    few = keyed.restrict_to(stored, spark.range(2, 5), "id")
-    many = keyed.restrict_to(stored, spark.range(keyed.MAX_INLINED_KEYS + 1), "id")
-    assert "PushedFilters: [In(id" in executed_plan(few)
-    assert (few.count(), many.count()) == (3, keyed.MAX_INLINED_KEYS + 1)
+@pytest.mark.parametrize(
+    ("inlined", "words", "expected_in_plan"),
+    [(1000, 0, "PushedFilters: [In(id"), (0, 1000, "BroadcastHashJoin"), (0, 0, "SortMergeJoin")],
+    ids=["filter", "bitmap", "shuffle"],
+)
+def test_restricting_to_keys_in_each_of_three_ways(spark, as_if_large, monkeypatch, inlined, words, expected_in_plan):
+    monkeypatch.setattr(keyed, "MAX_INLINED_KEYS", inlined)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_WORDS", words)
+    ids = [(number,) for number in (-(2**63), None, 2**63 - 2, 2**63 - 1, *range(-200, 200))]
+    stored = materialize(frame(spark, "id long", ids))
+
+    kept = keyed.restrict_to(stored, frame(spark, "id long", [*ids[::3], *ids[::6], (999,), (None,)]), "id")
+    assert tuples(kept) == bag(*ids[::3])
+    assert expected_in_plan in executed_plan(kept)
     assert keyed.restrict_to(stored, spark.range(0), "id").isEmpty()
