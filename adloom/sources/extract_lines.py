@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.csv_text import split_csv
+from adloom.functions.numbers import sum_or_zero
 from adloom.functions.parsing import empty_to_null
-from adloom.operators.keyed import attach
 from adloom.operators.reshape import evaluate_once
 from adloom.schemas import EXTRACT_COLUMNS
+from adloom.workspace import materialize
 
 HEADER_LINE = 1
+MAX_BROADCAST_LAYOUT_BYTES = 32 << 20
 
 
 def fields_by_position(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
@@ -35,18 +37,26 @@ def fields_by_header(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS)
 
     Columns that a file lacks are null and its other columns are dropped. A line is skipped if it
     repeats the header, is not well-formed or does not have the header's number of fields.
+
+    Many files share few headers, so a line looks up its file's header by digest and then that
+    header's layout. That keeps both lookups small, usually small enough not to shuffle the lines.
     """
-    fields = F.col("_fields")
-    split = evaluate_once(lines.select("file_id", "line_number", "raw_line"), "_fields", split_csv(F.col("raw_line")))
-    is_header = F.col("line_number") == HEADER_LINE
-    headers = split.where(is_header).select(
-        "file_id",
-        F.col("raw_line").alias("_header"),
-        F.array_size(fields).alias("_width"),
-        F.transform(F.lit(list(columns)), lambda name: F.array_position(fields, name).cast("int") - 1).alias("_at"),
+    is_header, fields = F.col("line_number") == HEADER_LINE, F.col("_fields")
+    digest = F.unhex(F.sha2("raw_line", 256)).alias("_digest")
+    headers = materialize(lines.where(is_header).select("file_id", digest, F.col("raw_line").alias("_header")))
+    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position(fields, name).cast("int") - 1)
+    layouts = materialize(
+        evaluate_once(headers.drop("file_id").distinct(), "_fields", split_csv(F.col("_header"))).select(
+            "_digest", "_header", F.array_size(fields).alias("_width"), positions.alias("_at")
+        )
     )
+    records, files = lines.where(~is_header), headers.drop("_header")
+    if layouts.agg(sum_or_zero(F.octet_length("_header") + 8 * len(columns))).first()[0] <= MAX_BROADCAST_LAYOUT_BYTES:
+        records = records.join(files, "file_id").join(F.broadcast(layouts), "_digest")
+    else:
+        records = records.join(files.join(layouts, "_digest"), "file_id")
     return (
-        attach(split.where(~is_header), headers, ["file_id"], "inner")
+        evaluate_once(records, "_fields", split_csv(F.col("raw_line")))
         .where((F.col("raw_line") != F.col("_header")) & (F.array_size(fields) == F.col("_width")))
         .select(
             "file_id",

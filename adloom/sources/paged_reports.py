@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.operators.graph import walk_chains
-from adloom.operators.keyed import attach, top_per_key
+from adloom.operators.keyed import attach, restrict_to, top_per_key
 from adloom.sources.pages import decode_pages, page_headers, page_records
 from adloom.workspace import materialize
 
@@ -26,6 +26,9 @@ COMPLETED = "Job Completed"
 FIRST_CURSOR = ""
 NO_ANSWER = 0
 
+# This source numbers its own fetches from here, clear of those that others add to the log.
+_OWN_IDS_FROM = 1 << 62
+
 _FETCH = pa.schema(
     {
         "report_run_id": pa.int64(),
@@ -72,7 +75,7 @@ class PagedReports:
         outcomes: The requests with ``pages``, ``records``, ``last_cursor`` and ``outcome``, which is
             ``complete``, ``loop`` (a cursor came back) or ``broken`` (the last cursor has no answer).
         fetches: The fetch log, including ``new_fetches``.
-        taken: The report, cursor and ``fetch_id`` of every answer that lies on a chain.
+        taken: The ``fetch_id`` of every answer that lies on a chain.
         new_fetches: What the fetcher was just asked for, if there was one. Add it to the log to resume later.
     """
 
@@ -83,7 +86,7 @@ class PagedReports:
 
     def records(self) -> DataFrame:
         """The records of all answers taken, in the declared record schema."""
-        pages = decode_pages(self.fetches.join(self.taken, self.taken.columns, "left_semi"))
+        pages = decode_pages(restrict_to(self.fetches, materialize(self.taken), "fetch_id"))
         return page_records(pages, ["report_run_id", "fetch_id"])
 
 
@@ -139,7 +142,7 @@ def insights_source(
     reports = follow_cursors(requests, fetch_log)
     if fetcher is None:
         return reports
-    last_id = fetch_log.agg(F.max("fetch_id")).first()[0] or 0
+    last_id = fetch_log.agg(F.greatest(F.max("fetch_id"), F.lit(_OWN_IDS_FROM))).first()[0]
     resumed = fetch_pages(reports.outcomes.where(F.col("outcome") == "broken"), fetcher, retry)
     # Stored at once, so that no later step calls the service a second time.
     resumed = materialize(resumed.withColumn("fetch_id", F.monotonically_increasing_id() + (last_id + 1)))
@@ -173,8 +176,7 @@ def follow_cursors(requests: DataFrame, fetch_log: DataFrame) -> PagedReports:
         )
         .select("report_run_id", outcome.alias("outcome"), "pages", "records", last["node"].alias("last_cursor"))
     )
-    taken = sent.select("chain", "node", "fetch_id").toDF("report_run_id", "after_cursor", "fetch_id").dropna()
-    return PagedReports(requests.join(walks, "report_run_id"), fetch_log, taken)
+    return PagedReports(requests.join(walks, "report_run_id"), fetch_log, sent.select("fetch_id").dropna())
 
 
 def fetch_pages(reports: DataFrame, fetcher: PageFetcher, retry: RetryPolicy = RetryPolicy()) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adloom.errors import VerificationError
 from adloom.sinks import staging
 from adloom.sinks.csv_extract import csv_extract, read_extract
+from adloom.sources import extract_lines
 from tests.support import bag, frame, tuples, visible
 
 
@@ -46,6 +47,16 @@ def test_a_failed_write_leaves_the_earlier_extract(spark, tmp_path):
     assert read_extract(spark, path, ["id"]).count() == 3
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000])
+def test_staged_lines_are_matched_to_their_headers_by_name(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(extract_lines, "MAX_BROADCAST_LAYOUT_BYTES", broadcast_limit)
+    # The broken header and lines are made up for this test.
+    files = [["a,b", "1,2", "a,b", "too,many,fields"], ['"b",extra,a,b', "4,x,3,5"], ["b", "6"], ['a,"b', "7,8"]]
+    lines = [(file, number, line) for file, text in enumerate(files) for number, line in enumerate(text, 1)]
+    fields = extract_lines.fields_by_header(frame(spark, "file_id long, line_number int, raw_line string", lines), "ab")
+    assert tuples(fields, "a", "b") == bag(("1", "2"), ("3", "4"), (None, "6"))
+
+
 def test_a_name_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot name"):
         csv_extract(spark.range(1), str(tmp_path), "../elsewhere")
