@@ -39,15 +39,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print("".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs.items()), end="")
         return
 
     job = jobs[arguments.job]
     try:
         config = JobConfig.load(arguments.config) if arguments.config else JobConfig()
         options = _options_for(job, {**config.options, **dict(map(parse_assignment, arguments.set))})
-    except (OSError, ValueError) as error:
+    except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     if not (data_dir := arguments.data_dir or config.data_dir):
         parser.error("name the folder of the tables with --data-dir or in the config file")
@@ -61,15 +60,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     if destination := arguments.result or config.result:
         result.write.parquet(destination)
     else:
-        result.drop(*upkeep.SECRET_COLUMNS).show()
+        result.drop(*upkeep.SECRET_COLUMNS).show(truncate=40)
 
 
 def _options_for(job: Callable[..., DataFrame], written: dict) -> dict:
     """The job's arguments. A scheduled run is as of today's midnight in UTC unless it says otherwise."""
-    parameters = inspect.signature(job).parameters
-    if "as_of" in parameters:
+    signature = inspect.signature(job)
+    signature.bind_partial(**written)
+    if "as_of" in signature.parameters:
         written.setdefault("as_of", datetime.now(UTC).date())
-    if "key" in parameters and "key" not in written:
+    if "key" in signature.parameters and "key" not in written:
         raise ValueError('this job needs the option key = { env = "NAME" }, naming a variable with the key in hex')
     return job_arguments(written)
 

@@ -15,7 +15,7 @@ from random import Random
 from adloom.schemas import EXTRACT_COLUMNS, LIST_FIELDS, TEXT_FIELDS
 
 NAMES = ["plain", "Plain", "a,b", 'say "hi"', '"', "back\\slash\\", '\\"', " padded ", "two\nlines", "cr\rlf\r\n"]
-NAMES += ["#hash", "é", "é", "～", "🎬" * 50, "﻿mark", "\t", "null", 'nul\0"', "", None]
+NAMES += ["#hash", "é", "e\u0301", "\uff5e", "🎬" * 50, "\ufeffmark", "\t", "null", 'nul\0"', "", None]
 BAD_NAMES = ["x" * 51]
 COUNTS = ["0", "1", "2", "9", "10", "11", "007", "-3", "500", "1000", "1000", "123456789012", "", None]
 BAD_COUNTS = ["2.0", "n/a", " 1", "1\n", "+1", "1e3", "٣", "-", "1" * 19]
@@ -43,7 +43,7 @@ PROCESS_NAMES = ["VacuumFull", "vacuumfull", "etl_fxas_a", "fx_b", "aXfxYb", "c_
 PROCESS_NAMES += ["etl_extract_feed_d", "e_LTD", "é", ""]
 CATEGORIES = ["extract", "stage", "ods", "core", "maintenance", "Core"]
 STATUSES = ["S", "S", "S", "F", "I", "s"]
-TABLES = [*"abcdefghijk", "A", "～", "🎬"]
+TABLES = [*"abcdefghijk", "A", "\uff5e", "🎬"]
 FILES = ["f1_", "f2_", "F1_", "control.txt_", "é_", *[f"g{number}_" for number in range(20)]]
 
 
@@ -205,7 +205,7 @@ class AwkwardTables:
 
     def _param(self) -> dict:
         return {
-            "param_name": self._pick(["a", "B", "～", "🎬", "", None]),
+            "param_name": self._pick(["a", "B", "\uff5e", "🎬", "", None]),
             "context": self._pick(["dev", "", None]),
             "param_value": self._pick(NAMES),
         }

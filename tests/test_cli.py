@@ -92,3 +92,9 @@ def test_a_misspelt_setting_is_reported(tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "run_report", "--config", str(tmp_path / "job.toml")])
     assert "unknown settings: data_folder" in capsys.readouterr().err
+
+
+def test_a_misspelt_option_is_reported(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "insights_rollup", "--data-dir", "somewhere", "--set", "levle=ad"])
+    assert "levle" in capsys.readouterr().err
