@@ -17,7 +17,11 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         for key, value in (settings or {}).items():
             configuration.set(key, value)
-        self._store = self._hadoop_path(self.uri).getFileSystem(configuration)
+        path = self._hadoop_path(self.uri)
+        self._store = path.getFileSystem(configuration)
+        if not path.isAbsolute():
+            # The catalog would take a relative path to start at its warehouse folder.
+            self.uri = self._store.makeQualified(path).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}" if name else self.uri

@@ -40,3 +40,7 @@ TRANSFER_EXAMPLES = """
 SELECT load_id, filename, load_dttm, transfer_status <> 'S' AS failed,
     load_dttm < TIMESTAMP '2024-02-26 00:00:00' AS is_training
 FROM (SELECT DISTINCT * FROM file_transfers) WHERE transfer_status IS NOT NULL"""
+
+SCORED_RECORDS = f"SELECT * EXCLUDE (is_training) FROM ({CLICK_EXAMPLES}) WHERE NOT is_training"
+SCORED_EXECUTIONS = f"SELECT * EXCLUDE (is_training) FROM ({DURATION_EXAMPLES}) WHERE NOT is_training"
+SCORED_TRANSFERS = f"SELECT * EXCLUDE (is_training) FROM ({TRANSFER_EXAMPLES}) WHERE NOT is_training"

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.files import ScratchFolder
+from adloom.files import Folder, ScratchFolder
 from adloom.session import runs_on_one_machine
 
 
@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None, label: str) -> str:
     """Where a job writes: the folder that its caller named, or else a new one in the shared space."""
-    return requested.rstrip("/") if requested else f"{shared_root(spark)}/{label}-{uuid4().hex}"
+    return Folder(spark, requested).uri if requested else f"{shared_root(spark)}/{label}-{uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:

@@ -33,10 +33,6 @@ class Stated(NamedTuple):
     unstated: Sequence[str] = ()
 
 
-def _scored(examples: str) -> str:
-    return f"SELECT * EXCLUDE (is_training) FROM ({examples}) WHERE NOT is_training"
-
-
 STATED_RESULTS = [
     Stated(extracts.daily_ad_extract, extracts_sql.DAILY_AD_EXTRACT),
     Stated(extracts.daily_run_to_fact, extracts_sql.DAILY_RUN_TO_FACT),
@@ -121,11 +117,11 @@ STATED_RESULTS = [
     Stated(upkeep.table_rewrite, upkeep_sql.TABLE_REWRITE),
     Stated(upkeep.warehouse_transfer, upkeep_sql.WAREHOUSE_TRANSFER),
     Stated(upkeep.encrypt_columns, upkeep_sql.DECRYPTED_NAMES, ["account_name_cipher", "ad_name_cipher"]),
-    Stated(models.click_rate_model, _scored(models_sql.CLICK_EXAMPLES), ["predicted_rate"]),
+    Stated(models.click_rate_model, models_sql.SCORED_RECORDS, ["predicted_rate"]),
     Stated(models.ad_engagement_clusters, models_sql.AD_RESPONSE_RATES, ["cluster"]),
-    Stated(models.duration_model, _scored(models_sql.DURATION_EXAMPLES), ["predicted_seconds", "slow"]),
+    Stated(models.duration_model, models_sql.SCORED_EXECUTIONS, ["predicted_seconds", "slow"]),
     Stated(models.volume_forecast, models_sql.FORECAST_DAYS, ["forecast_rows"]),
-    Stated(models.transfer_failure_model, _scored(models_sql.TRANSFER_EXAMPLES), ["failure_probability"]),
+    Stated(models.transfer_failure_model, models_sql.SCORED_TRANSFERS, ["failure_probability"]),
     Stated(streams.stream_fact_ingest, streams_sql.STREAM_FACT_INGEST),
     Stated(streams.stream_campaign_totals, streams_sql.STREAM_CAMPAIGN_TOTALS),
     Stated(streams.stream_report_progress, streams_sql.STREAM_REPORT_PROGRESS),

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adloom.operators import keyed, markers
-from adloom.operators.ordered import last_seen, running_count, running_min, running_sum, with_preceding
+from adloom.operators.ordered import last_seen, running_count, running_min, running_sum, with_preceding, with_row_number
 from adloom.workspace import materialize
 from tests.support import AS_IF_LARGE, bag, executed_plan, frame, session_settings, tuples
 
@@ -71,6 +71,15 @@ def test_running_aggregates_equal_a_window_and_stay_balanced(skewed, as_if_large
     assert largest_share(sliced) < 0.2
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark, skewed, as_if_large):
+    numbered = with_row_number(skewed.repartition(5), [], ["id"], "number").select("id", "number")
+    expected = bag(*[(number, number + 1) for number in range(ROWS)])
+    assert tuples(numbered) == expected
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert tuples(numbered) == expected
+
+
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_MARKERS", "MAX_BROADCAST_MARKERS_PER_DAY", None])
 def test_looking_ahead_to_markers_with_and_without_a_broadcast(spark, as_if_large, monkeypatch, limit):
     if limit:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -102,7 +103,7 @@ def test_a_managed_table_is_left_alone(spark, tmp_path):
 
 
 def test_the_job_removes_old_files_only_if_it_wrote_them(spark, sample_dir, tmp_path, table):
-    jobs.table_rewrite(spark, sample_dir, output_dir=str(tmp_path / "own"))
+    jobs.table_rewrite(spark, sample_dir, output_dir=os.path.relpath(tmp_path / "own"))
     assert [name.split("-")[0] for name in visible(tmp_path / "own")] == ["rewritten"]
 
     rewritten = jobs.table_rewrite(spark, sample_dir, table=table, dist_key="key", sort_keys=["key"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,10 @@ from tests.support import assert_matches_sql
 
 @pytest.mark.parametrize("stated", STATED_RESULTS, ids=lambda stated: stated.job.__name__)
 def test_job_matches_its_sql(spark, data_dir, stated):
-    assert_matches_sql(stated.job(spark, data_dir), data_dir, stated.sql, stated.unstated)
+    result = stated.job(spark, data_dir)
+    assert_matches_sql(result, data_dir, stated.sql, stated.unstated)
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 @pytest.mark.parametrize(
