@@ -35,6 +35,10 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._store.getFileStatus(self._path(name)).isFile()
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._store.getContentSummary(self._path(name)).getLength()
+
     def entries(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without those that Spark treats as hidden."""
         if not self.exists(name):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from adloom.workspace import materialize
 
 MAX_INLINED_KEYS = 100
+MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_WORDS = 5_000_000
 
 
@@ -48,20 +50,57 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return attach(rows, rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()]), keys)
 
 
+def broadcast_if_few(rows: DataFrame, count: int | None = None, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if there are at most ``limit``. A known bound on their ``count`` saves a job."""
+    return F.broadcast(rows) if (rows.count() if count is None else count) <= limit else rows
+
+
+@dataclass(frozen=True)
+class KeyBitmap:
+    """A set of integer keys packed into few enough 64-bit words to be broadcast.
+
+    For consecutive ids that covers hundreds of millions.
+    """
+
+    words: DataFrame
+    key: str
+
+    @classmethod
+    def of(cls, wanted: DataFrame, key: str) -> KeyBitmap | None:
+        """The keys of ``wanted``, or None if both their number and their range are too great."""
+        word = F.shiftright(key, 6)
+        most_words = wanted.agg(F.least(F.count(key), F.max(word) - F.min(word) + 1)).first()[0]
+        if most_words > MAX_BROADCAST_WORDS:
+            return None
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), _bit_offset(key))
+        return cls(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), key)
+
+    def filter(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows with a key in the set, or with ``left_anti`` all others. Neither shuffles them."""
+        in_set = [F.shiftright(self.key, 6) == F.col("_word"), F.bit_get("_bits", _bit_offset(self.key)) == 1]
+        return rows.join(F.broadcast(self.words), in_set, how)
+
+
+def _bit_offset(key: str) -> Column:
+    return F.col(key).bitwiseAND(63).cast("int")
+
+
 def restrict_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose integer ``key`` occurs in ``wanted``, found without shuffling them if at all possible.
+    """The rows whose integer ``key`` occurs in ``wanted``, found without shuffling them if at all possible."""
+    return split_by_key(rows, wanted, key)[0]
+
+
+def split_by_key(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer ``key`` occurs in ``wanted``, and all others.
 
-    A short list of keys becomes a filter that reaches the scan. A longer one is packed into 64-bit
-    words, which are broadcast if a count shows them to be few enough; for consecutive ids that
-    covers hundreds of millions. Only beyond that does it take a shuffled semi join.
+    A short list of keys becomes a filter that reaches the scan, and a longer one a broadcast
+    bitmap. Only beyond the size of that does it take shuffled joins.
     """
     head = wanted.select(key).take(MAX_INLINED_KEYS + 1)
     if len(head) <= MAX_INLINED_KEYS:
-        return rows.where(F.col(key).isin([row[key] for row in head]))
-
-    word, offset = F.shiftright(key, 6), F.col(key).bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    if words.count() <= MAX_BROADCAST_WORDS:
-        return rows.join(F.broadcast(words), [word == F.col("_word"), F.bit_get("_bits", offset) == 1], "left_semi")
-    return rows.join(wanted.select(key), key, "left_semi").select(*rows.columns)
+        listed = F.col(key).isin([row[key] for row in head])
+        return rows.where(listed), rows.where(~F.coalesce(listed, F.lit(False)))
+    if bitmap := KeyBitmap.of(wanted, key):
+        return bitmap.filter(rows), bitmap.filter(rows, "left_anti")
+    inside, outside = (rows.join(wanted.select(key), key, how) for how in ("left_semi", "left_anti"))
+    return inside.select(*rows.columns), outside.select(*rows.columns)

@@ -6,7 +6,8 @@ affect speed and memory.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,22 @@ def limit_generated_methods(spark: SparkSession) -> None:
         spark.conf.set(_METHOD_LIMIT, _MAX_METHOD_BYTES)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block, and then put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session's tasks run inside its own process."""
     return _is_local(spark.conf.get("spark.master"))

@@ -14,7 +14,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.files import Folder, ScratchFolder
-from adloom.session import runs_on_one_machine
+from adloom.session import runs_on_one_machine, session_settings
+
+# A stored result is never recomputed, so the shuffle files behind it need not wait for garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,7 +45,8 @@ def materialize(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFra
     """Compute ``rows`` now, once, and return them with their lineage cut."""
     spark = rows.sparkSession
     path = (folder or scratch_folder(spark)) / uuid4().hex
-    rows.write.parquet(path)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

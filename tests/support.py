@@ -86,21 +86,6 @@ def _sorted_rows(table: pa.Table, inexact: list[str]) -> list[tuple[tuple, tuple
     return sorted(rows, key=repr) if inexact else rows
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 # Makes a small test behave like a large job: many partitions, and no broadcasts unless asked for.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from adloom.operators import keyed, markers
 from adloom.operators.ordered import last_seen, running_count, running_min, running_sum, with_preceding, with_row_number
+from adloom.session import session_settings
 from adloom.workspace import materialize
-from tests.support import AS_IF_LARGE, bag, executed_plan, frame, session_settings, tuples
+from tests.support import AS_IF_LARGE, bag, executed_plan, frame, tuples
 
 ROWS = 6000
 

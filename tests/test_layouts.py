@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from adloom.errors import VerificationError
 from adloom.plans.upkeep import jobs
+from adloom.session import session_settings
 from adloom.sinks import rewrite
 from adloom.sinks.layout import Layout, layout_write
 from adloom.sinks.table_store import TableStore
 from tests.builders import execution
-from tests.support import AS_IF_LARGE, executed_plan, session_settings, stopping_at, tuples, visible, write_tables
+from tests.support import AS_IF_LARGE, executed_plan, stopping_at, tuples, visible, write_tables
 
 BY_KEY = Layout(dist_key="key", sort_keys=["key"])
 

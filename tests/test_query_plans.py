@@ -12,11 +12,12 @@ from adloom.plans.facts.loads import check_lines
 from adloom.plans.feeds import jobs as feeds
 from adloom.plans.registry.marks import incremental_extract
 from adloom.plans.runs import jobs as runs
+from adloom.session import session_settings
 from adloom.sources.paged_reports import select_requests, stretch_of_log
 from adloom.sources.pages import decode_pages, page_records
 from adloom.sources.tables import read_table
 from tests.builders import process
-from tests.support import executed_plan, frame, session_settings
+from tests.support import executed_plan, frame
 
 
 def full_plan(rows) -> str:

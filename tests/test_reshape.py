@@ -12,9 +12,10 @@ from adloom.operators.records import flatten_insights
 from adloom.plans.extracts import jobs
 from adloom.plans.extracts.stored_records import select_report
 from adloom.schemas import EXTRACT_COLUMNS
+from adloom.session import session_settings
 from adloom.sinks.table_store import TableStore
 from adloom.sources.tables import read_table
-from tests.support import bag, frame, session_settings, tuples, write_tables
+from tests.support import bag, frame, tuples, write_tables
 
 RECORD = {
     "date_start": "2024-01-05",
