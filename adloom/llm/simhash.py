@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from adloom.files import ScratchFolder
 from adloom.llm.blocks import small_blocks
 from adloom.llm.components import connected_components
-from adloom.llm.corpus import document_id, public_id, split_documents
+from adloom.llm.corpus import KEY, document_id, keyed, public_id
 from adloom.llm.expressions import or_empty
-from adloom.operators.keyed import broadcast_if_few, top_per_key
+from adloom.operators.keyed import broadcast_if_few, restrict_to, top_per_key
 from adloom.workspace import materialize, scratch_folder
 
 HASH_SEED = 42
@@ -64,19 +64,45 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, max
     output row, grouped by its own text even if its id is repeated. Null ids come last, so only a
     group without any id has a null ``component_id``. Other columns are ignored, and no rows give no rows.
     """
+    texts = docs.select(document_id().alias("id"), "text")
+    return _with_groups(texts, shingle_words, radius, max_bucket).select(
+        public_id("id").alias("doc_id"), "fingerprint", public_id("leader.id").alias("component_id")
+    )
+
+
+def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """Keep one row of each of the :func:`simhash_groups`, with all its columns: that with the smallest id.
+
+    Between rows that share this id, or all lack one, a hash of the text decides, and then the other columns.
+    """
+    documents = keyed(docs)
+    grouped = _with_groups(documents.select(*KEY, "row.text"), shingle_words, radius, MAX_BUCKET)
+    leads = F.struct(*KEY) == F.col("leader")
+    ids = grouped.groupBy("id").agg(F.bool_or(leads).alias("leads"), F.count("*").alias("rows"))
+    ids = materialize(ids.where("leads"))
+    kept = restrict_to(documents, ids.where(F.col("rows") == 1), "id")
+    if not (shared_ids := ids.where(F.col("rows") > 1)).isEmpty():
+        rivals = restrict_to(documents, shared_ids, "id").join(grouped.where(leads), KEY, "left_semi")
+        kept = kept.unionByName(top_per_key(rivals, KEY, [F.col("row").cast("string")], 1).drop("rank"))
+    return kept.select("row.*")
+
+
+def _with_groups(texts: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
+    """Replace ``text`` by its ``fingerprint``. The other columns are a key, whose least in a group is its ``leader``."""
     if shingle_words < 1 or radius < 0 or max_bucket < 2**radius:
         raise ValueError("shingle_words must be positive, radius not negative, and max_bucket at least 2 ** radius")
 
-    def list_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in small_blocks(batches):
             prints = [fingerprint(text, shingle_words) for text in block["text"].to_pylist()]
-            yield pa.record_batch({"id": block["id"], "fingerprint": pa.array(prints, pa.int64())})
+            yield block.drop_columns("text").append_column("fingerprint", pa.array(prints, pa.int64()))
 
-    texts = docs.select(document_id().alias("id"), or_empty("text").cast("binary").alias("text"))
-    prints = materialize(texts.mapInArrow(list_fingerprints, "id long, fingerprint long"))
-    with scratch_folder(docs.sparkSession) as folder:
+    keys = texts.drop("text")
+    key, contents = F.struct(*keys.columns), texts.withColumn("text", or_empty("text").cast("binary"))
+    prints = materialize(contents.mapInArrow(add_fingerprints, f"{keys.schema.toDDL()}, fingerprint long"))
+    with scratch_folder(texts.sparkSession) as folder:
         # However many copies a text has, they enter the search as one fingerprint.
-        totals = F.min("id").alias("first"), F.count("*").alias("rows")
+        totals = F.min(key).alias("first"), F.count("*").alias("rows")
         classes = materialize(prints.groupBy("fingerprint").agg(*totals), folder)
         links = _links(classes.select("fingerprint"), radius, max_bucket, folder)
         components = broadcast_if_few(connected_components(links).toDF("fingerprint", "component"))
@@ -86,25 +112,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, max
             .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")),
             folder,
         )
-        names = materialize(members.groupBy("component").agg(F.min("first").alias("name")), folder)
-        groups = materialize(members.join(broadcast_if_few(names), "component").select("fingerprint", "name"))
-    return prints.join(broadcast_if_few(groups), "fingerprint", "left").select(
-        public_id("id").alias("doc_id"), "fingerprint", public_id(F.coalesce("name", "id")).alias("component_id")
-    )
-
-
-def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """Keep the document with the smallest id of each of the :func:`simhash_groups`, with all its columns.
-
-    Where several rows carry that id, or lack one as the whole group does, one row of each text stays.
-    """
-    groups = simhash_groups(docs, shingle_words, radius)
-    names_group = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("names_group")
-    ids = materialize(groups.groupBy("doc_id").agg(names_group, F.count("*").alias("rows")).where("names_group"))
-    single, _ = split_documents(docs, ids.where(F.col("rows") == 1))
-    repeated, _ = split_documents(docs, ids.where(F.col("rows") > 1))
-    packed = repeated.select("doc_id", "text", F.struct("*").alias("row"))
-    return single.union(top_per_key(packed, ["doc_id", "text"], [F.col("row").cast("string")], 1).select("row.*"))
+        leaders = materialize(members.groupBy("component").agg(F.min("first").alias("leader")), folder)
+        groups = materialize(members.join(broadcast_if_few(leaders), "component").select("fingerprint", "leader"))
+    return prints.join(broadcast_if_few(groups), "fingerprint", "left").withColumn("leader", F.coalesce("leader", key))
 
 
 def _links(prints: DataFrame, radius: int, max_bucket: int, folder: ScratchFolder) -> DataFrame:
