@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.blocks import SPANS, Tokens, hash_pairs, small_blocks
@@ -21,7 +21,9 @@ from adloom.workspace import materialize
 
 STEM_BYTES = (5, 7)
 MIN_CUE_PRECISION = 0.8
-MIN_CUE_EVIDENCE = 8.0
+MIN_CUE_EVIDENCE = 12.0
+MIN_CUE_DOCUMENTS = 2
+MAX_VOTES_PER_DOCUMENT = 5
 MAX_CUES = 100_000
 
 
@@ -56,27 +58,33 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
 
 
 def find_cues(sample: DataFrame) -> np.ndarray:
-    """The hashes of the word forms whose documents are nearly all toxic, and too many for that to be chance."""
+    """The hashes of the word forms that occur nearly always in toxic documents, and too often for that to be chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in small_blocks(batches):
             tokens = Tokens.of(block["text"])
             forms = word_forms(tokens)
             found = pa.table({"form": np.concatenate(forms).view(np.int64), "row": np.tile(tokens.row, len(forms))})
-            found = found.group_by(["form", "row"], use_threads=False).aggregate([])
-            yield from pa.table({"form": found["form"], "toxic": block["toxic"].take(found["row"])}).to_batches()
+            form, row, uses = found.group_by(["form", "row"], use_threads=False).aggregate([([], "count_all")]).columns
+            yield from pa.table({"form": form, "toxic": block["toxic"].take(row), "uses": uses}).to_batches()
 
-    base_rate = sample.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
-    toxic, harmless = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    def by_label(amount: Column) -> list[Column]:
+        return [F.sum(F.when(F.col("toxic") == label, amount).otherwise(0)) for label in (True, False)]
+
+    toxic_size, harmless_size = (1 + (size or 0) for size in sample.agg(*by_label(F.length("text"))).first())
+    base_rate = toxic_size / (toxic_size + harmless_size)
+    toxic, harmless = by_label(F.least("uses", F.lit(MAX_VOTES_PER_DOCUMENT)))
     precision = toxic / (toxic + harmless)
-    # The log likelihood ratio of the form's own toxic rate against that of all documents.
-    evidence = toxic * F.log(precision / base_rate) + harmless * F.zeroifnull(F.log((1 - precision) / (1 - base_rate)))
+    # The log likelihood ratio of the form's own toxic rate against that of all text.
+    evidence = F.zeroifnull(toxic * F.log(precision / base_rate))
+    evidence += F.zeroifnull(harmless * F.log((1 - precision) / (1 - base_rate)))
+    is_cue = (precision >= MIN_CUE_PRECISION) & (F.count_if("toxic") >= MIN_CUE_DOCUMENTS)
     cues = (
         sample.select("text", "toxic")
-        .mapInArrow(count, "form long, toxic boolean")
+        .mapInArrow(count, "form long, toxic boolean, uses long")
         .groupBy("form")
-        .agg(precision.alias("precision"), evidence.alias("evidence"))
-        .where((F.col("precision") >= MIN_CUE_PRECISION) & (F.col("evidence") >= MIN_CUE_EVIDENCE))
+        .agg(F.when(is_cue, evidence).alias("evidence"))
+        .where(F.col("evidence") >= MIN_CUE_EVIDENCE)
     )
     return cues.orderBy(F.desc("evidence"), "form").limit(MAX_CUES).toArrow()["form"].to_numpy().view(np.uint64)
 
