@@ -132,7 +132,7 @@ def transfer_failure_model(transfers: DataFrame, train_before: datetime) -> Data
     )
     is_training = F.col("load_dttm") < timestamp_literal(train_before)
     training = rows.where(is_training).withColumns({"label": F.col("failed").cast("double"), "weight": F.lit(1.0)})
-    predict = fit_regression(training, "binomial", ["size"], penalty=1e-2)
+    predict = fit_regression(training, "binomial", ["size"])
     return predict(rows.where(~is_training)).select(
         "load_id", "filename", "load_dttm", "failed", F.col("prediction").alias("failure_probability")
     )

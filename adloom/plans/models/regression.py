@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Only this many of the most common traits get a coefficient, which fixes the size of the model.
-# Rows with rarer or unseen traits are still used and scored, by the traits that remain.
-MAX_TRAITS = 500
+from adloom.workspace import materialized
+
+# Every trait is hashed to a coefficient, however rare it is. The table has many slots per trait, so
+# that few share one, up to the size of a vector that is still cheap to send to every task.
+_SLOTS_PER_TRAIT = 32
+_MAX_SLOTS = 1 << 22
 
 
 def traits(**categories: Column) -> Column:
@@ -27,31 +32,37 @@ def word_traits(column: str) -> Column:
 
 
 def fit_regression(
-    examples: DataFrame, family: str, numbers: Sequence[str] = (), penalty: float = 1e-3
+    examples: DataFrame, family: str, numbers: Sequence[str] = (), prior_weight: float = 1.0
 ) -> Callable[[DataFrame], DataFrame]:
-    """Fit a ridge-penalized generalized linear model, and return a function that adds its ``prediction``.
+    """Fit a ``gaussian`` or ``binomial`` ridge regression, and return a function that adds its ``prediction``.
 
-    ``examples`` has the columns ``traits``, ``label`` and ``weight``, and the ``numbers``. Examples
-    that agree in their traits, and in their numbers to one decimal, are pooled first, so the few
-    iterations pass over far fewer rows. Without any examples, every prediction is zero.
+    ``examples`` has the columns ``traits``, ``label`` and ``weight``, and the ``numbers``. Those that
+    differ only in label and weight are pooled first. The penalty is worth ``prior_weight`` against
+    each trait's own evidence, so a rare trait counts the same in a large table as in a small one.
+    Without any examples, every prediction is zero.
     """
-    mean_label = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
-    examples = (
-        examples.groupBy("traits", *[F.round(name, 1).alias(name) for name in numbers])
-        .agg(mean_label.alias("label"), F.sum("weight").alias("weight"))
-        .persist()
+    label, weight = F.col("label"), F.col("weight")
+    pooled = examples.groupBy("traits", *numbers).agg(
+        (F.sum(label * weight) / F.sum(weight)).alias("label"), F.sum(weight).alias("weight")
     )
-    try:
-        if examples.isEmpty():
+    with materialized(pooled) as pooled:
+        if not (total_weight := pooled.agg(F.sum(weight)).first()[0]):
             return lambda rows: rows.withColumn("prediction", F.lit(0.0))
-        stages = [
-            CountVectorizer(inputCol="traits", outputCol="_indicators", vocabSize=MAX_TRAITS, binary=True),
-            VectorAssembler(inputCols=["_indicators", *numbers], outputCol="_features"),
-            GeneralizedLinearRegression(
-                family=family, featuresCol="_features", weightCol="weight", regParam=penalty, tol=1e-2, maxIter=12
-            ),
-        ]
-        model = Pipeline(stages=stages).fit(examples)
-    finally:
-        examples.unpersist()
-    return lambda rows: model.transform(rows).drop("_indicators", "_features")
+        n_traits = pooled.select(F.explode("traits").alias("trait")).agg(F.approx_count_distinct("trait")).first()[0]
+        slots = min(1 << (_SLOTS_PER_TRAIT * n_traits).bit_length(), _MAX_SLOTS)
+        encoder = PipelineModel(
+            [
+                HashingTF(inputCol="traits", outputCol="_indicators", numFeatures=slots, binary=True),
+                VectorAssembler(inputCols=["_indicators", *numbers], outputCol="_features"),
+            ]
+        )
+        shared = {"featuresCol": "_features", "weightCol": "weight", "standardization": False, "maxIter": 60}
+        if family == "binomial":
+            learner = LogisticRegression(**shared, rawPredictionCol="", probabilityCol="_chances", family=family)
+            prediction = vector_to_array(F.col("_chances"))[1]
+            outcomes = F.stack(F.lit(2), F.lit(1.0), label * weight, F.lit(0.0), (1 - label) * weight)
+            pooled = pooled.select("traits", *numbers, outcomes.alias("label", "weight")).where(weight > 0)
+        else:
+            learner, prediction = LinearRegression(**shared, solver="l-bfgs"), F.col("prediction")
+        model = learner.setRegParam(prior_weight / total_weight).fit(encoder.transform(pooled))
+    return lambda rows: model.transform(encoder.transform(rows)).select(*rows.columns, prediction.alias("prediction"))

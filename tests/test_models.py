@@ -81,6 +81,21 @@ def test_failing_transfers_rank_higher(spark, sample_dir):
     assert failure_auc(spark, sample_dir) >= 0.65
 
 
+def test_each_of_thousands_of_routes_has_its_own_effect(spark):
+    number, route = F.col("id"), F.col("id") % 8000
+    fails = F.pmod(F.xxhash64(number), F.lit(10)) < F.when(route % 5 == 0, 8).otherwise(1)
+    transfers = spark.range(80_000).select(
+        number.alias("load_id"),
+        route.cast("string").alias("context"),
+        F.when(fails, "F").otherwise("S").alias("transfer_status"),
+        F.date_add(F.lit(date(2024, 2, 18)), (number / 8000).cast("int")).cast("timestamp_ntz").alias("load_dttm"),
+    )
+    transfers = frame(spark, "file_transfers", []).unionByName(transfers, allowMissingColumns=True)
+    scored = operations.transfer_failure_model(transfers, datetime(2024, 2, 26)).toPandas()
+    mean_rank = scored.failure_probability.rank()[scored.failed].mean()
+    assert (mean_rank - (scored.failed.sum() + 1) / 2) / (~scored.failed).sum() >= 0.75
+
+
 def test_scored_ends_do_not_leak_into_predicted_durations(spark, sample_dir):
     executions, processes = (read_table(spark, sample_dir, name) for name in ("etl_executions", "etl_processes"))
     is_scored = (F.to_date("startdttm") >= date(2024, 2, 26)) & (F.col("enddttm") >= F.col("startdttm"))
