@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Otherwise the parsing of 39 columns is fused into one method that is too big for the JIT compiler.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
     # Streams and graph searches run the same plans over and over.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes wide plans slow to build.
@@ -28,8 +30,6 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
-_METHOD_LIMIT, _MAX_METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit", 3000
-
 
 def build_session(
     app_name: str = "adloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,17 +42,6 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})}).getOrCreate()
 
 
-def limit_generated_methods(spark: SparkSession) -> None:
-    """Have Spark compile very wide stages in pieces, unless the session has chosen a limit itself.
-
-    By default Spark fuses the parsing of 39 columns into one method that is too big for the JIT
-    compiler, and such a stage runs three to four times slower. It is the only setting that the
-    library makes in a session that it did not build.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, _MAX_METHOD_BYTES)
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block, and then put back what the session had."""

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.schemas import RECORD_SCHEMA
-from adloom.session import limit_generated_methods
 
 # Jobs never read the clock, so that a rerun gives the same answer. They take `as_of`, the UTC
 # moment at which the tables were cut, and fall back on this one.
@@ -61,7 +60,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema. It may be one Parquet file or a folder of them."""
-    limit_generated_methods(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

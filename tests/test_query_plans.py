@@ -16,6 +16,7 @@ from adloom.session import session_settings
 from adloom.sources.paged_reports import select_requests, stretch_of_log
 from adloom.sources.pages import decode_pages, page_records
 from adloom.sources.tables import read_table
+from adloom.workspace import materialize
 from tests.builders import process
 from tests.support import executed_plan, frame
 
@@ -74,10 +75,9 @@ def test_the_load_tracker_report_arrives_newest_first(spark, sample_dir):
     assert times == sorted(times, reverse=True)
 
 
-def test_a_method_limit_that_the_session_chose_is_respected(spark, sample_dir):
-    limit = "spark.sql.codegen.hugeMethodLimit"
-    with session_settings(spark, {limit: "65535"}):
-        read_table(spark, sample_dir, "etl_params")
-        assert spark.conf.get(limit) == "65535"
-    read_table(spark, sample_dir, "etl_params")
-    assert int(spark.conf.get(limit)) < 8000
+def test_reading_and_storing_leave_the_settings_of_a_session_alone(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    materialize(read_table(session, sample_dir, "etl_params"))
+    assert session.conf.getAll == before
