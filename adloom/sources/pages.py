@@ -7,6 +7,7 @@ object with a ``data`` array: ``{"data": [record, ...], "paging": {"cursors": {"
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from adloom.sources.tables import TABLE_SCHEMAS
 UNREAD_RECORD = StructType()
 
 _DAMAGED = "damaged"
+# The last field of the envelope around a body. No body can know its name, and so none can close the envelope.
+_WHOLE = f"whole_{uuid4().hex}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGED}
 _PAGING = StructType().add("cursors", StructType().add("after", StringType()))
 _LANDED_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "lineSep": "\n"}
@@ -35,7 +38,8 @@ def decode_pages(fetches: DataFrame, record_type: DataType = RECORD_SCHEMA) -> D
     raw pieces, which tells broken JSON from a sound page with an odd record in it.
     """
     # Spark stops reading after the first JSON value. Enclosing the body exposes anything that trails it.
-    enclosed = F.when(F.col("http_status") == 200, F.concat(F.lit('{"pages":['), "body", F.lit('],"whole":true}')))
+    opening, closing = F.lit('{"pages":['), F.lit(f'],"{_WHOLE}":true}}')
+    enclosed = F.when(F.col("http_status") == 200, F.concat(opening, "body", closing))
     parsed = evaluate_once(fetches, "_typed", _parse(enclosed, record_type, _PAGING))
     parsed = evaluate_once(parsed, "_raw", _parse(F.col("_typed")[_DAMAGED], StringType(), StringType()))
 
@@ -56,14 +60,14 @@ def decode_pages(fetches: DataFrame, record_type: DataType = RECORD_SCHEMA) -> D
 
 def _parse(enclosed: Column, record_type: DataType, paging_type: DataType) -> Column:
     page = StructType().add("data", ArrayType(record_type)).add("paging", paging_type)
-    envelope = StructType().add("pages", ArrayType(page)).add("whole", BooleanType()).add(_DAMAGED, StringType())
+    envelope = StructType().add("pages", ArrayType(page)).add(_WHOLE, BooleanType()).add(_DAMAGED, StringType())
     return F.from_json(enclosed, envelope, _STRICT_JSON)
 
 
 def _only_page(envelope: Column) -> tuple[Column, Column]:
     """Whether the envelope holds exactly one sound page, and that page."""
     page = F.get(envelope["pages"], 0)
-    sound = envelope[_DAMAGED].isNull() & envelope["whole"] & (F.array_size(envelope["pages"]) == 1)
+    sound = envelope[_DAMAGED].isNull() & envelope[_WHOLE] & (F.array_size(envelope["pages"]) == 1)
     return (sound & page["data"].isNotNull()).eqNullSafe(True), page
 
 

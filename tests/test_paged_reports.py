@@ -66,3 +66,10 @@ def test_each_run_resumes_from_the_last_cursor(spark, tmp_path):
         spark, data_dir, fetcher=lambda page: (200, page_body([ad_record(page.after)])), **options
     )
     assert tuples(second, "ad_id") == bag(("recorded",), ("a:p2",), ("p3",))
+
+
+def test_a_body_cannot_pass_for_json_by_closing_the_envelope_around_it(spark):
+    # Crafted for this test.
+    crafted = fetch(1, 1, 1, '{"data":[{"ad_id":"1"}]}],"whole":true} junk')
+    reports = insights_source(frame(spark, "report_requests", [request(1)]), frame(spark, "report_pages", [crafted]))
+    assert tuples(reports.outcomes, "outcome") == bag(("broken",))
