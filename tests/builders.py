@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 from datetime import date, datetime
 
+# The key of the dummy secrets in the sample tables. It is made up and protects nothing.
+SAMPLE_KEY = bytes(range(32))
+
 
 def ad_record(ad_id: str | None, day: str = "2024-01-05", **fields) -> dict:
     return {"ad_id": ad_id, "date_start": day, "date_stop": day, **fields}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial, update_wrapper
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from adloom.plans.upkeep import expected_sql as upkeep_sql
 from adloom.plans.upkeep import jobs as upkeep
 from adloom.streaming import expected_sql as streams_sql
 from adloom.streaming import jobs as streams
+from tests.builders import SAMPLE_KEY
 
 
 class Stated(NamedTuple):
@@ -116,7 +118,11 @@ STATED_RESULTS = [
     Stated(upkeep.layout_write, upkeep_sql.STORED_EXECUTION_DAYS, ["file_count"]),
     Stated(upkeep.table_rewrite, upkeep_sql.TABLE_REWRITE),
     Stated(upkeep.warehouse_transfer, upkeep_sql.WAREHOUSE_TRANSFER),
-    Stated(upkeep.encrypt_columns, upkeep_sql.DECRYPTED_NAMES, ["account_name_cipher", "ad_name_cipher"]),
+    Stated(
+        update_wrapper(partial(upkeep.encrypt_columns, key=SAMPLE_KEY), upkeep.encrypt_columns),
+        upkeep_sql.DECRYPTED_NAMES,
+        ["account_name_cipher", "ad_name_cipher"],
+    ),
     Stated(models.click_rate_model, models_sql.SCORED_RECORDS, ["predicted_rate"]),
     Stated(models.ad_engagement_clusters, models_sql.AD_RESPONSE_RATES, ["cluster"]),
     Stated(models.duration_model, models_sql.SCORED_EXECUTIONS, ["predicted_seconds", "slow"]),

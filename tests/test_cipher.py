@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from adloom.operators import cipher
 from adloom.plans.upkeep import expected_sql, jobs
-from adloom.plans.upkeep.jobs import DEMO_KEY
 from adloom.sinks.table_store import TableStore
+from tests.builders import SAMPLE_KEY
 from tests.support import assert_matches_sql, bag, frame, tuples, write_tables
 
 TEXTS = ["", "same", "same", " padded 🎬 ", "ends in nul\0", "x" * 16, "long " * 100]
@@ -18,14 +18,14 @@ TEXTS = ["", "same", "same", " padded 🎬 ", "ends in nul\0", "x" * 16, "long "
 
 def test_round_trip_with_a_fresh_iv_and_plain_base64(spark):
     rows = frame(spark, "text string", [(text,) for text in [*TEXTS, None]])
-    encrypted = cipher.encrypt_columns(rows, ["text"], DEMO_KEY)
+    encrypted = cipher.encrypt_columns(rows, ["text"], SAMPLE_KEY)
     *stored, null = encrypted.withColumn("size", cipher.encrypted_bytes(F.col("text"))).collect()
 
     assert tuple(null) == (None, None)
     assert len({row.text for row in stored}) == len(TEXTS)
     for text, row in zip(TEXTS, stored, strict=True):
         assert len(b64decode(row.text, validate=True)) == row.size == 32 + 16 * (len(text.encode()) // 16)
-    assert tuples(cipher.decrypt_columns(encrypted, ["text"], DEMO_KEY)) == tuples(rows)
+    assert tuples(cipher.decrypt_columns(encrypted, ["text"], SAMPLE_KEY)) == tuples(rows)
 
 
 def test_damaged_secrets_are_marked(spark, tmp_path):
