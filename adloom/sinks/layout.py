@@ -13,14 +13,14 @@ class Layout:
     """The physical arrangement of a Parquet table.
 
     Attributes:
-        partition_by: A column that gets one folder per value, so that filters on it skip the rest.
+        partition_by: A column, or several, with one folder per value, so that filters on it skip the rest.
         dist_key: A column whose equal values share one file within a folder. That puts a hot value
             in one task, so choose a key without any. Without it, rows are spread evenly.
         sort_keys: The order within each file.
         rebalance: Whether an even spread is worth a shuffle. If not, each task writes what it holds.
     """
 
-    partition_by: str | None = None
+    partition_by: str | Sequence[str] | None = None
     dist_key: str | None = None
     sort_keys: Sequence[str] = ()
     compression: str = "zstd"
@@ -28,7 +28,7 @@ class Layout:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A Parquet writer that produces this layout."""
-        folders = [self.partition_by] if self.partition_by else []
+        folders = [self.partition_by] if isinstance(self.partition_by, str) else list(self.partition_by or ())
         options = {"compression": self.compression}
         if self.dist_key:
             # Ranges keep each task within a few folders. Hashing would give every task a file in each.

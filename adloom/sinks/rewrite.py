@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,7 @@ def table_rewrite(spark: SparkSession, table: str, layout: Layout, location: str
     ``<table>_old`` and the copy to ``<table>``; count again; drop ``<table>_old``. Renames and drops
     only change the catalog, so the old files remain for their owner to remove. After a stop at any
     step, calling this again puts the names in order first. Nothing else may write the table meanwhile.
+    The table keeps its partition columns unless the layout names others.
     """
     copy, retired = f"{table}_temp", f"{table}_old"
     for name in (table, copy, retired):
@@ -27,6 +29,9 @@ def table_rewrite(spark: SparkSession, table: str, layout: Layout, location: str
             raise ValueError(f"{name} is not an external table: dropping it would delete its files")
     _recover(spark, table, copy, retired)
 
+    if layout.partition_by is None:
+        columns = spark.catalog.listColumns(table)
+        layout = replace(layout, partition_by=[column.name for column in columns if column.isPartition])
     layout.writer(spark.table(table)).option("path", location).saveAsTable(copy)
     original = _require_equal(spark, table, copy)
 

@@ -89,6 +89,13 @@ def test_a_rewrite_finishes_after_a_stop_at_any_step(spark, tmp_path, table, sto
     assert_laid_out(spark.table(table), "key", ["key"])
 
 
+def test_a_rewrite_keeps_the_partition_columns(spark, sample_dir, tmp_path):
+    rows = spark.range(60).selectExpr("id AS load_id", "id % 2 AS year", "id % 3 AS month")
+    rows.write.partitionBy("year", "month").saveAsTable(name := f"t_{uuid4().hex}", path=str(tmp_path / "original"))
+    assert tuples(jobs.table_rewrite(spark, sample_dir, table=name)) == tuples(rows)
+    assert [column.name for column in spark.catalog.listColumns(name) if column.isPartition] == ["year", "month"]
+
+
 def test_a_copy_that_differs_is_not_swapped_in(spark, tmp_path, monkeypatch, table):
     files = spark.table(table).inputFiles()
     monkeypatch.setattr(Layout, "writer", lambda _, rows: rows.fillna(0).write)
