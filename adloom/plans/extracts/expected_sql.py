@@ -130,10 +130,7 @@ SELECT record_id, {", ".join(f"{name}[1].value AS {name}_0_value" for name in LI
 PIVOT_ACTIONS = f"""
 SELECT record_id, {", ".join(f'{last_action(name)} AS "{name}"' for name in ACTION_FIELDS)} FROM insight_records"""
 
-CONFORM_COLUMNS = f"""
-SELECT record_id,
-    {", ".join(name if name in TEXT_FIELDS else f'CAST(NULL AS VARCHAR) AS "{name}"' for name in EXTRACT_FIELDS)}
-FROM insight_records"""
+CONFORM_COLUMNS = f"SELECT record_id, {FLATTENED} FROM insight_records"
 
 
 def _list_entries(records: str) -> str:

@@ -172,10 +172,15 @@ def select_report(
     data_dir: str,
     *,
     fields: Sequence[str] = ("account_id", "campaign_id", "ad_id", "impressions", "spend"),
+    accounts: Sequence[str] | None = None,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
-    """Answer each account's newest report request from the records that are already stored."""
+    """Answer a report request from the stored records: for the given dates, or else each account's newest one."""
     records, requests = read_table(spark, data_dir, "insight_records"), read_table(spark, data_dir, "report_requests")
-    return stored_records.answer_newest_requests(records, requests, fields)
+    if since or until:
+        return stored_records.select_report(records, accounts, since or date.min, until or date.max, fields)
+    return stored_records.answer_newest_requests(stored_records.of_accounts(records, accounts), requests, fields)
 
 
 def flatten_insights(spark: SparkSession, data_dir: str, *, legacy: bool = False) -> DataFrame:
@@ -223,8 +228,14 @@ def pivot_actions(spark: SparkSession, data_dir: str, *, types: Sequence[str] |
 
 
 def conform_columns(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
-    """Put the records' plain fields into a fixed layout, dropping the extra ones and adding the missing ones."""
-    return reshape.conform_columns(_records(spark, data_dir, TEXT_FIELDS), ["record_id", *columns])
+    """Flatten the records and put them into a fixed layout, dropping extra columns and adding missing ones.
+
+    A column that is neither a record field nor a list's first value is looked up as an action type.
+    """
+    records = _records(spark, data_dir, RECORD_FIELDS)
+    flat = reshape.first_action_value(records, [name for name in LIST_FIELDS if name != "actions"])
+    flat = reshape.pivot_actions(flat, types=[name for name in columns if name not in flat.columns])
+    return reshape.conform_columns(flat, ["record_id", *columns])
 
 
 def pivot_common_actions(

@@ -18,12 +18,16 @@ from adloom.schemas import EXTRACT_FIELDS, LIST_FIELDS, Origin
 ALWAYS_REPORTED = ("date_start", "date_stop", "age", "gender")
 
 
+def of_accounts(rows: DataFrame, accounts: Sequence[str] | None) -> DataFrame:
+    """The rows of some accounts. ``None`` means all."""
+    return rows if accounts is None else rows.where(F.col("account_id").isin(list(accounts)))
+
+
 def select_report(
-    records: DataFrame, accounts: Sequence[str], since: date, until: date, fields: Sequence[str]
+    records: DataFrame, accounts: Sequence[str] | None, since: date, until: date, fields: Sequence[str]
 ) -> DataFrame:
     """The given ``fields`` of the accounts' records that lie within the dates, both inclusive."""
-    wanted = F.col("account_id").isin(list(accounts)) & _lies_within(F.lit(since), F.lit(until))
-    return records.where(wanted).select(*_reported(fields))
+    return of_accounts(records, accounts).where(_lies_within(F.lit(since), F.lit(until))).select(*_reported(fields))
 
 
 def answer_newest_requests(records: DataFrame, requests: DataFrame, fields: Sequence[str]) -> DataFrame:
