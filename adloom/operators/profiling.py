@@ -48,11 +48,8 @@ def leaf_profile(rows: DataFrame, sep: str = "_") -> DataFrame:
     blank = rows.sparkSession.range(1).select(F.lit(None).alias("value"))
     return union_extracts(
         *[
-            cells.groupBy(*cells.columns)
-            .agg(F.count("value").alias("filled"))
-            .groupBy(F.concat_ws(sep, *cells.columns[:-1]).alias("column_name"))
-            .agg(
-                F.sum("filled").alias("filled_rows"),
+            cells.groupBy(F.concat_ws(sep, *cells.columns[:-1]).alias("column_name")).agg(
+                F.count("value").alias("filled_rows"),
                 F.min("value").cast("string").alias("min_value"),
                 F.max("value").cast("string").alias("max_value"),
             )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from adloom.functions.actions import first_value, value_of_type
 from adloom.functions.parsing import parse_count, parse_date, parse_money
-from adloom.operators.keyed import latest_per_key
+from adloom.operators.keyed import latest_per_key, split_by_key
 from adloom.schemas import EXTRACT_FIELDS, ExtractField, Origin
+from adloom.workspace import materialize
 
 DAILY_KEY = ("ad_id", "report_date", "age", "gender")
 RECORD_VERSION = ("extracted_at", "record_id")
@@ -38,8 +39,10 @@ def flatten_insights(records: DataFrame, keep: Sequence[str] = (), legacy: bool
 
 
 def each_record_once(records: DataFrame) -> DataFrame:
-    """Drop the exact copies of records. Copies are merged before the shuffle, however many there are."""
-    return latest_per_key(records, ["record_id"], ["record_id"])
+    """Drop the exact copies of records. The ids alone show which have any, and only those records are shuffled."""
+    copied = materialize(records.groupBy("record_id").count().where(F.col("count") > 1))
+    copies, singles = split_by_key(records, copied, "record_id")
+    return singles.unionByName(latest_per_key(copies, ["record_id"], ["record_id"]))
 
 
 def daily_records(records: DataFrame) -> DataFrame:

@@ -26,15 +26,29 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def flatten_nested(rows: DataFrame, sep: str = "_", max_items: int | None = None) -> DataFrame:
+def flatten_nested(
+    rows: DataFrame,
+    sep: str = "_",
+    max_items: int | None = None,
+    drop_prefixes: Sequence[str] = (),
+    drop_regex: str | None = None,
+) -> DataFrame:
     """One column per leaf, named by its path and zero-based positions, as in ``clicks_0_value``.
 
     Each list is as wide as its longest instance in the data, found by one aggregation per level
-    of nesting. ``max_items`` fixes the width instead and saves that pass.
+    of nesting. ``max_items`` fixes the width instead and saves that pass. The last two parameters
+    work like :func:`drop_matching`, but a list that lies wholly under a prefix is not even opened.
     """
+
+    def is_wanted(path: _Path, _column: Column, data_type: DataType) -> bool:
+        name = sep.join(map(str, path))
+        if isinstance(data_type, ArrayType):
+            return not _matches(name + sep, drop_prefixes, None)
+        return not _matches(name, drop_prefixes, drop_regex)
+
     pending = [((field.name,), column_named(field.name), field.dataType) for field in rows.schema]
     while True:
-        leaves = [leaf for node in pending for leaf in _open_structs(*node)]
+        leaves = [leaf for node in pending for leaf in _open_structs(*node) if is_wanted(*leaf)]
         lists = [column for _, column, data_type in leaves if isinstance(data_type, ArrayType)]
         if not lists:
             break
@@ -66,9 +80,11 @@ def _longest(rows: DataFrame, lists: Sequence[Column]) -> list[int]:
 
 def drop_matching(rows: DataFrame, prefixes: Sequence[str] = (), regex: str | None = None) -> DataFrame:
     """Drop the columns whose name starts with one of ``prefixes`` or contains a match of ``regex``."""
-    return rows.drop(
-        *[name for name in rows.columns if name.startswith(tuple(prefixes)) or (regex and re.search(regex, name))]
-    )
+    return rows.drop(*[name for name in rows.columns if _matches(name, prefixes, regex)])
+
+
+def _matches(name: str, prefixes: Sequence[str], regex: str | None) -> bool:
+    return name.startswith(tuple(prefixes)) or bool(regex and re.search(regex, name))
 
 
 def first_action_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

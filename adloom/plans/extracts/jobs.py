@@ -198,7 +198,7 @@ def flatten_nested(
 ) -> DataFrame:
     """Store the records with one column per leaf, less the unwanted ones, and describe every leaf column."""
     records = _records(spark, data_dir, RECORD_FIELDS)
-    kept = reshape.drop_matching(reshape.flatten_nested(records), drop_prefixes, drop_pattern)
+    kept = reshape.flatten_nested(records, drop_prefixes=drop_prefixes, drop_regex=drop_pattern)
     open_store(spark, output_dir, "flatten_nested").replace("flat_records", kept)
     return leaf_profile(records.drop("record_id")).select(
         "column_name", F.col("column_name").isin(kept.columns).alias("kept"), "filled_rows", "min_value", "max_value"
