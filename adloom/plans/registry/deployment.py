@@ -39,12 +39,12 @@ PROCESS_SEQ, PARAM_SEQ = 1000, 7000
 def metadata_export(processes: DataFrame, params: DataFrame) -> DataFrame:
     """Each table's processes and their parameters as rows of two kinds, numbered in deployment order.
 
-    ``cat_seq`` also numbers the parameters within each category of process.
+    ``cat_seq`` also numbers the parameters within each category of process. Parameter values can be
+    long, so they are joined only after the numbering.
     """
     loaders = processes.where(F.col("table_name").isNotNull()).drop("lastcompletiondttm")
-    rows = loaders.withColumn("kind", F.lit("process")).unionByName(
-        loaders.join(params, "processname").withColumn("kind", F.lit("param")), allowMissingColumns=True
-    )
+    param_keys = loaders.join(params.drop("param_value"), "processname").withColumn("kind", F.lit("param"))
+    rows = loaders.withColumn("kind", F.lit("process")).unionByName(param_keys, allowMissingColumns=True)
     is_param = F.col("kind") == "param"
     order = [
         F.when(~is_param, F.col("processcategory")),
@@ -56,7 +56,8 @@ def metadata_export(processes: DataFrame, params: DataFrame) -> DataFrame:
     ]
     numbered = with_row_number(rows, ["table_name", "kind"], order, "position")
     numbered = with_row_number(numbered, ["table_name", "kind", "processcategory"], ["position"], "cat_seq")
-    return numbered.select(
+    with_values = numbered.join(params.select("param_id", "param_value"), "param_id")
+    return with_values.unionByName(numbered.where(~is_param), allowMissingColumns=True).select(
         "table_name",
         "kind",
         (F.when(is_param, PARAM_SEQ).otherwise(PROCESS_SEQ) + F.col("position")).alias("seq"),
@@ -92,11 +93,11 @@ class Deployment:
     def of_export(cls, export: DataFrame) -> Deployment:
         """Another environment's export, as one release that is numbered by a checksum of its content.
 
-        Of processes that share a name, the one with the greatest id counts.
+        Of processes that share a name, the one with the greatest id counts; see :func:`name_conflicts`.
+        The export is read several times, so pass a stored one.
         """
-        rows = materialize(export)
-        release_id = int(table_fingerprint(rows).checksum, 16) % 2**63
-        rows = rows.withColumn("release_id", F.lit(release_id).cast("long"))
+        release_id = int(table_fingerprint(export).checksum, 16) % 2**63
+        rows = export.withColumn("release_id", F.lit(release_id).cast("long"))
         processes = latest_per_key(rows.where(F.col("kind") == "process"), ["processname"], ["process_id"])
         params = rows.where(F.col("kind") == "param").join(processes, "process_id", "left_semi")
         return cls(
@@ -125,6 +126,14 @@ class Deployment:
         return replace_by_key(params, added, ["processname"], scope=pending)
 
 
+def name_conflicts(export: DataFrame) -> DataFrame:
+    """The exported processes that cannot be deployed, because one with a greater id has the same name."""
+    processes = export.where(F.col("kind") == "process")
+    deployed = processes.groupBy("processname").agg(F.max("process_id").alias("process_id"))
+    conflicts = processes.join(deployed, "process_id", "left_anti")
+    return conflicts.select("processname", F.lit("conflict").alias("change"), *SETTINGS)
+
+
 def _with_new_ids(rows: DataFrame, id_column: str, order: Sequence[str], table: DataFrame) -> DataFrame:
     """Give ``rows`` consecutive ids above all that ``table`` uses."""
     highest = table.agg(F.max(id_column)).first()[0] or 0

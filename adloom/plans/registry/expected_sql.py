@@ -49,7 +49,10 @@ SELECT processname, CAST(NULL AS BIGINT) AS prior_process_id, row_number() OVER
     'inserted' AS change, * EXCLUDE (process_id, processname) REPLACE (CAST(NULL AS TIMESTAMP) AS lastcompletiondttm)
 FROM (
     SELECT * FROM etl_processes WHERE table_name IS NOT NULL
-    QUALIFY process_id = max(process_id) OVER (PARTITION BY processname))"""
+    QUALIFY process_id = max(process_id) OVER (PARTITION BY processname))
+UNION ALL BY NAME
+SELECT * EXCLUDE (process_id, lastcompletiondttm), 'conflict' AS change FROM etl_processes WHERE table_name IS NOT NULL
+QUALIFY process_id < max(process_id) OVER (PARTITION BY processname)"""
 
 PARAM_REPLACE = f"""
 WITH {_RELEASED}

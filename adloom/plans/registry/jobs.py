@@ -17,6 +17,7 @@ from adloom.plans.registry import deployment, lineage, marks
 from adloom.plans.registry.deployment import PARAM_FIELDS, PARAM_TABLE, REGISTRY_TABLE, Deployment
 from adloom.sinks.table_store import TableStore, empty_table, open_store
 from adloom.sources.tables import DEFAULT_AS_OF, read_table
+from adloom.workspace import materialize
 
 
 def metadata_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +36,19 @@ def metadata_promote(
 ) -> DataFrame:
     """Export the processes of some or all tables and deploy them to another environment's registry.
 
-    That registry is the one in ``output_dir``, and starts empty if there is none.
+    That registry is the one in ``output_dir``, and starts empty if there is none. It is matched by
+    name, so of several processes with one name only the newest arrives. The others are returned with
+    the change ``conflict``, to be renamed or retired.
     """
     export = metadata_export(spark, data_dir)
     if tables is not None:
         export = export.where(F.col("table_name").isin(list(tables)))
-    target = open_store(spark, output_dir, "registry")
+    export, target = materialize(export), open_store(spark, output_dir, "registry")
     with target.transaction():
         for table in (REGISTRY_TABLE, PARAM_TABLE):
             target.create(table, empty_table(spark, read_table(spark, data_dir, table).schema))
-        return deployment.deploy(target, Deployment.of_export(export))
+        changes = deployment.deploy(target, Deployment.of_export(export))
+    return changes.unionByName(deployment.name_conflicts(export), allowMissingColumns=True)
 
 
 def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
