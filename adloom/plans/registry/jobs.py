@@ -1,7 +1,7 @@
 """Jobs on the process registry.
 
-Those that change it work on a stored copy in ``output_dir``, which their first run takes from the
-warehouse tables. Later runs continue from that copy.
+Deployments work on a stored copy in ``output_dir``, which their first run takes from the warehouse
+tables. The jobs on completion marks read the current registry every time, and keep only their marks.
 """
 
 from __future__ import annotations
@@ -82,16 +82,16 @@ def incremental_extract(
     transfers = read_table(spark, data_dir, "file_transfers").select(
         "process_id", "load_id", "filename", "transfer_status", "rows_processed", "load_dttm"
     )
-    store = _stored_copy(spark, data_dir, output_dir, REGISTRY_TABLE)
-    return marks.store_increment(store, transfers, "load_dttm", as_of)
+    store = open_store(spark, output_dir, "registry")
+    return marks.store_increment(store, _registry(spark, data_dir), transfers, "load_dttm", as_of)
 
 
 def completion_mark_advance(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Bring each process's completion mark up to date from the execution log and flag stale processes."""
-    store = _stored_copy(spark, data_dir, output_dir, REGISTRY_TABLE)
-    return marks.advance_marks(store, read_table(spark, data_dir, "etl_executions"), as_of)
+    store = open_store(spark, output_dir, "registry")
+    return marks.advance_marks(store, _registry(spark, data_dir), read_table(spark, data_dir, "etl_executions"), as_of)
 
 
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

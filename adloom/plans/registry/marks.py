@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.times import days_before, timestamp_literal
-from adloom.operators.keyed import attach
-from adloom.plans.registry.deployment import REGISTRY_TABLE
+from adloom.operators.keyed import attach, split_by_key
 from adloom.plans.runs.report import succeeded
 from adloom.sinks.table_store import TableStore
 from adloom.workspace import materialize
 
+MARKED_REGISTRY = "marked_processes"
+
+_MARK = "lastcompletiondttm"
+_EXTRACTED_UNTIL = "extracted_until"
+
 
 def incremental_extract(rows: DataFrame, processes: DataFrame, time_column: str, as_of: datetime) -> DataFrame:
     """Each registered process's rows from its last completion, less its overlap in days, until ``as_of``.
@@ -21,52 +25,67 @@ def incremental_extract(rows: DataFrame, processes: DataFrame, time_column: str,
     The overlap catches rows that were logged late; ``reread`` marks the rows within it. A process
     that never completed reads everything.
     """
-    time, completed = F.col(time_column), F.col("lastcompletiondttm")
+    time, completed = F.col(time_column), F.col(_MARK)
     windows = processes.select(
         "process_id", completed, days_before(completed, F.col("extractoverlap")).alias("window_start")
     )
     return (
-        rows.where((time >= _earliest(windows, "window_start")) & (time < timestamp_literal(as_of)))
+        _since_marks(rows.where(time < timestamp_literal(as_of)), time, windows, "window_start")
         .join(windows, "process_id")
         .where(F.col("window_start").isNull() | (time >= F.col("window_start")))
         .select(*rows.columns, "window_start", (time < completed).eqNullSafe(True).alias("reread"))
     )
 
 
-def _earliest(processes: DataFrame, mark: str) -> Column:
-    """The least of all marks as a constant, which lets the scan skip older rows. A missing mark skips nothing."""
-    least = processes.agg(F.min(F.coalesce(mark, timestamp_literal(datetime.min)))).first()[0]
-    return timestamp_literal(least or datetime.min)
+def _since_marks(rows: DataFrame, time: Column, processes: DataFrame, mark: str) -> DataFrame:
+    """The rows that can lie at or after their process's mark, as two scans that both skip data.
+
+    Processes without a mark are picked by their ids, and all others by the least mark as a constant.
+    """
+    unmarked, marked = split_by_key(rows, processes.where(F.col(mark).isNull()), "process_id")
+    least = processes.agg(F.min(mark)).first()[0]
+    return unmarked.unionByName(marked.where(time >= timestamp_literal(least))) if least else unmarked
 
 
-def store_increment(store: TableStore, rows: DataFrame, time_column: str, as_of: datetime) -> DataFrame:
+def _with_stored_marks(store: TableStore, registry: DataFrame) -> DataFrame:
+    """The registry as it is now, with each mark as far ahead as an earlier run has moved it."""
+    if MARKED_REGISTRY not in store:
+        return registry
+    stored = store.read(MARKED_REGISTRY).select("process_id", F.col(_MARK).alias("stored_mark"))
+    marked = registry.join(stored, "process_id", "left").withColumn(_MARK, F.greatest(_MARK, "stored_mark"))
+    return marked.select(*registry.columns)
+
+
+def store_increment(
+    store: TableStore, registry: DataFrame, rows: DataFrame, time_column: str, as_of: datetime
+) -> DataFrame:
     """Write the increment up to ``as_of`` as a table of its own, move the stored marks there, and return it.
 
     Increment and marks are one commit. So after a stop the same window is read again, and after
-    a success a second run for the same ``as_of`` only returns what the first one wrote.
+    a success a second run for the same ``as_of`` only returns what the first one wrote. A new
+    increment cannot end before the last one, and no mark ever moves back.
     """
     table = f"increment_{as_of:%Y%m%d_%H%M%S}"
     if table not in store:
-        registry = store.read(REGISTRY_TABLE)
+        if (last := store.mark(_EXTRACTED_UNTIL)) and as_of < datetime.fromisoformat(last):
+            raise ValueError(f"rows are already extracted until {last}: run a backfill in an output folder of its own")
+        registry = _with_stored_marks(store, registry)
         with store.transaction():
             store.replace(table, incremental_extract(rows, registry, time_column, as_of))
-            store.replace(REGISTRY_TABLE, registry.withColumn("lastcompletiondttm", timestamp_literal(as_of)))
+            store.replace(MARKED_REGISTRY, registry.withColumn(_MARK, F.greatest(_MARK, timestamp_literal(as_of))))
+            store.set_mark(_EXTRACTED_UNTIL, as_of.isoformat())
     return store.read(table)
 
 
-def advance_marks(store: TableStore, executions: DataFrame, as_of: datetime) -> DataFrame:
+def advance_marks(store: TableStore, registry: DataFrame, executions: DataFrame, as_of: datetime) -> DataFrame:
     """Move each stored mark forward to the process's last sound success, and report old and new marks.
 
     A process is ``stale`` if its mark is missing or older than its overlap, so that late rows may be lost.
     """
-    registry = store.read(REGISTRY_TABLE)
-    now, end, old = timestamp_literal(as_of), F.col("enddttm"), F.col("lastcompletiondttm")
-    successes = (
-        executions.where(succeeded() & end.between(F.col("startdttm"), now))
-        .where(end >= _earliest(registry, "lastcompletiondttm"))
-        .groupBy("process_id", end)
-        .count()
-    )
+    registry = _with_stored_marks(store, registry)
+    now, end, old = timestamp_literal(as_of), F.col("enddttm"), F.col(_MARK)
+    sound = executions.where(succeeded() & end.between(F.col("startdttm"), now))
+    successes = _since_marks(sound, end, registry, _MARK).groupBy("process_id", end).count()
     progress = (
         attach(successes, registry.select("process_id", old), ["process_id"], "inner")
         .where(old.isNull() | (end > old))
@@ -75,7 +94,7 @@ def advance_marks(store: TableStore, executions: DataFrame, as_of: datetime) ->
     )
     advanced = materialize(registry.join(progress, "process_id", "left"))
     new = F.greatest(old, "last_end")
-    store.replace(REGISTRY_TABLE, advanced.withColumn("lastcompletiondttm", new).select(*registry.columns))
+    store.replace(MARKED_REGISTRY, advanced.withColumn(_MARK, new).select(*registry.columns))
     return advanced.select(
         "process_id",
         "processname",

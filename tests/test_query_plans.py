@@ -54,6 +54,13 @@ def test_incremental_reads_let_the_scan_skip_history(spark, sample_dir):
     increment = incremental_extract(transfers, registry, "load_dttm", datetime(2024, 3, 11))
     assert "GreaterThanOrEqual(load_dttm,2024-03-07" in full_plan(increment)
 
+    registry = read_table(spark, sample_dir, "etl_processes")
+    assert not registry.where("lastcompletiondttm IS NULL").isEmpty()
+    plan = full_plan(incremental_extract(transfers, registry, "load_dttm", datetime(2024, 3, 11)))
+    by_id, by_time = re.findall(r"file_transfers\.parquet.*PushedFilters: (.*)", plan)
+    assert "In(process_id" in by_id
+    assert "GreaterThanOrEqual(load_dttm,20" in by_time
+
     fetches = read_table(spark, sample_dir, "report_pages")
     recent = select_requests(read_table(spark, sample_dir, "report_requests"), since=date(2024, 3, 1))
     stretch = stretch_of_log(fetches, recent)

@@ -9,6 +9,7 @@ import pytest
 from adloom.files import Folder
 from adloom.plans.registry import deployment, jobs
 from adloom.plans.registry.deployment import PARAM_TABLE, REGISTRY_TABLE
+from adloom.plans.registry.marks import MARKED_REGISTRY
 from adloom.sinks.table_store import TableStore
 from tests.builders import execution, process
 from tests.support import bag, stopping_at, tuples, write_tables
@@ -77,9 +78,9 @@ def test_replacing_parameters_again_changes_nothing(spark, data_dir, output_dir)
 
 
 def test_marks_move_only_together_with_their_increment(spark, data_dir, output_dir):
-    with stopping_at(Folder, "write_text", call=2):
+    with stopping_at(Folder, "write_text"):
         jobs.incremental_extract(spark, data_dir, output_dir=output_dir)
-    assert stored(spark, output_dir, REGISTRY_TABLE, "lastcompletiondttm") == bag((COMPLETED,), (None,))
+    assert MARKED_REGISTRY not in TableStore(spark, output_dir)
 
     for _ in range(2):
         increment = jobs.incremental_extract(spark, data_dir, output_dir=output_dir)
@@ -91,6 +92,29 @@ def test_marks_move_only_together_with_their_increment(spark, data_dir, output_d
 def test_advancing_marks_never_moves_one_back(spark, data_dir, output_dir):
     report = jobs.completion_mark_advance(spark, data_dir, output_dir=output_dir)
     assert tuples(report, "process_id", "new_successes", "stale") == bag((4, 0, True), (9, 1, False))
-    assert stored(spark, output_dir, REGISTRY_TABLE, "workflow", "lastcompletiondttm") == bag(
+    assert stored(spark, output_dir, MARKED_REGISTRY, "workflow", "lastcompletiondttm") == bag(
         ("old", COMPLETED), (None, datetime(2024, 3, 10))
     )
+
+
+def test_later_runs_see_new_processes_and_changed_overlaps(spark, tmp_path, data_dir, output_dir):
+    jobs.incremental_extract(spark, data_dir, output_dir=output_dir)
+    transfers = [(4, 5), (4, 7), (12, 1)]
+    next_day = write_tables(
+        tmp_path / "next day",
+        etl_processes=[process(4, "known", lastcompletiondttm=COMPLETED, extractoverlap=5), process(12, "new")],
+        etl_executions=[execution(3, 12, "2024-03-01", "2024-03-02")],
+        file_transfers=[{"process_id": p, "load_id": day, "load_dttm": datetime(2024, 3, day)} for p, day in transfers],
+    )
+    options = {"as_of": datetime(2024, 3, 12), "output_dir": output_dir}
+    assert tuples(jobs.completion_mark_advance(spark, next_day, **options), "process_id", "new_completion") == bag(
+        (4, datetime(2024, 3, 11)), (12, datetime(2024, 3, 2))
+    )
+    assert tuples(jobs.incremental_extract(spark, next_day, **options), "process_id", "load_id") == bag(*transfers[1:])
+
+
+def test_a_backfill_is_refused_and_rewinds_nothing(spark, data_dir, output_dir):
+    jobs.incremental_extract(spark, data_dir, output_dir=output_dir)
+    with pytest.raises(ValueError, match="already extracted until 2024-03-11"):
+        jobs.incremental_extract(spark, data_dir, as_of=datetime(2024, 1, 1), output_dir=output_dir)
+    assert set(stored(spark, output_dir, MARKED_REGISTRY, "lastcompletiondttm")) == {(datetime(2024, 3, 11),)}
