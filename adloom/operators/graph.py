@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.keyed import attach
+from adloom.operators.ordered import with_row_number
 from adloom.workspace import materialize
 
 MAX_LINKS_WALKED_AT_ONCE = 256
+MAX_PAIRS_PER_KEY = 1 << 16
 _STEPS_BETWEEN_COMPACTIONS = 12
 
 
@@ -82,21 +84,71 @@ def all_distances(links: DataFrame) -> DataFrame:
     return known
 
 
-def distances_from(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """The fewest ``hops`` from each ``source`` in ``origins`` to every ``target`` it reaches, itself included.
+def reach_from(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """Every ``target`` that a ``source`` in ``origins`` reaches, itself included.
 
-    A breadth-first search, which never touches the parts of the graph that no origin reaches.
+    Each has the fewest ``hops`` from any origin, the least ``nearest`` origin at that distance, and
+    the exact number of ``origins`` that reach it. All origins are searched at once, breadth first.
+    They travel as bits, 64 to a row, and only bits that are new to a node go on from there.
     """
-    steps = materialize(_proper_links(links).withColumn("hops", F.lit(1)))
-    itself = origins.select("source", F.col("source").alias("target"), F.lit(0).alias("hops"))
-    known = frontier = materialize(itself.distinct())
-    depth = 0
+    steps = materialize(_proper_links(links)).toDF("via", "target")
+    number, nearest = F.col("number"), F.col("nearest")
+    starts = with_row_number(origins.select("source").distinct(), [], ["source"], "number").select(
+        F.col("source").alias("target"),
+        F.shiftright(number, 6).alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), (number % 64).cast("int")).alias("bits"),
+        F.struct(F.lit(0).alias("hops"), "source").alias("nearest"),
+    )
+    known = frontier = materialize(starts)
+    is_known, depth = F.col("known").isNotNull(), 0
+    seen, offered = F.bit_or(F.when(is_known, F.col("bits"))), F.bit_or(F.when(~is_known, F.col("bits")))
     while not frontier.isEmpty():
-        frontier = materialize(_extend(frontier, steps, known))
+        arrivals = _join_through(frontier.withColumnRenamed("target", "via"), steps).withColumn(
+            "nearest", nearest.withField("hops", nearest["hops"] + 1)
+        )
+        frontier = materialize(
+            arrivals.unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+            .groupBy("target", "word")
+            .agg(offered.bitwiseAND(F.bitwise_not(F.zeroifnull(seen))).alias("bits"), F.min(nearest).alias("nearest"))
+            .where(F.col("bits") != 0)
+        )
         known, depth = known.unionByName(frontier), depth + 1
         if depth % _STEPS_BETWEEN_COMPACTIONS == 0:
             known = materialize(known)
-    return known
+    return known.groupBy("target").agg(
+        F.min(nearest)["hops"].alias("hops"),
+        F.min(nearest)["source"].alias("nearest"),
+        F.sum(F.bit_count("bits")).alias("origins"),
+    )
+
+
+def _join_through(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """Join two tables on ``via``, and share out the pairs of each hub among many tasks.
+
+    A hub's rows are few even where their pairs are many, so adaptive execution would not split it.
+    Its heads and tails are cut into blocks instead, and every two blocks meet under a key of their own.
+    """
+    sides = heads.select("via", F.lit(True).alias("is_head")).union(tails.select("via", F.lit(False)))
+    n_heads, n_tails, block = F.count_if("is_head"), F.count_if(~F.col("is_head")), MAX_PAIRS_PER_KEY**0.5
+    grid = F.array(*[F.ceil(count / block).cast("int") for count in (n_heads, n_tails)])
+    hubs = sides.groupBy("via").agg(F.when(n_heads * n_tails > MAX_PAIRS_PER_KEY, grid).alias("grid")).dropna()
+    if hubs.isEmpty():
+        return heads.join(tails, "via")
+
+    hubs, cell = materialize(hubs), ["via", "head_block", "tail_block"]
+    tasks = int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_cells(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("grid")[which], F.lit(1)) for which in (side, 1 - side))
+        return (
+            attach(rows, hubs, ["via"])
+            .withColumn(cell[1 + side], F.pmod(F.hash(*rows.columns), own))
+            .withColumn(cell[2 - side], F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop("grid")
+            .repartition(tasks, *cell)
+        )
+
+    return in_cells(heads, 0).join(in_cells(tails, 1), cell).drop(*cell[1:])
 
 
 def _proper_links(links: DataFrame) -> DataFrame:
@@ -106,8 +158,7 @@ def _proper_links(links: DataFrame) -> DataFrame:
 def _extend(heads: DataFrame, tails: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs not yet ``known`` that a path of ``heads`` followed by one of ``tails`` connects."""
     return (
-        heads.toDF("source", "via", "head_hops")
-        .join(tails.toDF("via", "target", "tail_hops"), "via")
+        _join_through(heads.toDF("source", "via", "head_hops"), tails.toDF("via", "target", "tail_hops"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.min(F.col("head_hops") + F.col("tail_hops")).alias("hops"))

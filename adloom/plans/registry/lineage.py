@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.operators.graph import all_distances, distances_from
+from adloom.operators.graph import all_distances, reach_from
 from adloom.operators.keyed import attach
 from adloom.plans.runs.health import last_attempt
 from adloom.plans.runs.report import SUCCESS
@@ -40,9 +40,4 @@ def failure_impact(processes: DataFrame, executions: DataFrame) -> DataFrame:
     """
     failing = executions.groupBy("process_id").agg(last_attempt().alias("last")).where(F.col("last.status") != SUCCESS)
     broken = processes.join(failing, "process_id", "left_semi").select(F.col("table_name").alias("source")).dropna()
-    nearest = F.min(F.struct("hops", "source"))
-    return (
-        distances_from(_links(processes), broken)
-        .groupBy(F.col("target").alias("table_name"))
-        .agg(nearest["hops"].alias("hops"), nearest["source"].alias("nearest_cause"), F.count("*").alias("causes"))
-    )
+    return reach_from(_links(processes), broken).toDF("table_name", "hops", "nearest_cause", "causes")

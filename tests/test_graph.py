@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from adloom.operators import graph
 from tests.support import bag, frame, tuples
@@ -45,8 +48,9 @@ def distances(links: list[tuple], origin: int) -> dict:
 
 
 @pytest.fixture
-def links() -> list[tuple]:
+def links(monkeypatch) -> list[tuple]:
     """A long line into a tangle with cycles, and a hub, besides repeated, null and self links."""
+    monkeypatch.setattr(graph, "MAX_PAIRS_PER_KEY", 25)
     random = Random(0)
     tangle = [(random.randrange(14, 24), random.randrange(14, 24)) for _ in range(25)]
     return [(n, n + 1) for n in range(14)] + tangle + [(3, n) for n in range(30, 60)] + [(0, 1), (2, 2), (4, None)]
@@ -57,9 +61,27 @@ def test_all_distances(spark, links):
     assert tuples(graph.all_distances(frame(spark, "source long, target long", links))) == bag(*expected)
 
 
-def test_distances_from_some_origins(spark, links):
-    origins = [0, 0, 15, 99]
-    found = graph.distances_from(
+def test_reach_from_some_origins(spark, links):
+    origins = [4, 4, 15, *range(30, 130)]
+    paths = [(target, hops, origin) for origin in set(origins) for target, hops in distances(links, origin).items()]
+    expected = [(*min(group := list(found)), len(group)) for _, found in groupby(sorted(paths), itemgetter(0))]
+    found = graph.reach_from(
         frame(spark, "source long, target long", links), frame(spark, "source long", [(n,) for n in origins])
     )
-    assert tuples(found) == bag(*[(a, *reached) for a in set(origins) for reached in distances(links, a).items()])
+    assert tuples(found) == bag(*expected)
+
+
+def test_many_origins_behind_a_hub_are_counted_without_storing_their_pairs(spark, monkeypatch):
+    stored, store = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    links = [(n, 0) for n in range(1, 1501)] + [(0, -n) for n in range(1, 1501)]
+    found = graph.reach_from(frame(spark, "source long, target long", links), spark.range(1, 1501).toDF("source"))
+    assert tuples(found.where("target < 0"), "hops", "nearest", "origins") == bag(*[(2, 1, 1500)] * 1500)
+    assert sum(table.count() for table in stored) < 50_000
+
+
+def test_no_task_makes_most_of_the_pairs_of_a_hub(spark):
+    heads, tails = (spark.range(0, 1500, 1, 1).selectExpr("id % 1 AS via", f"id AS {end}") for end in ("a", "b"))
+    pairs = graph._join_through(heads, tails).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in pairs) == 1500**2
+    assert max(task["count"] for task in pairs) < 1500**2 / 3
