@@ -38,13 +38,13 @@ def test_damaged_secrets_are_marked(spark, tmp_path):
     values = [f"enc:{good}", f"ENC:{good}", None, *[f"enc:{text}" for text in damaged]]
     data_dir = write_tables(tmp_path, etl_params=[(n, "p", "password", None, value) for n, value in enumerate(values)])
 
-    assert tuples(jobs.decrypt_columns(spark, data_dir), "state", "clear_value") == bag(
+    assert tuples(jobs.decrypt_columns(spark, data_dir, key=SAMPLE_KEY), "state", "clear_value") == bag(
         ("decrypted", " secret "), ("plain", f"ENC:{good}"), ("plain", None), *[("damaged", None)] * len(damaged)
     )
 
 
 def test_the_sample_parameters_decrypt_and_plain_ones_pass_through(spark, sample_dir):
-    params = jobs.decrypt_columns(spark, sample_dir)
+    params = jobs.decrypt_columns(spark, sample_dir, key=SAMPLE_KEY)
     assert_matches_sql(params.where("state = 'plain'"), sample_dir, expected_sql.PLAIN_PARAMS)
     assert params.where("state = 'decrypted'").count() > params.where("state = 'damaged'").count() > 0
 
@@ -66,3 +66,9 @@ def test_neither_plans_nor_files_hold_the_key(spark, tmp_path):
 def test_a_key_of_the_wrong_length_is_refused(spark):
     with pytest.raises(ValueError, match="not 5"):
         cipher.encrypt_columns(spark.range(1), ["id"], b"short")
+
+
+@pytest.mark.parametrize("job", [jobs.encrypt_columns, jobs.decrypt_columns])
+def test_there_is_no_default_key(spark, sample_dir, job):
+    with pytest.raises(TypeError, match="key"):
+        job(spark, sample_dir)
