@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.operators.keyed import attach, latest_per_key
+from adloom.operators.keyed import attach, latest_per_key, top_per_key
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,9 +68,9 @@ def replace_slices(
 
 
 def upsert_changes(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str], fingerprint: str
+    target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Upsert, but leave a stored row as it is when the newer one has the same ``fingerprint``.
+    """Upsert, but leave a stored row as it is when the newer one has the same ``values``.
 
     Two columns describe the last time a key was delivered: ``last_seen`` holds that row's
     ``version`` columns, and ``change`` says whether it ``inserted`` the key, ``updated`` it or
@@ -78,20 +78,22 @@ def upsert_changes(
     """
     if "last_seen" not in target.columns:
         target = target.withColumns({"change": F.lit("inserted"), "last_seen": F.struct(*version)})
-    # Structs compare field by field with nulls equal, which is what the key needs.
-    key, row = F.struct(*keys).alias("key"), F.struct(*source.columns)
-    old = target.select(key, row.alias("old"), "change", "last_seen")
-    new = latest_per_key(source, keys, version).select(key, row.alias("new"), F.struct(*version).alias("version"))
-
-    effect = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull() | (F.col("version") <= F.col("last_seen")), None)
-        .when(F.col("new")[fingerprint] == F.col("old")[fingerprint], "unchanged")
-        .otherwise("updated")
-    )
-    merged = old.join(new, "key", "full").select(
-        F.when(effect.isin("inserted", "updated"), F.col("new")).otherwise(F.col("old")).alias("row"),
-        F.coalesce(effect, "change").alias("change"),
-        F.greatest("version", "last_seen").alias("last_seen"),
+    arriving = source.withColumns({"change": F.lit(None).cast("string"), "last_seen": F.struct(*version)})
+    both = target.unionByName(arriving).select(*keys, F.struct(*source.columns).alias("row"), "change", "last_seen")
+
+    # One shuffle brings each key's stored row and its newest arrival together, in that order.
+    order = [F.col("change").isNull(), F.desc("last_seen")]
+    following = F.lead(F.struct("row", "last_seen")).over(Window.partitionBy(*keys).orderBy(*order))
+    pairs = top_per_key(both, keys, order, 2).withColumn("new", following).where(F.col("rank") == 1)
+
+    row, new = F.col("row"), F.col("new")
+    is_newer = new["last_seen"] > F.col("last_seen")
+    # Structs compare field by field with nulls equal.
+    differs = F.struct(*[row[name] for name in values]) != F.struct(*[new["row"][name] for name in values])
+    effect = F.when(is_newer & differs, "updated").when(is_newer, "unchanged")
+    merged = pairs.select(
+        F.when(is_newer & differs, new["row"]).otherwise(row).alias("row"),
+        F.coalesce(effect, "change", F.lit("inserted")).alias("change"),
+        F.greatest("last_seen", new["last_seen"]).alias("last_seen"),
     )
     return merged.select("row.*", "change", "last_seen")

@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.hashing import row_hash
 from adloom.functions.parsing import parse_count, parse_money
 from adloom.operators.merge import replace_by_key, replace_slices, upsert_changes
 from adloom.operators.records import RECORD_VERSION, daily_records, flatten_insights
 from adloom.operators.validation import accepted, check_fields, load_tracker, rejected, to_fact
 from adloom.plans.facts.table import FACT_LAYOUT, add_audit_columns, upsert_facts, versioned, with_report_date
-from adloom.schemas import FACT_KEY
+from adloom.schemas import FACT_COLUMNS, FACT_KEY
 from adloom.sinks.layout import EVEN
 from adloom.sinks.table_store import TableStore, by_day
 from adloom.sources.extract_lines import fields_by_position
@@ -74,8 +75,14 @@ def upsert_records(store: TableStore, records: DataFrame, load_id: int, as_of: d
     A restatement with the same values leaves the stored row and its audit columns alone.
     """
     facts = records_to_facts(records, load_id, as_of).dropna(subset=["ad_id", "report_start_dt", "report_end_dt"])
-    merge = partial(upsert_changes, keys=FACT_KEY, version=[*RECORD_VERSION, "load_id"], fingerprint="rowhash")
-    store.merge_days(TRACKED_FACT_TABLE, with_report_date(facts), FACT_LAYOUT, merge)
+    unhashed = with_report_date(facts).withColumn("rowhash", F.lit(None).cast("string"))
+    store.merge_keys(TRACKED_FACT_TABLE, unhashed, FACT_LAYOUT, FACT_KEY, merge_tracked_facts)
+
+
+def merge_tracked_facts(stored: DataFrame, unhashed: DataFrame) -> DataFrame:
+    """Resolve each key in one shuffle, and only then hash the rows that have won."""
+    merged = upsert_changes(stored, unhashed, FACT_KEY, [*RECORD_VERSION, "load_id"], FACT_COLUMNS)
+    return merged.withColumn("rowhash", F.coalesce("rowhash", row_hash(FACT_COLUMNS)))
 
 
 def changes_of_load(store: TableStore, load_id: int) -> DataFrame:

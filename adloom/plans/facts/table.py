@@ -6,6 +6,7 @@ arrival, decides between two versions of a row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.hashing import row_hash
-from adloom.functions.times import timestamp_literal
+from adloom.functions.times import timestamp_literal, week_start
 from adloom.operators.merge import upsert_newest
+from adloom.operators.validation import rejected
 from adloom.schemas import AUDIT_COLUMNS, FACT_COLUMNS, FACT_KEY
 from adloom.sinks.table_store import TableStore, by_day
 
 FACT_TABLE = "ad_facts"
+REJECTED_RECORDS = "rejected_records"
 FACT_LAYOUT = by_day("report_date", "report_start_dt", "ad_id")
 FACT_VERSION = ("extracted_at", "source_id", "source_position")
 
@@ -57,6 +60,18 @@ def with_report_date(facts: DataFrame) -> DataFrame:
 
 
 def upsert_facts(store: TableStore, facts: DataFrame) -> None:
-    """Merge audited, versioned rows into the fact table. Only the report dates among them are rewritten."""
+    """Merge audited, versioned rows into the fact table. Only the files that hold one of their keys are rewritten."""
     rows = with_report_date(facts.select(*FACT_COLUMNS, *AUDIT_COLUMNS, *FACT_VERSION))
-    store.merge_days(FACT_TABLE, rows, FACT_LAYOUT, partial(upsert_newest, keys=FACT_KEY, version=FACT_VERSION))
+    newest = partial(upsert_newest, keys=FACT_KEY, version=FACT_VERSION)
+    store.merge_keys(FACT_TABLE, rows, FACT_LAYOUT, FACT_KEY, newest)
+
+
+def quarantine(store: TableStore, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Set fetched rows aside, each once. They are filed by week of ``fetched_at``, and no other week is read."""
+    store.append_new(table, rows.withColumn("fetch_week", week_start(F.col("fetched_at"))), keys, by_day("fetch_week"))
+
+
+def quarantine_records(store: TableStore, checked: DataFrame) -> None:
+    """Set aside the rejected ones among the checked records of report pages, with their text and the reasons."""
+    bad = rejected(checked, ["report_run_id", "fetch_id", "fetched_at", "position", "raw_record"])
+    quarantine(store, REJECTED_RECORDS, bad, ["fetch_id", "position"])

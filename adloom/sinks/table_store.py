@@ -6,8 +6,9 @@ subfolder, and a small numbered JSON file then lists the subfolders that are cur
     <root>/<table>/write_id=<id>/[<day column>=<day>/]part-*.parquet
     <root>/commits/0000000007.json
 
-A table that is split by day is read and rewritten only on the days that a load touches. Nothing
-is ever deleted; :meth:`TableStore.unused_folders` names what a retention job may remove. A store
+A table that is split by day is read only on the days that a load touches, and an upsert rewrites
+only the files that hold its keys; the rest of their folder is then listed file by file. Nothing is
+ever deleted; :meth:`TableStore.unused_folders` names what a retention job may remove. A store
 expects one writer at a time.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import copy
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -32,6 +34,8 @@ from adloom.workspace import output_folder
 _COMMITS = "commits"
 _WRITE_ID = "write_id"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Once a day has gathered this many small files, the next upsert into it folds them into one.
+_SMALL_FILE_BYTES, _MAX_SMALL_FILES = 4 << 20, 8
 
 
 def by_day(day_column: str, *sort_keys: str) -> Layout:
@@ -91,19 +95,11 @@ class TableStore:
 
     def read(self, table: str, days: Collection[date] | None = None) -> DataFrame:
         """The table as it is now, or only some of its days. Later writes do not affect the result."""
-        entry = self._state["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
-        folders = entry["folders"] if days is None else _on_days(entry["folders"], days)
-        if not folders:
-            return empty_table(self.spark, schema)
-        columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add(_WRITE_ID, "string")).option("basePath", self._root / table)
-        rows = reader.parquet(*[self._root / f"{table}/{folder}" for folder in folders])
-        return rows.select(*map(column_named, columns))
+        return self._read(table, self._folders(table) if days is None else _on_days(self._folders(table), days))
 
     def days(self, table: str) -> list[date]:
         """The days on which a table that is split by day has rows."""
-        names = {folder.rpartition("=")[2] for folder in self._folders(table)}
+        names = set(map(_day_name, self._folders(table)))
         return sorted(date.fromisoformat(name) for name in names - {_NULL_DAY})
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = AS_COMPUTED) -> None:
@@ -120,9 +116,13 @@ class TableStore:
         self._write(table, rows, layout, kept=self._folders(table))
 
     def append_new(self, table: str, rows: DataFrame, keys: Sequence[str], layout: Layout = AS_COMPUTED) -> None:
-        """Append the rows whose ``keys`` are not stored yet, so that logging the same rows twice is harmless."""
+        """Append the rows whose ``keys`` are not stored yet, so that logging the same rows twice is harmless.
+
+        In a table that is split by day, only the rows' own days are searched.
+        """
         if table in self:
-            rows = rows.join(self.read(table).select(*keys), list(keys), "left_anti").select(*rows.columns)
+            days = distinct_days(rows, layout.partition_by) if layout.partition_by else None
+            rows = rows.join(self.read(table, days).select(*keys), list(keys), "left_anti").select(*rows.columns)
         self.append(table, rows, layout)
 
     def replace_days(self, table: str, rows: DataFrame, layout: Layout, days: Collection[date]) -> None:
@@ -151,22 +151,71 @@ class TableStore:
         if days:
             self.replace_days(table, merge(self.read(table, days), incoming), layout, days)
 
+    def merge_keys(
+        self,
+        table: str,
+        incoming: DataFrame,
+        layout: Layout,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Like :meth:`merge_days`, for a merge in which rows meet only those with the same ``keys``.
+
+        A scan of the key columns finds the files that hold an incoming key, and only those are
+        rewritten. So the writing follows the size of the load, and new keys rewrite nothing.
+        """
+        if table not in self:
+            self.replace(table, merge(incoming.limit(0), incoming), layout)
+            return
+        files = self._files_to_merge(table, incoming, layout.partition_by, keys)
+        rewritten = {file for file, chosen in files.items() if chosen}
+        opened = {_parent(file) for file in rewritten}.intersection(self._folders(table))
+        kept = [entry for entry in self._folders(table) if entry not in rewritten and entry not in opened]
+        kept += [file for file in sorted(files.keys() - rewritten) if _parent(file) in opened]
+        self._write(table, merge(self._read(table, sorted(rewritten)), incoming), layout, kept)
+
     def unused_folders(self, table: str) -> list[str]:
-        """Folders of replaced or abandoned writes. They can go once no job is using the table."""
+        """Folders and files of replaced or abandoned writes. They can go once no job is using the table."""
         current = set(self._folders(table))
-        live_writes = {folder.split("/")[0] for folder in current}
-        unused = []
-        for write in self._root.entries(table):
-            if write not in live_writes:
-                unused.append(write)
-            elif write not in current:
-                days = (f"{write}/{day}" for day in self._root.entries(f"{table}/{write}"))
-                unused += [folder for folder in days if folder not in current]
-        return [self._root / f"{table}/{folder}" for folder in unused]
+        partly_current = {part for entry in current for part in (_parent(entry), _parent(_parent(entry)))}
+
+        def unused_below(folder: str) -> Iterator[str]:
+            for name in self._root.entries(f"{table}/{folder}"):
+                if (entry := f"{folder}/{name}".lstrip("/")) in partly_current:
+                    yield from unused_below(entry)
+                elif entry not in current:
+                    yield self._root / f"{table}/{entry}"
+
+        return list(unused_below(""))
 
     def _folders(self, table: str) -> list[str]:
         return self._state["tables"][table]["folders"] if table in self else []
 
+    def _read(self, table: str, entries: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        if not entries:
+            return empty_table(self.spark, schema)
+        columns = schema.fieldNames()
+        reader = self.spark.read.schema(schema.add(_WRITE_ID, "string")).option("basePath", self._root / table)
+        rows = reader.parquet(*[self._root / f"{table}/{entry}" for entry in entries])
+        return rows.select(*map(column_named, columns))
+
+    def _files_to_merge(self, table: str, incoming: DataFrame, day_column: str, keys: Sequence[str]) -> dict[str, bool]:
+        """The files on the days of ``incoming``, each with whether to rewrite it."""
+        if not (entries := _on_days(self._folders(table), distinct_days(incoming, day_column))):
+            return {}
+        key, name = F.xxhash64(*keys).alias("key"), F.substring_index("_metadata.file_path", "/", -3).alias("name")
+        files = (
+            self._read(table, entries)
+            .select(key, name, (F.col("_metadata.file_size") < _SMALL_FILE_BYTES).alias("small"))
+            .join(incoming.select(key, F.lit(True).alias("hit")).distinct(), "key", "left")
+            .groupBy("name", "small")
+            .agg((F.count("hit") > 0).alias("hit"))
+            .collect()
+        )
+        crowding = Counter(_day_name(name) for name, small, _ in files if small)
+        return {name: hit or (small and crowding[_day_name(name)] >= _MAX_SMALL_FILES) for name, small, hit in files}
+
     def _write(self, table: str, rows: DataFrame, layout: Layout, kept: list[str]) -> None:
         if kept:
             self._require_same_columns(table, rows)
@@ -190,4 +239,12 @@ def open_store(spark: SparkSession, output_dir: str | None, label: str) -> Table
 
 def _on_days(folders: list[str], days: Collection[date]) -> list[str]:
     names = {_NULL_DAY if day is None else day.isoformat() for day in days}
-    return [folder for folder in folders if folder.rpartition("=")[2] in names]
+    return [folder for folder in folders if _day_name(folder) in names]
+
+
+def _day_name(entry: str) -> str:
+    return entry.split("/")[1].partition("=")[2]
+
+
+def _parent(entry: str) -> str:
+    return entry.rpartition("/")[0]

@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 from datetime import date, datetime
 
+import pytest
+
 from adloom.operators.records import flatten_insights
 from adloom.plans.ads import jobs as ads
 from adloom.plans.extracts import jobs as extracts
+from adloom.plans.facts.jobs import fact_upsert
 from adloom.plans.facts.loads import check_lines
 from adloom.plans.feeds import jobs as feeds
 from adloom.plans.registry.marks import incremental_extract
 from adloom.plans.runs import jobs as runs
 from adloom.session import session_settings
+from adloom.sinks import table_store
 from adloom.sources.paged_reports import select_requests, stretch_of_log
 from adloom.sources.pages import decode_pages, page_records
 from adloom.sources.tables import read_table
@@ -69,6 +73,32 @@ def test_incremental_reads_let_the_scan_skip_history(spark, sample_dir):
     assert stretch.count() < fetches.count()
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every table that a store writes, before the layout's own shuffle."""
+    plans, write = [], table_store.layout_write
+
+    def record(rows, *place):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *place)
+
+    monkeypatch.setattr(table_store, "layout_write", record)
+    return plans
+
+
+def test_an_upsert_resolves_its_keys_in_one_shuffle(spark, sample_dir, written_plans):
+    fact_upsert(spark, sample_dir)
+    assert [plan.count("Exchange") for plan in written_plans] == [1, 1]
+    assert all(re.search(r"WindowGroupLimit .*, 2, Partial", plan) for plan in written_plans)
+
+
+def test_dropping_copies_shuffles_only_the_copied_records(spark, sample_dir, written_plans):
+    extracts.actions_to_map(spark, sample_dir)
+    singles, copies = written_plans[0].split("FileScan", 1)
+    assert "Exchange" not in singles
+    assert "hashpartitioning(record_id" in copies
+
+
 def test_tagging_runs_does_not_shuffle_the_log(spark, sample_dir):
     assert not re.search("hashpartitioning|rangepartitioning", full_plan(runs.run_report(spark, sample_dir)))
 

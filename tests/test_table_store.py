@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from adloom.operators import merge
+from adloom.session import session_settings
 from adloom.sinks.table_store import TableStore, by_day
 from adloom.workspace import materialized, scratch_folder, shared_root
 from tests.support import bag, frame, tuples
@@ -57,6 +58,26 @@ def test_merging_rewrites_only_the_days_it_touches(store, rows):
     assert unused == {"day=2024-01-02", "day=__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, store, rows):
+    def upsert(*values: tuple) -> set[str]:
+        newest = partial(merge.upsert_newest, keys=["day", "key"], version=["version"])
+        store.merge_keys("t", rows(*values), DAYS, ["day", "key"], newest)
+        return {Path(file).name for file in store.read("t", [MONDAY]).inputFiles()}
+
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        first = upsert((MONDAY, "a", 1), (MONDAY, "b", 1), (MONDAY, None, 1), (TUESDAY, "a", 1))
+    second = upsert((MONDAY, None, 2))
+    assert {Path(unused).name for unused in store.unused_folders("t")} == first - second
+    assert len(first & second) == 2
+    assert len(first & upsert((MONDAY, "a", 2))) == 1
+
+    assert [len(upsert((MONDAY, key, 1))) for key in "cdefgh"] == [4, 5, 6, 7, 8, 1]
+    assert store.days("t") == [MONDAY, TUESDAY]
+    assert tuples(store.read("t")) == bag(
+        (MONDAY, "a", 2), (MONDAY, None, 2), (TUESDAY, "a", 1), *[(MONDAY, key, 1) for key in "bcdefgh"]
+    )
+
+
 def test_a_day_can_be_emptied(store, rows):
     store.replace("t", rows((MONDAY, "a", 1), (TUESDAY, "b", 1)), DAYS)
     store.replace_days("t", rows(), DAYS, [MONDAY])
