@@ -81,8 +81,8 @@ def table_fingerprint(rows: DataFrame) -> Row:
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``length`` of each data file at or below a path. No content is read."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length")
+    """The ``path``, ``modificationTime`` and ``length`` of each data file at or below a path. No content is read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
 
 
 def table_stats(spark: SparkSession, tables: Mapping[str, str], day: date) -> DataFrame:

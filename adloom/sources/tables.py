@@ -64,11 +64,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse.
+    """A table whose rows are costly to parse."""
+    rows = read_table(spark, data_dir, name)
+    return spread_for_parsing(rows, rows)
+
+
+def spread_for_parsing(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Let all cores work on the rows of ``table``, or on a stream of them.
 
     Raw text compresses so well that a table can be a lot of work and still give fewer splits
     than there are cores. Only then are its rows dealt out first.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else rows

@@ -18,12 +18,12 @@ from adloom.functions.times import week_start
 from adloom.operators.keyed import attach
 from adloom.operators.merge import upsert_newest
 from adloom.operators.records import DAILY_KEY, RECORD_VERSION, daily_records, flatten_insights
-from adloom.operators.validation import accepted, check_fields, rejected
-from adloom.plans.facts.table import add_audit_columns, upsert_facts, versioned
+from adloom.operators.validation import accepted, check_fields
+from adloom.plans.facts.table import add_audit_columns, quarantine, quarantine_records, upsert_facts, versioned
 from adloom.schemas import RECORD_KEY
-from adloom.sinks.layout import EVEN
 from adloom.sinks.table_store import TableStore, by_day, distinct_days
 from adloom.sources.pages import decode_pages, unusable_fetches
+from adloom.streaming.runner import LANDED_FILE, LANDED_ROW
 
 CAMPAIGN_TOTALS = "campaign_totals"
 REPORT_PROGRESS = "report_progress"
@@ -35,9 +35,9 @@ _FETCH = ["fetch_id", "report_run_id", "page_number", "after_cursor", "http_stat
 def checked_page_records(fetches: DataFrame) -> DataFrame:
     """A typed and checked row for every record, and a row with its body for every unusable fetch."""
     usable = F.col("usable")
-    fetch = [*_FETCH, "landed_file", "usable", "body"]
+    fetch = [*_FETCH, LANDED_FILE, LANDED_ROW, "usable", "body"]
     records = (
-        decode_pages(fetches.withColumn("landed_file", F.col("_metadata.file_name")))
+        decode_pages(fetches)
         .withColumn("body", F.when(~usable, F.col("body")))
         .select(*fetch, F.posexplode_outer("data").alias("position", "record"))
         .where(~usable | F.col("position").isNotNull())
@@ -50,10 +50,9 @@ def ingest_facts(store: TableStore, batch: DataFrame, as_of: datetime) -> None:
     """Upsert a batch's accepted records into the fact table and quarantine everything else."""
     records = batch.where("usable")
     facts = versioned(accepted(records), "fetched_at", "fetch_id", "position")
-    upsert_facts(store, add_audit_columns(facts, F.col("report_run_id"), F.col("landed_file"), as_of))
-    bad_records = rejected(records, ["report_run_id", "fetch_id", "fetched_at", "position", "raw_record"])
-    store.append_new("rejected_records", bad_records, ["fetch_id", "position"], EVEN)
-    store.append_new("unusable_fetches", unusable_fetches(batch.select(*_FETCH, "body", "usable")), ["fetch_id"], EVEN)
+    upsert_facts(store, add_audit_columns(facts, F.col("report_run_id"), F.col(LANDED_FILE), as_of))
+    quarantine_records(store, records)
+    quarantine(store, "unusable_fetches", unusable_fetches(batch.select(*_FETCH, "body", "usable")), ["fetch_id"])
 
 
 def campaign_figures(records: DataFrame) -> DataFrame:
@@ -61,6 +60,7 @@ def campaign_figures(records: DataFrame) -> DataFrame:
     return daily_records(records).select(
         *DAILY_KEY,
         *RECORD_VERSION,
+        LANDED_ROW,
         "campaign_id",
         parse_count(F.col("impressions")).alias("impressions"),
         parse_money(F.col("spend")).alias("spend"),
@@ -91,11 +91,13 @@ def update_report_progress(store: TableStore, headers: DataFrame) -> None:
     """Fold a batch of page headers into each page's stored state, and sum up the affected reports anew.
 
     A page is represented by its earliest usable fetch. All state of a report is filed under the week
-    in which it was first seen, so that finished weeks are not rewritten.
+    in which it was first seen, so that finished weeks are not rewritten. Report ids grow with time,
+    so the batch's range of ids lets the search for those weeks skip the older files.
     """
     weeks = headers.groupBy("report_run_id").agg(week_start(F.min("fetched_at")).alias("week"))
     if REPORT_PROGRESS in store:
-        filed = store.read(REPORT_PROGRESS).select("report_run_id", F.col("week").alias("filed_under"))
+        in_range = F.col("report_run_id").between(*headers.agg(F.min("report_run_id"), F.max("report_run_id")).first())
+        filed = store.read(REPORT_PROGRESS).where(in_range).select("report_run_id", F.col("week").alias("filed_under"))
         weeks = weeks.join(filed, "report_run_id", "left").select(
             "report_run_id", F.coalesce("filed_under", "week").alias("week")
         )

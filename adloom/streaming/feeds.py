@@ -12,6 +12,7 @@ from adloom.functions.hashing import row_hash
 from adloom.functions.times import week_start
 from adloom.plans.feeds.deliveries import declared_filename, delivered, delivered_rows
 from adloom.sinks.table_store import TableStore, by_day, distinct_days
+from adloom.streaming.runner import LANDED_FILE, LANDED_ROW
 from adloom.workspace import materialized
 
 FILE_MATCHES = "file_matches"
@@ -23,8 +24,9 @@ _WINDOW_COUNTS = ["transfers", "failures", "rows_delivered", "bytes_delivered"]
 
 def deliveries_and_declarations(transfers: DataFrame, control: DataFrame) -> DataFrame:
     """Both streams as one. A declaration has ``total_records``; a delivery has none."""
-    declarations = control.select(declared_filename(), "load_dttm", "total_records")
-    return transfers.where(delivered()).select(*_DELIVERY).unionByName(declarations, allowMissingColumns=True)
+    declarations = control.select(declared_filename(), "load_dttm", "total_records", LANDED_ROW)
+    deliveries = transfers.where(delivered()).select(*_DELIVERY, LANDED_ROW)
+    return deliveries.unionByName(declarations, allowMissingColumns=True)
 
 
 def update_file_matches(store: TableStore, batch: DataFrame) -> None:
@@ -91,7 +93,8 @@ def _with_neighbours(days: Iterable[date]) -> set[date]:
 def transfer_counts(transfers: DataFrame) -> DataFrame:
     """What each transfer adds to a window, with a hash of all its columns by which copies are known."""
     return transfers.select(
-        row_hash(transfers.columns).alias("fingerprint"),
+        row_hash(transfers.drop(LANDED_FILE, LANDED_ROW).columns).alias("fingerprint"),
+        LANDED_ROW,
         F.to_date("load_dttm").alias("day"),
         "context",
         "load_dttm",

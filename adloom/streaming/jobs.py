@@ -1,6 +1,6 @@
 """Streaming jobs. Each reads warehouse tables as streams and returns its table once it has caught up.
 
-All take the options of ``StreamRun``: ``output_dir``, ``batches`` and ``interval``.
+All take the options of ``StreamRun``: ``output_dir``, ``batches``, ``interval`` and ``max_files``.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from adloom.streaming.runner import StreamRun
 def stream_fact_ingest(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, **options) -> DataFrame:
     """Keep the fact table current from landing report pages. The newest fetch of a record wins."""
     stream = StreamRun(spark, "stream_fact_ingest", **options)
-    records = ads.checked_page_records(stream.read(data_dir, "report_pages"))
+    records = ads.checked_page_records(stream.read(data_dir, "report_pages", parsed=True))
     facts = stream.run(records, partial(ads.ingest_facts, as_of=as_of)).read(FACT_TABLE)
     return facts.select(*FACT_COLUMNS, F.col("source_id").alias("fetch_id"), F.col("extracted_at").alias("fetched_at"))
 
@@ -38,7 +38,7 @@ def stream_campaign_totals(spark: SparkSession, data_dir: str, **options) -> Dat
 def stream_report_progress(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Follow page fetches as they arrive and tell when each report is whole."""
     stream = StreamRun(spark, "stream_report_progress", **options)
-    headers = page_headers(stream.read(data_dir, "report_pages"))
+    headers = page_headers(stream.read(data_dir, "report_pages", parsed=True))
     return stream.run(headers, ads.update_report_progress).read(ads.REPORT_PROGRESS).drop("week")
 
 

@@ -7,15 +7,23 @@ from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adloom.files import Folder, ScratchFolder
+from adloom.errors import VerificationError
+from adloom.files import Folder
+from adloom.operators.profiling import data_files
 from adloom.sinks.table_store import TableStore, empty_table
-from adloom.sources.tables import read_table, table_path
-from adloom.workspace import output_folder, scratch_folder
+from adloom.sources.tables import read_table, spread_for_parsing, table_path
+from adloom.workspace import output_folder, scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
+# Every streamed row says where it landed. Whatever prepares a stream has to pass the row number on.
+LANDED_FILE, LANDED_ROW = "landed_file", "landed_row"
+
+Update = Callable[[TableStore, DataFrame], None]
+
 
 class StreamRun:
     """One named stream with its folder, which holds its tables and its checkpoint.
@@ -23,8 +31,10 @@ class StreamRun:
     Starting it again with the same folder resumes where it stopped.
 
     Args:
-        batches: In about how many batches the stream catches up with the files present, before it ends.
+        batches: In at least about how many batches the stream catches up with the files present,
+            before it ends. If there are fewer files, each is applied in stretches of rows.
         interval: Keep running instead, and take whatever is new this often, as in ``"1 minute"``.
+        max_files: The most files of a table that one batch takes, however great the backlog.
     """
 
     def __init__(
@@ -34,57 +44,57 @@ class StreamRun:
         output_dir: str | None = None,
         batches: int = 3,
         interval: str | None = None,
+        max_files: int = 1000,
     ):
-        self._spark, self._name, self._batches, self._interval = spark, name, batches, interval
+        self._spark, self._name, self._interval, self._max_files = spark, name, interval, max_files
+        self._batches, self._most_files = 1 if interval else batches, 1
         self._root = Folder(spark, output_folder(spark, output_dir, name))
-        self._is_one_off = output_dir is None and interval is None
+        self._inputs: dict[str, str] = {}
+        self._next_row = f"{name}.next_row"
         self.store = TableStore(spark, self._root.uri)
 
-    def read(self, data_dir: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-        """A warehouse table, or some of its columns, as a stream.
+    def read(self, data_dir: str, table: str, columns: Sequence[str] = ("*",), parsed: bool = False) -> DataFrame:
+        """A warehouse table, or some of its columns, as a stream. One file or many, it is read where it lies.
 
-        A folder of files is watched where it lies. A table that is a single file is replayed from
-        a copy that is cut into several, as is a folder with too few files if the run cannot be resumed.
+        ``parsed`` says that its rows are costly enough to be spread over all cores first.
         """
-        rows = read_table(self._spark, data_dir, table).select(*columns)
-        path, replay = table_path(data_dir, table), f"replay/{table}"
-        too_few_files = self._is_one_off and 0 < len(rows.inputFiles()) < self._batches
-        if too_few_files or Folder(self._spark, path).is_file():
-            if not self._root.exists(replay):
-                self._cut_into_files(rows, replay)
-            path = self._root / replay
-        reader = self._spark.readStream.schema(rows.schema)
-        if self._interval is None:
-            files = len(self._spark.read.schema(rows.schema).parquet(path).inputFiles())
-            reader = reader.option("maxFilesPerTrigger", max(1, ceil(files / self._batches)))
-        return reader.parquet(path)
-
-    def _cut_into_files(self, rows: DataFrame, name: str) -> None:
-        files = self._batches * self._spark.sparkContext.defaultParallelism
-        with ScratchFolder(self._spark, self._root.uri) as draft:
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / files)).parquet(draft / "files")
-            self._root.move(f"{draft.name}/files", name)
-
-    def start(self, changes: DataFrame, apply: Callable[[TableStore, DataFrame], None]) -> StreamingQuery:
+        present = read_table(self._spark, data_dir, table)
+        files = max(1, len(present.inputFiles()))
+        self._inputs[table], self._most_files = table_path(data_dir, table), max(self._most_files, files)
+        per_batch = self._max_files if self._interval else min(self._max_files, ceil(files / self._batches))
+        origin = F.col("_metadata")
+        # As a pattern, the path may match a single file as well as a folder.
+        rows = (
+            self._spark.readStream.schema(present.schema)
+            .option("maxFilesPerTrigger", per_batch)
+            .parquet(table_path(data_dir, f"{{{table}}}"))
+            .select(*columns, origin["file_name"].alias(LANDED_FILE), origin["row_index"].alias(LANDED_ROW))
+        )
+        return spread_for_parsing(rows, present) if parsed else rows
+
+    def start(self, changes: DataFrame, apply: Update) -> StreamingQuery:
         """Start calling ``apply`` for each batch of ``changes``, within a transaction of the store.
 
         Spark repeats the last batch after a stop. The batch number is part of the transaction, so
         a batch that was already committed is recognized and skipped.
         """
         checkpoint = f"checkpoints/{self._name}"
-        if self.store.mark(self._name) is not None and not self._root.exists(checkpoint):
+        has_begun = self.store.mark(self._name) is not None or self.store.mark(self._next_row)
+        if has_begun and not self._root.exists(checkpoint):
             raise FileNotFoundError(f"{self._root / checkpoint} is gone: restore it, or rebuild in a new folder")
+        self._refuse_changed_files()
 
         def handle(batch: DataFrame, number: int) -> None:
             committed = self.store.mark(self._name)
             if committed is not None and number <= committed:
                 logger.info("%s skips batch %d, which is already stored", self._name, number)
                 return
+            if self._interval:
+                self._refuse_changed_files()
             # Stored first, so that it is parsed once and then planned adaptively like any batch table.
-            with scratch_folder(self._spark) as folder, self.store.transaction():
-                batch.write.parquet(folder / "batch")
-                apply(self.store, self._spark.read.schema(batch.schema).parquet(folder / "batch"))
-                self.store.set_mark(self._name, number)
+            with scratch_scope():
+                batch.write.parquet(path := scratch_folder(self._spark) / "batch")
+                self._apply_in_stretches(self._spark.read.schema(batch.schema).parquet(path), number, apply)
             logger.info("%s stored batch %d", self._name, number)
 
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
@@ -95,10 +105,35 @@ class StreamRun:
             .start()
         )
 
-    def run(self, changes: DataFrame, apply: Callable[[TableStore, DataFrame], None]) -> TableStore:
+    def run(self, changes: DataFrame, apply: Update) -> TableStore:
         """Run the stream until it ends and return its store, whose tables exist even if nothing arrived."""
         self.start(changes, apply).awaitTermination()
         if self.store.mark(self._name) is None:
-            with self.store.transaction():
-                apply(self.store, empty_table(self._spark, changes.schema))
+            with scratch_scope(), self.store.transaction():
+                apply(self.store, empty_table(self._spark, changes.schema).drop(LANDED_ROW))
         return self.store
+
+    def _apply_in_stretches(self, batch: DataFrame, number: int, apply: Update) -> None:
+        """Each stretch commits how far it got, so a repeated batch goes on from there."""
+        row, start = F.col(LANDED_ROW), self.store.mark(self._next_row) or 0
+        end = 1 + max(start, batch.agg(F.max(row)).first()[0] or 0)
+        length = ceil(end / ceil(self._batches / self._most_files))
+        for first in range(start, end, length):
+            with self.store.transaction():
+                apply(self.store, batch.where(row.between(first, first + length - 1)).drop(LANDED_ROW))
+                is_last = first + length >= end
+                self.store.set_mark(self._next_row, 0 if is_last else first + length)
+                if is_last:
+                    self.store.set_mark(self._name, number)
+
+    def _refuse_changed_files(self) -> None:
+        """Spark knows a file by its name alone, and would silently pass over new content under an old name."""
+        for table, path in self._inputs.items():
+            listing, files = f"{self._name}_{table}_files", data_files(self._spark, path)
+            if listing in self.store:
+                known = self.store.read(listing)
+                if (files := files.subtract(known)).isEmpty():
+                    continue
+                if changed := files.join(known, "path", "left_semi").first():
+                    raise VerificationError(f"{changed.path} has changed: land new rows as new files, or rebuild")
+            self.store.append(listing, files)

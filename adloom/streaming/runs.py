@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adloom.functions.times import timestamp_literal, week_start
 from adloom.operators.merge import replace_by_key
 from adloom.plans.runs.report import RunBoundaries, RunRules, closing_executions, end_or_start, succeeded
-from adloom.plans.runs.volumes import daily_volume, standing_alerts
+from adloom.plans.runs.volumes import MEDIUM_FRAME, daily_volume, standing_alerts
 from adloom.sinks.layout import EVEN
 from adloom.sinks.table_store import TableStore, by_day, distinct_days
 from adloom.workspace import materialized
@@ -32,13 +32,28 @@ def update_volume_alerts(store: TableStore, executions: DataFrame, processes: Da
         store.merge_days("daily_volumes", added, layout, _add_volumes, weeks)
 
         affected = [week for week in store.days("daily_volumes") if weeks and week >= min(weeks)]
-        history = store.read("daily_volumes").join(added, "activity_name", "left_semi")
-        alerts = standing_alerts(history).where(F.col("week").isin(affected))
+        alerts = standing_alerts(_history(store, added, affected)).where(F.col("week").isin(affected))
         if VOLUME_ALERTS in store:
             alerts = replace_by_key(store.read(VOLUME_ALERTS, affected), alerts, ["activity_name"], scope=added)
         store.replace_days(VOLUME_ALERTS, alerts, layout, affected)
 
 
+def _history(store: TableStore, added: DataFrame, weeks: list[date]) -> DataFrame:
+    """The volumes of the batch's activities in ``weeks``, and far enough back to fill their frames.
+
+    Two more weeks do for an activity that runs daily. Older ones are searched only for the others.
+    """
+    activities = added.select("activity_name").distinct()
+    lead_in = [min(weeks) - timedelta(weeks=back) for back in (1, 2) if weeks]
+    history = store.read("daily_volumes", [*lead_in, *weeks]).join(activities, "activity_name", "left_semi")
+    if older := [week for week in store.days("daily_volumes") if lead_in and week < min(lead_in)]:
+        active_days = store.read("daily_volumes", lead_in).groupBy("activity_name").count()
+        sparse = activities.join(active_days.where(F.col("count") >= MEDIUM_FRAME - 1), "activity_name", "left_anti")
+        if not sparse.isEmpty():
+            return history.unionByName(store.read("daily_volumes", older).join(sparse, "activity_name", "left_semi"))
+    return history
+
+
 def _add_volumes(stored: DataFrame, added: DataFrame) -> DataFrame:
     days = stored.unionByName(added).groupBy("week", "activity_name", "start_date")
     return days.agg(F.sum("daily_row_count").alias("daily_row_count"))

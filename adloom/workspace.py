@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from adloom.session import runs_on_one_machine, session_settings
 # A stored result is never recomputed, so the shuffle files behind it need not wait for garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """This library's folder under ``spark.checkpoint.dir``. Only a local session may lack the setting."""
@@ -38,7 +41,16 @@ def output_folder(spark: SparkSession, requested: str | None, label: str) -> str
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """A new scratch folder in the shared space."""
-    return ScratchFolder(spark, shared_root(spark))
+    folder = ScratchFolder(spark, shared_root(spark))
+    return scope.enter_context(folder) if (scope := _SCOPE.get()) else folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back, when the block ends, all scratch space that was taken inside it."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:

@@ -9,13 +9,15 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from adloom.errors import VerificationError
 from adloom.sinks.table_store import TableStore
 from adloom.sources.tables import TABLE_SCHEMAS, table_path
 from adloom.streaming import jobs, runner
+from adloom.workspace import shared_root
 from tests.awkward_tables import AwkwardTables
 from tests.builders import ad_record, execution, fetch, page_body, process
 from tests.stated_results import STATED_RESULTS
-from tests.support import arrow_table, assert_matches_sql, bag, stopping_at, tuples
+from tests.support import arrow_table, assert_matches_sql, bag, stopping_at, tuples, write_tables
 
 STREAMS = [stated for stated in STATED_RESULTS if stated.job.__module__ == jobs.__name__]
 
@@ -142,3 +144,38 @@ def test_a_running_stream_picks_up_new_files(landing):
             assert stream.store.read("seen").count() == count
     finally:
         query.stop()
+
+
+def test_a_running_stream_takes_a_backlog_in_bounded_batches(landing):
+    for number in range(5):
+        landing.add(etl_params=[{"param_id": number}])
+    stream, sizes = runner.StreamRun(landing.spark, "copy", interval="100 milliseconds", max_files=2), []
+    query = stream.start(stream.read(landing.data_dir, "etl_params"), lambda _, batch: sizes.append(batch.count()))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sizes == [2, 2, 1]
+
+
+def test_a_single_file_is_streamed_in_place_in_several_commits_and_must_not_change(spark, tmp_path):
+    fetches = [fetch(number, 1, number, page_body([ad_record(str(number))])) for number in range(6)]
+    data_dir, output_dir = write_tables(tmp_path / "in", report_pages=fetches[:3]), str(tmp_path / "out")
+    with stopping_at(TableStore, "set_mark", call=2):
+        jobs.stream_fact_ingest(spark, data_dir, output_dir=output_dir)
+    assert TableStore(spark, output_dir).read("ad_facts").count() == 1
+
+    jobs.stream_fact_ingest(spark, data_dir, output_dir=output_dir)
+    facts = TableStore(spark, output_dir).read("ad_facts")
+    assert tuples(facts, "ad_id", "extract_filename") == bag(*[(ad, "report_pages.parquet") for ad in "012"])
+    with pytest.raises(VerificationError, match="report_pages.parquet has changed"):
+        jobs.stream_fact_ingest(spark, write_tables(tmp_path / "in", report_pages=fetches), output_dir=output_dir)
+
+
+def test_a_stop_between_two_stretches_doubles_nothing_and_no_scratch_is_left(spark, landing):
+    scratch_before = set(Path(shared_root(spark)).glob("_scratch*"))
+    log = [execution(number, 1, "2024-01-01 03:00", rows=10**number) for number in range(3)]
+    with stopping_at(TableStore, "set_mark", call=2):
+        landing.catch_up(jobs.stream_run_summary, etl_processes=[process(1, "load")], etl_executions=log)
+    assert tuples(landing.catch_up(jobs.stream_run_summary), "extracted_rows") == bag((111,))
+    assert set(Path(shared_root(spark)).glob("_scratch*")) == scratch_before
