@@ -64,11 +64,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _options_for(job: Callable[..., DataFrame], written: dict) -> dict:
-    """The job's arguments. A scheduled run is as of today's midnight in UTC unless it says otherwise."""
+    """The job's arguments. A scheduled run is as of the current minute in UTC unless it says otherwise."""
     signature = inspect.signature(job)
     signature.bind_partial(**written)
     if "as_of" in signature.parameters:
-        written.setdefault("as_of", datetime.now(UTC).date())
+        written.setdefault("as_of", datetime.now(UTC).replace(second=0, microsecond=0))
     if "key" in signature.parameters and "key" not in written:
         raise ValueError('this job needs the option key = { env = "NAME" }, naming a variable with the key in hex')
     return job_arguments(written)

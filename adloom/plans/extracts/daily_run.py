@@ -2,32 +2,39 @@
 
 Below the output folder it keeps::
 
-    extracts/<name>   the 39-column CSV extract, if only that is asked for
-    staging/<name>    the extract as published for loading, unless another prefix is configured
-    warehouse/        the fact table, the quarantine and the transfer log, shared by all runs
-    runs/<name>/      one run's step log, chosen pages, incomplete reports, flat records and CSV
+    extracts/<name>              the 39-column CSV extract
+    staging/<name>_with_origin   the same with four columns of origin, unless another prefix is configured
+    warehouse/                   the fact table, the quarantine and the transfer log, shared by all runs
+    runs/<name>.<identity>/      one run's step log, chosen pages, incomplete reports and flat records
+
+A run's identity is a checksum of its settings, its reports and the pages fetched so far. Only an
+unfinished run of the same identity is resumed, so other accounts, other dates or newly fetched
+pages always start a new one.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date, datetime
+from hashlib import sha256
+from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.errors import VerificationError
+from adloom.files import Folder
 from adloom.functions.numbers import sum_or_zero
 from adloom.operators.keyed import restrict_to
+from adloom.operators.profiling import table_fingerprint
 from adloom.operators.records import flatten_insights
-from adloom.operators.validation import accepted, check_fields, rejected
-from adloom.plans.extracts.paging import find_whole_reports
-from adloom.plans.facts.table import FACT_TABLE, add_audit_columns, upsert_facts, versioned
+from adloom.operators.validation import accepted, check_fields
+from adloom.plans.extracts.paging import WholeReports, find_whole_reports
+from adloom.plans.facts.table import FACT_TABLE, add_audit_columns, quarantine_records, upsert_facts, versioned
 from adloom.schemas import EXTRACT_COLUMNS
 from adloom.sinks.csv_extract import csv_extract, extract_name, read_extract
-from adloom.sinks.layout import EVEN
 from adloom.sinks.staging import log_transfers, stage_publish
 from adloom.sinks.table_store import TableStore
 from adloom.sources.paged_reports import select_requests, stretch_of_log
@@ -41,6 +48,26 @@ logger = logging.getLogger(__name__)
 # Where a record came from. An extract that is bound for the fact table carries these after its 39 fields.
 ORIGIN_TYPES = {"report_run_id": "long", "fetch_id": "long", "fetched_at": "timestamp_ntz", "position": "int"}
 STAGED_COLUMNS = (*EXTRACT_COLUMNS, *ORIGIN_TYPES)
+STAGED_SUFFIX = "_with_origin"
+
+_FINISHED = "finished"
+
+
+def flat_records(fetches: DataFrame, pages: DataFrame) -> DataFrame:
+    """The records on the chosen ``pages``, flattened, with their origin."""
+    decoded = decode_pages(restrict_to(fetches, pages, "fetch_id"))
+    return flatten_insights(page_records(decoded, ["report_run_id", "fetch_id", "fetched_at"]), list(ORIGIN_TYPES))
+
+
+def staged_text() -> list[Column]:
+    """The columns of :func:`flat_records` as they are staged."""
+    return [F.col(name).cast("string") for name in STAGED_COLUMNS]
+
+
+def read_staged(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Staged records, with their origin typed again."""
+    typed_origin = {name: F.col(name).cast(data_type) for name, data_type in ORIGIN_TYPES.items()}
+    return read_extract(spark, paths, STAGED_COLUMNS).withColumns(typed_origin)
 
 
 @dataclass(frozen=True)
@@ -50,7 +77,7 @@ class DailyRunConfig:
     Attributes:
         accounts: The ad accounts to extract; all by default.
         since, until: Only reports that cover a day of this range are extracted, but those whole.
-        name_prefix, as_of: Together they name the run. Starting it again under that name resumes it.
+        name_prefix, as_of: Together they name a new run. A second one in the same minute is numbered.
         output_dir: The folder for everything written; by default a new one in the shared space.
         staging_prefix: Where extracts are published for loading.
         kms_key: The key under which an S3 staging store encrypts them; by default its own.
@@ -78,8 +105,9 @@ class DailyRun:
             self._fetches = stretch_of_log(fetches, self._requests)
         root = output_folder(self._spark, config.output_dir, "daily_run")
         self._staging = (config.staging_prefix or f"{root}/staging").rstrip("/")
-        self.name = extract_name(config.name_prefix, config.as_of)
-        self._extracts, self._run_folder = f"{root}/extracts", f"{root}/runs/{self.name}"
+        self._extracts = f"{root}/extracts"
+        self.name, self._run_folder = self._find_or_name_run(Folder(self._spark, f"{root}/runs"))
+        self.staged_name = self.name + STAGED_SUFFIX
         self.warehouse = TableStore(self._spark, f"{root}/warehouse")
         self.tables = TableStore(self._spark, self._run_folder)
         self.steps = StepLog(self._spark, f"{self._run_folder}/steps")
@@ -87,20 +115,50 @@ class DailyRun:
     def write_extract(self) -> DataFrame:
         """Write the 39-column extract of all whole reports, list the incomplete ones, and read the extract back."""
         self._choose_pages()
-        path = csv_extract(flatten_insights(self._records()), self._extracts, self.name)
-        return read_extract(self._spark, path, EXTRACT_COLUMNS)
+        csv_extract(self._flat_records().select(*EXTRACT_COLUMNS), self._extracts, self.name)
+        self.tables.set_mark(_FINISHED, True)
+        return self.read_extract()
+
+    def read_extract(self) -> DataFrame:
+        """The run's 39-column extract, as it was written."""
+        return read_extract(self._spark, f"{self._extracts}/{self.name}", EXTRACT_COLUMNS)
 
     def load_facts(self) -> DataFrame:
         """Do those of the five steps that are not done yet, and return the fact table."""
         self.steps.run("pages", self._choose_pages)
         extracted = self.steps.run("flatten", self._flatten)
-        self.steps.run("csv", self._write_csv)
+        self.steps.run("csv", lambda: self._write_csv(extracted))
         self.steps.run("stage", self._publish)
         self.steps.run("load", lambda: self._load(extracted))
+        self.tables.set_mark(_FINISHED, True)
         return self.warehouse.read(FACT_TABLE)
 
+    def _inputs(self) -> list[DataFrame]:
+        """The ids that tell this run's work from another's."""
+        return [self._requests.select("report_run_id"), self._fetches.select("fetch_id")]
+
+    def _whole_reports(self) -> WholeReports:
+        return find_whole_reports(self._requests, self._fetches)
+
+    def _as_facts(self, audited: DataFrame) -> DataFrame:
+        """Of two records with one key, the later fetched one wins."""
+        return versioned(audited, "fetched_at", "fetch_id", "position")
+
+    def _find_or_name_run(self, runs: Folder) -> tuple[str, str]:
+        settings = [getattr(self._config, field.name) for field in fields(DailyRunConfig) if field.name != "as_of"]
+        identity = sha256(repr([settings, *map(table_fingerprint, self._inputs())]).encode()).hexdigest()[:16]
+        stamped = extract_name(self._config.name_prefix, self._config.as_of)
+        taken = {entry.rpartition(".")[0]: entry for entry in runs.entries()}
+        for name, entry in taken.items():
+            if entry.endswith(identity):
+                if name.startswith(stamped) or not TableStore(self._spark, runs / entry).mark(_FINISHED):
+                    return name, runs / entry
+        numbered = (f"{stamped}_{number}" for number in count(2))
+        name = next(name for name in chain([stamped], numbered) if name not in taken)
+        return name, runs / f"{name}.{identity}"
+
     def _choose_pages(self) -> int:
-        reports = find_whole_reports(self._requests, self._fetches)
+        reports = self._whole_reports()
         with self.tables.transaction():
             self.tables.replace("chosen_pages", reports.pages)
             self.tables.replace("incomplete_reports", reports.incomplete)
@@ -108,44 +166,39 @@ class DailyRun:
             logger.warning("%d incomplete reports are left out and listed under %s", incomplete, self._run_folder)
         return self.tables.read("chosen_pages").agg(sum_or_zero("records")).first()[0]
 
-    def _records(self) -> DataFrame:
-        chosen = restrict_to(self._fetches, self.tables.read("chosen_pages"), "fetch_id")
-        return page_records(decode_pages(chosen), ["report_run_id", "fetch_id", "fetched_at"])
+    def _flat_records(self) -> DataFrame:
+        return flat_records(self._fetches, self.tables.read("chosen_pages"))
 
     def _flatten(self) -> int:
-        self.tables.replace("flat_records", flatten_insights(self._records(), keep=list(ORIGIN_TYPES)))
+        self.tables.replace("flat_records", self._flat_records())
         return self.tables.read("flat_records").count()
 
-    def _write_csv(self) -> int:
-        flat = self.tables.read("flat_records")
-        csv_extract(flat.select(*[F.col(name).cast("string") for name in STAGED_COLUMNS]), self._run_folder, self.name)
-        return flat.count()
+    def _write_csv(self, extracted: int) -> int:
+        csv_extract(self.tables.read("flat_records").select(*EXTRACT_COLUMNS), self._extracts, self.name)
+        return extracted
 
     def _publish(self) -> int:
-        extract = read_extract(self._spark, f"{self._run_folder}/{self.name}", STAGED_COLUMNS)
-        manifest = stage_publish(extract, self._staging, self.name, self._config.kms_key)
+        records = self.tables.read("flat_records").select(*staged_text())
+        manifest = stage_publish(records, self._staging, self.staged_name, self._config.kms_key)
         log_transfers(self.warehouse, manifest, self._config.as_of)
         return manifest.first().rows_processed
 
     def _load(self, extracted: int) -> int:
         config = self._config
-        staged = read_extract(self._spark, f"{self._staging}/{self.name}", STAGED_COLUMNS).withColumns(
-            {name: F.col(name).cast(data_type) for name, data_type in ORIGIN_TYPES.items()}
-        )
+        staged = read_staged(self._spark, f"{self._staging}/{self.staged_name}")
         with materialized(check_fields(staged, keep=list(ORIGIN_TYPES))) as checked:
-            good, bad = accepted(checked), rejected(checked, [*ORIGIN_TYPES, "raw_record"])
-            loaded, quarantined = good.count(), bad.count()
+            loaded, quarantined = checked.agg(F.count_if(F.col("errors").isNull()), F.count("errors")).first()
             if loaded + quarantined != extracted:
                 raise VerificationError(f"extracted {extracted} records, accepted {loaded} and rejected {quarantined}")
-            facts = add_audit_columns(
-                versioned(good, "fetched_at", "fetch_id", "position"),
+            audited = add_audit_columns(
+                accepted(checked),
                 load_id=F.col("report_run_id"),
-                filename=self.name,
+                filename=self.staged_name,
                 as_of=config.as_of,
                 source_system=config.source_system,
                 is_test=config.is_test,
             )
             with self.warehouse.transaction():
-                upsert_facts(self.warehouse, facts)
-                self.warehouse.append_new("rejected_records", bad, ["fetch_id", "position"], EVEN)
+                upsert_facts(self.warehouse, self._as_facts(audited))
+                quarantine_records(self.warehouse, checked)
         return loaded

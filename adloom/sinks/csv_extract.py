@@ -43,8 +43,8 @@ def csv_writer(rows: DataFrame, settings: Mapping[str, str] | None = None) -> Da
     return rows.write.format("csv").options(**options)
 
 
-def read_extract(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """An extract as text columns. A header or a record of another shape fails the read."""
+def read_extract(spark: SparkSession, path: str | list[str], columns: Sequence[str]) -> DataFrame:
+    """One or more extracts as text columns. A header or a record of another shape fails the read."""
     schema = StructType([StructField(name, StringType()) for name in columns])
     return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from adloom.errors import VerificationError
 from adloom.files import Folder, ScratchFolder
 from adloom.functions.times import timestamp_literal
+from adloom.operators.merge import replace_by_key
 from adloom.operators.profiling import data_files
 from adloom.operators.reshape import union_extracts
 from adloom.sinks.csv_extract import checked_name, csv_writer, read_extract, reveal
 from adloom.sinks.table_store import TableStore
 from adloom.workspace import materialize
 
+TRANSFER_LOG = "transfer_log"
+
 _NAME = "extract_name"
 
 
@@ -91,6 +94,12 @@ def _measure(source: DataFrame, drafts: str, measures: dict[str, Column]) -> Dat
 
 
 def log_transfers(store: TableStore, manifest: DataFrame, as_of: datetime) -> None:
-    """Add a manifest to the store's ``transfer_log``. Loaders should take only the extracts listed there."""
-    logged = ["extract_name", "destination", "file_count", "size_bytes", "rows_processed", "transfer_status"]
-    store.append("transfer_log", manifest.select(*logged, timestamp_literal(as_of).alias("load_dttm")))
+    """Add a manifest to the store's ``transfer_log``, in place of earlier entries for the same extracts.
+
+    Loaders should take only the extracts listed there.
+    """
+    columns = [_NAME, "destination", "file_count", "size_bytes", "rows_processed", "transfer_status"]
+    entries = manifest.select(*columns, timestamp_literal(as_of).alias("load_dttm"))
+    if TRANSFER_LOG in store:
+        entries = replace_by_key(store.read(TRANSFER_LOG), entries, [_NAME])
+    store.replace(TRANSFER_LOG, entries)

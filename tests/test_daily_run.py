@@ -59,10 +59,12 @@ def test_the_extract_holds_whole_reports_and_lists_the_others(start, monkeypatch
 
 def test_accounts_and_dates_select_reports_and_a_rerun_leaves_one_extract(start, tmp_path):
     named = {"name_prefix": "weekly", "as_of": datetime(2024, 2, 2, 6, 30, 59)}
-    assert start(accounts=["a"], **named).write_extract().count() == 3
+    for _ in range(2):
+        assert start(accounts=["a"], **named).write_extract().count() == 3
+    assert visible(tmp_path / "extracts") == ["weekly_20240202_0630"]
     assert tuples(start(since=date(2024, 1, 8), **named).write_extract(), "ad_id") == bag(("other",))
     assert start(until=date(2023, 12, 31), **named).write_extract().isEmpty()
-    assert visible(tmp_path / "extracts") == ["weekly_20240202_0630"]
+    assert visible(tmp_path / "extracts") == [f"weekly_20240202_0630{number}" for number in ("", "_2", "_3")]
 
 
 def test_a_run_that_stops_after_every_action_ends_the_same(start):
@@ -70,11 +72,12 @@ def test_a_run_that_stops_after_every_action_ends_the_same(start):
     for entry in (2, 4, 4, 4, 4):
         with stopping_at(StepLog, "_add", call=entry):
             start().load_facts()
-    run = start()
+    run = start(as_of=datetime(2024, 3, 11, 0, 5))
     facts = run.load_facts()
 
+    assert run.name == "ads_extract_20240311_0000"
     assert tuples(facts, "ad_id", "spend", "load_id", "extract_filename") == bag(
-        ("one", 2, 1, run.name), ("other", 3, 5, run.name)
+        ("one", 2, 1, f"{run.name}_with_origin"), ("other", 3, 5, f"{run.name}_with_origin")
     )
     (rejected,) = run.warehouse.read("rejected_records").collect()
     assert (rejected.fetch_id, rejected.position, rejected.reason) == (11, 1, "impressions is not a valid bigint")
@@ -94,9 +97,24 @@ def test_a_later_run_restates_facts_and_keeps_the_rest(start):
     )
 
 
+def test_other_accounts_and_newly_fetched_pages_load_within_the_same_minute(start):
+    assert tuples(start(accounts=["a"]).load_facts(), "ad_id") == bag(("one",))
+    assert tuples(start(accounts=["b"]).load_facts(), "ad_id") == bag(("one",), ("other",))
+    refetched = [*FETCHES, fetch(60, 5, 1, page_body([ad_record("late")]))]
+    assert tuples(start(refetched, accounts=["b"]).load_facts(), "ad_id") == bag(("one",), ("other",), ("late",))
+
+
+def test_the_transfer_log_adds_up_after_publishing_twice(spark, tmp_path):
+    records = [ad_record("a", record_id=number, extracted_at=datetime(2024, 1, 6 + number % 2)) for number in range(3)]
+    for _ in range(2):
+        jobs.extract_stage_publish(spark, write_tables(tmp_path, insight_records=records), output_dir=str(tmp_path))
+    log = TableStore(spark, str(tmp_path / "warehouse")).read("transfer_log")
+    assert tuples(log, "extract_name", "rows_processed") == bag(("ads_extract_20240106", 2), ("ads_extract_20240107", 1))
+
+
 def test_records_that_vanish_on_the_way_stop_the_load(start, monkeypatch):
-    write = daily_run.csv_extract
-    monkeypatch.setattr(daily_run, "csv_extract", lambda rows, *place: write(rows.where("ad_id != 'other'"), *place))
+    publish = daily_run.stage_publish
+    monkeypatch.setattr(daily_run, "stage_publish", lambda rows, *to: publish(rows.where("ad_id != 'other'"), *to))
     run = start()
     with pytest.raises(VerificationError, match="extracted 4 records, accepted 2 and rejected 1"):
         run.load_facts()
