@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adloom.functions.times import utc_moment
 from adloom.operators.profiling import Constraint, RowConstraint, UniqueConstraint
 from adloom.sinks.jdbc import Warehouse
-from adloom.sources.paged_reports import RetryPolicy
+from adloom.sources.paged_reports import ReportShape, RetryPolicy
 
 
 @dataclass(frozen=True)
@@ -95,5 +95,6 @@ _CONVERTERS: dict[str, Callable[[Any], Any]] = {
     "warehouse": _warehouse,
     "constraints": _constraints,
     "fetcher": resolve_name,
+    "shape": lambda settings: ReportShape(**settings),
     "retry": lambda settings: RetryPolicy(**settings),
 }

@@ -19,6 +19,11 @@ def utc_moment(value: date | datetime) -> datetime:
     return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
 
 
+def date_literal(day: date) -> Column:
+    """A date as a constant. Unlike ``lit``, this also takes years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def timestamp_literal(moment: date | datetime) -> Column:
     """A constant ``timestamp_ntz``."""
     return F.lit(utc_moment(moment).isoformat(sep=" ")).cast("timestamp_ntz")

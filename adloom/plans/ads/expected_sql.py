@@ -183,3 +183,23 @@ audiences AS (
 SELECT campaign_id, week_start, {total("records")} AS records, {total("impressions")} AS impressions,
     {total("largest")} AS reach_low, {total("everyone")} AS reach_high
 FROM audiences GROUP BY campaign_id, week_start"""
+
+CAMPAIGN_TOTALS_TIEOUT = f"""
+WITH {CURRENT_RECORDS},
+summed AS (
+    SELECT campaign_id, CAST(date_trunc('week', report_date) AS DATE) AS week_start, count(*) AS n,
+        {total("impressions")} AS impressions, {_SPEND} AS spend
+    FROM current_records GROUP BY 1, 2),
+reported AS (
+    SELECT campaign_id, week_start, summary_id,
+        {as_count("impressions")} AS reported_impressions, {as_decimal("spend")} AS reported_spend
+    FROM campaign_weeks
+    QUALIFY row_number() OVER (PARTITION BY campaign_id, week_start ORDER BY extracted_at DESC, summary_id DESC) = 1)
+SELECT campaign_id, week_start, coalesce(n, 0) AS records, impressions, spend, reported_impressions, reported_spend,
+    impressions - reported_impressions AS impressions_gap, CAST(spend - reported_spend AS DECIMAL(28, 2)) AS spend_gap,
+    CASE WHEN summary_id IS NULL THEN 'unreported' WHEN n IS NULL THEN 'no_records'
+        WHEN impressions_gap IS NULL OR spend_gap IS NULL THEN 'unknown'
+        WHEN impressions_gap = 0 AND spend_gap = 0 THEN 'equal'
+        WHEN 10 * abs(impressions_gap) <= abs(reported_impressions) AND 10 * abs(spend_gap) <= abs(reported_spend)
+        THEN 'close' ELSE 'differs' END AS verdict
+FROM summed FULL JOIN reported USING (campaign_id, week_start) WHERE campaign_id IS NOT NULL"""

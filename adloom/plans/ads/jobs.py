@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.plans.ads import coverage, estimates, performance, rollups
+from adloom.plans.ads import coverage, estimates, performance, rollups, tieout
 from adloom.sinks.table_store import open_store
 from adloom.sources.tables import DEFAULT_AS_OF, read_table
 
@@ -101,5 +101,17 @@ def reach_rollup_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.reach_rollup_estimate(_records(spark, data_dir))
 
 
+def reach_estimate_errors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Score the weekly reach estimates against the reach that the ads API reports, where it was asked."""
+    weeks = read_table(spark, data_dir, "campaign_weeks")
+    return tieout.reach_estimate_errors(reach_rollup_estimate(spark, data_dir), weeks, **options)
+
+
+def campaign_totals_tieout(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Tie the daily records out against the ads API's weekly campaign totals, to find weeks to pull again."""
+    weeks = read_table(spark, data_dir, "campaign_weeks")
+    return tieout.campaign_totals_tieout(_records(spark, data_dir), weeks, **options)
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "insight_records")

@@ -16,6 +16,8 @@ from adloom.plans.sql_fragments import (
     TYPED,
     as_count,
     as_date,
+    as_decimal,
+    error_code,
     last_action,
     total,
 )
@@ -74,6 +76,38 @@ INSIGHTS_SOURCE = f"""
 WITH RECURSIVE {_CURSOR_WALKS}
 SELECT report_run_id, fetch_id, position, {FLATTENED} FROM fetched_records SEMI JOIN steps USING (fetch_id)"""
 
+PULLED_RECORD_COUNTS = f"""
+WITH RECURSIVE {_CURSOR_WALKS},
+complete AS (SELECT fetch_id, len(sent) AS step FROM steps QUALIFY bool_or(stops) OVER (PARTITION BY report_run_id)),
+flat AS (
+    SELECT report_run_id, step, position, {FLATTENED_AS_IN_CSV} FROM fetched_records JOIN complete USING (fetch_id)),
+judged AS (
+    SELECT flat.*, requested_at FROM (SELECT *, {IS_ACCEPTED} AS accepted FROM flat) flat
+    JOIN (SELECT report_run_id, requested_at FROM report_requests) USING (report_run_id)),
+ranked AS (
+    SELECT *, accepted AND 1 = row_number() OVER (
+        PARTITION BY accepted, ad_id, date_start, date_stop, age, gender
+        ORDER BY requested_at DESC, report_run_id DESC, step DESC, position DESC) AS is_fact
+    FROM judged)
+SELECT account_id, date_start, count(*) AS extracted_rows, count(*) FILTER (NOT accepted) AS rejected_rows,
+    count(*) FILTER (is_fact) AS fact_rows, {total(f"if(is_fact, {as_count('impressions')}, NULL)")} AS impressions,
+    CAST(sum({as_decimal("spend")}) FILTER (is_fact) AS DECIMAL(28, 2)) AS spend
+FROM ranked GROUP BY account_id, date_start"""
+
+DAILY_LOAD_COUNTS = f"""
+WITH {_WHOLE_REPORT_RECORDS},
+judged AS (
+    SELECT fetch_id, (ad_id, date_start, date_stop, age, gender) AS key,
+        list_count([{", ".join(map(error_code, EXTRACT_FIELDS))}]) AS bad_fields
+    FROM (SELECT fetch_id, {FLATTENED_AS_IN_CSV} FROM records))
+SELECT CAST(requested_at AS DATE) AS run_date, CAST(strftime(requested_at, '%Y%m%d') AS BIGINT) AS load_id,
+    count(bad_fields) AS logged_rows, count(bad_fields) AS transferred_rows,
+    count(*) FILTER (bad_fields = 0) AS loaded_rows, count(*) FILTER (bad_fields > 0) AS error_rows,
+    count(*) FILTER (bad_fields > 0) AS error_lines, {total("coalesce(bad_fields, 0)")} AS error_fields,
+    count(DISTINCT key) FILTER (bad_fields = 0) AS unique_keys, 'balanced' AS verdict
+FROM whole JOIN counted USING (fetch_id) JOIN report_requests USING (report_run_id) LEFT JOIN judged USING (fetch_id)
+GROUP BY run_date, load_id"""
+
 PAGE_SCAN = f"""
 WITH {FETCHED_RECORDS}
 SELECT fetch_id, position, report_run_id, page_number, {", ".join(TEXT_FIELDS)},

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.functions.times import date_literal
 from adloom.operators import records as nested
 from adloom.operators import reshape
 from adloom.operators.profiling import leaf_profile
-from adloom.plans.extracts import paging, stored_records
+from adloom.plans.extracts import logged_loads, paging, stored_records
+from adloom.plans.extracts.api_pull import FETCHED_PAGES, ApiPull, PullConfig
 from adloom.plans.extracts.daily_run import DailyRun, DailyRunConfig
+from adloom.plans.feeds.loads import load_reconciliation, load_tracker_report
 from adloom.schemas import (
     EXTRACT_COLUMNS,
     EXTRACT_FIELDS,
@@ -59,6 +63,62 @@ def _daily_run(spark: SparkSession, data_dir: str, config: DailyRunConfig) -> Da
     return DailyRun(requests, read_for_parsing(spark, data_dir, "report_pages"), config)
 
 
+def api_pull_run(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, request_days: int | None = None, **options
+) -> DataFrame:
+    """Pull reports from the ads API into the CSV extract and the fact table, and account for every record.
+
+    The options are those of ``PullConfig``. With ``request_days``, the run plans its own requests of
+    that many days each, instead of taking those of ``report_requests``. Without a fetcher, the
+    answers recorded in ``report_pages`` stand in for the API.
+    """
+    config = PullConfig(as_of=as_of, **options)
+    if request_days is None:
+        requests = read_table(spark, data_dir, "report_requests")
+    elif config.accounts and config.since and config.until:
+        wanted = config.accounts, config.since, config.until
+        requests = paged_reports.plan_requests(spark, *wanted, request_days, as_of, config.shape)
+    else:
+        raise ValueError("to plan its own requests, a run needs accounts, since and until")
+    pull = ApiPull(requests, config, None if config.fetcher else read_for_parsing(spark, data_dir, "report_pages"))
+    pull.load_facts()
+    return pull.accounting()
+
+
+def daily_run_monitoring(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = date.min,
+    until: date = date.max,
+    process_id: int = 0,
+    as_of: datetime = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load the reports requested on each day, log the loads in the control tables' columns, and reconcile the logs."""
+    root = output_folder(spark, output_dir, "daily_run_monitoring")
+    store = TableStore(spark, f"{root}/warehouse")
+    requests = paged_reports.select_requests(read_table(spark, data_dir, "report_requests"))
+    requests = requests.where(F.to_date("requested_at").between(date_literal(since), date_literal(until)))
+    fetches = paged_reports.stretch_of_log(read_for_parsing(spark, data_dir, "report_pages"), requests)
+    logged_loads.load_and_log(store, requests, fetches, f"{root}/staging", process_id, as_of)
+
+    executions, transfers, tracker, errors = (logged_loads.read_log(store, log) for log in logged_loads.CONTROL_LOGS)
+    keys = load_tracker_report(tracker).select("load_id", F.col("number_of_uniques").cast("long").alias("unique_keys"))
+    reconciled = load_reconciliation(executions, transfers, tracker, errors)
+    return (
+        reconciled.join(keys, "load_id")
+        .join(errors.groupBy("load_id").count(), "load_id", "left")
+        .select(
+            logged_loads.run_date_of(F.col("load_id")).alias("run_date"),
+            *reconciled.drop("verdict").columns,
+            F.zeroifnull("count").alias("error_fields"),
+            "unique_keys",
+            "verdict",
+        )
+    )
+
+
 def extract_stage_publish(
     spark: SparkSession,
     data_dir: str,
@@ -136,12 +196,9 @@ def _paged_reports(
     fetch_log = read_for_parsing(spark, data_dir, "report_pages")
     if accounts or since or until:
         fetch_log = paged_reports.stretch_of_log(fetch_log, requests)
-    if "fetched_pages" in store:
-        fetch_log = fetch_log.unionByName(store.read("fetched_pages"))
-    reports = paged_reports.insights_source(requests, fetch_log, fetcher, retry)
-    if reports.new_fetches is not None:
-        store.append("fetched_pages", reports.new_fetches)
-    return reports
+    if FETCHED_PAGES in store:
+        fetch_log = fetch_log.unionByName(store.read(FETCHED_PAGES))
+    return paged_reports.insights_source(requests, fetch_log, fetcher, retry, keep=partial(store.append, FETCHED_PAGES))
 
 
 def page_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

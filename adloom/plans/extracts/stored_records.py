@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField
 from adloom.functions.actions import last_position
 from adloom.functions.columns import column_named
 from adloom.functions.parsing import parse_count, parse_date
+from adloom.functions.times import date_literal
 from adloom.operators.keyed import attach, latest_per_key
 from adloom.schemas import EXTRACT_FIELDS, LIST_FIELDS, Origin
 
@@ -27,7 +28,8 @@ def select_report(
     records: DataFrame, accounts: Sequence[str] | None, since: date, until: date, fields: Sequence[str]
 ) -> DataFrame:
     """The given ``fields`` of the accounts' records that lie within the dates, both inclusive."""
-    return of_accounts(records, accounts).where(_lies_within(F.lit(since), F.lit(until))).select(*_reported(fields))
+    in_range = _lies_within(date_literal(since), date_literal(until))
+    return of_accounts(records, accounts).where(in_range).select(*_reported(fields))
 
 
 def answer_newest_requests(records: DataFrame, requests: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from adloom.plans.sql_fragments import (
     TYPED,
     as_count,
     error_code,
+    quotient,
     total,
 )
 
@@ -30,6 +31,24 @@ SELECT {FACT_COLUMNS}, 'age, gender' AS data_breakdown, 'ads_api' AS source_syst
 FROM facts
 QUALIFY row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY extracted_at DESC, file_id DESC, line_number DESC) = 1"""
 
+
+def _period_figures(prefix: str, condition: str) -> str:
+    spend, clicks = (f"sum({measure}) FILTER ({condition})" for measure in ("spend", "link_clicks"))
+    return f"""count(DISTINCT ad_id) FILTER ({condition}) AS {prefix}ads,
+    CAST(sum(impressions) FILTER ({condition}) AS BIGINT) AS {prefix}impressions,
+    CAST({spend} AS DECIMAL(28, 2)) AS {prefix}spend, CAST({clicks} AS BIGINT) AS {prefix}link_clicks,
+    {quotient(spend, clicks)} AS {prefix}cpc"""
+
+
+FACT_PERIOD_REPORT = f"""
+SELECT *, {quotient("spend", "prior_spend")} AS spend_ratio
+FROM (
+    SELECT account_id, campaign_id, {_period_figures("", "report_start_dt >= DATE '2024-02-10'")},
+        {_period_figures("prior_", "report_start_dt < DATE '2024-02-10'")}
+    FROM ({LOADED_FACTS})
+    WHERE report_start_dt = report_end_dt AND report_start_dt BETWEEN DATE '2024-01-11' AND DATE '2024-03-10'
+    GROUP BY account_id, campaign_id)"""
+
 _FIELD_VERDICTS = " UNION ALL ".join(
     f"""SELECT file_id, line_number, '{name}', file_name, raw_line, nullif("{name}", ''), {error_code(name)}
     FROM records WHERE well_formed"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from adloom.functions.times import timestamp_literal
 from adloom.operators import validation
 from adloom.operators.records import flatten_insights
-from adloom.plans.facts import history, loads
+from adloom.plans.facts import history, loads, reports
 from adloom.plans.facts.table import FACT_TABLE
 from adloom.schemas import AUDIT_COLUMNS, FACT_COLUMNS, FACT_KEY
 from adloom.sinks.layout import EVEN
-from adloom.sinks.table_store import open_store
+from adloom.sinks.table_store import TableStore, open_store
 from adloom.sources.tables import DEFAULT_AS_OF, read_for_parsing, read_table
 from adloom.workspace import materialized
 
@@ -37,6 +37,29 @@ def fact_table_load(
     return store.read(FACT_TABLE).select(*FACT_COLUMNS, *AUDIT_COLUMNS)
 
 
+def fact_period_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date | None = None,
+    until: date | None = None,
+    facts_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Compare each campaign's stored facts in a period, by default the last 30 days, with the period before.
+
+    ``facts_dir`` names the store of any earlier load, such as a daily run's ``warehouse``. Without it,
+    the staged extracts are loaded first. Further options are ``accounts``, ``level``, ``breakdowns`` and ``table``.
+    """
+    store = TableStore(spark, facts_dir) if facts_dir else open_store(spark, output_dir, "fact_period_report")
+    if not facts_dir:
+        loads.load_staged_lines(store, read_for_parsing(spark, data_dir, "extract_lines"), as_of)
+    until = until or as_of.date() - timedelta(days=1)
+    return reports.period_report(store, since or until - timedelta(days=29), until, **options)
+
+
 def extract_load_errors(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Log every field of the staged extracts that a load would reject, and return the log."""
     checked = loads.check_lines(read_for_parsing(spark, data_dir, "extract_lines"))

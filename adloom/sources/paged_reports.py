@@ -10,21 +10,30 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.functions.times import timestamp_literal
 from adloom.operators.graph import walk_chains
 from adloom.operators.keyed import attach, restrict_to, top_per_key
+from adloom.schemas import RECORD_FIELDS
 from adloom.sources.pages import decode_pages, page_headers, page_records
+from adloom.sources.tables import DEFAULT_AS_OF
 from adloom.workspace import materialize
 
 COMPLETED = "Job Completed"
 FIRST_CURSOR = ""
 NO_ANSWER = 0
+BREAKDOWNS = ("age", "gender")
+# Answers are stored after this many pages of each report, and after twice as many each further time.
+FIRST_STINT_PAGES = 50
+
+# Answers repeat the caller's token in their links to other pages.
+_TOKEN_IN_LINK = r'(?<=access_token=)[^&"\\\s]+'
 
 # This source numbers its own fetches from here, clear of those that others add to the log.
 _OWN_IDS_FROM = 1 << 62
@@ -44,6 +53,17 @@ _FETCH_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class ReportShape:
+    """What a report is to hold: a record per ``level``, ``breakdowns`` and ``increment_days``, with these ``fields``."""
+
+    level: str = "ad"
+    breakdowns: Sequence[str] = BREAKDOWNS
+    increment_days: int = 1
+    fields: Sequence[str] = tuple(name for name in RECORD_FIELDS if name not in BREAKDOWNS)
+    page_size: int = 500
+
+
 @dataclass(frozen=True)
 class PageRequest:
     """What a fetcher is asked for: the page of a report that follows the cursor ``after``."""
@@ -53,6 +73,7 @@ class PageRequest:
     since_date: date
     until_date: date
     after: str
+    shape: ReportShape = ReportShape()
 
 
 PageFetcher = Callable[[PageRequest], tuple[int, str | None]]
@@ -74,15 +95,13 @@ class PagedReports:
     Attributes:
         outcomes: The requests with ``pages``, ``records``, ``last_cursor`` and ``outcome``, which is
             ``complete``, ``loop`` (a cursor came back) or ``broken`` (the last cursor has no answer).
-        fetches: The fetch log, including ``new_fetches``.
-        taken: The ``fetch_id`` of every answer that lies on a chain.
-        new_fetches: What the fetcher was just asked for, if there was one. Add it to the log to resume later.
+        fetches: The fetch log, including what the fetcher was just asked for.
+        taken: The ``report_run_id``, ``fetch_id`` and ``records`` of every answer on a chain, and its ``step`` from 0.
     """
 
     outcomes: DataFrame
     fetches: DataFrame
     taken: DataFrame
-    new_fetches: DataFrame | None = None
 
     def records(self) -> DataFrame:
         """The records of all answers taken, in the declared record schema."""
@@ -93,8 +112,15 @@ class PagedReports:
 def select_requests(
     requests: DataFrame, accounts: Sequence[str] | None = None, since: date | None = None, until: date | None = None
 ) -> DataFrame:
-    """The finished reports of some accounts whose range reaches into ``since`` to ``until``. ``None`` means any."""
-    selected = requests.where(F.col("async_status") == COMPLETED)
+    """The finished ones among :func:`requests_within`."""
+    return requests_within(requests, accounts, since, until).where(F.col("async_status") == COMPLETED)
+
+
+def requests_within(
+    requests: DataFrame, accounts: Sequence[str] | None, since: date | None, until: date | None
+) -> DataFrame:
+    """The reports of some accounts whose range reaches into ``since`` to ``until``. ``None`` means any."""
+    selected = requests
     if accounts is not None:
         selected = selected.where(F.col("account_id").isin(list(accounts)))
     if since is not None:
@@ -115,17 +141,28 @@ def stretch_of_log(fetches: DataFrame, requests: DataFrame) -> DataFrame:
     return fetches.where(F.col("fetch_id").between(first, last))
 
 
-def plan_requests(spark: SparkSession, accounts: Sequence[str], since: date, until: date, days: int = 7) -> DataFrame:
-    """One request per account and stretch of ``days``, so that a long range is paged in parallel.
+def plan_requests(
+    spark: SparkSession,
+    accounts: Sequence[str],
+    since: date,
+    until: date,
+    days: int = 7,
+    as_of: datetime = DEFAULT_AS_OF,
+    shape: ReportShape = ReportShape(),
+) -> DataFrame:
+    """One request, ready to be paged, per account and stretch of ``days``, so that a long range is read in parallel.
 
-    The ids derive from account and dates, so a second plan finds the first one's fetches.
+    The ids derive from what is asked and on which day. So a second plan on that day finds the first
+    one's fetches, and the next day's plan asks again and learns of restated figures.
     """
     starts = F.sequence(F.lit(since), F.lit(until), F.make_dt_interval(F.lit(days)))
+    asked = F.lit(f"{as_of:%Y-%m-%d} {json.dumps(asdict(shape))}")
     return (
         spark.createDataFrame(pa.table({"account_id": pa.array(sorted(set(accounts)), pa.string())}))
         .withColumn("since_date", F.explode(starts))
         .withColumn("until_date", F.least(F.date_add("since_date", days - 1), F.lit(until)))
-        .select(F.xxhash64("account_id", "since_date", "until_date").alias("report_run_id"), "*")
+        .select(F.xxhash64("account_id", "since_date", "until_date", asked).alias("report_run_id"), "*")
+        .withColumns({"requested_at": timestamp_literal(as_of), "async_status": F.lit(COMPLETED)})
     )
 
 
@@ -134,19 +171,32 @@ def insights_source(
     fetch_log: DataFrame | None = None,
     fetcher: PageFetcher | None = None,
     retry: RetryPolicy = RetryPolicy(),
+    shape: ReportShape = ReportShape(),
+    keep: Callable[[DataFrame], None] = lambda _fetches: None,
 ) -> PagedReports:
-    """Read the reports in ``requests`` from the fetch log, the fetcher, or the first and then the second."""
+    """Read the reports in ``requests`` from the fetch log, the fetcher, or the first and then the second.
+
+    ``keep`` is handed the new fetches after each stint of fetching. Add them to the log to resume after a stop.
+    """
     if fetch_log is None:
         no_fetches = _FETCH.insert(0, pa.field("fetch_id", pa.int64())).empty_table()
         fetch_log = requests.sparkSession.createDataFrame(no_fetches, f"fetch_id long, {_FETCH_COLUMNS}")
-    reports = follow_cursors(requests, fetch_log)
     if fetcher is None:
-        return reports
+        return follow_cursors(requests, fetch_log)
+
     last_id = fetch_log.agg(F.greatest(F.max("fetch_id"), F.lit(_OWN_IDS_FROM))).first()[0]
-    resumed = fetch_pages(reports.outcomes.where(F.col("outcome") == "broken"), fetcher, retry)
-    # Stored at once, so that no later step calls the service a second time.
-    resumed = materialize(resumed.withColumn("fetch_id", F.monotonically_increasing_id() + (last_id + 1)))
-    return replace(follow_cursors(requests, fetch_log.unionByName(resumed)), new_fetches=resumed)
+    reports, stint = follow_cursors(requests, stretch_of_log(fetch_log, requests)), FIRST_STINT_PAGES
+    is_open = F.col("outcome") == "broken"
+    pending = materialize(reports.outcomes.where(is_open))
+    while not pending.isEmpty():
+        fetched = fetch_pages(pending, fetcher, retry, shape, stint)
+        # Stored at once, so that no later step calls the service a second time.
+        keep(fetched := materialize(fetched.withColumn("fetch_id", F.monotonically_increasing_id() + (last_id + 1))))
+        reports = follow_cursors(requests, reports.fetches.unionByName(fetched))
+        if_unbroken = pending.select("report_run_id", (F.col("pages") + stint).alias("pages"))
+        pending = materialize(reports.outcomes.where(is_open).join(if_unbroken, if_unbroken.columns, "left_semi"))
+        last_id, stint = fetched.agg(F.max("fetch_id")).first()[0], 2 * stint
+    return reports
 
 
 def follow_cursors(requests: DataFrame, fetch_log: DataFrame) -> PagedReports:
@@ -176,11 +226,14 @@ def follow_cursors(requests: DataFrame, fetch_log: DataFrame) -> PagedReports:
         )
         .select("report_run_id", outcome.alias("outcome"), "pages", "records", last["node"].alias("last_cursor"))
     )
-    return PagedReports(requests.join(walks, "report_run_id"), fetch_log, sent.select("fetch_id").dropna())
+    taken = sent.select(F.col("chain").alias("report_run_id"), "fetch_id", "records", F.col("position").alias("step"))
+    return PagedReports(requests.join(walks, "report_run_id"), fetch_log, taken.dropna())
 
 
-def fetch_pages(reports: DataFrame, fetcher: PageFetcher, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """Continue each report from its ``last_cursor`` and return a row per attempt, failed ones included.
+def fetch_pages(
+    reports: DataFrame, fetcher: PageFetcher, retry: RetryPolicy, shape: ReportShape, pages: int
+) -> DataFrame:
+    """Continue each report from its ``last_cursor`` for up to ``pages``, and return a row per attempt, even a failed one.
 
     A report's pages can only be asked for one after another, so reports are the unit of parallel
     work. Pages stream out of the task as they arrive.
@@ -189,8 +242,8 @@ def fetch_pages(reports: DataFrame, fetcher: PageFetcher, retry: RetryPolicy = R
     def fetch_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for report in batch.to_pylist():
-                first_page = report.pop("pages") + 1
-                for fetch in _walk(PageRequest(**report), first_page, fetcher, retry):
+                first = report.pop("pages") + 1
+                for fetch in _walk(PageRequest(**report, shape=shape), range(first, first + pages), fetcher, retry):
                     yield pa.RecordBatch.from_pylist([fetch], _FETCH)
 
     cursor = F.col("last_cursor").alias("after")
@@ -198,12 +251,15 @@ def fetch_pages(reports: DataFrame, fetcher: PageFetcher, retry: RetryPolicy = R
         reports.select("report_run_id", "account_id", "since_date", "until_date", cursor, "pages")
         .repartition(reports.sparkSession.sparkContext.defaultParallelism, "report_run_id")
         .mapInArrow(fetch_partition, _FETCH_COLUMNS)
+        .withColumn("body", F.regexp_replace("body", _TOKEN_IN_LINK, "removed"))
     )
 
 
-def _walk(request: PageRequest, page_number: int, fetcher: PageFetcher, retry: RetryPolicy) -> Iterator[dict]:
+def _walk(request: PageRequest, page_numbers: range, fetcher: PageFetcher, retry: RetryPolicy) -> Iterator[dict]:
     sent = set()
-    while request.after is not None and request.after not in sent:
+    for page_number in page_numbers:
+        if request.after is None or request.after in sent:
+            return
         sent.add(request.after)
         for attempt in range(retry.attempts):
             if attempt:
@@ -221,7 +277,7 @@ def _walk(request: PageRequest, page_number: int, fetcher: PageFetcher, retry: R
                 break
         else:
             return
-        request, page_number = replace(request, after=_next_cursor(page)), page_number + 1
+        request = replace(request, after=_next_cursor(page))
 
 
 def _ask(fetcher: PageFetcher, request: PageRequest) -> tuple[int, str | None]:

@@ -16,6 +16,9 @@ _RECORD_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for
 
 TABLE_SCHEMAS = {
     "insight_records": f"record_id long, report_run_id long, extracted_at timestamp_ntz, {_RECORD_COLUMNS}",
+    "campaign_weeks": """
+        summary_id long, extracted_at timestamp_ntz, account_id string, campaign_id string, week_start date,
+        impressions string, reach string, spend string""",
     "report_requests": """
         report_run_id long, account_id string, since_date date, until_date date, requested_at timestamp_ntz,
         async_status string, async_percent_completion int""",

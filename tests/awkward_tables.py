@@ -48,7 +48,7 @@ FILES = ["f1_", "f2_", "F1_", "control.txt_", "é_", *[f"g{number}_" for number
 
 
 class AwkwardTables:
-    """All twelve tables for one seed."""
+    """All tables for one seed."""
 
     def __init__(self, seed: int):
         self._random = Random(seed)
@@ -70,6 +70,7 @@ class AwkwardTables:
             "control_files": self._with_copies([self._control_file() for _ in range(60)]),
             "load_tracker": self._with_copies([self._tracked_load() for _ in range(60)]),
             "load_error_log": self._with_copies([self._load_error() for _ in range(120)]),
+            "campaign_weeks": [self._campaign_week(number) for number in range(40)],
         }
 
     def _chance(self, probability: float) -> bool:
@@ -117,6 +118,11 @@ class AwkwardTables:
         report = {"report_run_id": self._random.randrange(45), "extracted_at": self._moment()}
         return {"record_id": number, **report, **record}
 
+    def _campaign_week(self, number: int) -> dict:
+        day = date.fromisoformat(self._pick(DAYS))
+        texts = {field: self._text(field) for field in ("account_id", "campaign_id", "impressions", "reach", "spend")}
+        return {"summary_id": number, "extracted_at": self._moment(), "week_start": day - timedelta(day.weekday()), **texts}
+
     def _request(self, number: int) -> dict:
         since = date(2023, 10, 20) + timedelta(days=10 * self._random.randrange(16))
         return {

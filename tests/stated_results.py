@@ -38,6 +38,8 @@ class Stated(NamedTuple):
 STATED_RESULTS = [
     Stated(extracts.daily_ad_extract, extracts_sql.DAILY_AD_EXTRACT),
     Stated(extracts.daily_run_to_fact, extracts_sql.DAILY_RUN_TO_FACT),
+    Stated(extracts.api_pull_run, extracts_sql.PULLED_RECORD_COUNTS),
+    Stated(extracts.daily_run_monitoring, extracts_sql.DAILY_LOAD_COUNTS),
     Stated(
         extracts.extract_stage_publish,
         extracts_sql.PUBLISHED_EXTRACT_COUNTS,
@@ -61,6 +63,7 @@ STATED_RESULTS = [
     Stated(extracts.flatten_loss_audit, extracts_sql.FLATTEN_LOSS_AUDIT),
     Stated(extracts.union_extracts, extracts_sql.UNION_EXTRACTS),
     Stated(facts.fact_table_load, facts_sql.LOADED_FACTS, ["rowhash"]),
+    Stated(facts.fact_period_report, facts_sql.FACT_PERIOD_REPORT),
     Stated(facts.extract_load_errors, facts_sql.REJECTED_FIELDS, ["errorreason"]),
     Stated(facts.extract_load_tracker, facts_sql.FILE_LOAD_COUNTS, ["badfilereason"]),
     Stated(facts.to_fact, facts_sql.TO_FACT),
@@ -70,6 +73,7 @@ STATED_RESULTS = [
     Stated(facts.ad_attribute_history, facts_sql.AD_ATTRIBUTE_HISTORY),
     Stated(facts.restatement_report, facts_sql.RESTATEMENT_REPORT),
     Stated(ads.insights_rollup, ads_sql.INSIGHTS_ROLLUP),
+    Stated(ads.campaign_totals_tieout, ads_sql.CAMPAIGN_TOTALS_TIEOUT),
     Stated(ads.hierarchy_totals, ads_sql.HIERARCHY_TOTALS),
     Stated(ads.audience_breakdown, ads_sql.AUDIENCE_BREAKDOWN),
     Stated(ads.campaign_daily_performance, ads_sql.CAMPAIGN_DAILY_PERFORMANCE),

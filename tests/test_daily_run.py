@@ -7,9 +7,10 @@ from datetime import date, datetime
 import pytest
 
 from adloom.errors import VerificationError
-from adloom.plans.extracts import daily_run, jobs, paging
+from adloom.plans.extracts import daily_run, jobs, logged_loads, paging
 from adloom.plans.extracts.daily_run import DailyRun, DailyRunConfig
 from adloom.sinks.table_store import TableStore
+from adloom.sources.tables import read_table
 from adloom.steps import StepLog
 from tests.builders import ad_record, fetch, page_body, request
 from tests.support import bag, frame, stopping_at, tuples, visible, write_tables
@@ -126,3 +127,34 @@ def test_scanning_pages_quarantines_unusable_fetches_with_their_bodies(spark, tm
     jobs.page_scan(spark, write_tables(tmp_path / "in", report_pages=FETCHES), output_dir=str(tmp_path / "out"))
     quarantine = TableStore(spark, str(tmp_path / "out")).read("unusable_fetches")
     assert tuples(quarantine, "fetch_id", "body") == bag((12, FETCHES[2]["body"]), (31, '{"error": "busy"}'))
+
+
+def test_logged_loads_balance_and_a_rerun_doubles_no_log_row(spark, tmp_path):
+    requests = [*REQUESTS, request(6, requested_at=datetime(2024, 1, 9, 23, 59))]
+    fetches = [*FETCHES, fetch(51, 5, 1, page_body([ad_record(None, spend="x")])), fetch(60, 6, 1, page_body([]))]
+    data_dir = write_tables(tmp_path / "in", report_requests=requests, report_pages=fetches)
+    with stopping_at(TableStore, "merge_days", call=3):
+        jobs.daily_run_monitoring(spark, data_dir, output_dir=str(tmp_path))
+    for days in ({}, {"until": date(2024, 1, 8)}):
+        assert tuples(jobs.daily_run_monitoring(spark, data_dir, output_dir=str(tmp_path), **days)) == bag(
+            (date(2024, 1, 8), 20240108, 4, 4, 2, 2, 2, 3, 1, "balanced"),
+            (date(2024, 1, 9), 20240109, 0, 0, 0, 0, 0, 0, 0, "balanced"),
+        )
+
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    logs = {name: logged_loads.read_log(store, name) for name in logged_loads.CONTROL_LOGS}
+    assert [log.count() for log in logs.values()] == [2, 2, 2, 3]
+    assert all(log.dtypes == read_table(spark, data_dir, name).dtypes for name, log in logs.items())
+    assert tuples(store.read("ad_facts"), "ad_id", "spend", "load_id") == bag(("one", 2, 20240108))
+
+    error = logs["load_error_log"].where("columnname = 'impressions'").first()
+    staged = tmp_path / "staging" / error.extract_filename
+    lines = [line for part in visible(staged) for line in (staged / part).read_text().splitlines()[1:]]
+    assert ",bad," in lines[error.linenumber - 2]
+
+
+def test_a_report_is_selected_by_the_callers_accounts_and_dates(spark, tmp_path):
+    records = [ad_record(f"{account}{day}", f"2024-01-0{day}", account_id=account) for account in "ab" for day in "123"]
+    data_dir = write_tables(tmp_path, insight_records=records)
+    report = jobs.select_report(spark, data_dir, accounts=["a"], until=date(2024, 1, 2), fields=["ad_id"])
+    assert tuples(report, "ad_id") == bag(("a1",), ("a2",))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -109,3 +109,20 @@ def test_a_newer_report_withdraws_rows_of_its_campaign_days_only(spark, store, o
         loads.replace_campaign_days(store, deliveries[number])
     table = store.read(loads.CAMPAIGN_DAY_TABLE)
     assert tuples(table, "ad_id", "record_id") == bag(("restated", 90), ("other day", 82))
+
+
+def test_the_period_report_runs_alone_and_reads_only_its_days(spark, tmp_path, store):
+    figures = [("a", 4, "9", "9"), ("a", 5, "4", "0"), ("a", 7, "3", "2"), ("b", 8, "3", ""), ("a", 9, "9", "9")]
+    records = [
+        ad_record(ad, f"2024-01-0{day}", account_id="x", campaign_id="c", gender=ad, spend=spend, link_click=clicks)
+        for ad, day, spend, clicks in figures
+    ]
+    records += [records[2] | {"date_stop": "2024-01-08"}, records[2] | {"ad_id": "z", "account_id": "y"}]
+    loads.load_staged_lines(store, frame(spark, "extract_lines", staged_file(1, MONDAY, *records)), MONDAY)
+
+    options = {"facts_dir": str(tmp_path / "store"), "since": date(2024, 1, 7), "until": date(2024, 1, 8)}
+    report = jobs.fact_period_report(spark, "unused", accounts=["x"], **options)
+    assert tuples(report) == bag(("x", "c", 2, None, 6, 2, 3.0, 1, None, 4, 0, None, 1.5))
+    assert {file.split("report_date=")[1][:10] for file in report.inputFiles()} == {f"2024-01-0{day}" for day in "578"}
+    by_gender = jobs.fact_period_report(spark, "unused", level="account", breakdowns=["gender"], **options)
+    assert tuples(by_gender, "account_id", "gender", "spend") == bag(("x", "a", 3), ("x", "b", 3), ("y", "a", 3))

@@ -45,7 +45,7 @@ def test_passing_faults_are_retried(spark):
     answers = [(500, None), (200, '{"error": "not ready"}'), (200, page_body([ad_record("x")]))]
     reports = insights_source(frame(spark, "report_requests", [request(1)]), None, lambda _: answers.pop(0), AT_ONCE)
     assert tuples(reports.outcomes, "outcome", "records") == bag(("complete", 1))
-    assert reports.new_fetches.count() == 3
+    assert reports.fetches.count() == 3
 
 
 def test_retries_are_bounded_and_leak_no_token(spark, capfd):
