@@ -20,7 +20,7 @@ from adloom.operators.keyed import broadcast_if_few, top_per_key
 from adloom.workspace import materialize
 
 STEM_BYTES = (5, 7)
-MIN_CUE_PRECISION = 0.8
+MIN_CUE_PRECISION = 0.7
 MIN_CUE_EVIDENCE = 12.0
 MIN_CUE_DOCUMENTS = 2
 MAX_VOTES_PER_DOCUMENT = 5

@@ -26,7 +26,7 @@ WINDOW_TOKENS = 16
 N_FEATURES = 1 << 20
 
 _N_TEMPLATES = len(STEM_BYTES) + 4
-_PENALTY = 0.1
+_PENALTY = 0.5
 
 
 @dataclass(frozen=True)
