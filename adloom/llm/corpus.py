@@ -23,6 +23,8 @@ CORPUS_SCHEMAS = {
 KEY = ["id", "variant"]
 KEY_SCHEMA = "id long, variant long"
 
+MAX_BROADCAST_FINDINGS = 1_000_000
+
 _LAST_ID = 2**63 - 1
 _SMALL_BYTES_PER_CORE = 4 << 20
 
@@ -75,10 +77,14 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored ``findings``, one row per :data:`KEY`, to :func:`keyed` documents. ``how`` is left or inner.
+    """Join stored ``findings``, one list per :data:`KEY`, to :func:`keyed` documents. ``how`` is left or inner.
 
-    If a bitmap of the findings' ids is small enough to broadcast, only their documents are shuffled.
+    If a count shows the lists to be short enough in all, they are broadcast and no text moves.
+    Otherwise only the documents with findings are shuffled, as long as a bitmap can pick them out.
     """
+    entries = F.sum(1 + F.array_size(findings.drop(*KEY).columns[0]))
+    if (findings.agg(entries).first()[0] or 0) <= MAX_BROADCAST_FINDINGS:
+        return documents.join(F.broadcast(findings), KEY, how)
     bitmap = KeyBitmap.of(findings, "id")
     if bitmap is None:
         return documents.join(findings, KEY, how)

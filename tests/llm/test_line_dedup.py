@@ -8,13 +8,14 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from adloom.llm import expected_sql, jobs
+from adloom.llm import corpus, expected_sql, jobs
 from adloom.llm.expressions import passes_filter
 from adloom.llm.line_dedup import remove_shared_lines, twice_seen_filter
 from adloom.operators import keyed
+from adloom.session import session_settings
 from adloom.sources.tables import table_path
 from tests.llm.corpora import assert_keeps_own_columns, documents, id_order, odd_documents
-from tests.support import tuples
+from tests.support import AS_IF_LARGE, tuples
 
 BOUNDARY_CASES = [
     (900, "123456789\nÉÉÉÉÉÉÉÉÉ\nTen letter\nten letter\nÜber alles gut"),
@@ -36,14 +37,22 @@ def brute_force(rows: list[tuple]) -> Counter:
 
 
 @pytest.mark.parametrize("options", [{}, {"bits_per_line": 0.5}, {"max_broadcast_words": 0}], ids=str)
-def test_odd_rows_match_brute_force(spark, monkeypatch, options):
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_WORDS", options.get("max_broadcast_words", keyed.MAX_BROADCAST_WORDS))
+def test_odd_rows_match_brute_force(spark, options):
     rows = odd_documents() + BOUNDARY_CASES
     cleaned = remove_shared_lines(documents(spark, rows, clashing=True), **options)
     assert tuples(cleaned, "doc_id", "text", "n_lines", "n_dropped") == brute_force(rows)
     assert_keeps_own_columns(cleaned, replaced=["n_lines"])
 
 
+@pytest.mark.parametrize("bitmap_words", [0, keyed.MAX_BROADCAST_WORDS], ids=["all documents", "picked by a bitmap"])
+def test_findings_too_many_to_broadcast_are_joined_by_a_shuffle(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_FINDINGS", 0)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_WORDS", bitmap_words)
+    with session_settings(spark, AS_IF_LARGE):
+        cleaned = remove_shared_lines(documents(spark, odd_documents()))
+        assert tuples(cleaned, "doc_id", "text", "n_lines", "n_dropped") == brute_force(odd_documents())
+
+
 def test_the_filter_passes_all_hashes_that_two_tasks_saw_and_few_others(spark):
     hashes = spark.range(100_000).union(spark.range(1000)).withColumn("hash", F.xxhash64("id"))
     twice = twice_seen_filter(hashes, n_words=25_000)
