@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,20 +23,22 @@ from adloom.plans.upkeep import jobs as upkeep
 from adloom.session import build_session
 from adloom.streaming import jobs as streams
 
+WAREHOUSE_JOBS = (extracts, facts, ads, runs, feeds, registry, upkeep, models, streams)
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all ``jobs`` modules, by name."""
+
+def available_jobs(modules: Sequence[ModuleType] = WAREHOUSE_JOBS) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some ``jobs`` modules, by name."""
     return {
         name: function
-        for module in (extracts, facts, ads, runs, feeds, registry, upkeep, models, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = WAREHOUSE_JOBS) -> None:
     """Run the command in ``argv``. Its flags take precedence over the config file."""
-    jobs = available_jobs()
+    jobs = available_jobs(modules)
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
