@@ -51,7 +51,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 
 
 def broadcast_if_few(rows: DataFrame, count: int | None = None, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if there are at most ``limit``. A known bound on their ``count`` saves a job."""
+    """Mark narrow ``rows`` for broadcast if there are at most ``limit``. A known ``count``, or bound, saves a job."""
     return F.broadcast(rows) if (rows.count() if count is None else count) <= limit else rows
 
 

@@ -96,7 +96,7 @@ def _week() -> Column:
 
 
 def _check_staged(manifest: DataFrame) -> DataFrame:
-    """The published records, checked, with their load, their ``part`` file and an ``order`` that counts up within it."""
+    """The published records, checked, with their load, their ``part`` file and their ``order`` within it."""
     staged = read_staged(manifest.sparkSession, [row.destination for row in manifest.collect()])
     part = F.input_file_name()
     place = {

@@ -55,7 +55,7 @@ _FETCH_COLUMNS = (
 
 @dataclass(frozen=True)
 class ReportShape:
-    """What a report is to hold: a record per ``level``, ``breakdowns`` and ``increment_days``, with these ``fields``."""
+    """What to ask for: a record per ``level``, ``breakdowns`` and ``increment_days``, with these ``fields``."""
 
     level: str = "ad"
     breakdowns: Sequence[str] = BREAKDOWNS
@@ -233,7 +233,7 @@ def follow_cursors(requests: DataFrame, fetch_log: DataFrame) -> PagedReports:
 def fetch_pages(
     reports: DataFrame, fetcher: PageFetcher, retry: RetryPolicy, shape: ReportShape, pages: int
 ) -> DataFrame:
-    """Continue each report from its ``last_cursor`` for up to ``pages``, and return a row per attempt, even a failed one.
+    """Continue each report from its ``last_cursor`` for up to ``pages``, with a row per attempt, failed or not.
 
     A report's pages can only be asked for one after another, so reports are the unit of parallel
     work. Pages stream out of the task as they arrive.

@@ -120,8 +120,9 @@ class AwkwardTables:
 
     def _campaign_week(self, number: int) -> dict:
         day = date.fromisoformat(self._pick(DAYS))
+        monday = day - timedelta(day.weekday())
         texts = {field: self._text(field) for field in ("account_id", "campaign_id", "impressions", "reach", "spend")}
-        return {"summary_id": number, "extracted_at": self._moment(), "week_start": day - timedelta(day.weekday()), **texts}
+        return {"summary_id": number, "extracted_at": self._moment(), "week_start": monday, **texts}
 
     def _request(self, number: int) -> dict:
         since = date(2023, 10, 20) + timedelta(days=10 * self._random.randrange(16))

@@ -110,7 +110,9 @@ def test_the_transfer_log_adds_up_after_publishing_twice(spark, tmp_path):
     for _ in range(2):
         jobs.extract_stage_publish(spark, write_tables(tmp_path, insight_records=records), output_dir=str(tmp_path))
     log = TableStore(spark, str(tmp_path / "warehouse")).read("transfer_log")
-    assert tuples(log, "extract_name", "rows_processed") == bag(("ads_extract_20240106", 2), ("ads_extract_20240107", 1))
+    assert tuples(log, "extract_name", "rows_processed") == bag(
+        ("ads_extract_20240106", 2), ("ads_extract_20240107", 1)
+    )
 
 
 def test_records_that_vanish_on_the_way_stop_the_load(start, monkeypatch):

@@ -19,7 +19,8 @@ def test_each_verdict_with_a_gap_of_exactly_a_tenth_still_close(spark):
     weeks = [report | {"campaign_id": name} for name in ("equal", "close", "differs", "unknown", "no_records", None)]
     weeks.append(weeks[0] | {"extracted_at": datetime(2024, 1, 5), "impressions": "40"})
 
-    verdicts = tieout.campaign_totals_tieout(frame(spark, "insight_records", records), frame(spark, "campaign_weeks", weeks))
+    tables = frame(spark, "insight_records", records), frame(spark, "campaign_weeks", weeks)
+    verdicts = tieout.campaign_totals_tieout(*tables)
     names = ("equal", "close", "differs", "unknown", "unreported", "no_records")
     assert tuples(verdicts, "campaign_id", "verdict") == bag(*zip(names, names, strict=True))
 
