@@ -123,9 +123,8 @@ class Tokens:
         """The inverse of :meth:`spans`: which tokens start inside a span of their text."""
         rows, listed = pc.list_parent_indices(spans).to_numpy(), spans.flatten().flatten()
         starts, bounds = self._characters(self.start), self._characters(self.bounds)
-        opened, closed = (
-            np.sort((bounds[rows] + limit.fill_null(0).to_numpy()).clip(bounds[rows], bounds[rows + 1])) for limit in listed
-        )
+        first, last = bounds[rows], bounds[rows + 1]
+        opened, closed = (np.sort((first + limit.fill_null(0).to_numpy()).clip(first, last)) for limit in listed)
         return np.searchsorted(opened, starts, "right") > np.searchsorted(closed, starts, "right")
 
     def _characters(self, offsets: np.ndarray) -> np.ndarray:

@@ -81,10 +81,10 @@ def remove_repeated_sentences(docs: DataFrame, length: RunLength = RunLength())
                 yield pa.record_batch([*keys.columns, high, low, *spans], [*KEY, "high", "low", "start", "end"])
 
     documents, content = keyed(docs), or_empty("row.text").cast("binary")
-    texts = documents.select(*KEY, content.alias("text"))
+    texts, schema = documents.select(*KEY, content.alias("text")), "high long, low long, start int, end int"
     digest, place = ["high", "low"], F.struct(*KEY, "start")
     with scratch_folder(docs.sparkSession) as folder:
-        runs = materialize(texts.mapInArrow(list_runs, f"{KEY_SCHEMA}, high long, low long, start int, end int"), folder)
+        runs = materialize(texts.mapInArrow(list_runs, f"{KEY_SCHEMA}, {schema}"), folder)
         counted = runs.groupBy(*digest).agg(F.min(place).alias("first"), F.count("*").alias("count"))
         firsts = materialize(counted.where(F.col("count") > 1).drop("count"), folder)
         repeats = runs.join(firsts, digest).where(place > F.col("first"))

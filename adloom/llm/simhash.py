@@ -88,7 +88,7 @@ def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int
 
 
 def _with_groups(texts: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
-    """Replace ``text`` by its ``fingerprint``. The other columns are a key, whose least in a group is its ``leader``."""
+    """Replace ``text`` by its ``fingerprint``. The other columns are a key, and a group's least is its ``leader``."""
     if shingle_words < 1 or radius < 0 or max_bucket < 2**radius:
         raise ValueError("shingle_words must be positive, radius not negative, and max_bucket at least 2 ** radius")
 
@@ -146,7 +146,7 @@ def _links(prints: DataFrame, radius: int, max_bucket: int, folder: ScratchFolde
 
 
 def _forests(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Link each fingerprint to the least that it reaches within its bucket: fewer links than members, never all pairs."""
+    """Link each fingerprint to the least that it reaches in its bucket, which gives fewer links than members."""
     for batch in batches:
         prints, offsets = batch["members"].flatten().to_numpy(), batch["members"].offsets.to_numpy()
         least = prints.copy()

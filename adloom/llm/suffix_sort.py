@@ -20,16 +20,13 @@ COVER = (0, 1, 2, 3, 7, 11, 19)
 BUCKET_SUFFIXES = 1 << 16
 
 _WORD_BYTES = 4
-_STEPS_TO_COVER = np.array(
-    [
-        [min(d for d in range(PERIOD) if (a + d) % PERIOD in COVER and (b + d) % PERIOD in COVER) for b in range(PERIOD)]
-        for a in range(PERIOD)
-    ]
-)
+# For two remainders, the least step that takes both into the cover.
+_LANDS_IN_COVER = np.isin(np.add.outer(range(PERIOD), range(PERIOD)) % PERIOD, COVER)
+_STEPS_TO_COVER = (_LANDS_IN_COVER[:, None] & _LANDS_IN_COVER).argmax(axis=2)
 
 
 class _Ordering:
-    """Suffixes being sorted. ``tied`` lists the places whose group has several members, and ``heads`` marks its first."""
+    """Suffixes being sorted. ``tied`` lists the places in groups of several, and ``heads`` marks each group's first."""
 
     def __init__(self, suffixes: np.ndarray):
         self.suffixes = suffixes

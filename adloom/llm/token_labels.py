@@ -33,7 +33,7 @@ def word_forms(tokens: Tokens) -> list[np.ndarray]:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """The ``doc_id``, ``text`` and boolean ``toxic`` of at most so many labelled documents, drawn by a hash of their id.
+    """The ``doc_id``, ``text`` and boolean ``toxic`` of at most so many labelled documents, drawn by hashed id.
 
     Copies and most near copies are thinned to one, or every rare word of a much copied toxic text
     would look like a cue.

@@ -23,8 +23,8 @@ def test_ngrams_are_counted_over_all_texts_and_never_across_two(spark):
 
 
 def test_a_small_sample_is_drawn_in_proportion_to_the_weights(spark):
-    heavy = F.col("id") % 2 == 0
-    weighted = spark.range(100_000).select(F.col("id").alias("doc_id"), (heavy.cast("int") * log(3)).alias("log_weight"))
+    log_weight = F.when(F.col("doc_id") % 2 == 0, log(3)).otherwise(0)
+    weighted = spark.range(100_000).toDF("doc_id").withColumn("log_weight", log_weight)
     drawn = tuples(gumbel_top_k(weighted, 2000).where("kept"), "doc_id", "rank")
     assert sorted(rank for _, rank in drawn) == list(range(1, 2001))
     assert sum(doc_id % 2 == 0 for doc_id, _ in drawn) / 2000 == pytest.approx(0.75, abs=0.03)

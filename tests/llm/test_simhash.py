@@ -53,7 +53,8 @@ def test_some_mask_avoids_any_bits_within_the_radius(bits, radius):
 def test_odd_rows_match_brute_force_however_small_the_buckets(spark, radius, max_bucket):
     rows = odd_documents() + drifting_copies()
     groups = simhash_groups(documents(spark, rows, clashing=True), radius=radius, max_bucket=max_bucket).collect()
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups) == brute_force(rows, radius)
+    found = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups)
+    assert found == brute_force(rows, radius)
 
 
 def test_one_row_of_each_group_stays(spark):

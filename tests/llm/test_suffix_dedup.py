@@ -18,7 +18,7 @@ from adloom.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.llm.corpora import documents, in_corpus_order, odd_documents, stored_rows
 from tests.support import tuples
 
-REPETITIVE_TEXTS = st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"abc\xff"]), st.integers(1, 90)), max_size=8)
+REPEATED_UNITS = st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"abc\xff"]), st.integers(1, 90)), max_size=8)
 
 
 def brute_force(rows: list[tuple], length: int = 100) -> Counter:
@@ -36,7 +36,8 @@ def brute_force(rows: list[tuple], length: int = 100) -> Counter:
 
 
 def outcome(cleaned) -> Counter:
-    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in cleaned.collect())
+    rows = cleaned.collect()
+    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in rows)
 
 
 def test_the_cover_has_every_difference():
@@ -44,7 +45,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None, database=None)
-@given(REPETITIVE_TEXTS, st.integers(1, 200))
+@given(REPEATED_UNITS, st.integers(1, 200))
 def test_the_buckets_make_up_the_suffix_array(runs, bucket_size):
     text = b"".join(unit * count for unit, count in runs)
     buckets = SuffixSorter(np.frombuffer(text, np.uint8)).sorted_buckets(np.arange(len(text)), bucket_size)

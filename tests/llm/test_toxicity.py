@@ -54,7 +54,7 @@ def test_odd_rows_are_scored_and_offsets_point_at_the_offending_words(spark):
 
     rude = "İ 😀 müriné “GROBNIK flärp”, kalozu lolori snarfle"
     scored = model.score(documents(spark, [*odd, (-1, rude)], clashing=True))
-    assert tuples(scored, "doc_id", "predicted") == Counter((doc_id, int(doc_id == -1)) for doc_id, _ in [*odd, (-1, 0)])
+    assert tuples(scored, "doc_id", "predicted") == Counter([(-1, 1)] + [(doc_id, 0) for doc_id, _ in odd])
     assert [rude[start:end] for start, end in scored.where("doc_id = -1").first().spans] == ["GROBNIK flärp", "snarfle"]
     assert scored.where("score IS NULL OR score NOT BETWEEN 0 AND 1").isEmpty()
     assert set(tuples(model.score(documents(spark, [(1, None), (2, "")])), "score")) == {(0.0,)}

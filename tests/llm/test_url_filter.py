@@ -26,8 +26,8 @@ def brute_force(page_id: int | None, url: str | None) -> tuple:
     rest = (url or "").partition("://")[2].split("#")[0].split("?")[0]
     host, slash, path = rest.partition("/")
     host, path = host.encode().lower().decode(), slash + path
-    parts = {rule: rule.split("/", 1) for rule in RULES}
-    fits = [rule for rule, (end, start) in parts.items() if f".{host}".endswith(f".{end}") and path.startswith(f"/{start}")]
+    parts = [(rule, *rule.split("/", 1)) for rule in RULES]
+    fits = [rule for rule, end, start in parts if f".{host}".endswith(f".{end}") and path.startswith(f"/{start}")]
     rule = max(fits, key=len, default=None)
     return page_id, host, path, rule, RULES.get(rule, "allow")
 
