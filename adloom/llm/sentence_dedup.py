@@ -34,8 +34,8 @@ class RunLength:
     """
 
     sentences: int = 3
-    min_words: int = 20
-    enough_words: int = 30
+    min_words: int = 16
+    enough_words: int = 24
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
