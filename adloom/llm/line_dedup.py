@@ -11,6 +11,7 @@ word, and the words are merged in slices and kept as a table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from adloom.workspace import materialize, scratch_folder
 
 MAX_BROADCAST_WORDS = 2_000_000
 
-_SLICE_WORDS = 1 << 12
+_MAX_SLICE_WORDS = 1 << 18
+_BATCHES_PER_FILTER = 100
 _QUARTERS = [np.uint64(0xFFFF << shift) for shift in range(0, 64, 16)]
 
 
@@ -120,18 +122,21 @@ def twice_seen_filter(hashes: DataFrame, n_words: int) -> DataFrame:
     """The (``word``, ``bits``) of a filter that every ``hash`` seen more than once passes, and few others."""
     hash_ = F.col("hash")
     marks = hashes.select(filter_word(hash_, n_words).alias("word"), filter_bits(hash_).alias("bits"))
-    slices = marks.mapInArrow(_local_filters, "slice long, word array<long>, once array<long>, twice array<long>")
+    tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_words = min(1 + n_words // (4 * tasks), _MAX_SLICE_WORDS)
+    schema = "slice long, word array<long>, once array<long>, twice array<long>"
+    slices = marks.mapInArrow(lambda batches: _local_filters(batches, slice_words), schema)
     return slices.groupBy("slice").applyInArrow(_merged_slice, "word long, bits long")
 
 
-def _local_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both filters of each batch, as one row per slice that lists the words in use."""
-    for batch in batches:
-        bits = batch["bits"].to_numpy()
-        words, once, twice = _merge_words(batch["word"].to_numpy(), bits, np.zeros_like(bits))
-        starts = np.flatnonzero(changes(words // _SLICE_WORDS))
+def _local_filters(batches: Iterator[pa.RecordBatch], slice_words: int) -> Iterator[pa.RecordBatch]:
+    """Both filters for each million lines or so of a task, as one row per slice that lists the words in use."""
+    for marks in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_FILTER, strict=False)):
+        bits = marks["bits"].to_numpy()
+        words, once, twice = _merge_words(marks["word"].to_numpy(), bits, np.zeros_like(bits))
+        starts = np.flatnonzero(changes(words // slice_words))
         lists = [pa.ListArray.from_arrays(np.append(starts, len(words)), values) for values in (words, once, twice)]
-        yield pa.record_batch([words[starts] // _SLICE_WORDS, *lists], ["slice", "word", "once", "twice"])
+        yield pa.record_batch([words[starts] // slice_words, *lists], ["slice", "word", "once", "twice"])
 
 
 def _merged_slice(parts: pa.Table) -> pa.Table:

@@ -5,8 +5,9 @@ shorter strings inside it, so equal windows have equal anchors. Consecutive wind
 anchor form a *piece*. That lets Spark cut the corpus into shards without separating any repeat:
 
 1. Count the anchors. A piece whose anchor occurs once in the corpus cannot hold a repeat.
-2. Cut out the other pieces, and fold identical ones into their earliest before they move on.
-3. Deal the pieces to shards by anchor, and those of a crowded anchor window by window.
+2. Cut out the other pieces and deal them to shards by anchor.
+3. So that no shard is swamped, first fold the identical pieces of a common anchor into their
+   earliest, and deal those of an anchor that is crowded even then window by window.
 4. Sort each shard's suffixes, bucket by bucket, and mark all but the earliest of equal windows.
 """
 
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 from adloom.files import ScratchFolder
 from adloom.llm.blocks import changes, flat_bytes, numbers_at, ranges, scramble, small_blocks
 from adloom.llm.corpus import KEY, KEY_SCHEMA, keyed, with_findings
-from adloom.llm.expressions import merged_spans, or_empty, without_spans
+from adloom.llm.expressions import let, merged_spans, or_empty, without_spans
 from adloom.llm.suffix_sort import SuffixSorter
 from adloom.operators.keyed import broadcast_if_few
 from adloom.workspace import materialize, scratch_folder
 
 SHARD_BYTES = 2 << 20
+COMMON_SIGHTINGS = 16
 
 _CHUNK_WINDOWS = 1 << 16
 _PLACE = [*KEY, "start"]
@@ -69,27 +71,45 @@ def _content() -> Column:
 def _repeated_spans(documents: DataFrame, length: int, shard_bytes: int, folder: ScratchFolder) -> DataFrame:
     """Spans, possibly overlapping, that together cover exactly the repeated windows."""
     suspects = _pieces_with_shared_anchors(documents, length, folder)
-    pieces = with_findings(documents, suspects, "inner").select(*KEY, _cut(_content(), F.col("pieces")))
-    distinct = materialize(_earliest_copies(pieces), folder)
-    places = suspects.select(*KEY, F.inline("pieces")).select(*_PLACE, "end")
-    copies = places.join(distinct, _PLACE, "left_anti")
+    rare, common = (suspects.where(F.col("common") == flag).drop("common") for flag in (False, True))
+    folded, copies = _fold_common_pieces(documents, common, length, shard_bytes, folder)
+
+    places = _places(rare).unionByName(folded.select(*_PLACE, "end"))
+    shards = 1 + (places.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // shard_bytes
+    repeats = (
+        _with_bytes(documents, rare)
+        .unionByName(folded)
+        .select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), *_PLACE, "bytes")
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _repeats_in_shard(shard, length), f"{KEY_SCHEMA}, start int, end int")
+    )
+    return materialize(repeats, folder).unionByName(copies)
+
+
+def _fold_common_pieces(
+    documents: DataFrame, suspects: DataFrame, length: int, max_windows: int, folder: ScratchFolder
+) -> tuple[DataFrame, DataFrame]:
+    """The pieces left to sort, with at most ``max_windows`` under any anchor, and the spans of their later copies."""
+    distinct = materialize(_earliest_copies(_with_bytes(documents, suspects)), folder)
+    copies = _places(suspects).join(distinct, _PLACE, "left_anti")
 
     windows = F.sum(F.col("end") - F.col("start") - (length - 1)).alias("windows")
-    crowded = materialize(distinct.groupBy("anchor").agg(windows).where(F.col("windows") > shard_bytes), folder)
+    crowded = materialize(distinct.groupBy("anchor").agg(windows).where(F.col("windows") > max_windows), folder)
     if count := crowded.count():
         crowded = broadcast_if_few(crowded, count)
         singles = _single_windows(distinct.join(crowded, "anchor", "left_semi"), length)
         distinct_singles = materialize(_earliest_copies(singles), folder)
         copies = copies.unionByName(singles.select(*_PLACE, "end").join(distinct_singles, _PLACE, "left_anti"))
         distinct = distinct.join(crowded, "anchor", "left_anti").unionByName(distinct_singles)
+    return distinct, copies
 
-    shards = 1 + (distinct.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // shard_bytes
-    repeats = (
-        distinct.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), *_PLACE, "bytes")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _repeats_in_shard(shard, length), f"{KEY_SCHEMA}, start int, end int")
-    )
-    return repeats.unionByName(copies)
+
+def _places(suspects: DataFrame) -> DataFrame:
+    return suspects.select(*KEY, F.inline("pieces")).select(*_PLACE, "end")
+
+
+def _with_bytes(documents: DataFrame, suspects: DataFrame) -> DataFrame:
+    return with_findings(documents, suspects, "inner").select(*KEY, _cut(_content(), F.col("pieces")))
 
 
 def _cut(content: Column, spans: Column) -> Column:
@@ -100,17 +120,17 @@ def _cut(content: Column, spans: Column) -> Column:
             spans, lambda span: span.withField("bytes", F.substring(whole, span.start + 1, span.end - span.start))
         )
 
-    return F.inline(F.flatten(F.transform(F.array(content), pieces)))
+    return F.inline(let(content, pieces))
 
 
 def _strides(content: Column, length: int, windows: int) -> Column:
     """Overlapping spans that hold each window of ``content`` once, ``windows`` at a time."""
-    starts = F.sequence(F.lit(0), F.length(content) - length, F.lit(windows))
-    return F.transform(starts, lambda start: F.struct(start.alias("start"), (start + windows + length - 1).alias("end")))
+    starts, size = F.sequence(F.lit(0), F.length(content) - length, F.lit(windows)), windows + length - 1
+    return F.transform(starts, lambda start: F.struct(start.alias("start"), (start + size).alias("end")))
 
 
 def _pieces_with_shared_anchors(documents: DataFrame, length: int, folder: ScratchFolder) -> DataFrame:
-    """For each document, the (``anchor``, ``start``, ``end``) of its ``pieces`` that may hold a repeat."""
+    """Each document's ``pieces`` that may hold a repeat, in one list for ``common`` anchors and one for the rest."""
     chunks = documents.where(F.octet_length("row.text") >= length).select(
         *KEY, _cut(_content(), _strides(_content(), length, _CHUNK_WINDOWS))
     )
@@ -118,9 +138,10 @@ def _pieces_with_shared_anchors(documents: DataFrame, length: int, folder: Scrat
     with scratch_folder(documents.sparkSession) as counting:
         pieces = materialize(chunks.mapInArrow(lambda batches: _find_pieces(batches, length), schema), counting)
         counts = pieces.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
-        shared = materialize(counts.where(F.col("sightings") > 1).select("anchor"), counting)
+        common = (F.col("sightings") >= COMMON_SIGHTINGS).alias("common")
+        shared = materialize(counts.where(F.col("sightings") > 1).select("anchor", common), counting)
         listed = F.collect_set(F.struct("anchor", "start", "end")).alias("pieces")
-        return materialize(pieces.join(shared, "anchor", "left_semi").groupBy(*KEY).agg(listed), folder)
+        return materialize(pieces.join(shared, "anchor").groupBy(*KEY, "common").agg(listed), folder)
 
 
 def _find_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
