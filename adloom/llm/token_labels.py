@@ -24,7 +24,6 @@ MIN_CUE_PRECISION = 0.7
 MIN_CUE_EVIDENCE = 12.0
 MIN_CUE_DOCUMENTS = 2
 MAX_VOTES_PER_DOCUMENT = 5
-MAX_CUES = 100_000
 
 
 def word_forms(tokens: Tokens) -> list[np.ndarray]:
@@ -41,24 +40,43 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     chosen = materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_documents))
     texts = split_documents(docs.select("doc_id", "text"), chosen)[0]
-
-    families = {
-        f"family_{seed}": let(
-            words("text"),
-            lambda all_words, seed=seed: F.array_min(
-                F.transform(all_words, lambda word, i: F.xxhash64(F.lit(seed), word, F.slice(all_words, i + 2, 2)))
-            ),
-        )
-        for seed in range(2)
-    }
-    sample = texts.join(broadcast_if_few(chosen, max_documents), "doc_id").withColumns(families)
-    for key in ("doc_id", *families):
+    sample = texts.join(broadcast_if_few(chosen, max_documents), "doc_id").select("*", _families(words("text")))
+    for key in ("doc_id", "least_shingle", "greatest_shingle"):
         sample = top_per_key(sample, [key], [F.desc("toxic"), F.col("doc_id"), F.col("text")], 1)
     return materialize(sample.select("doc_id", "text", "toxic"))
 
 
-def find_cues(sample: DataFrame) -> np.ndarray:
-    """The hashes of the word forms that occur nearly always in toxic documents, and too often for that to be chance."""
+def _families(text_words: Column) -> Column:
+    """The extreme hashes among a text's runs of three words. Near copies mostly have one in common."""
+
+    def shingles(all_words: Column) -> Column:
+        return F.transform(all_words, lambda word, i: F.xxhash64(word, F.slice(all_words, i + 2, 2)))
+
+    def extremes(hashes: Column) -> Column:
+        return F.struct(F.array_min(hashes).alias("least_shingle"), F.array_max(hashes).alias("greatest_shingle"))
+
+    return F.inline(F.array(let(let(text_words, shingles), extremes)))
+
+
+def label_tokens(sample: DataFrame) -> DataFrame:
+    """The ``text`` and ``toxic`` of a :func:`training_sample`, and the character ``spans`` of a toxic text's cues."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in small_blocks(batches):
+            tokens, cues = Tokens.of(block["text"]), block["cues"].flatten().to_numpy().view(np.uint64)
+            marked = block["toxic"].to_numpy(zero_copy_only=False)[tokens.row]
+            marked[marked] = np.isin(np.stack(word_forms(tokens))[:, marked], cues).any(axis=0)
+            yield block.drop_columns("cues").append_column("spans", tokens.spans(marked))
+
+    cues = materialize(_find_cues(sample))
+    found = _form_uses(sample.where("toxic")).join(broadcast_if_few(cues), "form", "left_semi")
+    cues_by_document = found.groupBy("doc_id").agg(F.collect_list("form").alias("cues"))
+    rows = sample.join(cues_by_document, "doc_id", "left").select("text", "toxic", "cues")
+    return materialize(rows.mapInArrow(mark, f"text string, toxic boolean, spans {SPANS}"))
+
+
+def _form_uses(sample: DataFrame) -> DataFrame:
+    """How often each document uses each word ``form``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in small_blocks(batches):
@@ -66,7 +84,15 @@ def find_cues(sample: DataFrame) -> np.ndarray:
             forms = word_forms(tokens)
             found = pa.table({"form": np.concatenate(forms).view(np.int64), "row": np.tile(tokens.row, len(forms))})
             form, row, uses = found.group_by(["form", "row"], use_threads=False).aggregate([([], "count_all")]).columns
-            yield from pa.table({"form": form, "toxic": block["toxic"].take(row), "uses": uses}).to_batches()
+            owners = {name: block[name].take(row) for name in ("doc_id", "toxic")}
+            yield from pa.table({**owners, "form": form, "uses": uses}).to_batches()
+
+    rows = sample.select(F.col("doc_id").cast("long"), "toxic", "text")
+    return rows.mapInArrow(count, "doc_id long, toxic boolean, form long, uses long")
+
+
+def _find_cues(sample: DataFrame) -> DataFrame:
+    """Every word ``form`` that occurs nearly always in toxic documents, and too often for that to be chance."""
 
     def by_label(amount: Column) -> list[Column]:
         return [F.sum(F.when(F.col("toxic") == label, amount).otherwise(0)) for label in (True, False)]
@@ -79,26 +105,5 @@ def find_cues(sample: DataFrame) -> np.ndarray:
     evidence = F.zeroifnull(toxic * F.log(precision / base_rate))
     evidence += F.zeroifnull(harmless * F.log((1 - precision) / (1 - base_rate)))
     is_cue = (precision >= MIN_CUE_PRECISION) & (F.count_if("toxic") >= MIN_CUE_DOCUMENTS)
-    cues = (
-        sample.select("text", "toxic")
-        .mapInArrow(count, "form long, toxic boolean, uses long")
-        .groupBy("form")
-        .agg(F.when(is_cue, evidence).alias("evidence"))
-        .where(F.col("evidence") >= MIN_CUE_EVIDENCE)
-    )
-    return cues.orderBy(F.desc("evidence"), "form").limit(MAX_CUES).toArrow()["form"].to_numpy().view(np.uint64)
-
-
-def label_tokens(sample: DataFrame) -> DataFrame:
-    """Add to a :func:`training_sample` the ``spans``, in characters, of the cues in its toxic documents."""
-    cues = find_cues(sample)
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in small_blocks(batches):
-            tokens = Tokens.of(block["text"])
-            marked = block["toxic"].to_numpy(zero_copy_only=False)[tokens.row]
-            marked[marked] = np.isin(np.stack(word_forms(tokens))[:, marked], cues).any(axis=0)
-            yield block.append_column("spans", tokens.spans(marked))
-
-    rows = sample.select(F.col("doc_id").cast("long"), "text", "toxic")
-    return materialize(rows.mapInArrow(mark, f"doc_id long, text string, toxic boolean, spans {SPANS}"))
+    weighed = _form_uses(sample).groupBy("form").agg(F.when(is_cue, evidence).alias("evidence"))
+    return weighed.where(F.col("evidence") >= MIN_CUE_EVIDENCE).select("form")
