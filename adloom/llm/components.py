@@ -10,6 +10,7 @@ from adloom.operators.keyed import broadcast_if_few
 from adloom.workspace import materialize, scratch_folder
 
 _ROWS_PER_TASK = 250_000
+_STEPS_PER_HASH = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,15 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     matter. Links to null and from a node to itself are ignored.
 
     In each step every node merges into the neighbour with the least hash, and links within a
-    merged node vanish. Fresh hashes shrink any graph, a long chain too, by a constant share per
-    step. A hub's links are aggregated before they are shuffled, and all joins are between stored
-    tables, where adaptive execution can split a hot key.
+    merged node vanish. Each fresh hash shrinks any graph, a long chain too, by a constant share, and
+    keeping it for a few steps lets a star of any size collapse in two. A hub's links are aggregated
+    before they are shuffled, and the joins are ones in which adaptive execution can split a hot key.
     """
     with scratch_folder(links.sparkSession) as folder:
         links = materialize(_undirected(links).hint("rebalance"), folder)
         merges: list[tuple[DataFrame, int]] = []
         while most_nodes := 2 * links.count():
-            merge = _store(_least_neighbours(links, seed=len(merges)), most_nodes, folder)
+            merge = _store(_least_neighbours(links, seed=len(merges) // _STEPS_PER_HASH), most_nodes, folder)
             links = _rename(_rename(links, "source", merge, most_nodes), "target", merge, most_nodes)
             links = _store(_undirected(links), most_nodes, folder)
             merges.append((merge, most_nodes))
@@ -36,7 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         roots, most_roots = merges.pop()
         for merge, most_nodes in reversed(merges):
-            roots, most_roots = materialize(_rename(merge, "into", roots, most_roots), folder), most_nodes
+            roots, most_roots = _rename(merge, "into", roots, most_roots), most_nodes
+        roots = materialize(roots, folder)
         smallest = _store(roots.groupBy("into").agg(F.min("node").alias("smallest")), most_roots, folder)
         return materialize(_rename(roots, "into", smallest, most_roots).toDF("node", "component"))
 

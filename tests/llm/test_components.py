@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -33,5 +34,13 @@ def test_components_match_brute_force(spark, monkeypatch, broadcast):
         assert dict(components.connected_components(table).collect()) == smallest_reachable(links)
 
 
+def test_a_star_of_any_size_collapses_in_two_steps(spark, monkeypatch):
+    step = Mock(wraps=components._least_neighbours)
+    monkeypatch.setattr(components, "_least_neighbours", step)
+    star = spark.range(1, 50_000).selectExpr("id AS source", "0L AS target")
+    assert components.connected_components(star).where("component = 0").count() == 50_000
+    assert step.call_count == 2
+
+
 def test_no_links_give_no_nodes(spark):
     assert components.connected_components(frame(spark, "source string, target string", [])).isEmpty()
