@@ -7,13 +7,14 @@ unlike with sampled bits, no link is ever missed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import cycle, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.files import ScratchFolder
@@ -104,55 +105,53 @@ def _with_groups(texts: DataFrame, shingle_words: int, radius: int, max_bucket:
         # However many copies a text has, they enter the search as one fingerprint.
         totals = F.min(key).alias("first"), F.count("*").alias("rows")
         classes = materialize(prints.groupBy("fingerprint").agg(*totals), folder)
-        links = _links(classes.select("fingerprint"), radius, max_bucket, folder)
-        components = broadcast_if_few(connected_components(links).toDF("fingerprint", "component"))
-        members = materialize(
-            classes.join(components, "fingerprint", "left")
-            .where(F.col("component").isNotNull() | (F.col("rows") > 1))
-            .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")),
-            folder,
+        components = connected_components(_links(classes.drop("rows"), radius, max_bucket, folder))
+        leaders = components.select("node.fingerprint", F.col("component.first").alias("leader"))
+        groups = materialize(
+            classes.join(broadcast_if_few(leaders), "fingerprint", "left")
+            .where(F.col("leader").isNotNull() | (F.col("rows") > 1))
+            .select("fingerprint", F.coalesce("leader", "first").alias("leader"))
         )
-        leaders = materialize(members.groupBy("component").agg(F.min("first").alias("leader")), folder)
-        groups = materialize(members.join(broadcast_if_few(leaders), "component").select("fingerprint", "leader"))
     return prints.join(broadcast_if_few(groups), "fingerprint", "left").withColumn("leader", F.coalesce("leader", key))
 
 
-def _links(prints: DataFrame, radius: int, max_bucket: int, folder: ScratchFolder) -> DataFrame:
-    """Enough links between distinct fingerprints to connect all that lie within the radius of each other.
+def _links(classes: DataFrame, radius: int, max_bucket: int, folder: ScratchFolder) -> DataFrame:
+    """Enough links between classes (``first``, ``fingerprint``) to connect all within the radius of each other.
 
     A bucket holds the fingerprints that agree outside its ``free`` bits. One that is too full is
     covered again, by a family of masks over those bits alone. That about halves the free bits, and
     a bucket with f of them cannot hold more than 2 ** f fingerprints, so a few levels always suffice.
     """
-    spark, bucket = prints.sparkSession, ["free", "fixed"]
-    crowded, free_bits = prints.withColumn("free", F.lit(_ALL_BITS).cast("long")), [_ALL_BITS]
-    links = spark.createDataFrame([], "source long, target long")
+    spark, bucket, member = classes.sparkSession, ["free", "fixed"], F.struct("first", "fingerprint")
+    crowded, free_bits = classes.withColumn("free", F.lit(_ALL_BITS).cast("long")), [_ALL_BITS]
+    links = classes.select(member.alias("source"), member.alias("target")).limit(0)
     while free_bits:
-        families = [(bits, bits & ~mask) for bits in free_bits for mask in set(covering_masks(bits, radius))]
-        tables = spark.createDataFrame(pa.table(list(zip(*families, strict=True)), ["free", "narrowed"]))
-        entries = crowded.join(broadcast_if_few(tables, len(families)), "free").select(
-            F.col("narrowed").alias("free"),
-            F.col("fingerprint").bitwiseAND(F.bitwise_not("narrowed")).alias("fixed"),
-            "fingerprint",
-        )
+        entries = crowded.withColumn("free", F.explode(_narrowed_bits(free_bits, radius)))
+        entries = entries.withColumn("fixed", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")))
         sizes = materialize(entries.groupBy(*bucket).count().where(F.col("count") > 1), folder)
         shared = materialize(entries.join(broadcast_if_few(sizes), bucket), folder)
         fits = F.col("count") <= max_bucket
-        buckets = shared.where(fits).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members"))
+        buckets = shared.where(fits).groupBy(*bucket).agg(F.sort_array(F.collect_list(member)).alias("members"))
         links = links.union(buckets.select("members").mapInArrow(lambda rows: _forests(rows, radius), links.schema))
-        crowded = shared.where(~fits).select("free", "fingerprint")
+        crowded = shared.where(~fits).select("free", *classes.columns)
         free_bits = sizes.where(~fits).agg(F.collect_set("free")).first()[0]
     return links
 
 
+def _narrowed_bits(free_bits: list[int], radius: int) -> Column:
+    """What each covering mask leaves free of a row's ``free`` bits, which are one of the given sets."""
+    families = {bits: sorted({bits & ~mask for mask in covering_masks(bits, radius)}) for bits in free_bits}
+    return F.from_json(F.lit(json.dumps(families)), "map<string, array<long>>")[F.col("free").cast("string")]
+
+
 def _forests(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Link each fingerprint to the least that it reaches in its bucket, which gives fewer links than members."""
+    """Link each member to the first that it reaches in its bucket, which gives fewer links than members."""
     for batch in batches:
-        prints, offsets = batch["members"].flatten().to_numpy(), batch["members"].offsets.to_numpy()
-        least = prints.copy()
+        members, offsets = batch["members"].flatten(), batch["members"].offsets.to_numpy()
+        prints, first = members.field("fingerprint").to_numpy().view(np.uint64), np.arange(len(members))
         for start, end in pairwise(offsets - offsets[0]):
-            members, reached = prints[start:end].view(np.uint64), least[start:end]
-            close = np.bitwise_count(members[:, None] ^ members) <= radius
+            close, reached = np.bitwise_count(prints[start:end, None] ^ prints[start:end]) <= radius, first[start:end]
             while ((lower := np.where(close, reached, reached[:, None]).min(axis=1)) < reached).any():
                 reached[:] = lower
-        yield pa.record_batch({"source": prints[least < prints], "target": least[least < prints]})
+        linked = np.flatnonzero(first < np.arange(len(members)))
+        yield pa.record_batch({"source": members.take(linked), "target": members.take(first[linked])})
