@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 256 << 10
 SPANS = "array<struct<start: int, end: int>>"
+PACKED = "slice long, records binary"
 
 _SPACE, _LETTER, _MARK = 0, 1, 2
 _BYTE_KINDS = np.array(
@@ -50,10 +51,25 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-def numbers_at(content: np.ndarray, dtype: str, beyond: int = 0) -> np.ndarray:
-    """The integer whose bytes start at each position, and at ``beyond`` more. Past the end are zeros."""
-    padded = np.concatenate([content, np.zeros(beyond + 8, np.uint8)])
-    return np.ndarray(len(content) + beyond, dtype, padded, strides=(1,))
+def values_at(content: np.ndarray, dtype: str) -> np.ndarray:
+    """The integer or byte string of type ``dtype`` that starts at each position. Past the end are zeros."""
+    padded = np.concatenate([content, np.zeros(np.dtype(dtype).itemsize, np.uint8)])
+    return np.ndarray(len(content), dtype, padded, strides=(1,))
+
+
+def pack(records: np.ndarray, slices: np.ndarray) -> pa.RecordBatch:
+    """Fixed-width records as one :data:`PACKED` row per slice, which Spark shuffles far faster than a row each."""
+    order = np.argsort(slices)
+    firsts = np.flatnonzero(changes(slices[order]))
+    offsets = (np.append(firsts, len(order)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
+    packed = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+    return pa.record_batch({"slice": slices[order[firsts]].astype(np.int64), "records": packed})
+
+
+def unpack(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
+    """All records of :data:`PACKED` rows."""
+    return flat_bytes(rows["records"].combine_chunks())[0].view(dtype)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -99,12 +115,12 @@ class Tokens:
 
     def prefixes(self, length: int) -> np.ndarray:
         """Each token's first bytes, eight at most, as an integer."""
-        return numbers_at(self.content, "<u8")[self.start] & _LOW_BYTES[np.minimum(self.end - self.start, length)]
+        return values_at(self.content, "<u8")[self.start] & _LOW_BYTES[np.minimum(self.end - self.start, length)]
 
     def suffixes(self, length: int) -> np.ndarray:
         """Each token's last bytes, eight at most, as an integer."""
         taken = np.minimum(self.end - self.start, length)
-        return numbers_at(self.content, "<u8")[self.end - taken] & _LOW_BYTES[taken]
+        return values_at(self.content, "<u8")[self.end - taken] & _LOW_BYTES[taken]
 
     def hashes(self) -> np.ndarray:
         """A feature hash of each token, made of its length and its first and last eight bytes."""

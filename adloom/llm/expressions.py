@@ -62,6 +62,23 @@ def without_spans(content: Column, spans: Column) -> Column:
     return let(content, cut)
 
 
+def cut_out(content: Column, spans: Column) -> Column:
+    """One row per span, with its fields and its ``bytes``. The rows do not carry the whole content."""
+
+    def pieces(whole: Column) -> Column:
+        return F.transform(
+            spans, lambda span: span.withField("bytes", F.substring(whole, span.start + 1, span.end - span.start))
+        )
+
+    return F.inline(let(content, pieces))
+
+
+def window_strides(content: Column, length: int, windows: int) -> Column:
+    """Overlapping spans that hold each run of ``length`` bytes of ``content`` once, ``windows`` at a time."""
+    starts, size = F.sequence(F.lit(0), F.length(content) - length, F.lit(windows)), windows + length - 1
+    return F.transform(starts, lambda start: F.struct(start.alias("start"), (start + size).alias("end")))
+
+
 def filter_bits(hash_: Column) -> Column:
     """The four bits that a hash sets in its word of a blocked Bloom filter: one in each quarter, by its top 16 bits."""
     bits = F.lit(0).cast("long")

@@ -1,37 +1,34 @@
 """Exact removal of repeated byte strings, found as neighbours in suffix arrays.
 
-A *window* is the first ``min_length`` bytes of a suffix. Its *anchor* is the least hash of the
-shorter strings inside it, so equal windows have equal anchors. Consecutive windows with one
-anchor form a *piece*. That lets Spark cut the corpus into shards without separating any repeat:
-
-1. Count the anchors. A piece whose anchor occurs once in the corpus cannot hold a repeat.
-2. Cut out the other pieces and deal them to shards by anchor.
-3. So that no shard is swamped, first fold the identical pieces of a common anchor into their
-   earliest, and deal those of an anchor that is crowded even then window by window.
+A *window* is the first ``min_length`` bytes of a suffix. Spark cuts the corpus into shards without
+separating equal windows, and each shard gets a suffix array:
+
+1. Cut out the stretches of text that can hold a repeat, each with its route (see ``anchors``).
+2. So that no shard is swamped, fold the identical stretches of a common route into their earliest,
+   and deal those of a route that is crowded even then window by window.
+3. Deal the stretches to shards by route.
 4. Sort each shard's suffixes, bucket by bucket, and mark all but the earliest of equal windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.files import ScratchFolder
-from adloom.llm.blocks import changes, flat_bytes, numbers_at, ranges, scramble, small_blocks
+from adloom.llm.anchors import suspect_stretches
+from adloom.llm.blocks import changes, flat_bytes, ranges, values_at
 from adloom.llm.corpus import KEY, KEY_SCHEMA, keyed, with_findings
-from adloom.llm.expressions import let, merged_spans, or_empty, without_spans
-from adloom.llm.suffix_sort import SuffixSorter
+from adloom.llm.expressions import cut_out, merged_spans, or_empty, window_strides, without_spans
+from adloom.llm.suffix_sort import SuffixSorter, byte_strings
 from adloom.operators.keyed import broadcast_if_few
 from adloom.workspace import materialize, scratch_folder
 
-SHARD_BYTES = 2 << 20
-COMMON_SIGHTINGS = 16
+SHARD_BYTES = 1 << 20
 
-_CHUNK_WINDOWS = 1 << 16
 _PLACE = [*KEY, "start"]
 
 
@@ -70,164 +67,74 @@ def _content() -> Column:
 
 def _repeated_spans(documents: DataFrame, length: int, shard_bytes: int, folder: ScratchFolder) -> DataFrame:
     """Spans, possibly overlapping, that together cover exactly the repeated windows."""
-    suspects = _pieces_with_shared_anchors(documents, length, folder)
-    rare, common = (suspects.where(F.col("common") == flag).drop("common") for flag in (False, True))
-    folded, copies = _fold_common_pieces(documents, common, length, shard_bytes, folder)
+    suspects = with_findings(documents, suspect_stretches(documents, length, folder), "inner")
+    stretches = materialize(suspects.select(*KEY, cut_out(_content(), F.col("stretches"))), folder)
+    rare, common = (stretches.where(F.col("common") == flag).drop("common") for flag in (False, True))
+    folded, copies = _fold_copies(common, length, shard_bytes, folder)
 
-    places = _places(rare).unionByName(folded.select(*_PLACE, "end"))
-    shards = 1 + (places.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // shard_bytes
+    unsorted = rare.unionByName(folded)
+    shards = 1 + (unsorted.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // shard_bytes
     repeats = (
-        _with_bytes(documents, rare)
-        .unionByName(folded)
-        .select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), *_PLACE, "bytes")
+        unsorted.select(F.pmod(F.xxhash64("route"), F.lit(shards)).alias("shard"), *_PLACE, "bytes")
         .groupBy("shard")
         .applyInArrow(lambda shard: _repeats_in_shard(shard, length), f"{KEY_SCHEMA}, start int, end int")
     )
-    return materialize(repeats, folder).unionByName(copies)
+    return repeats.unionByName(copies)
 
 
-def _fold_common_pieces(
-    documents: DataFrame, suspects: DataFrame, length: int, max_windows: int, folder: ScratchFolder
+def _fold_copies(
+    common: DataFrame, length: int, max_windows: int, folder: ScratchFolder
 ) -> tuple[DataFrame, DataFrame]:
-    """The pieces left to sort, with at most ``max_windows`` under any anchor, and the spans of their later copies."""
-    distinct = materialize(_earliest_copies(_with_bytes(documents, suspects)), folder)
-    copies = _places(suspects).join(distinct, _PLACE, "left_anti")
-
+    """The stretches left to sort, with at most ``max_windows`` on any route, and the spans of their later copies."""
+    distinct, copies = _split_off_copies(common, folder)
     windows = F.sum(F.col("end") - F.col("start") - (length - 1)).alias("windows")
-    crowded = materialize(distinct.groupBy("anchor").agg(windows).where(F.col("windows") > max_windows), folder)
-    if count := crowded.count():
-        crowded = broadcast_if_few(crowded, count)
-        singles = _single_windows(distinct.join(crowded, "anchor", "left_semi"), length)
-        distinct_singles = materialize(_earliest_copies(singles), folder)
-        copies = copies.unionByName(singles.select(*_PLACE, "end").join(distinct_singles, _PLACE, "left_anti"))
-        distinct = distinct.join(crowded, "anchor", "left_anti").unionByName(distinct_singles)
-    return distinct, copies
-
-
-def _places(suspects: DataFrame) -> DataFrame:
-    return suspects.select(*KEY, F.inline("pieces")).select(*_PLACE, "end")
-
+    crowded = materialize(distinct.groupBy("route").agg(windows).where(F.col("windows") > max_windows), folder)
+    if not (count := crowded.count()):
+        return distinct, copies
+    busy, calm = (distinct.join(broadcast_if_few(crowded, count), "route", how) for how in ("left_semi", "left_anti"))
+    singles, single_copies = _split_off_copies(_single_windows(busy, length), folder)
+    return calm.unionByName(singles), copies.unionByName(single_copies)
 
-def _with_bytes(documents: DataFrame, suspects: DataFrame) -> DataFrame:
-    return with_findings(documents, suspects, "inner").select(*KEY, _cut(_content(), F.col("pieces")))
 
+def _split_off_copies(stretches: DataFrame, folder: ScratchFolder) -> tuple[DataFrame, DataFrame]:
+    """The earliest of each set of identical stretches, picked before the shuffle too, and the spans of the others."""
+    earliest = stretches.groupBy("route", "bytes").agg(F.min(F.struct(*_PLACE, "end")).alias("place"))
+    earliest = materialize(earliest.select("route", "place.*", "bytes"), folder)
+    return earliest, stretches.select(*_PLACE, "end").join(earliest, _PLACE, "left_anti")
 
-def _cut(content: Column, spans: Column) -> Column:
-    """One row per span, with its fields and its ``bytes``. The rows do not carry the whole content."""
 
-    def pieces(whole: Column) -> Column:
-        return F.transform(
-            spans, lambda span: span.withField("bytes", F.substring(whole, span.start + 1, span.end - span.start))
-        )
-
-    return F.inline(let(content, pieces))
-
-
-def _strides(content: Column, length: int, windows: int) -> Column:
-    """Overlapping spans that hold each window of ``content`` once, ``windows`` at a time."""
-    starts, size = F.sequence(F.lit(0), F.length(content) - length, F.lit(windows)), windows + length - 1
-    return F.transform(starts, lambda start: F.struct(start.alias("start"), (start + size).alias("end")))
-
-
-def _pieces_with_shared_anchors(documents: DataFrame, length: int, folder: ScratchFolder) -> DataFrame:
-    """Each document's ``pieces`` that may hold a repeat, in one list for ``common`` anchors and one for the rest."""
-    chunks = documents.where(F.octet_length("row.text") >= length).select(
-        *KEY, _cut(_content(), _strides(_content(), length, _CHUNK_WINDOWS))
-    )
-    schema = f"{KEY_SCHEMA}, anchor long, start int, end int, sightings byte"
-    with scratch_folder(documents.sparkSession) as counting:
-        pieces = materialize(chunks.mapInArrow(lambda batches: _find_pieces(batches, length), schema), counting)
-        counts = pieces.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
-        common = (F.col("sightings") >= COMMON_SIGHTINGS).alias("common")
-        shared = materialize(counts.where(F.col("sightings") > 1).select("anchor", common), counting)
-        listed = F.collect_set(F.struct("anchor", "start", "end")).alias("pieces")
-        return materialize(pieces.join(shared, "anchor").groupBy(*KEY, "common").agg(listed), folder)
-
-
-def _find_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    gram_words = max(1, length // 24)
-    for block in small_blocks(batches, "bytes"):
-        content, bounds = flat_bytes(block["bytes"])
-        grams = _gram_hashes(content, gram_words)
-        anchors = _sliding_minimum(grams, length - 8 * gram_words + 1)
-
-        last_windows = bounds[1:] - length
-        cuts = np.append(changes(anchors), True)
-        cuts[bounds[:-1]] = cuts[last_windows + 1] = True
-        edges = np.flatnonzero(cuts)
-        # If an anchor outlasts the window that it opens, it occurs twice, and the piece may repeat itself.
-        recurs = np.logical_or.reduceat((grams[: len(anchors)] == anchors) & ~cuts[1:], edges[:-1])
-
-        rows = np.searchsorted(bounds, edges[:-1], "right") - 1
-        inside = edges[:-1] <= last_windows[rows]
-        first, after, rows = edges[:-1][inside], edges[1:][inside], rows[inside]
-        shift = block["start"].to_numpy()[rows] - bounds[rows]
-        yield pa.record_batch(
-            {
-                **{name: block[name].take(rows) for name in KEY},
-                "anchor": anchors[first].view(np.int64),
-                "start": (first + shift).astype(np.int32),
-                "end": (after + shift + length - 1).astype(np.int32),
-                "sightings": 1 + recurs[inside].astype(np.int8),
-            }
-        )
-
-
-def _gram_hashes(content: np.ndarray, n_words: int) -> np.ndarray:
-    """A hash of the ``8 * n_words`` bytes at each position that has so many left."""
-    words = scramble(numbers_at(content, "<u8").copy())
-    count = len(content) - 8 * n_words + 1
-    hashes = words[:count].copy()
-    for offset in range(8, 8 * n_words, 8):
-        hashes *= np.uint64(31)
-        hashes += words[offset : offset + count]
-    return hashes
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _earliest_copies(pieces: DataFrame) -> DataFrame:
-    earliest = pieces.groupBy("anchor", "bytes").agg(F.min(F.struct(*_PLACE, "end")).alias("place"))
-    return earliest.select("anchor", "place.*", "bytes")
-
-
-def _single_windows(pieces: DataFrame, length: int) -> DataFrame:
-    """Each window as a piece of its own, anchored by all of its bytes. Such an anchor has just one distinct piece."""
+def _single_windows(stretches: DataFrame, length: int) -> DataFrame:
+    """Each window as a stretch of its own, routed by all of its bytes. Such a route has just one distinct stretch."""
     content, offset = F.col("bytes"), F.col("offset")
-    windows = pieces.repartition(*_PLACE).select(
-        *KEY, F.col("start").alias("offset"), _cut(content, _strides(content, length, 1))
+    windows = stretches.repartition(*_PLACE).select(
+        *KEY, F.col("start").alias("offset"), cut_out(content, window_strides(content, length, 1))
     )
     moved = [(offset + F.col(name)).alias(name) for name in ("start", "end")]
-    return windows.select(F.xxhash64("bytes").alias("anchor"), *KEY, *moved, "bytes")
+    return windows.select(F.xxhash64("bytes").alias("route"), *KEY, *moved, "bytes")
 
 
 def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     """The spans covered by the shard's windows that have an earlier equal."""
-    shard = shard.sort_by([(name, "ascending") for name in KEY])
+    shard = shard.sort_by([(name, "ascending") for name in _PLACE])
     content, bounds = flat_bytes(shard["bytes"].combine_chunks())
-    n_windows = np.diff(bounds) - (length - 1)
-    pieces = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(bounds))
-    shift = shard["start"].to_numpy() - bounds[:-1]
-    # Added to a position in the shard, this gives a number that orders windows as the corpus does.
-    to_place = (np.cumsum(changes(shard["id"].to_numpy()) | changes(shard["variant"].to_numpy())) << 32) + shift
+    windows, repeated = values_at(content, f"V{length}"), np.zeros(len(content), bool)
+    # No window lies in two stretches, so with these in order, windows lie in the shard as they do in the corpus.
+    distinct = np.any([changes(shard[name].to_numpy()) for name in _PLACE], axis=0)
+    starts = ranges(bounds[:-1], (np.diff(bounds) - (length - 1)) * distinct)
 
-    sorter, repeated = SuffixSorter(content), np.zeros(len(content), bool)
-    for bucket in sorter.sorted_buckets(ranges(bounds[:-1], n_windows)):
-        heads, places = ~sorter.matches_previous(bucket, length), bucket + to_place[pieces[bucket]]
-        repeated[bucket] = places > np.minimum.reduceat(places, np.flatnonzero(heads))[np.cumsum(heads) - 1]
+    for bucket in SuffixSorter(content).sorted_buckets(starts):
+        ordered = byte_strings(windows[bucket])
+        heads = np.append(True, pc.not_equal(ordered[1:], ordered[:-1]).to_numpy(zero_copy_only=False))
+        repeated[bucket] = True
+        repeated[np.minimum.reduceat(bucket, np.flatnonzero(heads))] = False
 
     first, after = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    rows = pieces[first]
+    rows = np.searchsorted(bounds, first, "right") - 1
+    shift = shard["start"].to_numpy()[rows] - bounds[rows]
     return pa.table(
         {
             **{name: shard[name].take(rows) for name in KEY},
-            "start": (first + shift[rows]).astype(np.int32),
-            "end": (after + shift[rows] + length - 1).astype(np.int32),
+            "start": (first + shift).astype(np.int32),
+            "end": (after + shift + length - 1).astype(np.int32),
         }
     )

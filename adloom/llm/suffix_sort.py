@@ -10,21 +10,27 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from adloom.llm.blocks import changes, numbers_at
+from adloom.llm.blocks import changes, values_at
 
 # Every remainder modulo the period is the difference of two members of the cover.
-PERIOD = 32
-COVER = (0, 1, 2, 3, 7, 11, 19)
+PERIOD = 64
+COVER = (0, 1, 2, 5, 14, 16, 34, 42, 59)
 
-BUCKET_SUFFIXES = 1 << 16
+BUCKET_SUFFIXES = 1 << 13
 
-_WORD_BYTES = 4
 # For two remainders, the least step that takes both into the cover.
 _LANDS_IN_COVER = np.isin(np.add.outer(range(PERIOD), range(PERIOD)) % PERIOD, COVER)
 _STEPS_TO_COVER = (_LANDS_IN_COVER[:, None] & _LANDS_IN_COVER).argmax(axis=2)
 
 
+def byte_strings(values: np.ndarray) -> pa.Array:
+    """Fixed-width NumPy strings as Arrow's, which are compared much faster."""
+    return pa.Array.from_buffers(pa.binary(values.itemsize), len(values), [None, pa.py_buffer(values.view(np.uint8))])
+
+
 class _Ordering:
     """Suffixes being sorted. ``tied`` lists the places in groups of several, and ``heads`` marks each group's first."""
 
@@ -39,47 +45,36 @@ class _Ordering:
     def refine(self, keys: np.ndarray) -> None:
         """Sort each group by the 32-bit keys of its members, and split it where they differ."""
         combined = np.cumsum(self.heads) << 32 | keys
-        order = np.argsort(combined, kind="stable")
+        order = np.argsort(combined)
         self.suffixes[self.tied] = self.undecided()[order]
         heads = changes(combined[order])
-        shared = ~(heads & np.append(heads[1:], True))
+        shared = np.flatnonzero(~(heads & np.append(heads[1:], True)))
         self.tied, self.heads = self.tied[shared], heads[shared]
 
     def group_starts(self) -> np.ndarray:
         """For each tied place, the first place of its group."""
-        return np.maximum.accumulate(np.where(self.heads, self.tied, 0))
+        return np.maximum.accumulate(self.tied * self.heads)
 
 
 class SuffixSorter:
     """Sorts chosen suffixes of a text of bytes, in lexicographic order."""
 
     def __init__(self, text: np.ndarray):
-        self._words = numbers_at(text, ">u4", PERIOD).astype(np.uint32)
+        self._first_words, self._first_periods = values_at(text, ">u4"), values_at(text, f"V{PERIOD}")
         self._ranks = self._rank_cover_sample(len(text))
 
     def sorted_buckets(self, suffixes: np.ndarray, bucket_size: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
         """The suffix array in consecutive pieces. Suffixes with the same first four bytes share a piece."""
-        first_words = self._words[suffixes]
-        splitters = np.unique(np.sort(first_words)[bucket_size::bucket_size])
-        buckets = np.searchsorted(splitters, first_words)
-        for bucket in range(len(splitters) + 1):
-            ordering = self._sort_by_first_period(suffixes[buckets == bucket])
+        dealt = np.sort(self._first_words[suffixes].astype(np.uint64) << 32 | suffixes.astype(np.uint64))
+        cuts = np.searchsorted(dealt, dealt[::bucket_size] >> 32 << 32)
+        for bucket in np.split(dealt, np.unique(cuts)[1:]):
+            ordering = self._sort_by_first_period(bucket.astype(np.uint32).astype(np.intp))
             self._settle_long_ties(ordering)
             yield ordering.suffixes
 
-    def matches_previous(self, ordered: np.ndarray, length: int) -> np.ndarray:
-        """Whether each suffix has its first ``length`` bytes, four or more, in common with the one before it."""
-        alike = np.arange(1, len(ordered))
-        for offset in (length - _WORD_BYTES, *range(0, length - _WORD_BYTES, _WORD_BYTES)):
-            alike = alike[self._words[ordered[alike] + offset] == self._words[ordered[alike - 1] + offset]]
-        matches = np.zeros(len(ordered), bool)
-        matches[alike] = True
-        return matches
-
     def _sort_by_first_period(self, suffixes: np.ndarray) -> _Ordering:
-        ordering = _Ordering(suffixes)
-        for offset in range(0, PERIOD, _WORD_BYTES):
-            ordering.refine(self._words[ordering.undecided() + offset])
+        periods, ordering = byte_strings(self._first_periods[suffixes]).dictionary_encode(), _Ordering(suffixes)
+        ordering.refine(pc.rank(periods.dictionary).take(periods.indices).to_numpy().view(np.int64))
         return ordering
 
     def _rank_cover_sample(self, size: int) -> np.ndarray:
@@ -104,6 +99,6 @@ class SuffixSorter:
         while len(suffixes := ordering.undecided()):
             firsts = np.flatnonzero(ordering.heads)
             sizes = np.diff(firsts, append=len(suffixes))
-            pivots = np.repeat(suffixes[firsts + random.integers(sizes)], sizes)
+            pivots = np.repeat(suffixes[firsts + (random.random() * sizes).astype(np.intp)], sizes)
             steps = _STEPS_TO_COVER[suffixes % PERIOD, pivots % PERIOD]
             ordering.refine(np.sign(self._ranks[suffixes + steps] - self._ranks[pivots + steps]) + 1)

@@ -8,14 +8,17 @@ from hashlib import sha256
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adloom.llm import jobs
+from adloom.llm import anchors, jobs
+from adloom.llm.corpus import keyed
 from adloom.llm.suffix_dedup import remove_repeated_bytes
 from adloom.llm.suffix_sort import COVER, PERIOD, SuffixSorter
-from tests.llm.corpora import documents, in_corpus_order, odd_documents, stored_rows
+from adloom.workspace import scratch_folder
+from tests.llm.corpora import documents, in_corpus_order, odd_documents, prose, stored_rows
 from tests.support import tuples
 
 REPEATED_UNITS = st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"abc\xff"]), st.integers(1, 90)), max_size=8)
@@ -67,6 +70,22 @@ def test_tiny_shards_and_crowded_anchors_change_nothing(spark, length, shard_byt
     assert outcome(remove_repeated_bytes(documents(spark, rows), length, shard_bytes)) == brute_force(rows, length)
 
 
+def test_only_copied_text_is_sorted_and_it_travels_without_overlaps(spark):
+    random = Random(1)
+    copied = prose(random, 300)
+    rows = [(1, copied), (2, prose(random, 300)), (3, copied)]
+    suspects = anchors.suspect_stretches(keyed(documents(spark, rows)), 100, scratch_folder(spark))
+    spans = {row.id: [(stretch.start, stretch.end) for stretch in row.stretches] for row in suspects.collect()}
+    assert spans == dict.fromkeys([1, 3], [(0, len(copied.encode()))])
+
+
+@pytest.mark.parametrize("ids", [range(3000), [7] * 3000], ids=["copied text", "repeated row"])
+def test_one_window_in_every_row_swamps_no_slice(ids):
+    chunks = pa.Table.from_pylist([{"id": id_, "variant": 0, "start": 0, "bytes": bytes(range(100))} for id_ in ids])
+    slices = pa.Table.from_batches(anchors._deal_by_anchor(chunks.to_batches(), length=100, slices=30))
+    assert max(map(len, slices["records"].to_pylist())) < 200 * anchors._PIECE.itemsize
+
+
 def test_the_job_matches_brute_force(spark, sample_dir):
     expected = brute_force(stored_rows(sample_dir, "documents", "doc_id", "text"))
     assert tuples(jobs.repeated_byte_removal(spark, sample_dir)) == Counter(
