@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adloom.files import Folder
-from adloom.operators.keyed import KeyBitmap, split_by_key
+from adloom.operators.keyed import KeyBitmap, restrict_to, split_by_key
 from adloom.sources.tables import table_path
 
 CORPUS_SCHEMAS = {
@@ -23,8 +24,10 @@ CORPUS_SCHEMAS = {
 KEY = ["id", "variant"]
 KEY_SCHEMA = "id long, variant long"
 
-MAX_BROADCAST_FINDINGS = 1_000_000
+MAX_BROADCAST_BYTES = 48 << 20
 
+# What findings take in a broadcast.
+_ROW_BYTES, _SPAN_BYTES, _NUMBER_BYTES = 80, 32, 4
 _LAST_ID = 2**63 - 1
 _SMALL_BYTES_PER_CORE = 4 << 20
 
@@ -77,21 +80,27 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored ``findings``, one list per :data:`KEY`, to :func:`keyed` documents. ``how`` is left or inner.
+    """Add stored ``findings``, a list of numbers or spans per :data:`KEY`, to :func:`keyed` documents, or else null.
 
     If a count shows the lists to be short enough in all, they are broadcast and no text moves.
     Otherwise only the documents with findings are shuffled, as long as a bitmap can pick them out.
     """
-    entries = F.sum(1 + F.array_size(findings.drop(*KEY).columns[0]))
-    if (findings.agg(entries).first()[0] or 0) <= MAX_BROADCAST_FINDINGS:
+    (listed,) = findings.drop(*KEY).schema
+    entry_bytes = _SPAN_BYTES if isinstance(listed.dataType.elementType, StructType) else _NUMBER_BYTES
+    size = findings.agg(F.sum(_ROW_BYTES + entry_bytes * F.array_size(listed.name).cast("long"))).first()[0]
+    if (size or 0) <= MAX_BROADCAST_BYTES:
         return documents.join(F.broadcast(findings), KEY, how)
-    bitmap = KeyBitmap.of(findings, "id")
-    if bitmap is None:
-        return documents.join(findings, KEY, how)
-    found = bitmap.filter(documents).join(findings, KEY, how)
     if how == "inner":
-        return found
-    return found.unionByName(bitmap.filter(documents, "left_anti"), allowMissingColumns=True)
+        return suspect_documents(documents, findings)
+    if bitmap := KeyBitmap.of(findings, "id"):
+        found = bitmap.filter(documents).join(findings, KEY, "left")
+        return found.unionByName(bitmap.filter(documents, "left_anti"), allowMissingColumns=True)
+    return documents.join(findings, KEY, "left")
+
+
+def suspect_documents(documents: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Join stored ``suspects``, which grow with the corpus, to their :func:`keyed` documents. No other text moves."""
+    return restrict_to(documents, suspects, "id").join(suspects, KEY)
 
 
 def split_documents(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:

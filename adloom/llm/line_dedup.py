@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adloom.files import ScratchFolder
 from adloom.llm.blocks import changes, small_blocks
-from adloom.llm.corpus import KEY, KEY_SCHEMA, keyed, unpacked, with_findings
+from adloom.llm.corpus import KEY, KEY_SCHEMA, keyed, suspect_documents, unpacked, with_findings
 from adloom.llm.expressions import filter_bits, filter_word, let, or_empty, passes_filter
 from adloom.workspace import materialize, scratch_folder
 
@@ -87,7 +87,7 @@ def _suspects(
 
     # The hashes go to the filter instead, and their line numbers come back.
     numbers = hashes.join(twice, passes, "left_semi").groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))
-    return _lines(with_findings(documents, materialize(numbers, folder), "inner"), min_length, with_keys=True)
+    return _lines(suspect_documents(documents, materialize(numbers, folder)), min_length, with_keys=True)
 
 
 def _lines(documents: DataFrame, min_length: int, with_keys: bool) -> DataFrame:

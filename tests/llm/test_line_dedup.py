@@ -46,7 +46,7 @@ def test_odd_rows_match_brute_force(spark, options):
 
 @pytest.mark.parametrize("bitmap_words", [0, keyed.MAX_BROADCAST_WORDS], ids=["all documents", "picked by a bitmap"])
 def test_findings_too_many_to_broadcast_are_joined_by_a_shuffle(spark, monkeypatch, bitmap_words):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_FINDINGS", 0)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(keyed, "MAX_BROADCAST_WORDS", bitmap_words)
     with session_settings(spark, AS_IF_LARGE):
         cleaned = remove_shared_lines(documents(spark, odd_documents()))
