@@ -1,6 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes what the one before it kept, and is stored as Parquet before the next one starts.
+In every stage, texts of any length count whole, extra columns pass through whatever their names,
+nulls in the columns that it does not use stay as they are, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -18,28 +20,47 @@ from adloom.sinks.table_store import open_store
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws as being like those labelled good. Empty texts go."""
+    """Keep the documents that importance resampling draws as being like those labelled good.
+
+    Null and empty texts go. A tie goes to the smaller id. Rows that share an id, or have none, stay
+    only if all of them are drawn.
+    """
     return keep_resampled(on_all_cores(docs), texts_labelled_good(spark, sf_dir))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that an earlier document holds too, and bring ``n_chars`` up to date. No row goes."""
+    """Drop the lines that an earlier document holds too, and bring ``n_chars`` up to date.
+
+    No row goes, and null and empty texts stay as they are. Rows that share an id are one document,
+    and so are those without one, which come last.
+    """
     cleaned = remove_shared_lines(on_all_cores(docs), with_counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group. Texts that are null or have lost all their words are one group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Texts that are null or have lost all their words are one group. Null ids come last, and of
+    repeated or tied rows exactly one stays.
+    """
     return remove_near_duplicates(on_all_cores(docs), shingle_words=3, radius=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item.
+
+    Null and empty texts stay. Rows that share an id, or have none, stay or go together.
+    """
     return remove_contaminated(on_all_cores(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights, and number each ``repetition``."""
+    """Repeat or leave out documents until the sources have their weights, and number each ``repetition``.
+
+    A column of that name is replaced. Null is a source like any other, null and empty texts count
+    as no words, and a source's rows that share an id are repeated alike.
+    """
     docs = on_all_cores(docs)
     return plan_mixture(docs, cycling_weights(DEFAULT_WEIGHTS)).sample(docs)
 
@@ -57,9 +78,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the ``documents`` in ``sf_dir`` and return the mix.
 
     Each stage's result is a table of its name in ``output_dir``. Started again with the same
-    folder, the pipeline resumes at the first stage that has none. Extra columns pass through every
-    stage untouched, an empty table stays empty, and each operator states what it does with null or
-    repeated ids and with ties.
+    folder, the pipeline resumes at the first stage that has none.
     """
     store = open_store(spark, output_dir, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
