@@ -80,10 +80,10 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
-        self._store.mkdirs(self._path(""))
 
-    def remove(self) -> None:
-        self._store.delete(self._path(""), True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or one of its entries."""
+        self._store.delete(self._path(name), True)
 
 
 class ScratchFolder(OwnFolder):
@@ -91,6 +91,7 @@ class ScratchFolder(OwnFolder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent, "_scratch")
+        self._store.mkdirs(self._path(""))
         self._store.deleteOnExit(self._path(""))
 
     def __enter__(self) -> ScratchFolder:

@@ -7,26 +7,25 @@ subfolder, and a small numbered JSON file then lists the subfolders that are cur
     <root>/commits/0000000007.json
 
 A table that is split by day is read only on the days that a load touches, and an upsert rewrites
-only the files that hold its keys; the rest of their folder is then listed file by file. Nothing is
-ever deleted; :meth:`TableStore.unused_folders` names what a retention job may remove. A store
-expects one writer at a time.
+only the files that hold its keys; the rest of their folder is then listed file by file. What an
+earlier run wrote is never deleted; :meth:`TableStore.unused_folders` names what a retention job
+may remove. A store expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import Counter, deque
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adloom.files import Folder
+from adloom.files import Folder, OwnFolder
 from adloom.functions.columns import column_named
 from adloom.sinks.layout import AS_COMPUTED, Layout, layout_write
 from adloom.workspace import output_folder
@@ -52,11 +51,32 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
+class _OwnWrites:
+    """The folders that one run wrote. Each is removed once none of the last ``versions`` commits lists it."""
+
+    def __init__(self, versions: int):
+        self._writes: dict[str, OwnFolder] = {}
+        self._listed: deque[set[str]] = deque(maxlen=versions)
+
+    def add(self, write: OwnFolder, entries: Iterable[str]) -> None:
+        self._writes |= dict.fromkeys([write.name, *entries], write)
+
+    def remove_replaced(self, committed: Collection[str]) -> None:
+        self._listed.append({*committed, *_enclosing(committed)})
+        for entry in set(self._writes).difference(*self._listed):
+            self._writes.pop(entry).remove(entry.partition("/")[2])
+
+
 class TableStore:
-    """The tables under one root folder, as of the last commit or the open transaction."""
+    """The tables under one root folder, as of the last commit or the open transaction.
+
+    With ``keep_versions``, folders that this object wrote itself are removed so many commits after
+    they were last current. That bounds the storage of a long run, and the time that its readers have.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
         self.spark = spark
+        self._own_writes = _OwnWrites(keep_versions) if keep_versions else None
         self._root = Folder(spark, root)
         self._in_transaction = False
         self._commit, self._state = 0, {"tables": {}, "marks": {}}
@@ -76,7 +96,7 @@ class TableStore:
         committed, self._in_transaction = copy.deepcopy(self._state), True
         try:
             yield
-            if self._state != committed:
+            if changed := self._state != committed:
                 self._root.write_text(f"{_COMMITS}/{self._commit + 1:010d}.json", json.dumps(self._state))
                 self._commit += 1
         except BaseException:
@@ -84,6 +104,8 @@ class TableStore:
             raise
         finally:
             self._in_transaction = False
+        if changed and self._own_writes:
+            self._own_writes.remove_replaced([entry for name in self._state["tables"] for entry in self._folders(name)])
 
     def mark(self, name: str) -> str | int | None:
         """A note of progress that was committed together with the data, such as a batch number."""
@@ -177,7 +199,7 @@ class TableStore:
     def unused_folders(self, table: str) -> list[str]:
         """Folders and files of replaced or abandoned writes. They can go once no job is using the table."""
         current = set(self._folders(table))
-        partly_current = {part for entry in current for part in (_parent(entry), _parent(_parent(entry)))}
+        partly_current = _enclosing(current)
 
         def unused_below(folder: str) -> Iterator[str]:
             for name in self._root.entries(f"{table}/{folder}"):
@@ -219,9 +241,11 @@ class TableStore:
     def _write(self, table: str, rows: DataFrame, layout: Layout, kept: list[str]) -> None:
         if kept:
             self._require_same_columns(table, rows)
-        write = f"{_WRITE_ID}={uuid4().hex}"
-        layout_write(rows, self._root / f"{table}/{write}", layout)
-        added = [f"{write}/{day}" for day in self._root.entries(f"{table}/{write}")] if layout.partition_by else [write]
+        write = OwnFolder(self.spark, self._root / table, f"{_WRITE_ID}={self._commit + 1}")
+        layout_write(rows, write.uri, layout)
+        added = [f"{write.name}/{day}" for day in write.entries()] if layout.partition_by else [write.name]
+        if self._own_writes:
+            self._own_writes.add(write, added)
         with self.transaction():
             self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": kept + added}
 
@@ -248,3 +272,8 @@ def _day_name(entry: str) -> str:
 
 def _parent(entry: str) -> str:
     return entry.rpartition("/")[0]
+
+
+def _enclosing(entries: Iterable[str]) -> set[str]:
+    """The day folders and write folders that hold the entries."""
+    return {folder for entry in entries for folder in (_parent(entry), _parent(_parent(entry)))}

@@ -74,7 +74,7 @@ def update_campaign_totals(store: TableStore, batch: DataFrame) -> None:
     """
     days, layout = distinct_days(batch, "report_date"), by_day("report_date")
     newest = partial(upsert_newest, keys=DAILY_KEY, version=RECORD_VERSION)
-    store.merge_days("current_figures", batch, layout, newest, days)
+    store.merge_keys("current_figures", batch, layout, DAILY_KEY, newest)
     totals = (
         store.read("current_figures", days)
         .groupBy("campaign_id", "report_date")

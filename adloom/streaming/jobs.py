@@ -1,6 +1,6 @@
 """Streaming jobs. Each reads warehouse tables as streams and returns its table once it has caught up.
 
-All take the options of ``StreamRun``: ``output_dir``, ``batches``, ``interval`` and ``max_files``.
+All take the options of ``StreamRun``: ``output_dir``, ``batches``, ``interval``, ``max_files`` and ``keep_versions``.
 """
 
 from __future__ import annotations

@@ -35,6 +35,7 @@ class StreamRun:
             before it ends. If there are fewer files, each is applied in stretches of rows.
         interval: Keep running instead, and take whatever is new this often, as in ``"1 minute"``.
         max_files: The most files of a table that one batch takes, however great the backlog.
+        keep_versions: For how many commits the data that this run wrote and then replaced stays for readers.
     """
 
     def __init__(
@@ -45,13 +46,14 @@ class StreamRun:
         batches: int = 3,
         interval: str | None = None,
         max_files: int = 1000,
+        keep_versions: int = 10,
     ):
         self._spark, self._name, self._interval, self._max_files = spark, name, interval, max_files
         self._batches, self._most_files = 1 if interval else batches, 1
         self._root = Folder(spark, output_folder(spark, output_dir, name))
         self._inputs: dict[str, str] = {}
         self._next_row = f"{name}.next_row"
-        self.store = TableStore(spark, self._root.uri)
+        self.store = TableStore(spark, self._root.uri, keep_versions)
 
     def read(self, data_dir: str, table: str, columns: Sequence[str] = ("*",), parsed: bool = False) -> DataFrame:
         """A warehouse table, or some of its columns, as a stream. One file or many, it is read where it lies.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
@@ -86,6 +87,16 @@ def test_a_restated_record_leaves_its_earlier_campaign(landing):
         assert tuples(totals, "campaign_id", "records") == bag((expected, 1))
 
 
+def test_a_stream_gives_back_the_space_of_the_totals_that_it_has_replaced(landing):
+    landing.add(insight_records=[ad_record(ad, record_id=1, extracted_at=datetime(2024, 1, 6)) for ad in "abc"])
+    totals = landing.catch_up(partial(jobs.stream_campaign_totals, keep_versions=1))
+    assert tuples(totals, "records") == bag((3,))
+    store = TableStore(landing.spark, landing.output_dir)
+    assert store.unused_folders("campaign_totals") == []
+    # New keys rewrote none of the day's stored figures.
+    assert len(store.read("current_figures").inputFiles()) == 3
+
+
 def test_a_late_execution_withdraws_the_alert_of_a_later_week(landing):
     log = [execution(1, 1, "2024-01-01 03:00", rows=10), execution(2, 1, "2024-01-20 03:00", rows=100)]
     log += [execution(3, 2, "2024-01-20 03:00", rows=0)]

@@ -78,6 +78,18 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, store, rows
     )
 
 
+def test_a_long_run_removes_what_it_replaced_of_its_own_writes_and_nothing_else(spark, tmp_path, store, rows):
+    store.replace("t", rows((MONDAY, "earlier run", 0)), DAYS)
+    long_run = TableStore(spark, str(tmp_path), keep_versions=2)
+    long_run.replace("t", rows((MONDAY, "a", 1), (TUESDAY, "b", 1)), DAYS)
+    for version in (2, 3, 4):
+        long_run.replace_days("t", rows((MONDAY, "a", version)), DAYS, [MONDAY])
+
+    assert tuples(long_run.read("t"), "key", "version") == bag(("a", 4), ("b", 1))
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "t"))
+    assert tuples(on_disk) == bag(("earlier run", 0), ("a", 3), ("a", 4), ("b", 1))
+
+
 def test_a_day_can_be_emptied(store, rows):
     store.replace("t", rows((MONDAY, "a", 1), (TUESDAY, "b", 1)), DAYS)
     store.replace_days("t", rows(), DAYS, [MONDAY])
