@@ -79,7 +79,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_id().alias("id"), variant.alias("variant"), F.struct("*").alias("row"))
 
 
-def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Add stored ``findings``, a list of numbers or spans per :data:`KEY`, to :func:`keyed` documents, or else null.
 
     If a count shows the lists to be short enough in all, they are broadcast and no text moves.
@@ -89,9 +89,7 @@ def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left")
     entry_bytes = _SPAN_BYTES if isinstance(listed.dataType.elementType, StructType) else _NUMBER_BYTES
     size = findings.agg(F.sum(_ROW_BYTES + entry_bytes * F.array_size(listed.name).cast("long"))).first()[0]
     if (size or 0) <= MAX_BROADCAST_BYTES:
-        return documents.join(F.broadcast(findings), KEY, how)
-    if how == "inner":
-        return suspect_documents(documents, findings)
+        return documents.join(F.broadcast(findings), KEY, "left")
     if bitmap := KeyBitmap.of(findings, "id"):
         found = bitmap.filter(documents).join(findings, KEY, "left")
         return found.unionByName(bitmap.filter(documents, "left_anti"), allowMissingColumns=True)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from adloom.files import ScratchFolder
 from adloom.llm.anchors import suspect_stretches
 from adloom.llm.blocks import changes, flat_bytes, ranges, values_at
-from adloom.llm.corpus import KEY, KEY_SCHEMA, keyed, with_findings
+from adloom.llm.corpus import KEY, KEY_SCHEMA, keyed, suspect_documents, with_findings
 from adloom.llm.expressions import cut_out, merged_spans, or_empty, window_strides, without_spans
 from adloom.llm.suffix_sort import SuffixSorter, byte_strings
 from adloom.operators.keyed import broadcast_if_few
@@ -67,7 +67,7 @@ def _content() -> Column:
 
 def _repeated_spans(documents: DataFrame, length: int, shard_bytes: int, folder: ScratchFolder) -> DataFrame:
     """Spans, possibly overlapping, that together cover exactly the repeated windows."""
-    suspects = with_findings(documents, suspect_stretches(documents, length, folder), "inner")
+    suspects = suspect_documents(documents, suspect_stretches(documents, length, folder))
     stretches = materialize(suspects.select(*KEY, cut_out(_content(), F.col("stretches"))), folder)
     rare, common = (stretches.where(F.col("common") == flag).drop("common") for flag in (False, True))
     folded, copies = _fold_copies(common, length, shard_bytes, folder)
@@ -79,7 +79,7 @@ def _repeated_spans(documents: DataFrame, length: int, shard_bytes: int, folder:
         .groupBy("shard")
         .applyInArrow(lambda shard: _repeats_in_shard(shard, length), f"{KEY_SCHEMA}, start int, end int")
     )
-    return repeats.unionByName(copies)
+    return materialize(repeats, folder).unionByName(copies)
 
 
 def _fold_copies(
