@@ -28,11 +28,11 @@ from adloom.workspace import materialize, materialized
 
 COMMON_SIGHTINGS = 16
 COMMON_SIGHTINGS_NEARBY = 4
+SLICE_PIECES = 1 << 16
 
 _REGION_BYTES = 4 << 10
 _CHUNK_WINDOWS = 1 << 16
 _BLOCKS_NEARBY = 32
-_MAX_SLICE_PIECES = 1 << 20
 _PIECE = np.dtype([("route", "i8"), ("id", "i8"), ("variant", "i8"), ("start", "i4"), ("end", "i4"), ("common", "?")])
 _STRETCH = {"route": "long", "common": "boolean", "start": "int", "end": "int"}
 
@@ -45,8 +45,7 @@ def suspect_stretches(documents: DataFrame, length: int, folder: ScratchFolder)
     content = F.col("row.text").cast("binary")
     documents = documents.where(F.length(content) >= length)
     expected_pieces = 3 * (documents.agg(F.sum(F.length(content))).first()[0] or 0) // length
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(4 * tasks, expected_pieces // _MAX_SLICE_PIECES)
+    slices = 1 + expected_pieces // SLICE_PIECES
 
     chunks = documents.select(*KEY, cut_out(content, window_strides(content, length, _CHUNK_WINDOWS)))
     schema = f"{KEY_SCHEMA}, stretches array<struct<{', '.join(map(': '.join, _STRETCH.items()))}>>"

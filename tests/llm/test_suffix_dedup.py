@@ -63,7 +63,8 @@ def test_odd_rows_match_brute_force(spark):
 
 
 @pytest.mark.parametrize(("length", "shard_bytes"), [(8, 20_000), (30, 300), (100, 500)])
-def test_tiny_shards_and_crowded_anchors_change_nothing(spark, length, shard_bytes):
+def test_tiny_shards_and_crowded_anchors_change_nothing(spark, monkeypatch, length, shard_bytes):
+    monkeypatch.setattr(anchors, "SLICE_PIECES", 10)
     random = Random(length)
     phrases = ["".join(random.choices("ab", k=random.randrange(1, length))) for _ in range(6)] + ["a" * length]
     rows = [(doc_id, "".join(random.choices(phrases, k=random.randrange(8)))) for doc_id in range(60)]
