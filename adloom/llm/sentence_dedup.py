@@ -1,10 +1,13 @@
-"""Removal of repeated passages, found by hashing every run of consecutive sentences."""
+"""Removal of repeated passages, found by hashing every run of consecutive sentences.
+
+A long passage that begins or ends inside a sentence may hold no whole run, so windows of words are compared too.
+"""
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, chain
 
@@ -14,14 +17,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.files import ScratchFolder
 from adloom.llm.blocks import small_blocks
 from adloom.llm.corpus import KEY, KEY_SCHEMA, keyed, unpacked, with_findings
-from adloom.llm.expressions import merged_spans, or_empty, without_spans
+from adloom.llm.expressions import cut_out, merged_spans, or_empty, without_spans
+from adloom.llm.passages import Words
 from adloom.workspace import materialize, scratch_folder
 
 # A sentence runs to a line break, or to closing punctuation before white space, and owns the space that follows.
 _SENTENCE = re.compile(rb"""(?=\S)(?:[^.!?\n]++|[.!?](?!["')\]]?\s))*+\S*\s*""")
 
+_DIGEST = ["high", "low"]
+_RUNS = f"{KEY_SCHEMA}, high long, low long, start int, end int"
+
 
 @dataclass(frozen=True)
 class RunLength:
@@ -31,15 +39,19 @@ class RunLength:
         sentences: The usual number of sentences in a run.
         min_words: A run takes further sentences until it has so many words, since "Yes. No. Yes." recurs by chance.
         enough_words: A run of long sentences is complete as soon as it has so many words.
+        passage_words: So many consecutive words are a passage, wherever its sentences begin and end.
     """
 
     sentences: int = 3
     min_words: int = 16
     enough_words: int = 24
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("a run needs a sentence or more, and 1 <= min_words <= enough_words")
+        if self.passage_words < 1:
+            raise ValueError("a passage needs a word or more")
 
 
 def sentence_runs(text: bytes, length: RunLength) -> Iterator[tuple[bytes, int, int]]:
@@ -57,39 +69,23 @@ def sentence_runs(text: bytes, length: RunLength) -> Iterator[tuple[bytes, int,
 
 
 def remove_repeated_sentences(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
-    """Remove the sentences of every run that also occurs earlier: in a smaller ``doc_id``, or further up the same text.
+    """Remove every run and every passage that also starts earlier: in a smaller ``doc_id``, or in the same text.
 
     Returns every row with its own columns, the shortened ``text``, and the ``removed`` spans as byte
     offsets into the old text. A column of that name is replaced.
 
-    Null and empty texts, and those shorter than a run, stay as they are. Texts of any length are
+    Null and empty texts, and those with no run or passage, stay as they are. Texts of any length are
     searched whole. Rows of equal id and text are one document and get the same result. Other rows
     under one id are ordered by a hash of their text, and null ids come last. No rows give no rows.
 
     Only digests and offsets are shuffled to find the repeats. A very common run is reduced to its
     first place in each task, and the join back is one that adaptive execution can split.
     """
-
-    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in small_blocks(batches):
-            runs = [list(sentence_runs(text, length)) for text in block["text"].to_pylist()]
-            if any(runs):
-                digests, starts, ends = zip(*chain.from_iterable(runs), strict=True)
-                high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-                keys = block.select(KEY).take(np.repeat(np.arange(len(block)), list(map(len, runs))))
-                spans = pa.array(starts, pa.int32()), pa.array(ends, pa.int32())
-                yield pa.record_batch([*keys.columns, high, low, *spans], [*KEY, "high", "low", "start", "end"])
-
     documents, content = keyed(docs), or_empty("row.text").cast("binary")
-    texts, schema = documents.select(*KEY, content.alias("text")), "high long, low long, start int, end int"
-    digest, place = ["high", "low"], F.struct(*KEY, "start")
+    texts = documents.select(*KEY, content.alias("text"))
     with scratch_folder(docs.sparkSession) as folder:
-        runs = materialize(texts.mapInArrow(list_runs, f"{KEY_SCHEMA}, {schema}"), folder)
-        counted = runs.groupBy(*digest).agg(F.min(place).alias("first"), F.count("*").alias("count"))
-        firsts = materialize(counted.where(F.col("count") > 1).drop("count"), folder)
-        repeats = runs.join(firsts, digest).where(place > F.col("first"))
-        spans = merged_spans(F.collect_set(F.struct("start", "end")))
-        findings = materialize(repeats.groupBy(*KEY).agg(spans.alias("spans")))
+        repeats = _repeated_runs(texts, length, folder).union(_repeated_passages(texts, length.passage_words, folder))
+        findings = materialize(_by_document(repeats.select(*KEY, F.inline("spans"))))
 
     shortened = without_spans(content, F.col("spans")).cast("string")
     return unpacked(
@@ -97,3 +93,75 @@ def remove_repeated_sentences(docs: DataFrame, length: RunLength = RunLength())
         text=F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(shortened),
         removed=F.coalesce("spans", F.array()),
     )
+
+
+def _repeated_runs(texts: DataFrame, length: RunLength, results: ScratchFolder) -> DataFrame:
+    """The ``spans`` that runs of sentences cover which also start earlier."""
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in small_blocks(batches):
+            runs = [list(sentence_runs(text, length)) for text in block["text"].to_pylist()]
+            if any(runs):
+                rows = np.repeat(np.arange(len(block)), list(map(len, runs)))
+                yield _run_batch(block, rows, *zip(*chain.from_iterable(runs), strict=True))
+
+    with scratch_folder(texts.sparkSession) as folder:
+        runs = materialize(texts.mapInArrow(list_runs, _RUNS), folder)
+        return materialize(_later_copies(runs, materialize(_first_places(runs).where("count > 1"), folder)), results)
+
+
+def _repeated_passages(texts: DataFrame, length: int, results: ScratchFolder) -> DataFrame:
+    """The ``spans`` that windows of ``length`` words cover which also start earlier, in up to two rows per document.
+
+    Later copies of a stretch go whole. First copies are compared window by window, if they share an anchor.
+    """
+
+    def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in small_blocks(batches):
+            words = Words.of(block["text"])
+            first, last, anchors = words.stretches(length)
+            batch = _run_batch(block, words.row[first], words.digests(first, last), words.start[first], words.end[last])
+            yield batch.append_column("anchor", pa.array(anchors))
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in small_blocks(batches, "bytes"):
+            words = Words.of(block["bytes"])
+            first = words.windows(length)
+            rows, last = words.row[first], first + length - 1
+            starts, ends = block["start"].to_numpy()[rows] + [words.start[first], words.end[last]]
+            yield _run_batch(block, rows, words.digests(first, last), starts, ends)
+
+    with scratch_folder(texts.sparkSession) as folder:
+        stretches = materialize(texts.mapInArrow(list_stretches, f"{_RUNS}, anchor long"), folder)
+        firsts = materialize(_first_places(stretches, "anchor"), folder)
+        whole = materialize(_later_copies(stretches, firsts.where("count > 1")), results)
+        shared = materialize(firsts.groupBy("anchor").count().where("count > 1").select("anchor"), folder)
+        suspects = materialize(_by_document(firsts.join(shared.hint("merge"), "anchor").select("first.*")), results)
+
+    pieces = with_findings(texts, suspects).select(*KEY, cut_out(F.col("text"), F.col("spans")))
+    with scratch_folder(texts.sparkSession) as folder:
+        windows = materialize(pieces.mapInArrow(list_windows, _RUNS), folder)
+        repeated = materialize(_first_places(windows).where("count > 1"), folder)
+        return whole.union(materialize(_later_copies(windows, repeated), results))
+
+
+def _run_batch(
+    block: pa.RecordBatch, rows: np.ndarray, digests: Sequence[bytes], starts: Sequence[int], ends: Sequence[int]
+) -> pa.RecordBatch:
+    high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+    keys, spans = block.select(KEY).take(rows), (pa.array(starts, pa.int32()), pa.array(ends, pa.int32()))
+    return pa.record_batch([*keys.columns, high, low, *spans], [*KEY, *_DIGEST, "start", "end"])
+
+
+def _first_places(runs: DataFrame, *carried: str) -> DataFrame:
+    first = F.min(F.struct(*KEY, "start", "end"))
+    return runs.groupBy(*_DIGEST, *carried).agg(first.alias("first"), F.count("*").alias("count"))
+
+
+def _later_copies(runs: DataFrame, firsts: DataFrame) -> DataFrame:
+    placed = runs.join(firsts.select(*_DIGEST, "first").hint("merge"), _DIGEST)
+    return _by_document(placed.where(F.struct(*KEY, "start", "end") > F.col("first")))
+
+
+def _by_document(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*KEY).agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))

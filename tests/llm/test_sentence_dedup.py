@@ -1,16 +1,25 @@
-"""Sentence deduplication equals remembering every run as text."""
+"""Sentence deduplication equals remembering every run and every passage as text."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import accumulate
+from random import Random
 
 import pytest
 
 from adloom.llm import jobs
 from adloom.llm.sentence_dedup import RunLength, remove_repeated_sentences
-from tests.llm.corpora import assert_keeps_own_columns, documents, in_corpus_order, odd_documents, stored_rows
+from tests.llm.corpora import (
+    VOCABULARY,
+    assert_keeps_own_columns,
+    documents,
+    in_corpus_order,
+    odd_documents,
+    stored_rows,
+)
 from tests.support import bag, tuples
 
 
@@ -24,24 +33,32 @@ def split_sentences(content: bytes) -> list[bytes]:
 
 
 def brute_force(rows: list[tuple], length: RunLength = RunLength()) -> Counter:
-    seen, results = set(), {}
+    seen, passages, results = set(), set(), {}
     for doc_id, text in in_corpus_order(rows):
         content = (text or "").encode()
         sentences, removed = split_sentences(content), set()
+        totals = list(accumulate((len(sentence.split()) for sentence in sentences), initial=0))
         for first in range(len(sentences)):
             words = []
             for last in range(first, len(sentences)):
                 words += sentences[last].lower().split()
                 if len(words) >= (length.min_words if last - first + 1 >= length.sentences else length.enough_words):
-                    removed |= set(range(first, last + 1)) if tuple(words) in seen else set()
+                    removed |= set(range(totals[first], totals[last + 1])) if tuple(words) in seen else set()
                     seen.add(tuple(words))
                     break
-        kept = [sentence for number, sentence in enumerate(sentences) if number not in removed]
+        words = content.lower().split()
+        for first in range(len(words) - length.passage_words + 1):
+            passage = tuple(words[first : first + length.passage_words])
+            removed |= set(range(first, first + len(passage))) if passage in passages else set()
+            passages.add(passage)
+        kept = [word for number, word in enumerate(re.findall(rb"\S+\s*", content)) if number not in removed]
         results[doc_id, text] = text and b"".join([content.removesuffix(content.lstrip()), *kept]).decode()
     return Counter((row[0], results[row]) for row in rows)
 
 
-@pytest.mark.parametrize("length", [RunLength(), RunLength(1, 2, 2)], ids=["usual", "short runs"])
+@pytest.mark.parametrize(
+    "length", [RunLength(), RunLength(1, 2, 2), RunLength(passage_words=2)], ids=["usual", "short runs", "word pairs"]
+)
 def test_odd_rows_match_brute_force(spark, length):
     rows = [*odd_documents(), (900, ' "So 1.5 it is?!" (Yes...) Go on .\r\nso 1.5 it'), (901, "(yes...) go   on . x")]
     cleaned = remove_repeated_sentences(documents(spark, rows, clashing=True), length)
@@ -56,6 +73,16 @@ def test_the_first_copy_of_a_run_stays_and_so_do_single_repeated_sentences(spark
     assert [tuple(span) for span in cleaned.where("doc_id = 2").first().removed] == [(10, 31)]
 
 
+def test_a_long_passage_goes_whole_wherever_its_sentences_begin_and_end(spark):
+    words = Random(3).sample(VOCABULARY, 120)
+    words[60] += "."
+    cuts = {2: words[35:85], 3: words[5:81], 4: words[65:115]}
+    whole = [(1, " ".join(words)), (5, f"one {' '.join(words[36:85])} short")]
+    rows = [(doc_id, f"a{doc_id} {'  '.join(cut).replace('ka', 'KA')} z{doc_id}") for doc_id, cut in cuts.items()]
+    cleaned = remove_repeated_sentences(documents(spark, whole + rows))
+    assert tuples(cleaned, "doc_id", "text") == bag(*whole, (2, "a2 z2"), (3, "a3 z3"), (4, "a4 z4"))
+
+
 def test_the_job_matches_brute_force(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
