@@ -6,7 +6,7 @@ A long passage that begins or ends inside a sentence may hold no whole run, so w
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, chain
@@ -33,12 +33,12 @@ _RUNS = f"{KEY_SCHEMA}, high long, low long, start int, end int"
 
 @dataclass(frozen=True)
 class RunLength:
-    """How far the run that starts at each sentence reaches.
+    """How far the runs that start or end at each sentence reach.
 
     Attributes:
         sentences: The usual number of sentences in a run.
         min_words: A run takes further sentences until it has so many words, since "Yes. No. Yes." recurs by chance.
-        enough_words: A run of long sentences is complete as soon as it has so many words.
+        enough_words: Fewer sentences than usual are a run too, if they have so many words.
         passage_words: So many consecutive words are a passage, wherever its sentences begin and end.
     """
 
@@ -55,17 +55,25 @@ class RunLength:
 
 
 def sentence_runs(text: bytes, length: RunLength) -> Iterator[tuple[bytes, int, int]]:
-    """The 128-bit digest and the byte span of each run. ASCII case and the kind of white space do not matter."""
+    """The 128-bit digest and the byte span of each run. ASCII case and the kind of white space do not matter.
+
+    Each sentence starts a run of the usual length, and starts and ends one that is as short as can be.
+    So the runs within any series of sentences that is long enough for one cover it to its last sentence.
+    """
     sentences = _SENTENCE.findall(text.lower())
     offsets = list(accumulate(map(len, sentences), initial=len(text) - len(text.lstrip())))
     words = [sentence.split() for sentence in sentences]
     plain, totals = list(map(b" ".join, words)), list(accumulate(map(len, words), initial=0))
-    for first, before in enumerate(totals):
-        usual = max(first + length.sentences, bisect_left(totals, before + length.min_words, first))
-        after = min(usual, bisect_left(totals, before + length.enough_words, first))
-        if after > len(sentences):
-            return
-        yield xxhash.xxh3_128_digest(b" ".join(plain[first:after])), offsets[first], offsets[after]
+    runs = set()
+    for edge, before in enumerate(totals):
+        usual_end = max(edge + length.sentences, bisect_left(totals, before + length.min_words, edge))
+        usual_start = min(edge - length.sentences, bisect_right(totals, before - length.min_words, 0, edge) - 1)
+        nearest_end = min(usual_end, bisect_left(totals, before + length.enough_words, edge))
+        nearest_start = max(usual_start, bisect_right(totals, before - length.enough_words, 0, edge) - 1)
+        runs.update(((edge, usual_end), (edge, nearest_end), (nearest_start, edge)))
+    for first, after in runs:
+        if first >= 0 and after <= len(sentences):
+            yield xxhash.xxh3_128_digest(b" ".join(plain[first:after])), offsets[first], offsets[after]
 
 
 def remove_repeated_sentences(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, islice
 from random import Random
 
 import pytest
@@ -32,21 +32,33 @@ def split_sentences(content: bytes) -> list[bytes]:
     return list(filter(None, sentences))
 
 
+def run_limits(totals: list[int], length: RunLength) -> set[tuple[int, int]]:
+    """The word offsets of all runs, from those of the sentences."""
+
+    def usual(first: int, after: int) -> bool:
+        return after - first >= length.sentences and totals[after] - totals[first] >= length.min_words
+
+    def complete(first: int, after: int) -> bool:
+        return usual(first, after) or totals[after] - totals[first] >= length.enough_words
+
+    runs = []
+    for edge in range(len(totals)):
+        for holds in (usual, complete):
+            runs += islice(((edge, after) for after in range(edge, len(totals)) if holds(edge, after)), 1)
+        runs += islice(((first, edge) for first in reversed(range(edge)) if complete(first, edge)), 1)
+    return {(totals[first], totals[after]) for first, after in runs}
+
+
 def brute_force(rows: list[tuple], length: RunLength = RunLength()) -> Counter:
     seen, passages, results = set(), set(), {}
     for doc_id, text in in_corpus_order(rows):
         content = (text or "").encode()
         sentences, removed = split_sentences(content), set()
         totals = list(accumulate((len(sentence.split()) for sentence in sentences), initial=0))
-        for first in range(len(sentences)):
-            words = []
-            for last in range(first, len(sentences)):
-                words += sentences[last].lower().split()
-                if len(words) >= (length.min_words if last - first + 1 >= length.sentences else length.enough_words):
-                    removed |= set(range(totals[first], totals[last + 1])) if tuple(words) in seen else set()
-                    seen.add(tuple(words))
-                    break
         words = content.lower().split()
+        for start, end in sorted(run_limits(totals, length)):
+            removed |= set(range(start, end)) if tuple(words[start:end]) in seen else set()
+            seen.add(tuple(words[start:end]))
         for first in range(len(words) - length.passage_words + 1):
             passage = tuple(words[first : first + length.passage_words])
             removed |= set(range(first, first + len(passage))) if passage in passages else set()
@@ -83,6 +95,16 @@ def test_a_long_passage_goes_whole_wherever_its_sentences_begin_and_end(spark):
     assert tuples(cleaned, "doc_id", "text") == bag(*whole, (2, "a2 z2"), (3, "a3 z3"), (4, "a4 z4"))
 
 
+def test_a_later_copy_goes_whole_even_if_it_ends_in_short_sentences(spark):
+    words = iter(VOCABULARY)
+    shapes = [(26, 5, 4), (25, 3), (6, 6, 6, 2, 2, 2), (2, 24, 1, 1, 1, 1)]
+    texts = [" ".join(" ".join(islice(words, size)) + "." for size in shape) for shape in shapes]
+    quoting = [f"Before{number}. {text} After{number}." for number, text in enumerate(texts)]
+    cleaned = remove_repeated_sentences(documents(spark, enumerate(texts + texts + quoting)))
+    left = texts + [""] * len(texts) + [f"Before{number}. After{number}." for number in range(len(texts))]
+    assert tuples(cleaned, "doc_id", "text") == bag(*enumerate(left))
+
+
 def test_the_job_matches_brute_force(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
