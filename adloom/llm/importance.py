@@ -68,7 +68,8 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
 def weigh_documents(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     """Each row's ``doc_id``, ``n_ngrams``, their ``mean_log_ratio`` and its ``log_weight``. Needs no shuffle.
 
-    A long document weighs as much as its average passage, since otherwise length would outweigh quality.
+    Every document weighs as much as :data:`PASSAGE_NGRAMS` of its average n-grams. Otherwise length would
+    outweigh quality, and a few words of junk would rank above a long text that is only slightly unusual.
     """
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +84,7 @@ def weigh_documents(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(weigh, "doc_id long, n_ngrams long, total double")
-        .withColumns({"mean_log_ratio": mean, "log_weight": mean * F.least("n_ngrams", F.lit(PASSAGE_NGRAMS))})
+        .withColumns({"mean_log_ratio": mean, "log_weight": mean * PASSAGE_NGRAMS})
         .drop("total")
     )
 

@@ -63,6 +63,15 @@ def test_odd_rows_each_get_a_rank_and_empty_texts_come_last(spark):
     assert_keeps_own_columns(kept)
 
 
+def test_a_hot_group_of_very_short_junk_evicts_no_clean_document(spark):
+    random = Random(4)
+    clean = [(doc_id, prose(random, 300)) for doc_id in range(60)]
+    # Junk made up for this test.
+    junk = [(100 + number, f"Error {number % 50}") for number in range(100)]
+    kept = keep_resampled(documents(spark, clean + junk), documents(spark, clean[::2]))
+    assert tuples(kept, "doc_id", "text") == Counter(clean)
+
+
 def test_empty_tables(spark):
     nothing, docs = documents(spark, []), documents(spark, [(number, "same text") for number in range(5)])
     assert resample_by_importance(nothing, docs).isEmpty()
