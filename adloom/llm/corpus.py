@@ -48,9 +48,18 @@ def on_all_cores(table: DataFrame) -> DataFrame:
 
 def texts_labelled_good(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``doc_id`` and ``text`` of the stored documents whose ``quality`` label is 1."""
-    good = read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & F.col("doc_id").isNotNull())
+    return _texts_of_quality(spark, data_dir, 1)
+
+
+def texts_labelled_bad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the stored documents whose ``quality`` label is 0."""
+    return _texts_of_quality(spark, data_dir, 0)
+
+
+def _texts_of_quality(spark: SparkSession, data_dir: str, quality: int) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels").where(F.col("doc_id").isNotNull())
     docs = on_all_cores(read_corpus_table(spark, data_dir, "documents"))
-    return split_documents(docs.select("doc_id", "text"), good)[0]
+    return split_documents(docs.select("doc_id", "text"), labels.where(F.col("quality") == quality))[0]
 
 
 def document_id() -> Column:

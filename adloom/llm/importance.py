@@ -4,11 +4,14 @@ Two generative models of hashed unigrams and bigrams are counted, one over text
 quality and one over the whole raw corpus. A document's importance weight is the ratio of its
 likelihoods under them. Adding Gumbel noise to the log weights and taking the top k draws k
 documents without replacement, in proportion to those weights.
+
+Both models count each distinct text once, so that copies of a text change no weight, not even its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import log
 
 import numpy as np
@@ -17,15 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.blocks import Tokens, changes, hash_pairs, small_blocks
-from adloom.llm.corpus import without_documents
+from adloom.llm.corpus import split_documents, without_documents
 from adloom.operators.ordered import with_row_number
-from adloom.workspace import materialize
+from adloom.workspace import materialize, materialized, scratch_folder
 
 BUCKETS = 1 << 16
 PASSAGE_NGRAMS = 256
-MIN_NGRAM_RATIO = 0.75
+MIN_RATIO_TO_TYPICAL = 0.75
 
 _PRIOR_COUNT = 5.0
+_SCORE_DECIMALS = 3
 
 
 def _ngram_buckets(tokens: Tokens, buckets: int) -> np.ndarray:
@@ -54,28 +58,72 @@ def count_ngrams(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     return np.bincount(totals["bucket"].to_numpy(), totals["count"].to_numpy(), buckets)
 
 
-def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
-    """For each bucket, the log of its probability in the ``target`` texts over that in the ``raw`` ones.
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once, with a null ``doc_id``. Of rows with ids, only those whose hash recurs are shuffled."""
+    if "doc_id" in docs.columns:
+        with materialized(docs.select("doc_id", F.xxhash64("text").alias("hash"))) as hashes:
+            recurring = materialize(hashes.groupBy("hash").count().where("count > 1"))
+            listed = materialize(hashes.join(recurring, "hash").select("doc_id"))
+        copied, single = split_documents(docs.select("doc_id", "text"), listed)
+        texts = single.select("text").union(copied.select("text").distinct())
+    else:
+        texts = docs.select("text").distinct()
+    return texts.withColumn("doc_id", F.lit(None).cast("long"))
 
-    The target model is smoothed towards the raw one, so a bucket with little evidence has a ratio near 1.
-    """
-    target_counts, raw_counts = count_ngrams(target, buckets), count_ngrams(raw, buckets) + 1 / buckets
-    raw_model = raw_counts / raw_counts.sum()
-    ratios = (target_counts + _PRIOR_COUNT) / (raw_model * target_counts.sum() + _PRIOR_COUNT)
-    return np.log(ratios / (raw_model @ ratios))
 
+@dataclass(frozen=True)
+class NgramModels:
+    """For each bucket, its count in the target texts and in the raw ones."""
+
+    target_counts: np.ndarray
+    raw_counts: np.ndarray
+
+    @classmethod
+    def fit(cls, target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> NgramModels:
+        return cls(count_ngrams(target, buckets), count_ngrams(raw, buckets) + 1 / buckets)
+
+    def log_ratios(self) -> np.ndarray:
+        """For each bucket, the log of its probability in the target texts over that in the raw ones.
+
+        The target model is smoothed towards the raw one, so a bucket with little evidence has a ratio near 1.
+        """
+        raw_model = self.raw_counts / self.raw_counts.sum()
+        ratios = _smoothed_ratio(self.target_counts, raw_model * self.target_counts.sum())
+        return np.log(ratios / (raw_model @ ratios))
+
+    def own_lift(self, ngrams: np.ndarray, rows: np.ndarray, in_target: bool, in_raw: bool) -> np.ndarray:
+        """How much lower each n-gram's log ratio would be if its text were counted in the raw model alone."""
+        _, pairs, own = np.unique(rows * len(self.raw_counts) + ngrams, return_inverse=True, return_counts=True)
+        own_counts, own_total = own[pairs].reshape(ngrams.shape), len(ngrams) * np.bincount(rows)[rows]
+
+        def ratios(taken: bool, added: bool) -> np.ndarray:
+            shares = (self.raw_counts[ngrams] + added * own_counts) / (self.raw_counts.sum() + added * own_total)
+            total = self.target_counts.sum() - taken * own_total
+            return _smoothed_ratio(self.target_counts[ngrams] - taken * own_counts, shares * total)
+
+        return np.log(ratios(taken=False, added=False) / ratios(taken=in_target, added=not in_raw))
 
-def weigh_documents(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
+
+def _smoothed_ratio(counted: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return (counted + _PRIOR_COUNT) / (expected + _PRIOR_COUNT)
+
+
+def weigh_documents(docs: DataFrame, models: NgramModels, in_target: bool = False, in_raw: bool = True) -> DataFrame:
     """Each row's ``doc_id``, ``n_ngrams``, their ``mean_log_ratio`` and its ``log_weight``. Needs no shuffle.
 
     Every document weighs as much as :data:`PASSAGE_NGRAMS` of its average n-grams. Otherwise length would
     outweigh quality, and a few words of junk would rank above a long text that is only slightly unusual.
+    ``in_target`` and ``in_raw`` say which models counted the texts. Each is weighed as if only the raw one had.
     """
+    log_ratios = models.log_ratios()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in small_blocks(batches):
             tokens = Tokens.of(block["text"], marks=True)
-            ratios = log_ratios[_ngram_buckets(tokens, len(log_ratios))]
+            ngrams = _ngram_buckets(tokens, len(log_ratios))
+            ratios = log_ratios[ngrams]
+            if in_target or not in_raw:
+                ratios -= models.own_lift(ngrams, tokens.row, in_target, in_raw)
             n_ngrams = len(ratios) * np.bincount(tokens.row, minlength=len(block))
             totals = np.bincount(tokens.row, ratios.sum(axis=0), len(block)).astype(np.float64)
             yield pa.record_batch({"doc_id": block["doc_id"], "n_ngrams": n_ngrams, "total": totals})
@@ -89,6 +137,36 @@ def weigh_documents(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     )
 
 
+def _weigh_as_unlabelled(texts: DataFrame, docs: DataFrame, models: NgramModels, in_target: bool) -> DataFrame:
+    """The weight that each of the labelled ``texts`` would have as one of ``docs`` without a label."""
+    hashed = F.xxhash64("text")
+    foreign = materialize(texts.select(hashed.alias("hash")).subtract(docs.select(hashed).distinct()))
+    if foreign.isEmpty():
+        return weigh_documents(texts, models, in_target)
+    inside, outside = (texts.join(foreign, hashed == F.col("hash"), how) for how in ("left_anti", "left_semi"))
+    return weigh_documents(inside, models, in_target).union(weigh_documents(outside, models, in_target, in_raw=False))
+
+
+def passing_score(good: DataFrame, bad: DataFrame) -> float:
+    """The least ``mean_log_ratio`` that counts as good, learnt from weighed ``good`` and ``bad`` texts.
+
+    It lies midway between two of their scores, below the median good one, where it misjudges the fewest
+    texts; of several such places, at the lowest. If no bad texts stand apart, it is :data:`MIN_RATIO_TO_TYPICAL`
+    of the median good text's ratio. Scores are counted in narrow bins, so little is collected however many there are.
+    """
+    labelled = good.withColumn("good", F.lit(True)).union(bad.withColumn("good", F.lit(False)))
+    bins = labelled.groupBy(F.round("mean_log_ratio", _SCORE_DECIMALS).alias("score"))
+    counted = bins.agg(F.count_if("good"), F.count_if(~F.col("good"))).toArrow().drop_null().sort_by("score")
+    scores, n_good, n_bad = (column.to_numpy() for column in counted.columns)
+    if not n_good.any():
+        return log(MIN_RATIO_TO_TYPICAL)
+    median = np.searchsorted(np.cumsum(n_good), n_good.sum() / 2)
+    gains = np.cumsum(n_bad - n_good)[:median]
+    if gains.max(initial=0) > 0:
+        return float(scores[gains.argmax() :][:2].mean())
+    return float(scores[median] + log(MIN_RATIO_TO_TYPICAL))
+
+
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add each row's ``rank`` by ``log_weight`` plus Gumbel noise, and whether it is ``kept`` among the first ``k``.
 
@@ -101,28 +179,38 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return ranked.drop("noisy_weight").withColumn("kept", F.col("rank") <= k)
 
 
-def resample_by_importance(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def resample_by_importance(
+    docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0, unwanted: DataFrame | None = None
+) -> DataFrame:
     """Draw ``k`` documents that resemble the ``target`` texts. Returns every row's weight, rank and ``kept``.
 
-    By default ``k`` is the number of documents whose n-grams are, on geometric average, at least
-    :data:`MIN_NGRAM_RATIO` as likely under the target model as under the raw one. The sample is
-    then as large as the good part of the corpus, and a clean corpus loses nothing.
+    By default ``k`` is the number of documents that reach the :func:`passing_score` between the target
+    texts and the ``unwanted`` ones, so the sample is as large as the good part of the corpus. For that,
+    each of these texts is scored as if it were a document without a label.
 
     A text that is null or has no tokens has a null weight and ranks last. Texts of any length count
     whole. Ties go to the smaller id, with null last. Every input row gives one output row and takes
     one place, whether its id is repeated or null. Other columns are ignored. No documents give no
     rows, and with an empty target all weights are equal.
     """
-    weighted = materialize(weigh_documents(docs, fit_log_ratios(target, docs)))
-    if k is None:
-        k = weighted.where(F.col("mean_log_ratio") >= log(MIN_NGRAM_RATIO)).count()
+    with scratch_folder(docs.sparkSession) as folder:
+        target = materialize(distinct_texts(target), folder)
+        models = NgramModels.fit(target, distinct_texts(docs))
+        weighted = materialize(weigh_documents(docs, models))
+        if k is None:
+            unwanted = target.limit(0) if unwanted is None else materialize(distinct_texts(unwanted), folder)
+            good = _weigh_as_unlabelled(target, docs, models, in_target=True)
+            bad = _weigh_as_unlabelled(unwanted, docs, models, in_target=False)
+            k = weighted.where(F.col("mean_log_ratio") >= passing_score(good, bad)).count()
     return gumbel_top_k(weighted, k, seed).select("doc_id", "kept", "rank", *weighted.drop("doc_id").columns)
 
 
-def keep_resampled(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def keep_resampled(
+    docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0, unwanted: DataFrame | None = None
+) -> DataFrame:
     """The documents, with all their columns, that :func:`resample_by_importance` draws.
 
     Rows that share an id, or have none, stay only if all of them are drawn.
     """
-    rejected = resample_by_importance(docs, target, k, seed).where(~F.col("kept")).select("doc_id")
+    rejected = resample_by_importance(docs, target, k, seed, unwanted).where(~F.col("kept")).select("doc_id")
     return without_documents(docs, materialize(rejected))

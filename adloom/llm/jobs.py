@@ -19,7 +19,7 @@ from adloom.llm import (
     toxicity,
     url_filter,
 )
-from adloom.llm.corpus import on_all_cores, read_corpus_table, texts_labelled_good
+from adloom.llm.corpus import on_all_cores, read_corpus_table, texts_labelled_bad, texts_labelled_good
 from adloom.llm.expressions import or_empty, span_total
 
 
@@ -66,8 +66,8 @@ def url_verdicts(
 
 def quality_resampling(spark: SparkSession, data_dir: str, k: int | None = None, seed: int = 0) -> DataFrame:
     """Weigh every document by its likeness to those labelled good, and draw a sample by those weights."""
-    target = texts_labelled_good(spark, data_dir)
-    return importance.resample_by_importance(_documents(spark, data_dir), target, k, seed)
+    target, unwanted = texts_labelled_good(spark, data_dir), texts_labelled_bad(spark, data_dir)
+    return importance.resample_by_importance(_documents(spark, data_dir), target, k, seed, unwanted)
 
 
 def shared_line_removal(spark: SparkSession, data_dir: str, min_length: int = 10) -> DataFrame:

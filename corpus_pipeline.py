@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.llm.corpus import on_all_cores, read_corpus_table, texts_labelled_good
+from adloom.llm.corpus import on_all_cores, read_corpus_table, texts_labelled_bad, texts_labelled_good
 from adloom.llm.decontamination import remove_contaminated
 from adloom.llm.importance import keep_resampled
 from adloom.llm.line_dedup import remove_shared_lines
@@ -25,7 +25,8 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts go. A tie goes to the smaller id. Rows that share an id, or have none, stay
     only if all of them are drawn.
     """
-    return keep_resampled(on_all_cores(docs), texts_labelled_good(spark, sf_dir))
+    target, unwanted = texts_labelled_good(spark, sf_dir), texts_labelled_bad(spark, sf_dir)
+    return keep_resampled(on_all_cores(docs), target, unwanted=unwanted)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adloom.llm import jobs
 from adloom.llm.importance import count_ngrams, gumbel_top_k, keep_resampled, resample_by_importance
 from adloom.session import session_settings
@@ -72,6 +73,33 @@ def test_a_hot_group_of_very_short_junk_evicts_no_clean_document(spark):
     assert tuples(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_hot_groups_of_junk_and_of_clean_text_change_no_weight(spark):
+    random = Random(5)
+    clean = [(doc_id, prose(random, 300)) for doc_id in range(60)]
+    # Junk made up for this test.
+    junk = [(100, "BUY!! NOW!! " * 200), (101, " | ".join(prose(random, 200).split()))]
+    clean_copies = [(doc_id, clean[0][1]) for doc_id in [0, None, *range(200, 240)]]
+    junk_copies = [(doc_id, junk[0][1]) for doc_id in range(300, 350)]
+
+    usual = resample_by_importance(documents(spark, clean + junk), documents(spark, clean[::2]).select("text"))
+    docs = documents(spark, clean + junk + clean_copies + junk_copies)
+    skewed = resample_by_importance(docs, documents(spark, clean[::2] + clean_copies[:5]))
+    weights = dict(skewed.where("doc_id < 200").select("doc_id", "log_weight").collect())
+    assert weights == pytest.approx(dict(usual.select("doc_id", "log_weight").collect()))
+    assert tuples(skewed.where("kept"), "doc_id") == Counter((doc_id,) for doc_id, _ in clean + clean_copies)
+
+
+def test_the_labels_set_the_bar_when_near_copies_of_junk_lift_all_other_scores(spark, tmp_path):
+    random = Random(6)
+    clean = [(doc_id, prose(random, 300)) for doc_id in range(60)]
+    # Junk made up for this test.
+    junk = [(doc_id, prose(random, 280) + " click here" * 10) for doc_id in range(100, 120)]
+    near_copies = [(doc_id, "BUY!! NOW!! " * 200 + str(doc_id)) for doc_id in range(200, 240)]
+    rows, labels = clean + junk + near_copies, [(doc_id, int(doc_id < 100), 0) for doc_id, _ in (clean + junk)[::2]]
+    kept = corpus_pipeline.select_by_quality(spark, documents(spark, rows), write_corpus(tmp_path, rows, labels=labels))
+    assert tuples(kept, "doc_id", "text") == Counter(clean)
+
+
 def test_empty_tables(spark):
     nothing, docs = documents(spark, []), documents(spark, [(number, "same text") for number in range(5)])
     assert resample_by_importance(nothing, docs).isEmpty()
