@@ -17,11 +17,22 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.files import ScratchFolder
-from adloom.llm.blocks import PACKED, changes, flat_bytes, hash_pairs, pack, scramble, small_blocks, unpack, values_at
+from adloom.llm.blocks import (
+    PACKED,
+    changes,
+    flat_bytes,
+    hash_pairs,
+    pack,
+    ranges,
+    scramble,
+    small_blocks,
+    unpack,
+    values_at,
+)
 from adloom.llm.corpus import KEY, KEY_SCHEMA
 from adloom.llm.expressions import cut_out, window_strides
 from adloom.workspace import materialize, materialized
@@ -33,6 +44,7 @@ SLICE_PIECES = 1 << 16
 _REGION_BYTES = 4 << 10
 _CHUNK_WINDOWS = 1 << 16
 _BLOCKS_NEARBY = 32
+_WINDOW_BLOCKS = 4
 _PIECE = np.dtype([("route", "i8"), ("id", "i8"), ("variant", "i8"), ("start", "i4"), ("end", "i4"), ("common", "?")])
 _STRETCH = {"route": "long", "common": "boolean", "start": "int", "end": "int"}
 
@@ -48,9 +60,30 @@ def suspect_stretches(documents: DataFrame, length: int, folder: ScratchFolder)
     slices = 1 + expected_pieces // SLICE_PIECES
 
     chunks = documents.select(*KEY, cut_out(content, window_strides(content, length, _CHUNK_WINDOWS)))
+    dealt = chunks.mapInArrow(lambda batches: _deal_by_anchor(batches, length, slices), PACKED)
+    return _shared_stretches(dealt, length, slices, folder)
+
+
+def narrowed_stretches(stretches: DataFrame, length: int, folder: ScratchFolder) -> DataFrame:
+    """Like :func:`suspect_stretches`, within stored ``stretches`` that have their ``bytes`` and share no window.
+
+    Here a window's anchor is the hash of all its bytes, so that windows which only share a phrase part ways.
+    """
+    slices = 1 + (stretches.agg(window_total(length)).first()[0] or 0) // SLICE_PIECES
+    dealt = stretches.mapInArrow(lambda batches: _deal_by_window(batches, length, slices), PACKED)
+    return _shared_stretches(dealt, length, slices, folder)
+
+
+def window_total(length: int) -> Column:
+    """The number of windows in a group of stretches."""
+    return F.sum(F.col("end") - F.col("start") - (length - 1))
+
+
+def _shared_stretches(dealt: DataFrame, length: int, slices: int, folder: ScratchFolder) -> DataFrame:
+    """Each document's stretches, made of the ``dealt`` pieces whose anchor is seen more than once."""
     schema = f"{KEY_SCHEMA}, stretches array<struct<{', '.join(map(': '.join, _STRETCH.items()))}>>"
     # Which pieces are salted depends on how the rows were batched, so a retried task must read them, not redo them.
-    with materialized(chunks.mapInArrow(lambda batches: _deal_by_anchor(batches, length, slices), PACKED)) as pieces:
+    with materialized(dealt) as pieces:
         shared = pieces.groupBy("slice").applyInArrow(lambda rows: _route_shared_pieces(rows, slices), PACKED)
         return materialize(shared.groupBy("slice").applyInArrow(lambda rows: _join_up(rows, length), schema), folder)
 
@@ -115,6 +148,26 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _deal_by_window(stretches: Iterator[pa.RecordBatch], length: int, slices: int) -> Iterator[pa.RecordBatch]:
+    found = (_single_windows(block, length) for block in small_blocks(stretches, "bytes"))
+    for nearby in batched(found, _WINDOW_BLOCKS, strict=False):
+        pieces = np.concatenate(nearby)
+        yield pack(pieces, pieces["route"].view(np.uint64) % slices)
+
+
+def _single_windows(stretches: pa.RecordBatch, length: int) -> np.ndarray:
+    """Each window as a piece of its own, with a hash of all its bytes for a route. A collision only adds suspects."""
+    content, bounds = flat_bytes(stretches["bytes"])
+    counts = np.diff(bounds) - (length - 1)
+    places, starts = ranges(bounds[:-1], counts), ranges(stretches["start"].to_numpy(), counts)
+    words, hashes = values_at(content, "<u8").copy(), np.zeros(len(places), np.uint64)
+    for offset in (*range(0, length - 8, 8), length - 8):
+        hashes = hash_pairs(hashes, words[places + offset])
+    keys = [np.repeat(stretches[name].to_numpy(), counts) for name in KEY]
+    fields = [hashes.view(np.int64), *keys, starts, starts + length, np.zeros(len(places), bool)]
+    return np.asarray(np.rec.fromarrays(fields, _PIECE))
+
+
 def _route_shared_pieces(rows: pa.Table, slices: int) -> pa.Table:
     """Route the pieces of one slice of the anchors, less those that stand alone, and deal them out by document."""
     pieces, firsts, sightings = _by_anchor(unpack(rows, _PIECE))

@@ -4,8 +4,9 @@ A *window* is the first ``min_length`` bytes of a suffix. Spark cuts the corpus
 separating equal windows, and each shard gets a suffix array:
 
 1. Cut out the stretches of text that can hold a repeat, each with its route (see ``anchors``).
-2. So that no shard is swamped, fold the identical stretches of a common route into their earliest,
-   and deal those of a route that is crowded even then window by window.
+2. So that no shard is swamped, fold the identical stretches of a common route into their earliest.
+   A route that is crowded even then is sorted in parts. Only the earliest windows of each part go
+   on, and only if a hash of all their bytes is seen again; they get new routes by that hash.
 3. Deal the stretches to shards by route.
 4. Sort each shard's suffixes, bucket by bucket, and mark all but the earliest of equal windows.
 """
@@ -19,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.files import ScratchFolder
-from adloom.llm.anchors import suspect_stretches
+from adloom.llm.anchors import narrowed_stretches, suspect_stretches, window_total
 from adloom.llm.blocks import changes, flat_bytes, ranges, values_at
 from adloom.llm.corpus import KEY, KEY_SCHEMA, keyed, suspect_documents, with_findings
-from adloom.llm.expressions import cut_out, merged_spans, or_empty, window_strides, without_spans
+from adloom.llm.expressions import cut_out, merged_spans, or_empty, without_spans
 from adloom.llm.suffix_sort import SuffixSorter, byte_strings
 from adloom.operators.keyed import broadcast_if_few
 from adloom.workspace import materialize, scratch_folder
@@ -30,6 +31,7 @@ from adloom.workspace import materialize, scratch_folder
 SHARD_BYTES = 1 << 20
 
 _PLACE = [*KEY, "start"]
+_SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, end int"
 
 
 def remove_repeated_bytes(docs: DataFrame, min_length: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -65,35 +67,38 @@ def _content() -> Column:
     return or_empty("row.text").cast("binary")
 
 
+def _byte_total() -> Column:
+    return F.sum(F.col("end") - F.col("start"))
+
+
 def _repeated_spans(documents: DataFrame, length: int, shard_bytes: int, folder: ScratchFolder) -> DataFrame:
     """Spans, possibly overlapping, that together cover exactly the repeated windows."""
-    suspects = suspect_documents(documents, suspect_stretches(documents, length, folder))
-    stretches = materialize(suspects.select(*KEY, cut_out(_content(), F.col("stretches"))), folder)
-    rare, common = (stretches.where(F.col("common") == flag).drop("common") for flag in (False, True))
-    folded, copies = _fold_copies(common, length, shard_bytes, folder)
+    rare, folded, copies = _cut_and_fold(documents, suspect_stretches(documents, length, folder), folder)
+    loads = folded.groupBy("route").agg(window_total(length).alias("windows"), _byte_total().alias("size"))
+    crowded = materialize(loads.where(F.col("windows") > shard_bytes), folder)
+    if count := crowded.count():
+        busy, calm = (folded.join(broadcast_if_few(crowded, count), "route", how) for how in ("inner", "left_anti"))
+        rerouted, settled = _thin_out(documents, busy, length, shard_bytes, folder)
+        folded, copies = calm.unionByName(rerouted), copies.unionByName(settled)
 
     unsorted = rare.unionByName(folded)
-    shards = 1 + (unsorted.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // shard_bytes
+    shards = 1 + (unsorted.agg(_byte_total()).first()[0] or 0) // shard_bytes
     repeats = (
         unsorted.select(F.pmod(F.xxhash64("route"), F.lit(shards)).alias("shard"), *_PLACE, "bytes")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _repeats_in_shard(shard, length), f"{KEY_SCHEMA}, start int, end int")
+        .applyInArrow(lambda shard: _SortedShard(shard, length).repeats(), _SPAN_SCHEMA)
     )
     return materialize(repeats, folder).unionByName(copies)
 
 
-def _fold_copies(
-    common: DataFrame, length: int, max_windows: int, folder: ScratchFolder
-) -> tuple[DataFrame, DataFrame]:
-    """The stretches left to sort, with at most ``max_windows`` on any route, and the spans of their later copies."""
-    distinct, copies = _split_off_copies(common, folder)
-    windows = F.sum(F.col("end") - F.col("start") - (length - 1)).alias("windows")
-    crowded = materialize(distinct.groupBy("route").agg(windows).where(F.col("windows") > max_windows), folder)
-    if not (count := crowded.count()):
-        return distinct, copies
-    busy, calm = (distinct.join(broadcast_if_few(crowded, count), "route", how) for how in ("left_semi", "left_anti"))
-    singles, single_copies = _split_off_copies(_single_windows(busy, length), folder)
-    return calm.unionByName(singles), copies.unionByName(single_copies)
+def _cut_and_fold(
+    documents: DataFrame, suspects: DataFrame, folder: ScratchFolder
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The suspects' rare stretches and their distinct common ones, with bytes, and the spans of the latter's copies."""
+    texts = suspect_documents(documents, suspects)
+    stretches = materialize(texts.select(*KEY, cut_out(_content(), F.col("stretches"))), folder)
+    rare, common = (stretches.where(F.col("common") == flag).drop("common") for flag in (False, True))
+    return rare, *_split_off_copies(common, folder)
 
 
 def _split_off_copies(stretches: DataFrame, folder: ScratchFolder) -> tuple[DataFrame, DataFrame]:
@@ -103,38 +108,68 @@ def _split_off_copies(stretches: DataFrame, folder: ScratchFolder) -> tuple[Data
     return earliest, stretches.select(*_PLACE, "end").join(earliest, _PLACE, "left_anti")
 
 
-def _single_windows(stretches: DataFrame, length: int) -> DataFrame:
-    """Each window as a stretch of its own, routed by all of its bytes. Such a route has just one distinct stretch."""
-    content, offset = F.col("bytes"), F.col("offset")
-    windows = stretches.repartition(*_PLACE).select(
-        *KEY, F.col("start").alias("offset"), cut_out(content, window_strides(content, length, 1))
-    )
-    moved = [(offset + F.col(name)).alias(name) for name in ("start", "end")]
-    return windows.select(F.xxhash64("bytes").alias("route"), *KEY, *moved, "bytes")
-
-
-def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
-    """The spans covered by the shard's windows that have an earlier equal."""
-    shard = shard.sort_by([(name, "ascending") for name in _PLACE])
-    content, bounds = flat_bytes(shard["bytes"].combine_chunks())
-    windows, repeated = values_at(content, f"V{length}"), np.zeros(len(content), bool)
-    # No window lies in two stretches, so with these in order, windows lie in the shard as they do in the corpus.
-    distinct = np.any([changes(shard[name].to_numpy()) for name in _PLACE], axis=0)
-    starts = ranges(bounds[:-1], (np.diff(bounds) - (length - 1)) * distinct)
-
-    for bucket in SuffixSorter(content).sorted_buckets(starts):
-        ordered = byte_strings(windows[bucket])
-        heads = np.append(True, pc.not_equal(ordered[1:], ordered[:-1]).to_numpy(zero_copy_only=False))
-        repeated[bucket] = True
-        repeated[np.minimum.reduceat(bucket, np.flatnonzero(heads))] = False
-
-    first, after = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    rows = np.searchsorted(bounds, first, "right") - 1
-    shift = shard["start"].to_numpy()[rows] - bounds[rows]
-    return pa.table(
-        {
-            **{name: shard[name].take(rows) for name in KEY},
-            "start": (first + shift).astype(np.int32),
-            "end": (after + shift + length - 1).astype(np.int32),
-        }
-    )
+def _thin_out(
+    documents: DataFrame, busy: DataFrame, length: int, shard_bytes: int, folder: ScratchFolder
+) -> tuple[DataFrame, DataFrame]:
+    """What is left to sort of crowded routes of ``size`` bytes, on new routes, and the spans of the repeats so far.
+
+    However many documents hold a window, at most one of them per part of its route goes on.
+    """
+    part = F.pmod(F.xxhash64(*_PLACE), F.ceil(F.col("size") / shard_bytes))
+    parts = busy.select("route", part.alias("part"), *_PLACE, "bytes").groupBy("route", "part")
+    runs = parts.applyInArrow(lambda shard: _SortedShard(shard, length).runs(), f"{_SPAN_SCHEMA}, bytes binary")
+    runs = materialize(runs, folder)
+    earliest, repeats = runs.where(F.col("bytes").isNotNull()), runs.where(F.col("bytes").isNull()).drop("bytes")
+    rare, folded, copies = _cut_and_fold(documents, narrowed_stretches(earliest, length, folder), folder)
+    return rare.unionByName(folded), repeats.unionByName(copies)
+
+
+class _SortedShard:
+    """A shard's windows, told apart by its suffix array into those that have an earlier equal in it and the rest."""
+
+    def __init__(self, shard: pa.Table, length: int):
+        shard = shard.sort_by([(name, "ascending") for name in _PLACE])
+        content, bounds = flat_bytes(shard["bytes"].combine_chunks())
+        windows, repeated = values_at(content, f"V{length}"), np.zeros(len(content), bool)
+        # No window lies in two stretches, so with these in order, windows lie in the shard as they do in the corpus.
+        distinct = np.any([changes(shard[name].to_numpy()) for name in _PLACE], axis=0)
+        starts = ranges(bounds[:-1], (np.diff(bounds) - (length - 1)) * distinct)
+
+        for bucket in SuffixSorter(content).sorted_buckets(starts):
+            ordered = byte_strings(windows[bucket])
+            heads = np.append(True, pc.not_equal(ordered[1:], ordered[:-1]).to_numpy(zero_copy_only=False))
+            repeated[bucket] = True
+            repeated[np.minimum.reduceat(bucket, np.flatnonzero(heads))] = False
+
+        self._shard, self._length, self._content, self._bounds = shard, length, content, bounds
+        self._starts, self._repeated = starts, repeated
+
+    def repeats(self) -> pa.Table:
+        """The spans covered by the windows that have an earlier equal."""
+        return self._spans(*self._covered(self._repeated))
+
+    def runs(self) -> pa.Table:
+        """The :meth:`repeats`, whose ``bytes`` are null, and the stretches of all other windows."""
+        earliest = np.zeros_like(self._repeated)
+        earliest[self._starts] = ~self._repeated[self._starts]
+        first, after = self._covered(earliest)
+        texts = [self._content[start:end].tobytes() for start, end in zip(first, after, strict=True)]
+        stretches = self._spans(first, after).append_column("bytes", pa.array(texts, pa.binary()))
+        return pa.concat_tables([stretches, self.repeats()], promote_options="default")
+
+    def _covered(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the shard the bytes of each run of marked windows start and end."""
+        first, after = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+        return first, after + self._length - 1
+
+    def _spans(self, first: np.ndarray, after: np.ndarray) -> pa.Table:
+        """Spans of the shard as spans of their documents."""
+        rows = np.searchsorted(self._bounds, first, "right") - 1
+        shift = self._shard["start"].to_numpy()[rows] - self._bounds[rows]
+        return pa.table(
+            {
+                **{name: self._shard[name].take(rows) for name in KEY},
+                "start": (first + shift).astype(np.int32),
+                "end": (after + shift).astype(np.int32),
+            }
+        )

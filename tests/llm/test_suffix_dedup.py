@@ -13,11 +13,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adloom.llm import anchors, jobs
+from adloom.llm import anchors, jobs, suffix_dedup
 from adloom.llm.corpus import keyed
 from adloom.llm.suffix_dedup import remove_repeated_bytes
 from adloom.llm.suffix_sort import COVER, PERIOD, SuffixSorter
-from adloom.workspace import scratch_folder
+from adloom.workspace import materialize, scratch_folder
 from tests.llm.corpora import documents, in_corpus_order, odd_documents, prose, stored_rows
 from tests.support import tuples
 
@@ -71,6 +71,25 @@ def test_tiny_shards_and_crowded_anchors_change_nothing(spark, monkeypatch, leng
     assert outcome(remove_repeated_bytes(documents(spark, rows), length, shard_bytes)) == brute_force(rows, length)
 
 
+@pytest.mark.parametrize("times", [2, 8], ids=["shorter than a window", "longer than a window"])
+def test_a_phrase_in_every_document_makes_no_row_per_window(spark, monkeypatch, times):
+    random, phrase, stored = Random(2), "Follow us for more stories like this one. " * times, []
+    rows = [(doc_id, f"{random.randbytes(30).hex()}{phrase}{random.randbytes(30).hex()}") for doc_id in range(600)]
+
+    def counted(table, folder=None):
+        table = materialize(table, folder)
+        stored.append(table.count())
+        return table
+
+    with monkeypatch.context() as patch:
+        patch.setattr(suffix_dedup, "materialize", counted)
+        spans = suffix_dedup._repeated_spans(keyed(documents(spark, rows)), 100, 20_000, scratch_folder(spark))
+    assert max(spans.count(), *stored) < 10 * len(rows)
+
+    rows += [rows[5], (5, rows[6][1][20:]), (None, rows[7][1][:-20])]
+    assert outcome(remove_repeated_bytes(documents(spark, rows), shard_bytes=3_000)) == brute_force(rows)
+
+
 def test_only_copied_text_is_sorted_and_it_travels_without_overlaps(spark):
     random = Random(1)
     copied = prose(random, 300)
