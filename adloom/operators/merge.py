@@ -78,22 +78,25 @@ def upsert_changes(
     """
     if "last_seen" not in target.columns:
         target = target.withColumns({"change": F.lit("inserted"), "last_seen": F.struct(*version)})
-    arriving = source.withColumns({"change": F.lit(None).cast("string"), "last_seen": F.struct(*version)})
-    both = target.unionByName(arriving).select(*keys, F.struct(*source.columns).alias("row"), "change", "last_seen")
+    untracked = {name: F.lit(None).cast(target.schema[name].dataType) for name in ("change", "last_seen")}
+    both = target.unionByName(source.withColumns(untracked))
 
     # One shuffle brings each key's stored row and its newest arrival together, in that order.
-    order = [F.col("change").isNull(), F.desc("last_seen")]
-    following = F.lead(F.struct("row", "last_seen")).over(Window.partitionBy(*keys).orderBy(*order))
-    pairs = top_per_key(both, keys, order, 2).withColumn("new", following).where(F.col("rank") == 1)
+    # Structs are built only after it, so that keys and versions do not cross it twice.
+    order = [F.desc_nulls_last(name) for name in ("last_seen", *version)]
+    following = F.lead(F.struct(*source.columns)).over(Window.partitionBy(*keys).orderBy(*order))
+    pairs = top_per_key(both, keys, order, 2, "_rank").withColumn("_new", following).where(F.col("_rank") == 1)
 
-    row, new = F.col("row"), F.col("new")
-    is_newer = new["last_seen"] > F.col("last_seen")
+    new = F.col("_new")
+    seen = F.coalesce("last_seen", F.struct(*version))
+    new_version = F.struct(*[new[name].alias(name) for name in version])
+    is_newer = new_version > seen
     # Structs compare field by field with nulls equal.
-    differs = F.struct(*[row[name] for name in values]) != F.struct(*[new["row"][name] for name in values])
+    differs = F.struct(*values) != F.struct(*[new[name].alias(name) for name in values])
     effect = F.when(is_newer & differs, "updated").when(is_newer, "unchanged")
     merged = pairs.select(
-        F.when(is_newer & differs, new["row"]).otherwise(row).alias("row"),
+        F.when(is_newer & differs, new).otherwise(F.struct(*source.columns)).alias("row"),
         F.coalesce(effect, "change", F.lit("inserted")).alias("change"),
-        F.greatest("last_seen", new["last_seen"]).alias("last_seen"),
+        F.greatest(seen, new_version).alias("last_seen"),
     )
     return merged.select("row.*", "change", "last_seen")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -76,13 +77,18 @@ def upsert_records(store: TableStore, records: DataFrame, load_id: int, as_of: d
     """
     facts = records_to_facts(records, load_id, as_of).dropna(subset=["ad_id", "report_start_dt", "report_end_dt"])
     unhashed = with_report_date(facts).withColumn("rowhash", F.lit(None).cast("string"))
-    store.merge_keys(TRACKED_FACT_TABLE, unhashed, FACT_LAYOUT, FACT_KEY, merge_tracked_facts)
+    layout = replace(FACT_LAYOUT, fill=_fill_row_hashes)
+    store.merge_keys(TRACKED_FACT_TABLE, unhashed, layout, FACT_KEY, merge_tracked_facts)
 
 
 def merge_tracked_facts(stored: DataFrame, unhashed: DataFrame) -> DataFrame:
-    """Resolve each key in one shuffle, and only then hash the rows that have won."""
-    merged = upsert_changes(stored, unhashed, FACT_KEY, [*RECORD_VERSION, "load_id"], FACT_COLUMNS)
-    return merged.withColumn("rowhash", F.coalesce("rowhash", row_hash(FACT_COLUMNS)))
+    """Resolve each key in one shuffle. Arriving rows that win are still without their hash."""
+    return upsert_changes(stored, unhashed, FACT_KEY, [*RECORD_VERSION, "load_id"], FACT_COLUMNS)
+
+
+def _fill_row_hashes(facts: DataFrame) -> DataFrame:
+    """Hashes do not compress, so new rows get theirs only in the task that writes them."""
+    return facts.withColumn("rowhash", F.coalesce("rowhash", row_hash(FACT_COLUMNS)))
 
 
 def changes_of_load(store: TableStore, load_id: int) -> DataFrame:

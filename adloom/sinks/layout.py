@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -18,6 +18,8 @@ class Layout:
             in one task, so choose a key without any. Without it, rows are spread evenly.
         sort_keys: The order within each file.
         rebalance: Whether an even spread is worth a shuffle. If not, each task writes what it holds.
+        fill: Fills in values that follow from the rest of their row, such as a hash. It is applied
+            after the shuffle and the sort, which then need not carry them, and must keep the columns.
     """
 
     partition_by: str | Sequence[str] | None = None
@@ -25,6 +27,7 @@ class Layout:
     sort_keys: Sequence[str] = ()
     compression: str = "zstd"
     rebalance: bool = True
+    fill: Callable[[DataFrame], DataFrame] | None = None
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A Parquet writer that produces this layout."""
@@ -38,6 +41,8 @@ class Layout:
             rows = rows.hint("rebalance", *folders)
         if self.sort_keys:
             rows = rows.sortWithinPartitions(*folders, *self.sort_keys)
+        if self.fill:
+            rows = self.fill(rows)
         writer = rows.write.format("parquet").options(**options)
         return writer.partitionBy(*folders) if folders else writer
 

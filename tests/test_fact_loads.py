@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from adloom.files import Folder
+from adloom.functions.hashing import row_hash
 from adloom.plans.facts import jobs, loads
 from adloom.plans.facts.table import FACT_TABLE
 from adloom.schemas import EXTRACT_COLUMNS, FACT_COLUMNS
@@ -99,6 +100,23 @@ def test_an_upsert_survives_a_stop_and_replays(spark, tmp_path, store):
     assert tuples(store.read(loads.TRACKED_FACT_TABLE)) == stored
 
 
+def test_an_upsert_takes_null_keys_copies_stale_versions_and_empty_loads(spark, store):
+    first = delivery(spark, MONDAY, *[ad_record("a", spend=spend) for spend in "123"], ad_record("a", age="18-24"))
+    second = delivery(spark, TUESDAY, ad_record("a", spend="9"), ad_record("a", age="", spend="3"), ad_record(None))
+    stale = delivery(spark, datetime(2024, 1, 7), ad_record("a", age="18-24", spend="7"), ad_record("b", "no day"))
+    undated = delivery(spark, TUESDAY, *[ad_record("b", spend=spend, extracted_at=None) for spend in "45"])
+    loads.upsert_records(store, delivery(spark, MONDAY), 0, MONDAY)
+    loads.upsert_records(store, first.union(first), 1, MONDAY)
+    loads.upsert_records(store, second.union(second).union(stale).union(undated), 2, TUESDAY)
+    loads.upsert_records(store, delivery(spark, TUESDAY), 3, TUESDAY)
+
+    facts = loads.changes_of_load(store, 2)
+    assert tuples(facts, "ad_id", "target_age_range", "spend", "record_id", "last_seen.record_id", "change") == bag(
+        ("a", None, 3, 82, 91, "unchanged"), ("a", "18-24", None, 83, 83, "kept"), ("b", None, 5, 91, 91, "inserted")
+    )
+    assert tuples(facts) == tuples(facts.withColumn("rowhash", row_hash(FACT_COLUMNS)))
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 0)])
 def test_a_newer_report_withdraws_rows_of_its_campaign_days_only(spark, store, order):
     deliveries = [

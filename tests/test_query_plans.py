@@ -92,6 +92,24 @@ def test_an_upsert_resolves_its_keys_in_one_shuffle(spark, sample_dir, written_p
     assert all(re.search(r"WindowGroupLimit .*, 2, Partial", plan) for plan in written_plans)
 
 
+def test_an_upsert_shuffles_each_value_once_per_row_and_hashes_last(spark, sample_dir, monkeypatch):
+    writes, write = [], table_store.layout_write
+
+    def record(rows, path, layout):
+        query = layout.writer(rows)._df._jdf.queryExecution()
+        writes.append((rows.columns, spark._jvm.PythonSQLUtils.explainString(query, "formatted")))
+        write(rows, path, layout)
+
+    monkeypatch.setattr(table_store, "layout_write", record)
+    fact_upsert(spark, sample_dir)
+    assert len(writes) == 2
+    for columns, plan in writes:
+        # The steps are described in the order in which they run.
+        by_key, by_day = re.finditer(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+        assert set(re.findall(r"(\w+)#", by_key[1])) <= set(columns)
+        assert plan.index("sha2(") > by_day.end()
+
+
 def test_dropping_copies_shuffles_only_the_copied_records(spark, sample_dir, written_plans):
     extracts.actions_to_map(spark, sample_dir)
     singles, copies = written_plans[0].split("FileScan", 1)
