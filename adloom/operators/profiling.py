flatten_nested: describe columns without sorting every cell

Symptom: Tasks of flatten_nested held up to 352 MB for a 5 MB file, so larger splits have to spill.
Evidence: leaf_profile made a row of every cell and grouped by name; Spark sorts for the minimum of a text, and the two sorts held 319 and 352 MB in a task.
Fix: Plain fields and list positions within a list's usual length are measured as columns in one ungrouped aggregate; only the entries beyond it are still grouped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1066 -> 857 s, shuffle 0.00 -> 0.00 GB, spill 1.60 -> 0.00 GB, read 0.79 -> 1.16 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1074 -> 134 MB; at 6 GB of input CPU 5594 -> 3934 s, shuffle 0.00 -> 0.00 GB, spill 9.71 -> 0.00 GB, read 4.73 -> 6.97 GB, longest task 72 -> 64 s, peak JVM execution memory of a task 1812 -> 268 MB; with hot keys, at 1 GB of input CPU 1168 -> 846 s, shuffle 0.00 -> 0.00 GB, spill 1.53 -> 0.00 GB, read 0.80 -> 1.17 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 1342 -> 134 MB.

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from adloom.functions.columns import column_named
+from adloom.functions.columns import column_named, first_match
 from adloom.functions.hashing import content_hash
 from adloom.functions.numbers import sum_or_zero, whole_quotient
-from adloom.operators.reshape import union_extracts
+from adloom.operators.reshape import leading_leaves, union_extracts
 
 _MEBIBYTE = 1 << 20
 
@@ -41,21 +41,36 @@ def control_profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str])
 def leaf_profile(rows: DataFrame, sep: str = "_") -> DataFrame:
     """For each column that ``flatten_nested`` would give: how many rows fill it, and its least and greatest value.
 
-    Only the list entries that exist are visited, so one very long list does not widen every row.
+    Spark sorts all rows of a task to find the least text of each group, but needs no sort without
+    groups. So leaves are measured side by side as columns. Every row pays for a column, filled or
+    not, so the entries beyond a list's usual length are grouped by name instead.
     """
-    whole_rows = rows.select(F.struct(*map(column_named, rows.columns)).alias("value"))
-    # An all-null row fills nothing, but makes the plain columns of an empty table appear.
-    blank = rows.sparkSession.range(1).select(F.lit(None).alias("value"))
-    return union_extracts(
-        *[
-            cells.groupBy(F.concat_ws(sep, *cells.columns[:-1]).alias("column_name")).agg(
-                F.count("value").alias("filled_rows"),
-                F.min("value").cast("string").alias("min_value"),
-                F.max("value").cast("string").alias("max_value"),
-            )
-            for cells in _leaf_cells(whole_rows.union(blank))
-        ]
-    )
+    leaves, long_lists = leading_leaves(rows, sep)
+    longer = [F.when(F.array_size(column) > usual, column).alias(name) for name, column, usual in long_lists]
+    usual_length = first_match((F.col("step_0") == name, usual) for name, _, usual in long_lists)
+    far_entries = [
+        cells.where(F.col("step_1") >= usual_length)
+        .groupBy(F.concat_ws(sep, *cells.columns[:-1]).alias("column_name"))
+        .agg(*_leaf_measures("value"))
+        for cells in _leaf_cells(rows.select(F.struct(*longer).alias("value")))
+    ]
+    return union_extracts(_profile_columns(rows, leaves), *far_entries)
+
+
+def _leaf_measures(column: str) -> list[Column]:
+    return [
+        F.count(column).alias("filled_rows"),
+        F.min(column).cast("string").alias("min_value"),
+        F.max(column).cast("string").alias("max_value"),
+    ]
+
+
+def _profile_columns(rows: DataFrame, leaves: Sequence[tuple[str, Column]]) -> DataFrame:
+    """A row for each named leaf, from one pass in which a task holds only three values per leaf."""
+    flat = rows.select(*[column.alias(f"leaf_{i}") for i, (_, column) in enumerate(leaves)])
+    profiles = [F.struct(F.lit(name), *_leaf_measures(f"leaf_{i}")) for i, (name, _) in enumerate(leaves)]
+    named = "array<struct<column_name: string, filled_rows: bigint, min_value: string, max_value: string>>"
+    return flat.agg(F.array(*profiles).cast(named).alias("profiles")).select(F.inline("profiles"))
 
 
 def _leaf_cells(nodes: DataFrame) -> Iterator[DataFrame]:

@@ -15,6 +15,8 @@ from adloom.functions.columns import column_named
 from adloom.schemas import FIRST_VALUE_SUFFIX
 
 _Path = tuple[str | int, ...]
+# Each position within the usual length of a list becomes a column, and very wide plans are slow to compile.
+_MAX_USUAL_LENGTH = 32
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -66,6 +68,33 @@ def flatten_nested(
     return rows.select(*[column.alias(name) for name, column in columns.items()])
 
 
+def leading_leaves(rows: DataFrame, sep: str = "_") -> tuple[list[tuple[str, Column]], list[tuple[str, Column, int]]]:
+    """The leaves within the usual length of every list, and the lists that are longer in some row.
+
+    Each comes with its name, as :func:`flatten_nested` gives it, and its value; a list also with its usual length.
+    """
+    leaves, long_lists = [], []
+    pending = [((field.name,), column_named(field.name), field.dataType) for field in rows.schema]
+    while True:
+        nodes = [opened for node in pending for opened in _open_structs(*node)]
+        leaves += [(sep.join(path), column) for path, column, kind in nodes if not isinstance(kind, ArrayType)]
+        lists = [(path, column, kind) for path, column, kind in nodes if isinstance(kind, ArrayType)]
+        if not lists:
+            return leaves, long_lists
+        pending, lengths = [], rows.agg(*[_usual_and_longest(column) for _, column, _ in lists]).first()
+        for (path, column, kind), (usual, longest) in zip(lists, lengths, strict=True):
+            pending += [((*path, str(i)), F.get(column, i), kind.elementType) for i in range(usual)]
+            if longest > usual:
+                long_lists.append((sep.join(path), column, usual))
+
+
+def _usual_and_longest(entries: Column) -> Column:
+    """Two lengths of a list. Twice its mean counts as usual: at least half of the rows are within that."""
+    length = F.zeroifnull(F.array_size(entries))
+    longest = F.zeroifnull(F.max(length))
+    return F.struct(F.least(F.ceil(2 * F.avg(length)), longest, F.lit(_MAX_USUAL_LENGTH)), longest)
+
+
 def _open_structs(path: _Path, column: Column, data_type: DataType) -> Iterator[tuple[_Path, Column, DataType]]:
     if isinstance(data_type, StructType):
         for field in data_type:

@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
+from adloom.operators.profiling import leaf_profile
 from adloom.operators.records import flatten_insights
 from adloom.plans.ads import jobs as ads
 from adloom.plans.extracts import jobs as extracts
@@ -21,7 +22,7 @@ from adloom.sources.paged_reports import select_requests, stretch_of_log
 from adloom.sources.pages import decode_pages, page_records
 from adloom.sources.tables import read_table
 from adloom.workspace import materialize
-from tests.builders import process
+from tests.builders import ad_record, process
 from tests.support import executed_plan, frame
 
 
@@ -34,6 +35,13 @@ def test_flattening_neither_shuffles_nor_calls_python(spark, sample_dir):
     assert not re.search("Exchange|Python", full_plan(extracts.flatten_insights(spark, sample_dir)))
 
 
+def test_plain_fields_and_lists_of_usual_length_are_described_in_one_scan_without_a_sort(spark):
+    records = [ad_record("a", actions=[("like", "1")] * length) for length in range(5)]
+    plan = full_plan(leaf_profile(materialize(frame(spark, "insight_records", records))))
+    assert "Sort [" not in plan
+    assert plan.count("FileScan") == 1
+
+
 def test_filters_do_not_repeat_the_parsing(spark, sample_dir):
     pages = decode_pages(read_table(spark, sample_dir, "report_pages")).where("usable AND NOT stops")
     plan = full_plan(flatten_insights(page_records(pages, [])).where("ad_id IS NOT NULL"))

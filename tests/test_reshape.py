@@ -69,6 +69,35 @@ def test_flatten_nested_refuses_clashing_names(spark):
         reshape.flatten_nested(frame(spark, "a_b int, a struct<b: int>", []))
 
 
+def test_leaves_are_described_with_nulls_empty_text_repeats_and_no_rows(spark):
+    schema = "text string, number int, items array<struct<kind: string, value: string>>, never array<int>"
+    repeated = ("", 10, [("é", None), None], [])
+    rows = frame(spark, schema, [repeated, repeated, (None, 9, [("z", "")], None), (None, None, None, None)])
+    assert tuples(leaf_profile(rows, "/")) == bag(
+        ("text", 2, "", ""),
+        ("number", 3, "9", "10"),
+        ("items/0/kind", 3, "z", "é"),
+        ("items/0/value", 1, "", ""),
+        ("items/1/kind", 0, None, None),
+        ("items/1/value", 0, None, None),
+    )
+    assert tuples(leaf_profile(frame(spark, schema, []))) == bag(("text", 0, None, None), ("number", 0, None, None))
+    assert tuples(leaf_profile(rows.select("never"))) == bag()
+
+
+def test_very_long_lists_are_described_whole_without_a_column_per_entry(spark):
+    long = list(range(500))
+    rows = frame(spark, "a array<int>, b array<array<int>>", [(long, [[7], long[:40]]), ([*[-1] * 40, None], None)])
+    assert tuples(leaf_profile(rows)) == bag(
+        *[(f"a_{i}", 2, "-1", str(i)) for i in long[:40]],
+        *[(f"a_{i}", 1, str(i), str(i)) for i in long[40:]],
+        ("b_0_0", 1, "7", "7"),
+        *[(f"b_1_{i}", 1, str(i), str(i)) for i in long[:40]],
+    )
+    one_outlier = frame(spark, "a array<int>", [(long,), *[([1],)] * 499])
+    assert [name for name, _ in reshape.leading_leaves(one_outlier)[0]] == ["a_0", "a_1", "a_2", "a_3"]
+
+
 def test_pivot_keeps_types_apart_that_spark_would_confuse(spark):
     actions = [("Like", "1"), ("like", "2"), ("record_id", "3"), ("pixel.buy", "4"), ("", "5")]
     records = frame(spark, "insight_records", [{"record_id": 7, "actions": actions}]).select("record_id", "actions")
