@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.times import timestamp_literal, week_start
@@ -24,26 +25,28 @@ def update_volume_alerts(store: TableStore, executions: DataFrame, processes: Da
 
     A late execution changes the averages of the days after its own, so it can raise or withdraw
     alerts there. Weeks before the batch's earliest are left alone.
+
+    Stored rows are read again by batch after batch. Their files are sorted by activity, so that
+    the name, which is most of a row, compresses away whenever they are shuffled.
     """
-    layout = by_day("week")
+    layout = by_day("week", "activity_name", "start_date")
     added = daily_volume(executions, processes, as_of).withColumn("week", week_start(F.col("start_date")))
-    with materialized(added) as added:
+    with materialized(added) as added, materialized(added.select("activity_name").distinct()) as activities:
         weeks = distinct_days(added, "week")
-        store.merge_days("daily_volumes", added, layout, _add_volumes, weeks)
+        store.merge_days("daily_volumes", added, replace(layout, rebalance=False), _add_volumes, weeks)
 
         affected = [week for week in store.days("daily_volumes") if weeks and week >= min(weeks)]
-        alerts = standing_alerts(_history(store, added, affected)).where(F.col("week").isin(affected))
+        alerts = standing_alerts(_history(store, activities, affected)).where(F.col("week").isin(affected))
         if VOLUME_ALERTS in store:
-            alerts = replace_by_key(store.read(VOLUME_ALERTS, affected), alerts, ["activity_name"], scope=added)
+            alerts = replace_by_key(store.read(VOLUME_ALERTS, affected), alerts, ["activity_name"], scope=activities)
         store.replace_days(VOLUME_ALERTS, alerts, layout, affected)
 
 
-def _history(store: TableStore, added: DataFrame, weeks: list[date]) -> DataFrame:
-    """The volumes of the batch's activities in ``weeks``, and far enough back to fill their frames.
+def _history(store: TableStore, activities: DataFrame, weeks: list[date]) -> DataFrame:
+    """The volumes of ``activities`` in ``weeks``, and far enough back to fill their frames.
 
     Two more weeks do for an activity that runs daily. Older ones are searched only for the others.
     """
-    activities = added.select("activity_name").distinct()
     lead_in = [min(weeks) - timedelta(weeks=back) for back in (1, 2) if weeks]
     history = store.read("daily_volumes", [*lead_in, *weeks]).join(activities, "activity_name", "left_semi")
     if older := [week for week in store.days("daily_volumes") if lead_in and week < min(lead_in)]:
@@ -55,8 +58,13 @@ def _history(store: TableStore, added: DataFrame, weeks: list[date]) -> DataFram
 
 
 def _add_volumes(stored: DataFrame, added: DataFrame) -> DataFrame:
-    days = stored.unionByName(added).groupBy("week", "activity_name", "start_date")
-    return days.agg(F.sum("daily_row_count").alias("daily_row_count"))
+    """Sum in ranges of week and activity. They are even and span few weeks, so they can be written as they are."""
+    both = stored.unionByName(added).repartitionByRange("week", "activity_name")
+    # A day has two rows at most. Unlike a grouping, a window needs no memory beyond the sort that the files get anyway.
+    day = Window.partitionBy("week", "activity_name", "start_date")
+    numbered = both.withColumn("_number", F.row_number().over(day.orderBy("daily_row_count")))
+    summed = numbered.withColumn("daily_row_count", F.sum("daily_row_count").over(day))
+    return summed.where(F.col("_number") == 1).drop("_number")
 
 
 def update_run_summary(store: TableStore, executions: DataFrame, processes: DataFrame, rules: RunRules) -> None:

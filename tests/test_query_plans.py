@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from adloom.operators.profiling import leaf_profile
@@ -21,6 +23,7 @@ from adloom.sinks import table_store
 from adloom.sources.paged_reports import select_requests, stretch_of_log
 from adloom.sources.pages import decode_pages, page_records
 from adloom.sources.tables import read_table
+from adloom.streaming.jobs import stream_volume_alerts
 from adloom.workspace import materialize
 from tests.builders import ad_record, process
 from tests.support import executed_plan, frame
@@ -118,6 +121,22 @@ def test_an_upsert_shuffles_each_value_once_per_row_and_hashes_last(spark, sampl
         assert plan.index("sha2(") > by_day.end()
 
 
+def test_streamed_volumes_take_one_shuffle_and_are_stored_in_order_of_activity(spark, sample_dir, monkeypatch):
+    shuffles, write = [], table_store.layout_write
+
+    def record(rows, path, layout):
+        if "/daily_volumes/" in path:
+            shuffles.append(layout.writer(rows)._df._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        write(rows, path, layout)
+        for file in Path(path).glob("week=*/*.parquet"):
+            names = pq.ParquetFile(file).read()["activity_name"].to_pylist()
+            assert names == sorted(names)
+
+    monkeypatch.setattr(table_store, "layout_write", record)
+    stream_volume_alerts(spark, sample_dir, batches=2)
+    assert shuffles == [1, 1]
+
+
 def test_dropping_copies_shuffles_only_the_copied_records(spark, sample_dir, written_plans):
     extracts.actions_to_map(spark, sample_dir)
     singles, copies = written_plans[0].split("FileScan", 1)

@@ -109,6 +109,21 @@ def test_a_late_execution_withdraws_the_alert_of_a_later_week(landing):
     assert tuples(alerts) == bag(idle)
 
 
+def test_volumes_keep_null_counts_repeats_and_shared_names_across_batches(landing):
+    landing.add(etl_processes=[process(1, "shared"), process(2, "shared"), process(3, "blank"), process(4, None)])
+    first, second = "2024-01-01 03:00", "2024-02-20 03:00"
+    log = [execution(1, 1, first, rows=5)] * 2 + [execution(2, 3, first, rows=None), execution(3, 2, second, rows=None)]
+    log += [execution(4, 4, first), execution(5, None, first), execution(6, 9, first)]
+    blank = ("blank", date(2024, 1, 1), None, None, "no_count")
+    job = partial(jobs.stream_volume_alerts, batches=1)
+
+    alerts = landing.catch_up(job, etl_executions=log)
+    assert tuples(alerts) == bag(blank, ("shared", date(2024, 2, 20), None, 10, "no_count"))
+    for arrival in ([execution(7, 1, second, rows=30)], []):
+        alerts = landing.catch_up(job, etl_executions=arrival)
+        assert tuples(alerts) == bag(blank, ("shared", date(2024, 2, 20), 30, 20, "high"))
+
+
 def test_a_late_marker_splits_a_run_that_was_already_closed(landing):
     landing.add(etl_processes=[process(1, "load"), process(2, "VacuumFull")])
     starts = ["2024-01-01 03:00", "2024-01-02 03:00", "2024-01-02 20:00", "2024-01-04 03:00"]
